@@ -4,9 +4,12 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tripmill.definitions import with_shared_views
+
 TABLES = (
     "raw_trips",
     "reissued_trips",
@@ -29,6 +32,12 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def clean_trips_by_sql(data_dir: str) -> pd.DataFrame:
+    """The clean trips, with ``seconds`` and ``pickup_hour``, found without Spark."""
+    columns = "COLUMNS(lambda c: NOT regexp_matches(c, '^exact_|_units$|_to_cents$'))"
+    return run_sql(data_dir, with_shared_views(f"SELECT {columns} FROM clean_trips")).to_pandas()
+
+
 def _is_double(field: pa.Field) -> bool:
     return pa.types.is_floating(field.type)
 

@@ -112,18 +112,19 @@ class DurationModel:
 
 def train_and_score(trips: DataFrame, model_dir: str, split: date = date(2016, 11, 1)) -> DataFrame:
     """Train on the pickups before ``split``, save the model, and predict all later trips."""
+    if trips.isEmpty():
+        return _beside_actual(trips, F.lit(None).cast("double"))
     is_training = F.col(PICKUP) < wall_clock(split)
     model = DurationModel.fit(trips.where(is_training))
     model.save(trips.sparkSession, model_dir)
     held_out = trips.where(~is_training)
     log.info("mean absolute error in seconds: %s", model.mean_absolute_errors(held_out))
-    return held_out.select(
-        PICKUP,
-        *ROUTE,
-        "trip_distance",
-        trip_seconds().alias("actual_seconds"),
-        model.predicted_seconds().alias("predicted_seconds"),
-    )
+    return _beside_actual(held_out, model.predicted_seconds())
+
+
+def _beside_actual(trips: DataFrame, predicted: Column) -> DataFrame:
+    durations = trip_seconds().alias("actual_seconds"), predicted.alias("predicted_seconds")
+    return trips.select(PICKUP, *ROUTE, "trip_distance", *durations)
 
 
 def trip_duration_model(

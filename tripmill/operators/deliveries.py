@@ -28,6 +28,12 @@ def _conformed(field: StructField) -> Column:
     return column.cast(kind).alias(name)
 
 
+def with_all_known_columns(delivery: DataFrame) -> DataFrame:
+    """Add the known columns that a conformed delivery lacks, as nulls."""
+    absent = {name: kind for name, kind in DELIVERED_TRIPS.items() if name not in delivery.columns}
+    return delivery.withColumns({name: F.lit(None).cast(kind) for name, kind in absent.items()})
+
+
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables; a column that one of them lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
@@ -57,9 +63,4 @@ def unify_deliveries(first: DataFrame, reissue: DataFrame) -> DataFrame:
             reissue.withColumns({"delivery": F.lit("reissue"), "superseded": F.lit(False)}),
         ]
     )
-    absent = {
-        name: F.lit(None).cast(kind)
-        for name, kind in DELIVERED_TRIPS.items()
-        if name not in both.columns
-    }
-    return both.withColumns(absent).select("delivery", "superseded", *DELIVERED_TRIPS)
+    return with_all_known_columns(both).select("delivery", "superseded", *DELIVERED_TRIPS)

@@ -47,6 +47,7 @@ class Lake:
         self.root = output_folder(spark, root).rstrip("/")
         self._locations = locations or {}
         self.landing = LandingArea(spark, self.path("landing"))
+        self.reissued = LandingArea(spark, self.path("reissued"))
         self.cleaned = MonthLayer(spark, self.path("cleaned"))
         self.quarantine = MonthLayer(spark, self.path("quarantine"))
         self.aggregated = MonthLayer(spark, self.path("aggregated"))
