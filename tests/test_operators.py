@@ -2,14 +2,17 @@
 
 import math
 import random
+from datetime import timedelta
 from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import frame, rows
+from tests.builders import at, frame, rows
 from tests.plans import final_plan
+from tripmill.functions.clock import epoch_micros
 from tripmill.operators.joins import BROADCAST_SETTING, filter_by_keys, fits_broadcast, join_lookup
+from tripmill.operators.proximity import LANE_ROWS_SETTING, Timelines
 from tripmill.operators.ranking import exact_percentiles, with_running_total
 
 
@@ -75,3 +78,22 @@ def test_running_totals_carry_across_bands(spark):
     table = spark.range(numbers.start, numbers.stop, numbers.step)
     totals = with_running_total(table, "id", F.floor(F.col("id") / 7), F.col("id"), "total")
     assert rows(totals) == list(zip(numbers, accumulate(numbers), strict=True))
+
+
+@pytest.mark.parametrize("lane_rows", ["5", "100000"])
+def test_nearby_sums_equal_comparing_all_pairs(spark, setting, lane_rows):
+    setting(LANE_ROWS_SETTING, lane_rows)
+    chance = random.Random(4)
+    events = [
+        (chance.randrange(2), 250_000 * chance.randrange(-150, 150) + chance.choice([-1, 0, 0, 1]))
+        for _ in range(900)
+    ]
+    records = [{"key": k, "time": at("1970-01-01") + timedelta(microseconds=t)} for k, t in events]
+    table = frame(spark, records, {"key": "int", "time": "timestamp_ntz"})
+    timelines = Timelines.of(table, ["key"], "time", reach_seconds=2)
+    assert (timelines.crowded is None) == (lane_rows == "100000")
+    counted = timelines.sum_nearby(table.withColumn("micros", epoch_micros("time")), {"n": F.lit(1)})
+    assert rows(counted, "key", "micros", "n") == sorted(
+        (key, time, sum(k == key and abs(t - time) <= 2_000_000 for k, t in events))
+        for key, time in events
+    )

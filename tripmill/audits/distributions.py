@@ -2,7 +2,7 @@
 
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import sum_where
@@ -29,13 +29,12 @@ MEASURED_COLUMNS = (
 # Raw values have no bounds, so they are banded on a log scale. Everyday amounts get a band each.
 _BANDS_PER_LOG_UNIT = 8192
 
-_COMPARISON_SIDES = {
+_COMPARISONS = {
     SOURCE_MONTH: "string",
     "later_month": "string",
     "previous_month": "string",
     "trips": "bigint",
     "previous_trips": "bigint",
-    "weight": "bigint",
 }
 
 
@@ -65,42 +64,53 @@ def profile_columns(raw: DataFrame) -> DataFrame:
 def measure_drift(trips: DataFrame) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each file's clean trips from the file before.
 
-    Weighting a trip by the size of the *other* file turns the gap between the two distributions
-    into one running sum of whole numbers. That sum is taken within bands of one dollar, mile or
-    second, and only each band's total and extremes are chained together.
+    The gap between two cumulative distributions is a running sum over the sorted values. It is
+    taken within bands of one hundredth, of which cleaning allows only so many, and each band's
+    extremes are then shifted by the gap that has built up below it.
     """
     counts = checkpointed(count_values(trips, [SOURCE_MONTH], trip_measures(), "measure"))
     keys = ["later_month", "measure", "previous_month", "trips", "previous_trips"]
-    steps = counts.join(_comparison_sides(counts), SOURCE_MONTH).withColumns(
-        {"band": F.floor("value"), "step": F.col("size").cast("decimal(18,0)") * F.col("weight")}
+    later = F.when(F.col(SOURCE_MONTH) == F.col("later_month"), F.col("size")).otherwise(0)
+    sides = counts.join(_comparisons(counts), SOURCE_MONTH).withColumns(
+        {"band": F.floor(F.col("value") * 100), "later": later, "previous": F.col("size") - later}
     )
-    in_band = Window.partitionBy(*keys, "band").orderBy("value")
     bands = (
-        steps.withColumn("gap", F.sum("step").over(in_band))
+        sides.withColumn("gap", _gap(Window.partitionBy(*keys, "band").orderBy("value")))
         .groupBy(*keys, "band")
-        .agg(F.sum("step").alias("step"), F.min("gap").alias("low"), F.max("gap").alias("high"))
+        .agg(
+            F.sum("later").alias("later"),
+            F.sum("previous").alias("previous"),
+            F.min("gap").alias("low"),
+            F.max("gap").alias("high"),
+        )
     )
-    carried = F.sum("step").over(Window.partitionBy(*keys).orderBy("band")) - F.col("step")
+    below = Window.partitionBy(*keys).orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.zeroifnull(_gap(below))
     widest = F.greatest(F.abs(carried + F.col("low")), F.abs(carried + F.col("high")))
-    scale = (F.col("trips").cast("decimal(18,0)") * F.col("previous_trips")).cast("double")
     return (
         bands.withColumn("widest", widest)
         .groupBy(*keys)
-        .agg((F.max("widest") / scale).alias("max_gap"))
+        .agg(F.least(F.max("widest"), F.lit(1.0)).alias("max_gap"))
         .withColumnRenamed("later_month", SOURCE_MONTH)
     )
 
 
-def _comparison_sides(counts: DataFrame) -> DataFrame:
-    """Two rows for each pair of successive files, with the weight of a trip on that side."""
+def _gap(frame: WindowSpec) -> Column:
+    """The later file's share of trips in the frame, minus the previous file's."""
+    later, previous = F.sum("later").over(frame), F.sum("previous").over(frame)
+    return later / F.col("trips") - previous / F.col("previous_trips")
+
+
+def _comparisons(counts: DataFrame) -> DataFrame:
+    """Each pair of successive files with their sizes, listed once under either file."""
     one_measure = counts.where(F.col("measure") == "duration")
     sizes = sorted(one_measure.groupBy(SOURCE_MONTH).agg(F.sum("size")).collect())
-    sides = []
-    for (previous, previous_trips), (later, trips) in pairwise(sizes):
-        for month, weight in ((later, previous_trips), (previous, -trips)):
-            side = (month, later, previous, trips, previous_trips, weight)
-            sides.append(dict(zip(_COMPARISON_SIDES, side, strict=True)))
-    return small_frame(counts.sparkSession, sides, _COMPARISON_SIDES)
+    sides = [
+        dict(zip(_COMPARISONS, (month, later, previous, trips, previous_trips), strict=True))
+        for (previous, previous_trips), (later, trips) in pairwise(sizes)
+        for month in (previous, later)
+    ]
+    return small_frame(counts.sparkSession, sides, _COMPARISONS)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,11 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
     return F.call_function("div", dividend, F.lit(divisor))
 
 
+def floor_quotient(dividend: Column, divisor: int) -> Column:
+    """Whole-number division that rounds down, so that negative results are evenly spaced too."""
+    return quotient(dividend - F.pmod(dividend, divisor), divisor)
+
+
 def divide_half_up(total: Column, count: Column) -> Column:
     """``total / count`` as a whole number, ties away from zero. The count is positive or null."""
     magnitude = quotient(2 * F.abs(total) + count, 2 * count)
@@ -59,11 +64,10 @@ def mean_in_hundredths(amount: ColumnOrName) -> Column:
     the order of addition. They have room for nine billion amounts with a remainder per group.
     """
     amount = as_column(amount)
-    finer = _has_finer_digits(amount)
-    exact = amount.cast("decimal(26,20)") * 100
-    whole = F.when(finer, exact.cast("bigint")).otherwise(F.rint(amount * 100).cast("bigint"))
-    digits = (exact % 1).cast("decimal(18,18)") * F.lit(Decimal(_BILLION**2))
-    remainder = F.when(finer, digits.cast("bigint")).otherwise(0)
+    finer = F.when(_has_finer_digits(amount), amount.cast("decimal(26,20)") * 100)
+    whole = F.coalesce(F.floor(finer).cast("bigint"), F.rint(amount * 100).cast("bigint"))
+    digits = (finer - F.floor(finer)).cast("decimal(18,18)") * F.lit(Decimal(_BILLION**2))
+    remainder = F.coalesce(digits.cast("bigint"), F.lit(0))
     upper, lower = F.sum(quotient(remainder, _BILLION)), F.sum(remainder % _BILLION)
     half_hundredths = 2 * F.sum(whole) + quotient(upper + quotient(lower, _BILLION), _BILLION // 2)
     count = F.count("*")

@@ -1,64 +1,63 @@
 """How many trips could have shared a cab.
 
 Two trips can be pooled if they take the same route, leave within minutes of each other and fit in
-one cab. A busy route has quadratically many such pairs, so they are counted and never listed: a
-trip's partners are the difference of two running totals over the route's departures.
+one cab. A busy route has quadratically many such pairs, so they are counted and never listed.
 """
 
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.clock import MICROS_PER_SECOND, epoch_micros
+from tripmill.functions.clock import epoch_micros
 from tripmill.functions.columns import sum_where
 from tripmill.functions.exact import quotient
 from tripmill.operators.cleaning import SEATS
+from tripmill.operators.proximity import Timelines
 from tripmill.schemas import PICKUP, ROUTE
 from tripmill.sources.tables import read_clean_trips
 
-_DEPARTURE = (*ROUTE, "micros", "party")
-# A route's timeline is cut into slices of this many waiting times, each a group of its own.
-_WAITS_PER_SLICE = 12
-# Fractions of a passenger are compared as whole numbers with this many decimal digits.
-_FRACTION_DIGITS = 18
+_DEPARTURE = (*ROUTE, "micros", "party", "trips")
+# Fractions of a passenger are compared as whole numbers of this many parts.
+_PARTS = 10**18
 
 
 def count_pooling_pairs(trips: DataFrame, wait_seconds: int = 300) -> DataFrame:
     """Per route with any pair: its ``trips``, its ``pairs`` and the trips that are in one."""
-    wait = wait_seconds * MICROS_PER_SECOND
-    party = F.col("party")
+    timelines = Timelines.of(trips, ROUTE, PICKUP, wait_seconds)
+    parties = trips.withColumnRenamed("passenger_count", "party")
     departures = (
-        trips.groupBy(*ROUTE, PICKUP, F.col("passenger_count").alias("party"))
+        parties.groupBy(*ROUTE, PICKUP, "party")
         .agg(F.count("*").alias("trips"))
         .withColumn("micros", epoch_micros(PICKUP))
-        .drop(PICKUP)
+        .select(*_DEPARTURE)
     )
-    matched = _partners_by_whole_seats(departures, wait)
-    fractional = departures.where(party != F.floor(party))
-    if not fractional.isEmpty():
-        both = matched.unionByName(_partners_sharing_a_seat(fractional, wait))
-        matched = both.groupBy(*_DEPARTURE, "trips").agg(F.sum("partners").alias("partners"))
-    pair_ends = F.sum(F.col("trips").cast("decimal(18,0)") * F.col("partners"))
+    matched = _partners_by_whole_seats(departures, timelines)
+    is_fractional = F.col("party") != F.floor("party")
+    if not parties.where(is_fractional).isEmpty():
+        further = _partners_sharing_a_seat(departures.where(is_fractional), timelines)
+        both = matched.unionByName(further)
+        matched = both.groupBy(*_DEPARTURE).agg(F.sum("partners").alias("partners"))
     routes = matched.groupBy(*ROUTE).agg(
         F.sum("trips").alias("trips"),
-        quotient(pair_ends, 2).alias("pairs"),
+        quotient(F.sum(F.col("trips") * F.col("partners")), 2).alias("pairs"),
         sum_where(F.col("partners") > 0, "trips").alias("poolable_trips"),
     )
     return routes.where("pairs > 0")
 
 
-def _partners_by_whole_seats(departures: DataFrame, wait: int) -> DataFrame:
+def _partners_by_whole_seats(departures: DataFrame, timelines: Timelines) -> DataFrame:
     """Each departure's partners when every party takes its size, rounded up, in seats."""
-    free_seats = SEATS - F.ceil("party")
-    fitting = {f"up_to_{seats}": F.col("party") <= seats for seats in range(1, SEATS)}
+    party, free_seats = F.col("party"), SEATS - F.ceil("party")
+    fitting = {
+        f"up_to_{seats}": F.when(party <= seats, F.col("trips")).otherwise(0)
+        for seats in range(1, SEATS)
+    }
     nearby = F.get(F.array(F.lit(0), *fitting), free_seats.cast("int"))
-    itself = (F.col("party") <= free_seats).cast("int")
-    counted = _count_nearby(departures, ROUTE, fitting, wait)
-    return counted.select(*_DEPARTURE, "trips", (nearby - itself).alias("partners"))
+    itself = (party <= free_seats).cast("int")
+    counted = timelines.sum_nearby(departures, fitting)
+    return counted.select(*_DEPARTURE, (nearby - itself).alias("partners"))
 
 
-def _partners_sharing_a_seat(fractional: DataFrame, wait: int) -> DataFrame:
+def _partners_sharing_a_seat(fractional: DataFrame, timelines: Timelines) -> DataFrame:
     """The further partners of fractional parties, such as 2.5 and 3.5, which rounding up misses.
 
     Of two such parties one is small and one is large, and they fit if the small one's fraction is
@@ -66,44 +65,22 @@ def _partners_sharing_a_seat(fractional: DataFrame, wait: int) -> DataFrame:
     where they differ, it has the 0. So each pair meets in exactly one group of digit and prefix.
     """
     party, is_small = F.col("party"), F.col("party") < SEATS / 2
-    unit = 10**_FRACTION_DIGITS
-    fraction = (party.cast(f"decimal(19,{_FRACTION_DIGITS})") % 1).cast("decimal(18,18)") * unit
-    fraction = fraction.cast("bigint")
+    fraction = ((party.cast("decimal(19,18)") % 1).cast("decimal(18,18)") * _PARTS).cast("bigint")
     digits = fractional.withColumns(
         {
             "small_seats": F.when(is_small, F.ceil(party)).otherwise(SEATS + 1 - F.ceil(party)),
-            "number": F.when(is_small, fraction).otherwise(unit - fraction + 1),
-            "digit": F.explode(F.sequence(F.lit(0), F.lit(unit.bit_length()))),
+            "number": F.when(is_small, fraction).otherwise(_PARTS - fraction + 1),
+            "digit": F.explode(F.sequence(F.lit(0), F.lit(_PARTS.bit_length()))),
         }
     )
     deciding = digits.where((F.getbit("number", "digit") == 0) == is_small).withColumn(
         "prefix", F.expr("shiftright(number, digit + 1)")
     )
-    keys = [*ROUTE, "small_seats", "digit", "prefix"]
-    counted = _count_nearby(deciding, keys, {"small": is_small, "large": ~is_small}, wait)
+    small = F.when(is_small, F.col("trips")).otherwise(0)
+    sizes = {"small": small, "large": F.col("trips") - small}
+    counted = timelines.sum_nearby(deciding, sizes, also_by=["small_seats", "digit", "prefix"])
     partners = F.when(is_small, F.col("large")).otherwise(F.col("small"))
-    return counted.select(*_DEPARTURE, "trips", partners.alias("partners"))
-
-
-def _count_nearby(
-    departures: DataFrame, keys: Sequence[str], kinds: Mapping[str, Column], wait: int
-) -> DataFrame:
-    """Add, for each kind, the group's trips of that kind that leave within ``wait`` of the row.
-
-    Rows near the edge of a slice are lent to the next one. Two growing frames cost one pass,
-    whereas a sliding frame would be summed anew for every row.
-    """
-    micros, width = F.col("micros"), max(wait, MICROS_PER_SECOND) * _WAITS_PER_SLICE
-    reached = F.sequence(quotient(micros - wait, width), quotient(micros + wait, width))
-    timeline = Window.partitionBy(*keys, "slice").orderBy("micros")
-    until_last = timeline.rangeBetween(Window.unboundedPreceding, wait)
-    before_first = timeline.rangeBetween(Window.unboundedPreceding, -wait - 1)
-    counts = {}
-    for name, is_kind in kinds.items():
-        total = F.sum(F.when(is_kind, F.col("trips")).otherwise(0))
-        counts[name] = total.over(until_last) - F.coalesce(total.over(before_first), F.lit(0))
-    sliced = departures.withColumn("slice", F.explode(reached))
-    return sliced.withColumns(counts).where(F.col("slice") == quotient(micros, width))
+    return counted.select(*_DEPARTURE, partners.alias("partners"))
 
 
 def poolable_trips(spark: SparkSession, data_dir: str) -> DataFrame:
