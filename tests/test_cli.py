@@ -1,6 +1,7 @@
 """The command line, from a publisher's files to reports."""
 
 import json
+import re
 import shutil
 import subprocess
 import sys
@@ -12,8 +13,9 @@ import pyarrow.parquet as pq
 import pytest
 
 import tripmill
-from tests.builders import data_files, write_file
+from tests.builders import data_files, table, trip, write_file
 from tests.comparison import assert_same_table, run_sql
+from tests.plans import final_plan
 from tripmill import cli
 from tripmill.definitions import sql_definition
 from tripmill.plans.publish import read_published
@@ -90,6 +92,13 @@ def test_failure_exits_with_1(lake, command):
     assert cli.main([command, "2030-01"]) == 1
 
 
+def test_a_bad_month_does_not_stop_the_others(lake):
+    write_file(lake.landing.month_path("2017-01"), table([trip()]).drop_columns("fare_amount"))
+    write_file(lake.landing.month_path("2017-02"), [trip()])
+    assert cli.main(["transform", "2017-01", "2017-02"]) == 1
+    assert lake.cleaned.months()[-2:] == ["2016-12", "2017-02"]
+
+
 def test_the_layers_follow_the_first_and_the_second_delivery(lake, awkward_dir):
     def expected(name):
         return run_sql(awkward_dir, sql_definition("plans", name))
@@ -132,8 +141,10 @@ def test_a_stream_works_off_the_arrivals(spark, lake, awkward_dir):
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_every_report_runs_on_a_lake(spark, backfilled, name):
-    assert not REPORTS[name].run(Lake(spark, str(backfilled))).isEmpty()
+def test_every_report_runs_without_pairing_all_rows_or_leaving_the_jvm(spark, backfilled, name):
+    result = REPORTS[name].run(Lake(spark, str(backfilled)))
+    assert not re.search("Cartesian|NestedLoopJoin|Python|collect_(list|set)", final_plan(result))
+    assert result.toArrow().num_rows > 0
 
 
 def test_a_report_takes_options_and_never_overwrites(spark, lake, tmp_path):

@@ -157,9 +157,10 @@ def test_a_refresh_gathers_strays_and_touches_no_other_month(spark, lake):
 def test_compaction_sets_unusable_rows_aside(spark, lake):
     unusable = [stored(None), stored(2, None), stored(3, trips=0), stored(4, trips=None)]
     parts = [stored(fare="10"), stored(fare="10"), stored(trips=3, fare="10.02", minutes=12)]
-    compacted = store_compacted(lake, frame(spark, unusable + parts, WAREHOUSE_HOURS))
-    assert rows(compacted.read()) == [(*stored(trips=4, fare="10.02", minutes=12).values(), 2)]
-    assert values(spark.read.parquet(lake.path("unusable")), "zone_id") == [2, 3, 4, None]
+    store_compacted(lake, frame(spark, unusable + parts, WAREHOUSE_HOURS))
+    merged = stored(trips=4, fare="10.02", minutes=12)
+    assert rows(lake.compacted.read()) == [(*merged.values(), 2)]
+    assert values(lake.unusable.read(), "zone_id") == [2, 3, 4, None]
 
 
 def test_a_time_lookup_reads_no_other_month(spark, lake):

@@ -1,17 +1,29 @@
-"""Whether every clean trip ends up in the warehouse and on the map."""
+"""How faithfully the warehouse and the map reflect the clean trips."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import hour_number, hour_start, month_label, month_start
 from tripmill.functions.columns import sum_or_zero
+from tripmill.functions.exact import cents, money
 from tripmill.operators.cleaning import clean_trips
 from tripmill.operators.deliveries import source_months, union_by_name
 from tripmill.operators.routes import route_trips, zone_traffic
-from tripmill.operators.zone_hours import hourly_pickups, zone_and_hour
+from tripmill.operators.zone_hours import (
+    hourly_figures,
+    hourly_pickups,
+    to_warehouse_types,
+    zone_and_hour,
+)
 from tripmill.schemas import SOURCE_MONTH
 from tripmill.sources.tables import read_clean_trips, read_table
 
+_STORED_MEANS = {
+    "fare_amount": "avg_fare_amount",
+    "trip_distance": "avg_trip_distance",
+    "trip_duration_minutes": "avg_trip_duration",
+}
+
 
 def reconcile_months(trips: DataFrame, warehouse: DataFrame) -> DataFrame:
     """Per pickup month, how the warehouse's zone-hours compare with the clean trips.
@@ -49,6 +61,33 @@ def reconcile_months(trips: DataFrame, warehouse: DataFrame) -> DataFrame:
     return months.withColumn("pickup_month", month_label("pickup_month"))
 
 
+def measure_rounding_error(trips: DataFrame) -> DataFrame:
+    """Per file and measure, how far totals rebuilt as trips times stored mean are off.
+
+    The warehouse keeps hundredths, and only whole minutes. ``net_error`` is the error of the
+    file's total, and ``gross_error`` adds up those of its zone-hours without letting them cancel.
+    """
+    figures = trips.groupBy(SOURCE_MONTH, *zone_and_hour()).agg(
+        *hourly_figures(), *(F.sum(cents(name)).alias(name) for name in _STORED_MEANS)
+    )
+    readings = []
+    for name, mean in _STORED_MEANS.items():
+        error = F.col("trip_count") * (F.col(mean) * 100).cast("bigint") - F.col(name)
+        reading = F.lit(name).alias("measure"), F.col(name).alias("total"), error.alias("error")
+        readings.append(F.struct(*reading))
+    return (
+        to_warehouse_types(figures)
+        .select(SOURCE_MONTH, F.inline(F.array(*readings)))
+        .groupBy(SOURCE_MONTH, "measure")
+        .agg(
+            money(F.sum("total")).alias("true_total"),
+            money(F.sum("error")).alias("net_error"),
+            money(F.sum(F.abs("error"))).alias("gross_error"),
+            F.count_if(F.col("error") != 0).alias("inexact_rows"),
+        )
+    )
+
+
 def find_strays(raw: DataFrame) -> DataFrame:
     """Clean trips that came ``early`` or ``late`` in another month's file, per pair of months.
 
@@ -98,6 +137,11 @@ def verify_warehouse_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_months(read_clean_trips(spark, data_dir), warehouse)
 
 
+def warehouse_rounding_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the warehouse's rounding would cost the totals of each file in ``raw_trips``."""
+    return measure_rounding_error(read_clean_trips(spark, data_dir))
+
+
 def stray_month_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips of ``raw_trips`` that lie outside their file's month, and their fate."""
     return find_strays(read_table(spark, data_dir, "raw_trips"))

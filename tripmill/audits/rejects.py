@@ -17,6 +17,7 @@ from tripmill.operators.cleaning import (
 from tripmill.operators.ranking import with_positions
 from tripmill.schemas import DROPOFF, PICKUP, PICKUP_ZONE, SOURCE_MONTH
 from tripmill.sources.tables import read_table
+from tripmill.sources.workspace import checkpointed
 
 
 def count_rule_failures(raw: DataFrame) -> DataFrame:
@@ -37,6 +38,31 @@ def count_rule_failures(raw: DataFrame) -> DataFrame:
     )
 
 
+def measure_zone_losses(raw: DataFrame) -> DataFrame:
+    """Per pickup zone, the share of rows that cleaning removes, and that share over the city's.
+
+    A zone with a high ``relative_loss`` looks quieter on the map than it is. ``main_rule`` is the
+    rule that its rejected rows most often fail first.
+    """
+    rule = F.coalesce(*(F.when(fails(each), each.number) for each in RULES)).alias("rule")
+    reasons = raw.groupBy(F.col(PICKUP_ZONE).alias("zone_id"), rule).count()
+    rejected = F.col("rule").isNotNull()
+    zones = checkpointed(
+        reasons.where(F.col("zone_id").isNotNull())
+        .groupBy("zone_id")
+        .agg(
+            F.sum("count").alias("raw_rows"),
+            sum_where(rejected, "count").alias("rejected_rows"),
+            F.min(F.when(rejected, F.struct(-F.col("count"), "rule")))["rule"].alias("main_rule"),
+        )
+    )
+    share = F.col("rejected_rows") / F.col("raw_rows")
+    city_share = zones.agg(F.sum("rejected_rows") / F.sum("raw_rows")).scalar()
+    return zones.withColumns(
+        {"rejected_share": share, "relative_loss": F.try_divide(share, city_share)}
+    )
+
+
 def count_stage_rows(raw: DataFrame) -> DataFrame:
     """Each file's rows as delivered, valid, clean and aggregated, from a single scan."""
     clean = F.col("clean")
@@ -85,6 +111,11 @@ def reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_rule_failures(read_table(spark, data_dir, "raw_trips"))
 
 
+def cleaning_loss_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether cleaning hits some pickup zones of ``raw_trips`` harder than others."""
+    return measure_zone_losses(read_table(spark, data_dir, "raw_trips"))
+
+
 def stage_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each file in ``raw_trips`` shrinks from stage to stage."""
     return count_stage_rows(read_table(spark, data_dir, "raw_trips"))

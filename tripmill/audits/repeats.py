@@ -1,33 +1,38 @@
-"""Records that occur more than once: duplicates, voids and second deliveries."""
+"""Trips with more than one record: duplicates, voids, and the revenue that they overstate."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.operators.cleaning import CHECKED_COLUMNS, MAX_AMOUNT
-from tripmill.operators.deliveries import source_months
+from tripmill.functions.clock import month_label, month_start
+from tripmill.functions.columns import sum_or_zero, sum_where
+from tripmill.functions.exact import cents, money
+from tripmill.operators.cleaning import MAX_AMOUNT, RULES, clean_trips, passes
+from tripmill.operators.deliveries import union_by_name
 from tripmill.operators.joins import filter_by_keys
-from tripmill.schemas import DROPOFF, PICKUP, ROUTE, SOURCE_MONTH, TRIP_KEY
-from tripmill.sources.tables import read_clean_trips, read_delivery, read_table
+from tripmill.schemas import DROPOFF, PICKUP, PICKUP_ZONE, ROUTE, SOURCE_MONTH, TRIP_KEY
+from tripmill.sources.tables import read_clean_trips, read_table
 from tripmill.sources.workspace import checkpointed
 
-_RECORD = (SOURCE_MONTH, "vendorid", *CHECKED_COLUMNS)
 
+def _possibly_repeated(rows: DataFrame) -> DataFrame:
+    """All rows of trips that have several, plus the odd row whose key merely has the same hash.
 
-def find_duplicates(trips: DataFrame) -> DataFrame:
-    """Trips with several clean rows: their ``copies``, ``files`` and ``versions`` of the total.
-
-    Nearly all trips are unique, so a first pass shuffles only a hash of each key. The distinct
-    counts then run on the few rows whose hash repeats, grouped by the true key.
+    Nearly all trips have one row, and this weeds them out by shuffling only the hashes.
     """
-    hashed = trips.select(
-        *TRIP_KEY, SOURCE_MONTH, "total_amount", F.xxhash64(*TRIP_KEY).alias("fingerprint")
-    )
+    hashed = rows.withColumn("fingerprint", F.xxhash64(*TRIP_KEY))
     repeated = hashed.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
+    return filter_by_keys(hashed, checkpointed(repeated), "semi").drop("fingerprint")
+
+
+def find_duplicates(trips: DataFrame) -> DataFrame:
+    """Trips with several clean rows: their ``copies``, ``files`` and ``versions`` of the total."""
     return (
-        filter_by_keys(hashed, checkpointed(repeated), "semi")
+        _possibly_repeated(trips)
+        .groupBy(*TRIP_KEY, SOURCE_MONTH, "total_amount")
+        .count()
         .groupBy(*TRIP_KEY)
         .agg(
-            F.count("*").alias("copies"),
+            F.sum("count").alias("copies"),
             F.count_distinct(SOURCE_MONTH).alias("files"),
             F.min(SOURCE_MONTH).alias("first_source_month"),
             F.count_distinct("total_amount").alias("versions"),
@@ -36,6 +41,10 @@ def find_duplicates(trips: DataFrame) -> DataFrame:
     )
 
 
+def _is_void() -> Column:
+    return (F.col("total_amount") < 0) & (F.col("total_amount") > -MAX_AMOUNT)
+
+
 def match_voids(raw: DataFrame) -> DataFrame:
     """Set negative records against the charges of the same trip and amount, one for one.
 
@@ -43,11 +52,12 @@ def match_voids(raw: DataFrame) -> DataFrame:
     Both kinds are counted in one aggregation; nothing is paired row by row.
     """
     total = F.col("total_amount")
+    is_charge = (total > 0) & (total < MAX_AMOUNT)
     groups = (
         raw.dropna(subset=[PICKUP, DROPOFF, *ROUTE])
-        .where((total > -MAX_AMOUNT) & (total < MAX_AMOUNT) & (F.abs(total) > 0))
+        .where(is_charge | _is_void())
         .groupBy(*TRIP_KEY, F.abs(total).alias("amount"))
-        .agg(F.count_if(total > 0).alias("charges"), F.count_if(total < 0).alias("voids"))
+        .agg(F.count_if(is_charge).alias("charges"), F.count_if(_is_void()).alias("voids"))
     )
     cancelled = F.least("charges", "voids")
     return groups.where("voids > 0").withColumns(
@@ -55,22 +65,41 @@ def match_voids(raw: DataFrame) -> DataFrame:
     )
 
 
-def compare_deliveries(first: DataFrame, reissue: DataFrame) -> DataFrame:
-    """The records that a reissue has ``added``, ``removed`` or ``recounted`` in its months.
+def correct_revenue(raw: DataFrame) -> DataFrame:
+    """Per pickup month and zone, the clean rows' revenue and what is left when trips count once.
 
-    Rows have no id, so the deliveries are compared as multisets, and a corrected row shows as one
-    removed and one added record.
+    A trip is worth its highest clean total that no void negates, or nothing. Of the rest, each
+    voided total counts once as ``voided_revenue``, and all else as ``repeated_revenue``.
     """
-    old = first.where(F.col(SOURCE_MONTH).isin(source_months(reissue)))
-    both = old.select(*_RECORD, F.lit(False).alias("is_new")).unionByName(
-        reissue.select(*_RECORD, F.lit(True).alias("is_new"))
+    total, amount = F.col("total_amount"), F.col("amount")
+    place = month_start(PICKUP).alias("month"), F.col(PICKUP_ZONE).alias("zone_id")
+    versions = (
+        _possibly_repeated(raw.where(passes(*RULES) | _is_void()))
+        .groupBy(*TRIP_KEY, cents(F.abs(total)).alias("amount"))
+        .agg(F.count_if(total > 0).alias("charges"), F.bool_or(total < 0).alias("is_voided"))
+        .where("charges > 0")
+    )
+    worth = F.zeroifnull(F.max(F.when(~F.col("is_voided"), amount)))
+    corrections = versions.groupBy(*TRIP_KEY).agg(
+        (F.sum(amount * F.col("charges")) - worth).alias("excess"),
+        sum_where(F.col("is_voided"), amount).alias("voided"),
     )
-    counts = both.groupBy(*_RECORD).agg(
-        F.count_if(~F.col("is_new")).alias("old_rows"), F.count_if("is_new").alias("new_rows")
+    entries = [
+        clean_trips(raw).select(*place, cents(total).alias("gross")),
+        corrections.select(*place, "excess", "voided"),
+    ]
+    gross, excess, voided = map(sum_or_zero, ("gross", "excess", "voided"))
+    revenue = (
+        union_by_name(entries)
+        .groupBy("month", "zone_id")
+        .agg(
+            money(gross).alias("gross_revenue"),
+            money(excess - voided).alias("repeated_revenue"),
+            money(voided).alias("voided_revenue"),
+            money(gross - excess).alias("net_revenue"),
+        )
     )
-    old_rows, new_rows = F.col("old_rows"), F.col("new_rows")
-    change = F.when(old_rows == 0, "added").when(new_rows == 0, "removed").otherwise("recounted")
-    return counts.where(old_rows != new_rows).withColumn("change", change)
+    return revenue.select(month_label("month").alias("pickup_month"), *revenue.columns[1:])
 
 
 def duplicate_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,8 +112,6 @@ def voided_fare_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return match_voids(read_table(spark, data_dir, "raw_trips"))
 
 
-def reissue_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What ``reissued_trips`` changes against ``raw_trips``."""
-    return compare_deliveries(
-        read_table(spark, data_dir, "raw_trips"), read_delivery(spark, data_dir, "reissued_trips")
-    )
+def net_zone_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue in ``raw_trips`` before and after taking out duplicates and voided charges."""
+    return correct_revenue(read_table(spark, data_dir, "raw_trips"))

@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tripmill import reports
 from tripmill.errors import ConfigurationError, TripmillError
@@ -18,6 +17,8 @@ from tripmill.models.duration import train_and_score
 from tripmill.operators.cleaning import CLEAN_TRIPS
 from tripmill.plans import aggregate, ingest, load, lookups, maintenance, publish, transform
 from tripmill.plans.backfill import Backfill
+from tripmill.plans.retry import together_then_alone
+from tripmill.schemas import SOURCE_MONTH
 from tripmill.session import build_session
 from tripmill.sources.database import SETTING_PREFIX, Database
 from tripmill.sources.lake import ROOT_SETTING, Lake
@@ -50,11 +51,18 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=40)
 
 
+def _fail_for(months: Sequence[str]) -> None:
+    if months:
+        raise TripmillError(f"failed months: {', '.join(sorted(months))}")
+
+
 def _show_months(report: DataFrame, status: str) -> None:
-    _show(report.orderBy("source_month"))
-    failed = report.where(F.col(status) == "failed").select("source_month").collect()
-    if failed:
-        raise TripmillError(f"failed months: {', '.join(sorted(month for (month,) in failed))}")
+    _show(report.orderBy(SOURCE_MONTH))
+    _fail_for([row[SOURCE_MONTH] for row in report.collect() if row[status] == "failed"])
+
+
+def _run_months(args: Arguments, stage: Callable[[list[str]], object]) -> None:
+    _fail_for(together_then_alone(args.command, stage, args.months))
 
 
 def _admit(lake: Lake, months: list[str]) -> DataFrame:
@@ -76,17 +84,17 @@ def _inspect(lake: Lake, args: Arguments) -> None:
 
 def _transform(lake: Lake, args: Arguments) -> None:
     """Clean the months' raw files into the cleaned layer."""
-    transform.transform_months(lake, lake.landing.read(args.months), args.months)
+    _run_months(args, lambda some: transform.transform_months(lake, lake.landing.read(some), some))
 
 
 def _quarantine(lake: Lake, args: Arguments) -> None:
     """Keep the rows that cleaning removes from the months, with their reasons."""
-    transform.quarantine_months(lake, lake.landing.read(args.months), args.months)
+    _run_months(args, lambda some: transform.quarantine_months(lake, lake.landing.read(some), some))
 
 
 def _aggregate(lake: Lake, args: Arguments) -> None:
     """Reduce the months' cleaned trips to hourly figures per pickup zone."""
-    aggregate.aggregate_months(lake, args.months)
+    _run_months(args, lambda some: aggregate.aggregate_months(lake, some))
 
 
 def _load(lake: Lake, args: Arguments) -> None:
@@ -108,7 +116,7 @@ def _backfill(lake: Lake, args: Arguments) -> None:
 
 def _reissue(lake: Lake, args: Arguments) -> None:
     """Replace the months in the cleaned and aggregated layers with their second delivery."""
-    aggregate.build_layers(lake, lake.reissued.read(args.months), args.months)
+    _run_months(args, lambda some: aggregate.build_layers(lake, lake.reissued.read(some), some))
 
 
 def _refresh(lake: Lake, args: Arguments) -> None:
@@ -212,7 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
     parser.add_argument("--root", help=f"the lake's folder or URI; same as {ROOT_SETTING}")
     parser.add_argument("--conf", help="a Spark setting", **assignments)
-    commands = parser.add_subparsers(required=True, metavar="command")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(
         run: Callable[[Lake, Arguments], None], takes_months: bool = True

@@ -11,6 +11,11 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def quoted(name: str) -> Column:
+    """The column of exactly this name, even if a delivery has put dots or backticks in it."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def strict_cast(value: Column, kind: str, name: str) -> Column:
     """Cast into the column ``name``, failing on overflow whether or not ANSI mode is on."""
     narrowed = value.try_cast(kind)

@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import sum_where
-from tripmill.operators.joins import fits_broadcast
 from tripmill.schemas import DROPOFF_ZONE, PICKUP_ZONE, ROUTE
 from tripmill.sources.tables import read_clean_trips, read_table
-from tripmill.sources.workspace import checkpointed
+from tripmill.sources.workspace import checkpointed, materialized
 
 _MEMBER = ("zone_id", "linked_trips", "community")
 
@@ -31,8 +30,19 @@ class _Grouping(NamedTuple):
     movers: int
 
     def members(self) -> DataFrame:
+        """Every zone with its present group."""
         return self.pulls.where("is_best").select(*_MEMBER)
 
+    def after_best_moves(self, count: int) -> DataFrame:
+        """Every zone with its group once the ``count`` most gainful moves have been made."""
+        moves = F.col("wanted")
+        if count < self.movers:
+            merit = F.struct("gain", "zone_id")
+            best = self.pulls.where(moves).orderBy(merit.desc()).limit(count)
+            moves &= merit >= best.agg(F.min(merit)).scalar()
+        community = F.when(moves, F.col("target")).otherwise(F.col("community"))
+        return self.pulls.where("is_best").withColumn("community", community).select(*_MEMBER)
+
 
 def find_communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     """Group the zones until no single move or merge raises modularity by over ``min_gain``.
@@ -47,7 +57,7 @@ def find_communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4)
     if total is None:
         return members
 
-    search = _Search(ties, float(total), min_gain, fits_broadcast(members))
+    search = _Search(ties, float(total), min_gain)
     grouping = search.assess(members)
     while better := search.move_zones(grouping) or search.merge_groups(grouping):
         grouping = better
@@ -66,9 +76,8 @@ def _ties(trips: DataFrame) -> DataFrame:
 
 
 def _named_by_smallest_zone(members: DataFrame) -> DataFrame:
-    names = members.groupBy(F.col("community").alias("label")).agg(F.min("zone_id").alias("name"))
-    named = members.join(names, F.col("community").eqNullSafe(F.col("label")))
-    return named.withColumn("community", F.col("name")).select(*_MEMBER)
+    name = F.min("zone_id").over(Window.partitionBy("community"))
+    return members.withColumn("community", name).select(*_MEMBER)
 
 
 class _Search(NamedTuple):
@@ -77,14 +86,11 @@ class _Search(NamedTuple):
     ties: DataFrame
     total: float
     min_gain: float
-    few_zones: bool
 
     def assess(self, members: DataFrame) -> _Grouping:
         """Work out the grouping's modularity and what every possible move would gain."""
-        volumes = members.groupBy("community").agg(F.sum("linked_trips").alias("volume"))
-        placed = members.join(volumes, "community").select(*_MEMBER, "volume")
-        if self.few_zones:
-            placed = F.broadcast(placed)
+        volume = F.sum("linked_trips").over(Window.partitionBy("community"))
+        placed = materialized(members.select(*_MEMBER, volume.alias("volume")))
         others = placed.toDF("other", "other_trips", "target", "target_volume")
         pulls = (
             self.ties.join(others, "other")
@@ -109,12 +115,9 @@ class _Search(NamedTuple):
 
     def move_zones(self, grouping: _Grouping) -> _Grouping | None:
         """Make all wanted moves at once or, if they spoil each other, ever fewer of the best."""
-        wanted, count = grouping.pulls.where("wanted"), grouping.movers
+        count = grouping.movers
         while count:
-            moving = wanted.orderBy(F.desc("gain"), "zone_id").limit(count)
-            members = grouping.members().join(moving.select("zone_id", "target"), "zone_id", "left")
-            moved = members.withColumn("community", F.coalesce("target", "community"))
-            trial = self.assess(checkpointed(moved.select(*_MEMBER)))
+            trial = self.assess(grouping.after_best_moves(count))
             if trial.modularity > grouping.modularity:
                 return trial
             count //= 2

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampType
 
 from tripmill.functions.clock import from_epoch_micros
+from tripmill.functions.columns import quoted
 from tripmill.schemas import DELIVERED_TRIPS, SOURCE_MONTH
 
 
@@ -17,8 +18,7 @@ def conform(delivery: DataFrame) -> DataFrame:
 
 
 def _conformed(field: StructField) -> Column:
-    column = F.col("`" + field.name.replace("`", "``") + "`")
-    name = field.name.lower()
+    column, name = quoted(field.name), field.name.lower()
     kind = DELIVERED_TRIPS.get(name)
     if kind is None or (name, kind) == (field.name, field.dataType.simpleString()):
         return column

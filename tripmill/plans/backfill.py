@@ -3,15 +3,16 @@
 import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmill.errors import ConcurrentRunError
 from tripmill.functions.months import checked_months, months_of_year
 from tripmill.plans.aggregate import aggregate_months
 from tripmill.plans.counts import MonthCounts
 from tripmill.plans.ingest import admitted_months, ingest_month_files
 from tripmill.plans.load import adopt_warehouse, load_months
+from tripmill.plans.retry import together_then_alone
 from tripmill.plans.runs import Journal, RunLock
 from tripmill.plans.transform import transform_months
 from tripmill.schemas import SOURCE_MONTH
@@ -71,7 +72,8 @@ class Backfill:
                 wave = [month for month in months[start:][:months_per_job] if month in admitted]
                 for stage in STAGES:
                     lock.confirm()
-                    wave = self._advance(stage, wave)
+                    failed = together_then_alone(stage, partial(self._execute, stage), wave)
+                    wave = [month for month in wave if month not in failed]
         return self._report(months)
 
     def finished(self, stage: str) -> MonthCounts:
@@ -84,28 +86,11 @@ class Backfill:
             return self.lake.warehouse.latest().notes.get(self.receipt, {})
         return self._journal.finished(stage)
 
-    def _advance(self, stage: str, months: list[str]) -> list[str]:
-        """Try the months together, then retry each alone so that a bad one fails by itself."""
-        if not self._attempt(stage, months):
-            for month in months:
-                self._attempt(stage, [month])
+    def _execute(self, stage: str, wave: list[str]) -> None:
         done = self.finished(stage)
-        return [month for month in months if month in done]
-
-    def _attempt(self, stage: str, months: list[str]) -> bool:
-        done = self.finished(stage)
-        pending = [month for month in months if month not in done]
-        try:
-            if pending:
-                self._execute(stage, pending)
-        except ConcurrentRunError:
-            raise
-        except Exception:
-            log.exception("%s failed for %s", stage, ", ".join(pending))
-            return False
-        return True
-
-    def _execute(self, stage: str, months: list[str]) -> None:
+        months = [month for month in wave if month not in done]
+        if not months:
+            return
         if stage == "transform":
             self._journal.record(stage, transform_months(self.lake, self._read_raw(months), months))
         elif stage == "aggregate":

@@ -115,7 +115,7 @@ def _fetch(landing: LandingArea, publisher: str, attempt: int, month: str) -> di
     except (PySparkException, Py4JJavaError) as error:
         log.warning("%s: fetch %d failed: %s", month, attempt, error)
         return response
-    stored = landing.folder.size(month + SUFFIX)
+    stored = landing.size(month + SUFFIX)
     return {**response, "http_status": HTTPStatus.OK.value, "body_bytes": stored}
 
 

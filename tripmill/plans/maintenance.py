@@ -8,13 +8,11 @@ from tripmill.functions.exact import divide_half_even, divide_half_up, money
 from tripmill.functions.months import checked_months
 from tripmill.operators.zone_hours import is_usable, to_warehouse_types, weighted_sums, zone_hours
 from tripmill.plans.load import adopt_warehouse
-from tripmill.schemas import PICKUP, WAREHOUSE_HOURS, WAREHOUSE_KEY
-from tripmill.sources.lake import Lake, warehouse_table
+from tripmill.schemas import COMPACTED_HOURS, PICKUP, WAREHOUSE_KEY
+from tripmill.sources.lake import Lake
 from tripmill.sources.tables import read_clean_trips, read_table
 from tripmill.sources.versioned import VersionedTable
 
-_COMPACTED = {**WAREHOUSE_HOURS, "trip_count": "bigint", "merged_rows": "bigint"}
-
 
 def upsert_trips(warehouse: VersionedTable, trips: DataFrame) -> None:
     """Replace or add the zone-hours that the clean trips cover, and keep all other rows."""
@@ -47,7 +45,7 @@ def compact_hours(warehouse: DataFrame) -> DataFrame:
         .alias("avg_trip_duration"),
         F.count("*").alias("merged_rows"),
     )
-    return merged.withColumn("pickup_datetime", hour_start("hour")).select(*_COMPACTED)
+    return merged.withColumn("pickup_datetime", hour_start("hour")).select(*COMPACTED_HOURS)
 
 
 def _mean_in_cents(name: str) -> Column:
@@ -55,13 +53,10 @@ def _mean_in_cents(name: str) -> Column:
     return money(divide_half_up(total * 100, weight), precision=10).alias(name)
 
 
-def store_compacted(lake: Lake, warehouse: DataFrame) -> VersionedTable:
-    """Write the lake's ``compacted`` table, and the rows that can't be used to ``unusable``."""
-    unusable = warehouse.where(~is_usable())
-    unusable.write.mode("overwrite").parquet(lake.path("unusable"))
-    compacted = warehouse_table(lake.spark, lake.path("compacted"), _COMPACTED)
-    compacted.overwrite(compact_hours(warehouse))
-    return compacted
+def store_compacted(lake: Lake, warehouse: DataFrame) -> None:
+    """Write the lake's compacted table, and the rows that can't be used to its side table."""
+    lake.unusable.overwrite(warehouse.where(~is_usable()))
+    lake.compacted.overwrite(compact_hours(warehouse))
 
 
 def upsert_zone_hours(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -82,5 +77,6 @@ def refresh_pickup_month(
 
 def compact_warehouse(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Compact ``warehouse_hours`` and return the result as stored."""
-    warehouse = read_table(spark, data_dir, "warehouse_hours")
-    return store_compacted(Lake(spark, lake_dir), warehouse).read()
+    lake = Lake(spark, lake_dir)
+    store_compacted(lake, read_table(spark, data_dir, "warehouse_hours"))
+    return lake.compacted.read()

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from tripmill.audits import coverage, distributions, meters, rejects, repeats
+from tripmill.audits import coverage, distributions, meters, reissues, rejects, repeats
 from tripmill.dashboard import demand, maps, revenue
 from tripmill.estimates import sampling, sketches
 from tripmill.mobility import fleet, pooling, routes, series
@@ -78,16 +78,21 @@ REPORTS = {
     ),
     "neighbour_smoothed_demand": Report(maps.smooth_over_neighbours, [warehouse, shapes]),
     "reject_audit": Report(rejects.count_rule_failures, [raw]),
+    "cleaning_loss_by_zone": Report(rejects.measure_zone_losses, [raw]),
     "stage_row_counts": Report(rejects.count_stage_rows, [raw]),
     "duration_histogram": Report(rejects.bucket_durations, [raw]),
     "raw_column_profile": Report(distributions.profile_columns, [raw]),
     "monthly_distribution_drift": Report(distributions.measure_drift, [trips]),
     "duplicate_trips": Report(repeats.find_duplicates, [trips]),
     "voided_fare_pairs": Report(repeats.match_voids, [raw]),
-    "reissue_changes": Report(repeats.compare_deliveries, [raw, reissued]),
+    "net_zone_revenue": Report(repeats.correct_revenue, [raw]),
+    "reissue_changes": Report(reissues.compare_records, [raw, reissued]),
+    "reissue_acceptance": Report(reissues.judge_reissue, [raw, reissued]),
+    "reissue_column_changes": Report(reissues.compare_columns, [raw, reissued]),
     "total_amount_mismatches": Report(meters.check_totals, [raw]),
     "vendor_feed_gaps": Report(meters.find_feed_gaps, [raw]),
     "verify_warehouse_months": Report(coverage.reconcile_months, [trips, warehouse]),
+    "warehouse_rounding_error": Report(coverage.measure_rounding_error, [trips]),
     "stray_month_audit": Report(coverage.find_strays, [raw]),
     "unmapped_zone_audit": Report(coverage.find_unmapped_zones, [trips, zones, shapes]),
     "daily_zone_series": Report(series.fill_daily_series, [trips, zones]),

@@ -14,6 +14,9 @@ ROUTE = (PICKUP_ZONE, DROPOFF_ZONE)
 # Meter records have no id. Rows that agree in these columns describe the same trip.
 TRIP_KEY = ("vendorid", PICKUP, DROPOFF, *ROUTE)
 
+# Options for writing trips. Their times hardly repeat, so Parquet needn't try a dictionary.
+TRIP_FILE_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in (PICKUP, DROPOFF)}
+
 RAW_TRIPS: Columns = {
     SOURCE_MONTH: "string",
     "vendorid": "bigint",
@@ -60,6 +63,8 @@ WAREHOUSE_HOURS: Columns = {
 }
 WAREHOUSE_KEY = ("zone_id", "pickup_datetime")
 
+COMPACTED_HOURS: Columns = {**WAREHOUSE_HOURS, "trip_count": "bigint", "merged_rows": "bigint"}
+
 ZONES: Columns = {
     "zone_id": "bigint",
     "borough": "string",

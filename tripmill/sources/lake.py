@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cached_property
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.errors import ConfigurationError
 from tripmill.functions.clock import month_label
-from tripmill.schemas import SOURCE_MONTH, WAREHOUSE_HOURS, WAREHOUSE_KEY, Columns
+from tripmill.schemas import COMPACTED_HOURS, SOURCE_MONTH, WAREHOUSE_HOURS, WAREHOUSE_KEY, Columns
 from tripmill.sources.landing import LandingArea
 from tripmill.sources.layers import MonthLayer
 from tripmill.sources.versioned import VersionedTable
@@ -46,19 +47,6 @@ class Lake:
         self.spark = spark
         self.root = output_folder(spark, root).rstrip("/")
         self._locations = locations or {}
-        self.landing = LandingArea(spark, self.path("landing"))
-        self.reissued = LandingArea(spark, self.path("reissued"))
-        self.cleaned = MonthLayer(spark, self.path("cleaned"))
-        self.quarantine = MonthLayer(spark, self.path("quarantine"))
-        self.aggregated = MonthLayer(spark, self.path("aggregated"))
-        self.warehouse = warehouse_table(spark, self.path("warehouse"))
-        self.warehouse_by_source = VersionedTable(
-            spark,
-            self.path("warehouse_by_source"),
-            {SOURCE_MONTH: "string", **WAREHOUSE_HOURS},
-            F.col(SOURCE_MONTH),
-            WAREHOUSE_KEY,
-        )
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Lake:
@@ -76,3 +64,50 @@ class Lake:
     def path(self, name: str) -> str:
         """Where the named part of the lake lies."""
         return self._locations.get(name, f"{self.root}/{name}")
+
+    @cached_property
+    def landing(self) -> LandingArea:
+        """The month files as first delivered."""
+        return LandingArea(self.spark, self.path("landing"))
+
+    @cached_property
+    def reissued(self) -> LandingArea:
+        """The month files that were delivered a second time."""
+        return LandingArea(self.spark, self.path("reissued"))
+
+    @cached_property
+    def cleaned(self) -> MonthLayer:
+        """The valid trips."""
+        return MonthLayer(self.spark, self.path("cleaned"))
+
+    @cached_property
+    def quarantine(self) -> MonthLayer:
+        """The rejected rows, with their reasons."""
+        return MonthLayer(self.spark, self.path("quarantine"))
+
+    @cached_property
+    def aggregated(self) -> MonthLayer:
+        """Each file's hourly figures per pickup zone."""
+        return MonthLayer(self.spark, self.path("aggregated"))
+
+    @cached_property
+    def warehouse(self) -> VersionedTable:
+        """The six-column table that the dashboard is fed from."""
+        return warehouse_table(self.spark, self.path("warehouse"))
+
+    @cached_property
+    def warehouse_by_source(self) -> VersionedTable:
+        """A warehouse that records, and is filed by, the file that brought each row."""
+        columns = {SOURCE_MONTH: "string", **WAREHOUSE_HOURS}
+        path = self.path("warehouse_by_source")
+        return VersionedTable(self.spark, path, columns, F.col(SOURCE_MONTH), WAREHOUSE_KEY)
+
+    @cached_property
+    def compacted(self) -> VersionedTable:
+        """A copy of the warehouse with one row per zone and hour."""
+        return warehouse_table(self.spark, self.path("compacted"), COMPACTED_HOURS)
+
+    @cached_property
+    def unusable(self) -> VersionedTable:
+        """The few warehouse rows that compaction can't use, all in one folder."""
+        return VersionedTable(self.spark, self.path("unusable"), WAREHOUSE_HOURS, F.lit("any"))

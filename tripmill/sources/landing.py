@@ -53,11 +53,13 @@ class LandingArea:
         """The months that have a file, good or bad."""
         return list(filter(is_month, (name.removesuffix(SUFFIX) for name in self.entries())))
 
+    def size(self, name: str) -> int:
+        """An entry's bytes; 0 for a dataset whose writer never finished."""
+        return 0 if self.folder.exists(f"{name}/_temporary") else self.folder.size(name)
+
     def listing(self) -> DataFrame:
         """``object_key`` and ``size_bytes`` of every entry, taken without opening any."""
-        sizes = [
-            {"object_key": name, "size_bytes": self.folder.size(name)} for name in self.entries()
-        ]
+        sizes = [{"object_key": name, "size_bytes": self.size(name)} for name in self.entries()]
         return small_frame(self.spark, sizes, LANDING_OBJECTS)
 
     def read_entry(self, name: str) -> DataFrame:

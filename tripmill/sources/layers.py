@@ -10,9 +10,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tripmill.errors import MissingInputError
 from tripmill.functions.months import checked_months
 from tripmill.operators.deliveries import rows_per_month, union_by_name
-from tripmill.schemas import SOURCE_MONTH, Columns, ddl
+from tripmill.schemas import SOURCE_MONTH, TRIP_FILE_OPTIONS, Columns, ddl
 from tripmill.sources.concurrency import for_each
 from tripmill.sources.files import Folder
+from tripmill.sources.workspace import empty_frame
 
 _PREFIX = f"{SOURCE_MONTH}="
 
@@ -46,6 +47,8 @@ class MonthLayer:
         absent = [month for month in months if month not in present]
         if absent or not (months or columns):
             raise MissingInputError(f"{self.folder.path} has no folder for {absent or 'any month'}")
+        if not months:
+            return empty_frame(self.spark, columns)
         if columns:
             return self._scan(months, StructType.fromDDL(ddl(columns)))
         months_by_schema = defaultdict(list)
@@ -63,7 +66,7 @@ class MonthLayer:
         earlier = {month: self.folder.any_data_file(_PREFIX + month) for month in months}
         wanted = rows.where(F.col(SOURCE_MONTH).isin(months))
         writer = wanted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(SOURCE_MONTH).parquet(self.folder.path)
+        writer.options(**TRIP_FILE_OPTIONS).partitionBy(SOURCE_MONTH).parquet(self.folder.path)
         written = self.months()
         for month, file in earlier.items():
             if month not in written or (file and self.folder.exists(file)):
@@ -81,7 +84,5 @@ class MonthLayer:
         return StructType([StructField(SOURCE_MONTH, StringType()), *stored.fields])
 
     def _scan(self, months: list[str], schema: StructType) -> DataFrame:
-        if not months:
-            return self.spark.createDataFrame([], schema)
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*map(self.month_path, months)).to(schema)

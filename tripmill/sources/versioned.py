@@ -20,7 +20,7 @@ from tripmill.errors import ConcurrentRunError
 from tripmill.operators.joins import filter_by_keys
 from tripmill.schemas import Columns, ddl
 from tripmill.sources.files import Folder
-from tripmill.sources.workspace import checkpointed
+from tripmill.sources.workspace import checkpointed, empty_frame
 
 UNDATED = "undated"
 
@@ -28,6 +28,10 @@ _MONTH = "stored_month"
 _VERSIONS = "_versions"
 
 
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:010d}.json"
+
+
 class VersionedTable:
     """A table filed by a ``month`` expression, with each file sorted by ``sort_by``."""
 
@@ -44,14 +48,17 @@ class VersionedTable:
         self.columns = columns
         self.month = F.coalesce(month, F.lit(UNDATED))
         self.sort_by = sort_by
+        self._newest_seen = 0
 
     def latest(self) -> Version:
         """The current version. A table that was never written is at version 0, and empty."""
-        names = self.folder.json_names(_VERSIONS)
-        if not names:
+        number = self._newest_seen or max(map(int, self.folder.json_names(_VERSIONS)), default=0)
+        while self.folder.exists(_version_file(number + 1)):
+            number += 1
+        self._newest_seen = number
+        if not number:
             return Version(self)
-        stored = self.folder.read_json(f"{_VERSIONS}/{names[-1]}.json")
-        return Version(self, int(names[-1]), stored["folders"], stored["notes"])
+        return Version(self, number, **self.folder.read_json(_version_file(number)))
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The current rows of the months, or of the whole table."""
@@ -64,7 +71,7 @@ class VersionedTable:
     def publish(self, version: Version) -> None:
         """Make a prepared version current, unless another writer got there first."""
         content = {"folders": version.folders, "notes": version.notes}
-        if not self.folder.create_json(f"{_VERSIONS}/{version.number:010d}.json", content):
+        if not self.folder.create_json(_version_file(version.number), content):
             raise ConcurrentRunError(f"{self.folder.path} was changed by another run")
 
     def write(self, rows: DataFrame, replace: Iterable[str] = ()) -> None:
@@ -85,7 +92,7 @@ class VersionedTable:
         months = self.months_of(rows)
         if current.folders.keys() & months:
             kept = filter_by_keys(current.read(months), rows.select(*key), "anti")
-            rows = rows.unionByName(kept)
+            rows = kept.unionByName(rows)
         if months:
             self.publish(current.prepare(rows, replace=months))
         return months
@@ -125,6 +132,8 @@ class Version:
         table = self.table
         chosen = self.months if months is None else sorted(set(months) & set(self.folders))
         paths = [table.folder.child(name) for month in chosen for name in self.folders[month]]
+        if not paths:
+            return empty_frame(table.spark, table.columns)
         return table.spark.read.schema(ddl(table.columns)).parquet(*paths)
 
     def row_counts(self, months: Sequence[str]) -> dict[str, int]:

@@ -39,6 +39,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but through Parquet, so that Spark learns the rows' true size.
+
+    A checkpoint inherits the planner's estimate instead. In a loop of self-joins that number
+    doubles its digits at every step, until merely multiplying it stalls the job.
+    """
+    path = output_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def empty_frame(spark: SparkSession, columns: Columns) -> DataFrame:
+    """No rows, in a form that the optimizer removes from unions and joins."""
+    nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
+    return spark.range(0).selectExpr(*nulls).limit(0)
+
+
 def small_frame(
     spark: SparkSession, records: Iterable[Mapping[str, Any]], columns: Columns
 ) -> DataFrame:

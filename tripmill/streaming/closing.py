@@ -10,7 +10,7 @@ from tripmill.operators.zone_hours import hourly_figures, to_warehouse_types
 from tripmill.schemas import PICKUP, PICKUP_ZONE, SOURCE_MONTH, WAREHOUSE_HOURS, ddl
 from tripmill.sources.versioned import VersionedTable
 from tripmill.sources.workspace import checkpointed
-from tripmill.streaming.feed import StreamJob
+from tripmill.streaming.feed import BATCH_NOTE, StreamJob, TableJob, add_to_totals, holds_batch
 
 _FIGURES = {
     "pickup_month": "string",
@@ -24,7 +24,7 @@ _GRACE_FILES = 1
 _MAX_MONTHS_AHEAD = 2
 
 
-class MonthCloseStream(StreamJob):
+class MonthCloseStream(TableJob):
     """Counts trips per pickup month and zone, closing each month one file after its own.
 
     Trips for a closed month go to ``late_trips`` and are counted apart. The job remembers the
@@ -40,39 +40,31 @@ class MonthCloseStream(StreamJob):
             spark, f"{self.path}/late_trips", CLEAN_TRIPS, F.col(SOURCE_MONTH)
         )
 
-    def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return clean_trips(raw).writeStream.foreachBatch(self.apply)
+    def plan(self, raw: DataFrame) -> DataFrame:
+        return clean_trips(raw)
 
-    def apply(self, trips: DataFrame, batch_id: int) -> None:
-        """Add the batch to each of the two tables that doesn't note it yet."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the batch to the late trips and then to the figures, unless they hold it."""
         figures, diverted = self.figures.latest(), self.late_trips.latest()
-        if figures.notes.get("batch", -1) >= batch_id:
+        if holds_batch(figures, batch_id):
             return
-        newest = figures.notes.get("newest_file")
-        arrival = F.greatest(SOURCE_MONTH, F.lit(newest))
-        is_late = clock.month_number(arrival) - clock.month_number(PICKUP) > _GRACE_FILES
-        counts = checkpointed(
-            trips.groupBy(clock.month_start(PICKUP).alias("month"), PICKUP_ZONE, SOURCE_MONTH)
-            .agg(
-                F.count_if(~is_late).alias("accepted_trips"),
-                F.count_if(is_late).alias("late_trips"),
-            )
-            .withColumn("pickup_month", clock.month_label("month"))
-            .withColumnRenamed(PICKUP_ZONE, "zone_id")
-        )
-        files = dict(counts.groupBy("pickup_month").agg(F.max(arrival)).collect())
-
-        if diverted.notes.get("batch", -1) < batch_id:
-            late = diverted.prepare(trips.where(is_late), notes={"batch": batch_id})
-            self.late_trips.publish(late)
-        totals = (
-            figures.read(files)
-            .unionByName(counts.select(*_FIGURES))
-            .groupBy("pickup_month", "zone_id")
-            .agg(*(F.sum(name).alias(name) for name in ("accepted_trips", "late_trips")))
-        )
-        notes = {"batch": batch_id, "newest_file": max(files.values(), default=newest)}
-        self.figures.publish(figures.prepare(totals, replace=files, notes=notes))
+        newest_before = figures.notes.get("newest_file")
+        arrival = F.greatest(SOURCE_MONTH, F.lit(newest_before))
+        oldest_open = F.add_months(arrival.cast("date"), -_GRACE_FILES)
+
+        month = clock.month_start(PICKUP).alias("month")
+        counts = checkpointed(batch.groupBy(SOURCE_MONTH, month, PICKUP_ZONE).count())
+        late = F.when(F.col("month") < oldest_open, F.col("count")).otherwise(0)
+        newest, late_total = counts.agg(F.max(arrival), F.sum(late)).first()
+        if late_total and not holds_batch(diverted, batch_id):
+            too_late = batch.where(F.col(PICKUP).cast("date") < oldest_open)
+            self.late_trips.publish(diverted.prepare(too_late, notes={BATCH_NOTE: batch_id}))
+
+        increments = counts.select(
+            clock.month_label("month"), PICKUP_ZONE, F.col("count") - late, late
+        ).toDF(*_FIGURES)
+        notes = {BATCH_NOTE: batch_id, "newest_file": newest or newest_before}
+        add_to_totals(figures, increments, ["pickup_month", "zone_id"], notes)
 
     def result(self) -> DataFrame:
         return self.figures.read()

@@ -2,6 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmill.functions.months import MONTH_PATTERN
 from tripmill.schemas import RAW_TRIPS, SOURCE_MONTH, ddl
-from tripmill.sources.workspace import output_folder
+from tripmill.sources.versioned import Version
+from tripmill.sources.workspace import empty_frame, output_folder
 
 log = logging.getLogger(__name__)
 
 BATCH_BYTES_SETTING = "spark.tripmill.stream.batchBytes"
+BATCH_NOTE = "batch"
 
 _DEFAULT_BATCH_BYTES = 2**40
 _POLL_SECONDS = 10
@@ -80,6 +83,45 @@ class StreamJob(ABC):
         return self.result()
 
 
+class TableJob(StreamJob):
+    """A job that applies each batch to its tables by batch operations of its own."""
+
+    output_mode = "append"
+
+    @abstractmethod
+    def plan(self, raw: DataFrame) -> DataFrame:
+        """The stream whose batches are applied."""
+
+    @abstractmethod
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring the tables up to date with one batch."""
+
+    def writer(self, raw: DataFrame) -> DataStreamWriter:
+        return self.plan(raw).writeStream.outputMode(self.output_mode).foreachBatch(self._receive)
+
+    def _receive(self, batch: DataFrame, batch_id: int) -> None:
+        # A stateful stream's own session has adaptive execution turned off. The union moves the
+        # batch to the job's session, where skewed joins and large months get split.
+        self.apply(empty_frame(self.spark, dict(batch.dtypes)).union(batch), batch_id)
+
+
+def holds_batch(version: Version, batch_id: int) -> bool:
+    """Whether the table has noted this batch, so that adding it again would double its rows."""
+    return version.notes.get(BATCH_NOTE, -1) >= batch_id
+
+
+def add_to_totals(
+    version: Version, increments: DataFrame, key: Sequence[str], notes: Mapping[str, object]
+) -> None:
+    """Publish a version in which stored increments are added to every column outside the key."""
+    table = version.table
+    months = table.months_of(increments) if version.months else []
+    summed = {name: kind for name, kind in table.columns.items() if name not in key}
+    sums = (F.sum(name).cast(kind).alias(name) for name, kind in summed.items())
+    both = version.read(months).unionByName(increments.select(*table.columns))
+    table.publish(version.prepare(both.groupBy(*key).agg(*sums), replace=months, notes=notes))
+
+
 def batch_counts(query: StreamingQuery) -> dict[int, dict[str, int]]:
     """Per recent batch with input, what the job observed and what its state holds and dropped."""
     counts = {}

@@ -1,25 +1,29 @@
 """Live demand figures that late trips correct, however late they come.
 
-These aggregations have no watermark, so a wrong clock can't make them drop anything. Their state
-is one row per place and time slot: it grows with the calendar but not with the trips. Each batch
-emits the new totals of the keys that it touched, and writing totals is safe to repeat.
+Nothing here has a watermark, so a wrong clock can't make a job drop trips. What a job remembers is
+one row per place and time slot, which grows with the calendar but not with the trips.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tripmill.functions.clock import HOURS_PER_DAY, hour_number, hour_start, month_label
+from tripmill.functions import clock
 from tripmill.functions.exact import cents, money
 from tripmill.functions.months import shift_month
 from tripmill.operators.cleaning import clean_trips
-from tripmill.operators.joins import join_lookup
 from tripmill.operators.zone_hours import hourly_pickups, to_warehouse_types, zone_hours
 from tripmill.schemas import PICKUP, PICKUP_ZONE, WAREHOUSE_KEY
 from tripmill.sources.lake import warehouse_table
 from tripmill.sources.tables import read_table
 from tripmill.sources.versioned import VersionedTable
-from tripmill.streaming.feed import StreamJob, stream_raw_trips
+from tripmill.sources.workspace import checkpointed
+from tripmill.streaming.feed import (
+    BATCH_NOTE,
+    TableJob,
+    add_to_totals,
+    holds_batch,
+    stream_raw_trips,
+)
 
 _WINDOWS = {
     "borough": "string",
@@ -31,26 +35,30 @@ _COUNTS = {"zone_id": "bigint", "pickup_hour": "timestamp_ntz", "trips": "bigint
 _ALERTS = {**_COUNTS, "prior_trips": "bigint"}
 
 
-class ZoneHourStream(StreamJob):
-    """Keeps a warehouse table current. State holds exact sums, so no rounding is carried on."""
+class ZoneHourStream(TableJob):
+    """Keeps a warehouse table current.
+
+    The state holds exact sums, so no rounding is carried on. A batch holds the new figures of the
+    zone-hours that it touched, and upserting those is safe to repeat.
+    """
+
+    output_mode = "update"
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         super().__init__(spark, path)
         self.warehouse = warehouse_table(spark, f"{self.path}/warehouse")
 
-    def writer(self, raw: DataFrame) -> DataStreamWriter:
-        figures = to_warehouse_types(zone_hours(clean_trips(raw)))
-        return figures.writeStream.outputMode("update").foreachBatch(self.apply)
+    def plan(self, raw: DataFrame) -> DataFrame:
+        return to_warehouse_types(zone_hours(clean_trips(raw)))
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        """Upsert the zone-hours that the batch has changed."""
-        self.warehouse.upsert(changed, WAREHOUSE_KEY)
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.warehouse.upsert(batch, WAREHOUSE_KEY)
 
     def result(self) -> DataFrame:
         return self.warehouse.read()
 
 
-class SlidingDemandStream(StreamJob):
+class SlidingDemandStream(TableJob):
     """Keeps each borough's trips and fares for hour-long windows that start every quarter hour.
 
     Zones without a borough, or missing from the lookup, together form the null borough.
@@ -59,23 +67,31 @@ class SlidingDemandStream(StreamJob):
     def __init__(self, spark: SparkSession, zones: DataFrame, path: str | None = None):
         super().__init__(spark, path)
         self._boroughs = zones.select(F.col("zone_id").alias(PICKUP_ZONE), "borough")
-        self.windows = VersionedTable(
-            spark, f"{self.path}/windows", _WINDOWS, month_label("window_start"), ["window_start"]
+        month = clock.month_label("window_start")
+        self.windows = VersionedTable(spark, f"{self.path}/windows", _WINDOWS, month)
+
+    def plan(self, raw: DataFrame) -> DataFrame:
+        return clean_trips(raw).select(PICKUP_ZONE, PICKUP, cents("fare_amount").alias("cents"))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Sum trips by quarter hour, so that only sums are looked up and put in four windows."""
+        current = self.windows.latest()
+        if holds_batch(current, batch_id):
+            return
+        quarters = checkpointed(
+            batch.groupBy(PICKUP_ZONE, F.window(PICKUP, "15 minutes").start.alias("quarter"))
+            .agg(F.count("*").alias("trips"), F.sum("cents").alias("cents"))
+            .join(self._boroughs, PICKUP_ZONE, "left")
+            .groupBy("borough", "quarter")
+            .agg(F.sum("trips").alias("trips"), F.sum("cents").alias("cents"))
         )
-
-    def writer(self, raw: DataFrame) -> DataStreamWriter:
-        windows = (
-            join_lookup(clean_trips(raw), self._boroughs, [PICKUP_ZONE], "left")
-            .withColumn("cents", cents("fare_amount"))
-            .select("borough", "cents", F.window(PICKUP, "60 minutes", "15 minutes"))
-            .groupBy("borough", F.col("window.start").alias("window_start"))
-            .agg(F.count("*").alias("trips"), money(F.sum("cents")).alias("fare_total"))
+        increments = quarters.select(
+            "borough",
+            F.window("quarter", "60 minutes", "15 minutes").start.alias("window_start"),
+            "trips",
+            money("cents").alias("fare_total"),
         )
-        return windows.writeStream.outputMode("update").foreachBatch(self.apply)
-
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
-        """Upsert the windows that the batch has changed."""
-        self.windows.upsert(changed, ["borough", "window_start"])
+        add_to_totals(current, increments, ["borough", "window_start"], {BATCH_NOTE: batch_id})
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -85,30 +101,32 @@ def find_surges(counts: DataFrame, min_trips: int = 5, factor: int = 4) -> DataF
     """Zone-hours with over ``factor`` times the hourly mean of the 24 clock hours before them."""
     day_before = (
         Window.partitionBy("zone_id")
-        .orderBy(hour_number("pickup_hour"))
-        .rangeBetween(-HOURS_PER_DAY, -1)
+        .orderBy(clock.hour_number("pickup_hour"))
+        .rangeBetween(-clock.HOURS_PER_DAY, -1)
     )
     judged = counts.withColumn("prior_trips", F.coalesce(F.sum("trips").over(day_before), F.lit(0)))
     trips, prior = F.col("trips"), F.col("prior_trips")
-    return judged.where((trips >= min_trips) & (trips * HOURS_PER_DAY > factor * prior))
+    return judged.where((trips >= min_trips) & (trips * clock.HOURS_PER_DAY > factor * prior))
 
 
-class SurgeAlertStream(StreamJob):
+class SurgeAlertStream(TableJob):
     """Keeps the list of surges. A late trip can raise an alert, or withdraw one of the next day."""
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, path: str | None = None):
         super().__init__(spark, path)
-        month = month_label("pickup_hour")
+        month = clock.month_label("pickup_hour")
         self.counts = VersionedTable(spark, f"{self.path}/counts", _COUNTS, month)
         self.alerts = VersionedTable(spark, f"{self.path}/alerts", _ALERTS, month)
 
-    def writer(self, raw: DataFrame) -> DataStreamWriter:
-        counts = hourly_pickups(clean_trips(raw)).withColumn("pickup_hour", hour_start("hour"))
-        return counts.select(*_COUNTS).writeStream.outputMode("update").foreachBatch(self.apply)
+    def plan(self, raw: DataFrame) -> DataFrame:
+        counts = hourly_pickups(clean_trips(raw))
+        return counts.withColumn("pickup_hour", clock.hour_start("hour")).select(*_COUNTS)
 
-    def apply(self, changed: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store the changed counts, then judge their months and the months after them anew."""
-        touched = self.counts.upsert(changed, ["zone_id", "pickup_hour"])
+        touched = self.counts.upsert(batch, ["zone_id", "pickup_hour"])
         judged = {*touched, *(shift_month(month, 1) for month in touched)}
         counts = self.counts.read({*judged, *(shift_month(month, -1) for month in touched)})
         surges = find_surges(counts).where(self.alerts.month.isin(judged))

@@ -9,14 +9,13 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.functions.clock import month_label, slot_number
 from tripmill.operators.cleaning import clean_trips
 from tripmill.schemas import PICKUP, PICKUP_ZONE
 from tripmill.sources.versioned import Version, VersionedTable
 from tripmill.sources.workspace import checkpointed
-from tripmill.streaming.feed import StreamJob, stream_raw_trips
+from tripmill.streaming.feed import BATCH_NOTE, TableJob, holds_batch, stream_raw_trips
 
 MAX_GAP = timedelta(minutes=15)
 
@@ -57,7 +56,7 @@ def merge_spells(pieces: DataFrame) -> DataFrame:
     )
 
 
-class BusySpellStream(StreamJob):
+class BusySpellStream(TableJob):
     """Keeps the table of spells. A late trip may join two of them, which then become one row."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
@@ -66,20 +65,19 @@ class BusySpellStream(StreamJob):
             spark, f"{self.path}/spells", _SPELLS, month_label("spell_start"), ["zone_id"]
         )
 
-    def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return clean_trips(raw).select(PICKUP_ZONE, PICKUP).writeStream.foreachBatch(self.apply)
+    def plan(self, raw: DataFrame) -> DataFrame:
+        return clean_trips(raw).select(PICKUP_ZONE, PICKUP)
 
-    def apply(self, trips: DataFrame, batch_id: int) -> None:
-        """Merge the batch in, unless the table notes that it already holds it."""
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         current = self.spells.latest()
-        if current.notes.get("batch", -1) >= batch_id:
+        if holds_batch(current, batch_id):
             return
-        pieces, months = spell_fragments(trips), []
+        pieces, months = spell_fragments(batch), []
         if current.months:
             pieces = checkpointed(pieces)
             months = self._months_within_reach(current, pieces)
         merged = merge_spells(current.read(months).unionByName(pieces))
-        self.spells.publish(current.prepare(merged, replace=months, notes={"batch": batch_id}))
+        self.spells.publish(current.prepare(merged, replace=months, notes={BATCH_NOTE: batch_id}))
 
     def _months_within_reach(self, current: Version, pieces: DataFrame) -> list[str]:
         """The stored months with a spell that runs through a month that a piece can reach."""

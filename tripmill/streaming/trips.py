@@ -7,9 +7,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tripmill.functions.clock import month_label, month_start, wall_clock
 from tripmill.operators.cleaning import CLEAN_TRIPS, clean_trips
 from tripmill.operators.joins import filter_by_keys
-from tripmill.schemas import PICKUP, RAW_TRIPS, SOURCE_MONTH, TRIP_KEY, ddl
+from tripmill.schemas import PICKUP, RAW_TRIPS, SOURCE_MONTH, TRIP_FILE_OPTIONS, TRIP_KEY, ddl
 from tripmill.sources.versioned import Version, VersionedTable
-from tripmill.streaming.feed import StreamJob, stream_raw_trips
+from tripmill.streaming.feed import StreamJob, TableJob, stream_raw_trips
 
 _COPY = (SOURCE_MONTH, "fare_amount", "total_amount")
 
@@ -24,14 +24,14 @@ class CleanTripStream(StreamJob):
         counted = raw.observe("raw", F.count("*").alias("raw_rows"))
         trips = clean_trips(counted).observe("clean", F.count("*").alias("clean_rows"))
         writer = trips.writeStream.format("parquet").partitionBy(SOURCE_MONTH)
-        return writer.option("path", f"{self.path}/cleaned")
+        return writer.options(path=f"{self.path}/cleaned", **TRIP_FILE_OPTIONS)
 
     def result(self) -> DataFrame:
         stored = self.spark.read.schema(ddl(CLEAN_TRIPS)).parquet(f"{self.path}/cleaned")
         return stored.select(*CLEAN_TRIPS)
 
 
-class DistinctTripStream(StreamJob):
+class DistinctTripStream(TableJob):
     """Appends each clean trip when it is first seen, however much later a copy arrives.
 
     Without a time limit, streaming state would have to hold every trip ever seen. The table itself
@@ -45,16 +45,22 @@ class DistinctTripStream(StreamJob):
             spark, f"{self.path}/trips", columns, month_label(PICKUP), [PICKUP]
         )
 
-    def writer(self, raw: DataFrame) -> DataStreamWriter:
-        return clean_trips(raw).select(*self.trips.columns).writeStream.foreachBatch(self.apply)
+    def plan(self, raw: DataFrame) -> DataFrame:
+        return clean_trips(raw).select(*self.trips.columns)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store one copy of each unseen trip. In a repeated batch, no trip is unseen.
 
-    def apply(self, trips: DataFrame, batch_id: int) -> None:
-        """Store the batch's unseen trips, each from the earliest file that has it."""
+        The month is carried as a date, since a text would turn the hash aggregation into a sort.
+        """
         current = self.trips.latest()
-        copies = trips.groupBy(*TRIP_KEY).agg(F.min(F.struct(*_COPY)).alias("copy"))
-        unseen = copies.select(*TRIP_KEY, "copy.*")
+        unseen = (
+            batch.withColumn(SOURCE_MONTH, F.col(SOURCE_MONTH).cast("date"))
+            .dropDuplicates(list(TRIP_KEY))
+            .withColumn(SOURCE_MONTH, month_label(SOURCE_MONTH))
+        )
         if current.months:
-            unseen = filter_by_keys(unseen, _stored_keys_near(current, trips), "anti")
+            unseen = filter_by_keys(unseen, _stored_keys_near(current, batch), "anti")
         self.trips.publish(current.prepare(unseen))
 
     def result(self) -> DataFrame:
