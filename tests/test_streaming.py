@@ -104,9 +104,20 @@ def test_seen_trips_are_remembered_across_stops(spark, feed_for, awkward_dir):
 def test_cleaning_reports_each_batch_and_takes_months_from_file_names(feed_for):
     feed = feed_for(CleanTripStream)
     untagged = table([trip(), trip(fare_amount=0)]).drop_columns("source_month")
-    write_file(feed.folder / "2016-07.parquet" / "part-0.parquet", untagged)
-    assert values(feed.catch_up(), "source_month") == ["2016-07"]
-    assert [(batch["raw_rows"], batch["clean_rows"]) for batch in feed.counts] == [(2, 1)]
+    names = ("2016-07.parquet/a.parquet", "2016-08.parquet", "source_month=2016-09/a.parquet")
+    for name in (*names, "12016-10.parquet"):
+        write_file(feed.folder / name, untagged)
+    assert values(feed.catch_up(), "source_month") == ["2016-07", "2016-08", "2016-09", None]
+    assert [(batch["raw_rows"], batch["clean_rows"]) for batch in feed.counts] == [(8, 4)]
+
+
+def test_state_is_not_split_as_finely_as_a_shuffle_of_trips(spark, feed_for, setting):
+    setting("spark.sql.shuffle.partitions", "2000")
+    feed = feed_for(ZoneHourStream)
+    assert values(feed.deliver([trip()]), "trip_count") == [1]
+    partitions = list(Path(feed.job.path, "checkpoint", "state", "0").glob("[0-9]*"))
+    assert len(partitions) == max(spark.sparkContext.defaultParallelism, 8)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
 
 
 def test_late_trips_raise_and_withdraw_alerts_across_a_month_end(feed_for):

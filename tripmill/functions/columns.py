@@ -1,5 +1,7 @@
 """Helpers for handling columns of any type."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,12 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def is_listed(name: str, numbers: Iterable[int]) -> Column:
+    """Like ``isin`` for whole numbers, but a long list reaches Spark in one piece."""
+    listed = ", ".join(f"{number:d}L" for number in numbers)
+    return F.expr(f"{name} IN ({listed})") if listed else F.lit(False)
+
+
 def strict_cast(value: Column, kind: str, name: str) -> Column:
     """Cast into the column ``name``, failing on overflow whether or not ANSI mode is on."""
     narrowed = value.try_cast(kind)

@@ -14,8 +14,12 @@ ROUTE = (PICKUP_ZONE, DROPOFF_ZONE)
 # Meter records have no id. Rows that agree in these columns describe the same trip.
 TRIP_KEY = ("vendorid", PICKUP, DROPOFF, *ROUTE)
 
-# Options for writing trips. Their times hardly repeat, so Parquet needn't try a dictionary.
-TRIP_FILE_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in (PICKUP, DROPOFF)}
+# Options for writing trips. Their times hardly repeat, so Parquet needn't try a dictionary, and
+# Spark never reads the size statistics that Parquet would update for every value.
+TRIP_FILE_OPTIONS = {
+    **{f"parquet.enable.dictionary#{name}": "false" for name in (PICKUP, DROPOFF)},
+    "parquet.size.statistics.enabled": "false",
+}
 
 RAW_TRIPS: Columns = {
     SOURCE_MONTH: "string",
@@ -40,6 +44,13 @@ RAW_TRIPS: Columns = {
     "airport_fee": "double",
 }
 
+# The documented values of the coded columns, with their meanings.
+CODES = {
+    "ratecodeid": {1: "standard", 2: "airport", 3: "out of town", 5: "negotiated", 99: "unknown"},
+    "payment_type": {0: "not entered", 1: "card", 2: "cash", 3: "no charge", 4: "dispute"},
+    "store_and_fwd_flag": {"N": "sent at once", "Y": "sent later"},
+}
+
 # Every column that some delivery is known to carry.
 DELIVERED_TRIPS: Columns = {**RAW_TRIPS, "booking_fee": "double"}
 

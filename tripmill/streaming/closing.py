@@ -1,6 +1,6 @@
 """Streams whose figures become final: trips that come too late no longer change them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -70,6 +70,11 @@ class MonthCloseStream(TableJob):
         return self.figures.read()
 
 
+def _is_ahead_of_file(months: int) -> Column:
+    """Whether the pickup's month lies more than so many months after its file's."""
+    return F.col(PICKUP).cast("date") >= F.add_months(F.col(SOURCE_MONTH).cast("date"), months + 1)
+
+
 class FinalHourStream(StreamJob):
     """Appends each zone-hour once, when pickups have moved ``lateness`` past its end.
 
@@ -87,9 +92,8 @@ class FinalHourStream(StreamJob):
         # Watermarks need instants, so the wall clock is read as if it were UTC.
         instant = F.timestamp_seconds(clock.slot_number(PICKUP, 1))
         trips = clean_trips(raw).withColumn("instant", instant)
-        ahead = clock.month_number(PICKUP) - clock.month_number(SOURCE_MONTH)
-        timely = trips.where(ahead <= 0).withWatermark("instant", self.lateness)
-        early = trips.where(ahead.between(1, _MAX_MONTHS_AHEAD))
+        timely = trips.where(~_is_ahead_of_file(0)).withWatermark("instant", self.lateness)
+        early = trips.where(_is_ahead_of_file(0) & ~_is_ahead_of_file(_MAX_MONTHS_AHEAD))
         figures = (
             timely.unionByName(early)
             .groupBy(F.col(PICKUP_ZONE).alias("zone_id"), F.window("instant", "1 hour"))

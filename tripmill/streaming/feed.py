@@ -2,9 +2,10 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -20,14 +21,17 @@ BATCH_NOTE = "batch"
 
 _DEFAULT_BATCH_BYTES = 2**40
 _POLL_SECONDS = 10
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# A cluster that is still starting up must not fix a stream's state at fewer partitions than this.
+_MIN_STATE_PARTITIONS = 8
 
 
 def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The raw trips in Parquet files at or below a path, oldest file first.
 
     A backlog is worked off in batches of ``spark.tripmill.stream.batchBytes``, unless a number of
-    files is given. Rows without a ``source_month`` take it from a ``YYYY-MM.parquet`` in their
-    file's path.
+    files is given. Rows without a ``source_month`` take it from the name of their file or its
+    folder, ``YYYY-MM.parquet`` or ``source_month=YYYY-MM``.
     """
     reader = spark.readStream.schema(ddl(RAW_TRIPS)).option("recursiveFileLookup", True)
     if files_per_batch:
@@ -35,16 +39,38 @@ def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None =
     else:
         limit = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
         reader.option("maxBytesPerTrigger", limit)
-    in_path = F.regexp_extract("_metadata.file_path", rf"/({MONTH_PATTERN})\.parquet", 1)
-    month = F.coalesce(SOURCE_MONTH, F.nullif(in_path, F.lit("")))
+    month = F.nullif(F.coalesce(SOURCE_MONTH, _month_in_path()), F.lit(""))
     return reader.parquet(str(path)).withColumn(SOURCE_MONTH, month).select(*RAW_TRIPS)
 
 
+def _month_in_path() -> Column:
+    """The month in a file's name or folder, or ''. Every row pays for it, so the path is cut."""
+    folder_and_name = F.substring_index("_metadata.file_path", "/", -2)
+    pattern = rf"(?:^|/|{SOURCE_MONTH}=)({MONTH_PATTERN})(?:\.parquet|/)"
+    return F.regexp_extract(folder_and_name, pattern, 1)
+
+
 def stream_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """``raw_trips`` as a stream. The glob lets the table be a single file as well as a folder."""
     return read_arrivals(spark, f"{data_dir}/{{raw_trips.parquet}}")
 
 
+@contextmanager
+def _one_wave_of_state_tasks(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts here no more state partitions than the cluster has cores.
+
+    A stream keeps its first number of partitions for good and commits each of them in every batch.
+    The session's number is sized for shuffling trips, whereas state holds only zone-hours.
+    """
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), cores))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder.
 
@@ -68,7 +94,8 @@ class StreamJob(ABC):
         """Run at an interval such as '5 minutes' or, without one, until the backlog is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(raw).option("checkpointLocation", f"{self.path}/checkpoint")
-        return writer.trigger(**trigger).start()
+        with _one_wave_of_state_tasks(self.spark):
+            return writer.trigger(**trigger).start()
 
     def run(self, raw: DataFrame, every: str | None = None) -> DataFrame:
         """Start, log each batch's row counts until the stream ends, and return the result."""

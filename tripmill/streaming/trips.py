@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tripmill.functions.clock import month_label, month_start, wall_clock
+from tripmill.functions.clock import hour_number, hour_start, month_label
+from tripmill.functions.columns import is_listed
 from tripmill.operators.cleaning import CLEAN_TRIPS, clean_trips
 from tripmill.operators.joins import filter_by_keys
 from tripmill.schemas import PICKUP, RAW_TRIPS, SOURCE_MONTH, TRIP_FILE_OPTIONS, TRIP_KEY, ddl
 from tripmill.sources.versioned import Version, VersionedTable
 from tripmill.streaming.feed import StreamJob, TableJob, stream_raw_trips
 
-_COPY = (SOURCE_MONTH, "fare_amount", "total_amount")
+_DISTINCT_TRIPS = {
+    name: RAW_TRIPS[name] for name in (*TRIP_KEY, SOURCE_MONTH, "fare_amount", "total_amount")
+}
 
 
 class CleanTripStream(StreamJob):
@@ -35,18 +38,20 @@ class DistinctTripStream(TableJob):
     """Appends each clean trip when it is first seen, however much later a copy arrives.
 
     Without a time limit, streaming state would have to hold every trip ever seen. The table itself
-    is the memory instead: a batch is checked against the stored keys of its own spans of time.
+    is the memory instead: a batch is checked against the stored keys of its own pickup hours. The
+    table is sorted by the number of that ``hour``, because Spark can skip Parquet row groups by a
+    number but not by a wall-clock time.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         super().__init__(spark, path)
-        columns = {name: RAW_TRIPS[name] for name in (*TRIP_KEY, *_COPY)}
+        columns = {**_DISTINCT_TRIPS, "hour": "bigint"}
         self.trips = VersionedTable(
-            spark, f"{self.path}/trips", columns, month_label(PICKUP), [PICKUP]
+            spark, f"{self.path}/trips", columns, month_label(PICKUP), ["hour"]
         )
 
     def plan(self, raw: DataFrame) -> DataFrame:
-        return clean_trips(raw).select(*self.trips.columns)
+        return clean_trips(raw).select(*_DISTINCT_TRIPS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         """Store one copy of each unseen trip. In a repeated batch, no trip is unseen.
@@ -57,26 +62,22 @@ class DistinctTripStream(TableJob):
         unseen = (
             batch.withColumn(SOURCE_MONTH, F.col(SOURCE_MONTH).cast("date"))
             .dropDuplicates(list(TRIP_KEY))
-            .withColumn(SOURCE_MONTH, month_label(SOURCE_MONTH))
+            .withColumns({SOURCE_MONTH: month_label(SOURCE_MONTH), "hour": hour_number(PICKUP)})
         )
         if current.months:
             unseen = filter_by_keys(unseen, _stored_keys_near(current, batch), "anti")
         self.trips.publish(current.prepare(unseen))
 
     def result(self) -> DataFrame:
-        return self.trips.read()
+        return self.trips.read().drop("hour")
 
 
 def _stored_keys_near(stored: Version, trips: DataFrame) -> DataFrame:
-    """The stored keys from the first to the last of the trips' pickups in each month."""
-    spans = trips.groupBy(month_start(PICKUP)).agg(
-        F.min(PICKUP).cast("string").alias("first"), F.max(PICKUP).cast("string").alias("last")
-    )
-    months, near = [], F.lit(False)
-    for span in spans.select("first", "last").collect():
-        months.append(span.first[:7])
-        near |= F.col(PICKUP).between(wall_clock(span.first), wall_clock(span.last))
-    return stored.read(months).where(near).select(*TRIP_KEY)
+    """The stored keys of the hours in which the trips were picked up."""
+    hours = trips.select(hour_number(PICKUP).alias("hour")).distinct()
+    month_of_hour = dict(hours.select("hour", month_label(hour_start("hour"))).collect())
+    near = stored.read(month_of_hour.values()).where(is_listed("hour", month_of_hour))
+    return near.select(*TRIP_KEY)
 
 
 def stream_clean_trips(spark: SparkSession, data_dir: str, job_dir: str | None = None) -> DataFrame:
