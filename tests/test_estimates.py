@@ -73,6 +73,11 @@ def test_the_sample_depends_on_the_seed_but_not_on_the_order_of_rows(spark, awkw
     assert sample != rows(sample_zones(trips, 20, seed=1))
 
 
+def test_cutting_large_bands_finer_draws_the_same_sample(spark, awkward_dir):
+    trips = read_clean_trips(spark, awkward_dir)
+    assert rows(sample_zones(trips, 20, max_band_rows=0)) == rows(sample_zones(trips, 20))
+
+
 def test_every_trip_and_every_copy_has_the_same_chance(spark):
     fares = [3.0, 9.0, 9.0, 9.0, 9.5, 20.0, 400.0]
     raw = [trip(route=(zone, 1), fare_amount=fare) for zone in range(1400) for fare in fares]

@@ -1,47 +1,72 @@
 """A small weighted extract of trips that covers every zone."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.exact import quotient
 from tripmill.operators.ranking import open_bands, with_positions
 from tripmill.schemas import PICKUP_ZONE, SOURCE_MONTH, TRIP_KEY
 from tripmill.sources.tables import read_clean_trips
+from tripmill.sources.workspace import checkpointed
 
 _EXTRACT = (SOURCE_MONTH, *TRIP_KEY, "trip_distance", "fare_amount")
-# Trips of one whole-dollar fare are scattered over this many bands, so flat fares are split too.
-_BANDS_PER_DOLLAR = 64
 
+# A trip's place in line is its whole-dollar fare, which is below 512, followed by this many
+# random bits. A band is a run of places that share their leading bits.
+_LOT_BITS = 54
+# At first a dollar has 2**6 bands. Each refinement cuts a band into 2**10.
+_FIRST_BAND_BITS = 6
+_REFINING_BITS = 10
 
-def sample_zones(trips: DataFrame, per_zone: int = 200, seed: int = 0) -> DataFrame:
+
+def sample_zones(
+    trips: DataFrame, per_zone: int = 200, seed: int = 0, max_band_rows: int = 250_000
+) -> DataFrame:
     """Draw up to ``per_zone`` trips of every pickup zone, each with the same chance.
 
     A zone's trips are lined up by fare, in seeded random order within each dollar, and taken at
     even steps from a random start. The extract therefore mirrors the zone's fares closely, and
-    depends on the rows but not on how they are stored. The line is never built: band counts tell
-    which bands the steps land in, and only those are opened. ``weight`` is the number of trips
-    that a drawn one stands for.
+    depends on the rows but not on how they are stored. ``weight`` is the number of trips that a
+    drawn one stands for.
+
+    The line is never built. Band counts tell which bands the steps land in, and only those are
+    sorted, after being cut finer until none has much over ``max_band_rows`` different trips.
     """
     keys = [PICKUP_ZONE]
-    shuffled = trips.select(*_EXTRACT, F.xxhash64(F.lit(seed), *_EXTRACT).alias("lot"))
-    band = F.floor("fare_amount") * _BANDS_PER_DOLLAR + F.pmod("lot", _BANDS_PER_DOLLAR)
-    rows = shuffled.withColumns({"band": band, "size": F.lit(1)})
-
-    population, before = F.col("group_size"), F.col("before")
-    drawn = F.least(population, F.lit(per_zone))
-    start = F.pmod(F.xxhash64(F.lit(seed), PICKUP_ZONE), population)
-    steps_before = quotient(before * drawn + start, population)
-    hits = quotient((before + F.col("size")) * drawn + start, population) - steps_before
+    lot = F.pmod(F.xxhash64(F.lit(seed), *_EXTRACT), 2**_LOT_BITS)
+    place = F.floor("fare_amount") * 2**_LOT_BITS + lot
+    line = trips.select(*_EXTRACT, place.alias("place"), F.lit(1).alias("size"))
 
+    shift = _LOT_BITS - _FIRST_BAND_BITS
+    rows = line.withColumn("band", F.shiftright("place", shift))
     counts = rows.groupBy(*keys, "band").agg(F.count("*").alias("size"))
-    bands = with_positions(counts, keys, ["band"]).where(hits > 0)
-    order = ["lot", *(name for name in _EXTRACT if name not in keys)]
-    weights = F.array_repeat(population / drawn, hits.cast("int"))
+    drawn = F.least(F.col("group_size"), F.lit(per_zone))
+    hits = _steps_in_run(drawn, seed)
+    bands = checkpointed(with_positions(counts, keys, ["band"]).where(hits > 0))
+
+    largest = bands.agg(F.max("size")).first()[0] or 0
+    while largest > max_band_rows:
+        shift, largest = shift - _REFINING_BITS, largest >> _REFINING_BITS
+        finer = F.shiftright("place", shift)
+        parts = open_bands(rows.withColumn("part", finer), bands, keys, ["part"])
+        bands = parts.where(hits > 0).withColumnRenamed("part", "band")
+        rows = line.withColumn("band", finer)
+
+    order = ["place", *(name for name in _EXTRACT if name not in keys)]
+    weights = F.array_repeat(F.col("group_size") / drawn, hits.cast("int"))
     return open_bands(rows, bands, keys, order).select(
         *_EXTRACT, F.explode(weights).alias("weight")
     )
 
 
+def _steps_in_run(steps: Column, seed: int) -> Column:
+    """How many of a zone's even steps land in a run of rows that `with_positions` has placed."""
+    population, before = F.col("group_size"), F.col("before")
+    start = F.pmod(F.xxhash64(F.lit(seed), PICKUP_ZONE), population)
+    steps_before = quotient(before * steps + start, population)
+    return quotient((before + F.col("size")) * steps + start, population) - steps_before
+
+
 def zone_trip_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Up to 200 weighted clean trips from each pickup zone of ``raw_trips``."""
     return sample_zones(read_clean_trips(spark, data_dir), seed=seed)
