@@ -132,6 +132,14 @@ def test_publish_sends_the_months_to_the_configured_database(spark, lake, settin
     assert_same_table(published, lake.warehouse.read(["2016-03"]))
 
 
+def test_a_backfill_can_end_in_the_database(spark, lake, setting):
+    setting(cli.MIN_FILE_BYTES_SETTING, "1000")
+    assert cli.main(["backfill", "2016-02", "--publish"]) == 1
+    setting(SETTING_PREFIX + "url", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    assert cli.main(["backfill", "2016-02", "--publish"]) == cli.main(["publish"]) == 0
+    assert_same_table(read_published(Database.from_settings(spark)), lake.warehouse.read())
+
+
 def test_a_stream_works_off_the_arrivals(spark, lake, awkward_dir):
     assert cli.main(["stream", "zone_hours", "--files-per-batch", "6"]) == 0
     streamed = warehouse_table(spark, lake.path("streams") + "/zone_hours/warehouse")

@@ -14,7 +14,7 @@ from tripmill.plans import lookups
 from tripmill.plans.aggregate import aggregate_months, build_layers
 from tripmill.plans.ingest import ingest_months
 from tripmill.plans.load import load_months, load_months_by_source
-from tripmill.plans.maintenance import refresh_month, store_compacted
+from tripmill.plans.maintenance import compact_hours, refresh_months, store_compacted
 from tripmill.plans.transform import quarantine_months, transform_months
 from tripmill.schemas import RAW_TRIPS, WAREHOUSE_HOURS, ZONE_HOURS, ZONES
 
@@ -147,8 +147,8 @@ def test_a_refresh_gathers_strays_and_touches_no_other_month(spark, lake):
     before = [stored(9, "2016-02-02"), stored(9, "2016-03-02"), stored(9, "2016-04-02")]
     warehouse.write(frame(spark, before, WAREHOUSE_HOURS))
     march = warehouse.latest().folders["2016-03"]
-    for month in ("2016-02", "2016-02", "2016-04"):
-        refresh_month(warehouse, cleaned(spark, WITH_STRAYS), month)
+    for months in (["2016-02"], ["2016-02", "2016-04"]):
+        refresh_months(warehouse, cleaned(spark, WITH_STRAYS), months)
     assert values(warehouse.read(["2016-02"]), "zone_id") == [0, 1, 2]
     assert warehouse.latest().months == ["2016-02", "2016-03"]
     assert warehouse.latest().folders["2016-03"] == march
@@ -163,6 +163,13 @@ def test_compaction_sets_unusable_rows_aside(spark, lake):
     assert values(lake.unusable.read(), "zone_id") == [2, 3, 4, None]
 
 
+def test_compaction_stays_exact_when_totals_outgrow_a_long(spark):
+    most = 2**31 - 1
+    parts = [stored(trips=most, fare=f"99999999.9{n}", minutes=most - n) for n in (0, 1)]
+    merged = stored(trips=2 * most, fare="99999999.91", minutes=most - 1)
+    assert rows(compact_hours(frame(spark, parts, WAREHOUSE_HOURS))) == [(*merged.values(), 2)]
+
+
 def test_a_time_lookup_reads_no_other_month(spark, lake):
     lake.warehouse.write(frame(spark, [stored(1, f"{m}-01") for m in MONTHS], WAREHOUSE_HOURS))
     found = lookups.rows_between(lake.warehouse, datetime(2016, 2, 1), datetime(2016, 3, 1))

@@ -4,7 +4,7 @@ import pytest
 
 from tests.builders import frame, rows, stored, values
 from tripmill.errors import ConfigurationError, VerificationError
-from tripmill.plans.publish import publish_months, read_published
+from tripmill.plans.publish import publish_changes, publish_months, read_published
 from tripmill.schemas import WAREHOUSE_HOURS
 from tripmill.sources.database import PASSWORD_VARIABLE, SETTING_PREFIX, Database
 
@@ -35,6 +35,27 @@ def test_only_the_published_months_are_replaced(database, hours):
     assert values(read_published(database, ["2016-02", "2016-07"]), "zone_id") == [2, 5]
 
 
+def test_only_months_that_changed_are_published_again(spark, lake, database, hours):
+    warehouse = lake.warehouse
+    warehouse.write(hours(stored(1), stored(2, "2016-02-01"), stored(3, "2016-03-01")))
+    assert list(publish_changes(database, lake)) == ["2016-01", "2016-02", "2016-03"]
+    assert publish_changes(database, lake) == {}
+    warehouse.write(hours(stored(4, "2015-12-31"), stored(5, None)), replace=["2016-02"])
+    assert list(publish_changes(database, lake)) == ["2015-12", "2016-02"]
+    assert values(read_published(database), "zone_id") == [1, 3, 4]
+    another = Database.embedded(spark)
+    assert list(publish_changes(another, lake)) == ["2015-12", "2016-01", "2016-03"]
+
+
+def test_a_publication_that_stopped_is_made_up_for(lake, database, hours, monkeypatch):
+    lake.warehouse.write(hours(stored(1)))
+    with monkeypatch.context() as patch, pytest.raises(VerificationError):
+        patch.setattr(Database, "append", lambda *call: None)
+        publish_changes(database, lake)
+    publish_changes(database, lake)
+    assert values(read_published(database), "zone_id") == [1]
+
+
 def test_the_database_holds_wall_clock_times_and_two_indexes(database, hours):
     sent = hours(stored(None, "2016-03-13 02:00:00", None, "99999999.99", None, None))
     publish_months(database, sent)

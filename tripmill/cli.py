@@ -72,6 +72,13 @@ def _admit(lake: Lake, months: list[str]) -> DataFrame:
     return ingest.ingest_months(lake.landing, months, publisher, min_bytes)
 
 
+def _database(lake: Lake) -> Database:
+    database = Database.from_settings(lake.spark)
+    if database is None:
+        raise ConfigurationError(f"set {SETTING_PREFIX}url to the dashboard's database")
+    return database
+
+
 def _ingest(lake: Lake, args: Arguments) -> None:
     """Fetch the months whose file is missing from the landing area or too small."""
     _show_months(_admit(lake, args.months), "outcome")
@@ -105,13 +112,17 @@ def _load(lake: Lake, args: Arguments) -> None:
 
 def _backfill(lake: Lake, args: Arguments) -> None:
     """Ingest, transform, aggregate and load the months."""
+    database = _database(lake) if args.publish else None
     backfill = Backfill(
         lake,
         lake.landing.read,
         lambda months: ingest.admitted_months(_admit(lake, months)),
         args.run_id,
     )
-    _show_months(backfill.run(args.months, args.months_per_job, args.take_over), "status")
+    report = backfill.run(args.months, args.months_per_job, args.take_over)
+    if database:
+        publish.publish_changes(database, lake)
+    _show_months(report, "status")
 
 
 def _reissue(lake: Lake, args: Arguments) -> None:
@@ -121,13 +132,12 @@ def _reissue(lake: Lake, args: Arguments) -> None:
 
 def _refresh(lake: Lake, args: Arguments) -> None:
     """Rebuild calendar months of the warehouse from the cleaned trips of all files."""
-    for month in args.months:
-        maintenance.refresh_month(lake.warehouse, lake.cleaned.read(), month)
+    maintenance.refresh_months(lake.warehouse, reports.trips(lake), args.months)
 
 
 def _upsert(lake: Lake, args: Arguments) -> None:
     """Merge the zone-hours of all cleaned trips into the warehouse by key."""
-    maintenance.upsert_trips(lake.warehouse, lake.cleaned.read())
+    maintenance.upsert_trips(lake.warehouse, reports.trips(lake))
 
 
 def _compact(lake: Lake, args: Arguments) -> None:
@@ -136,11 +146,11 @@ def _compact(lake: Lake, args: Arguments) -> None:
 
 
 def _publish(lake: Lake, args: Arguments) -> None:
-    """Replace the months in the dashboard's database with the warehouse's rows."""
-    database = Database.from_settings(lake.spark)
-    if database is None:
-        raise ConfigurationError(f"set {SETTING_PREFIX}url to the dashboard's database")
-    publish.publish_months(database, lake.warehouse.read(args.months), args.months)
+    """Replace months in the dashboard's database; by default, those that have changed."""
+    if args.months:
+        publish.publish_months(_database(lake), lake.warehouse.read(args.months), args.months)
+    else:
+        publish.publish_changes(_database(lake), lake)
 
 
 def _lookup(lake: Lake, args: Arguments) -> None:
@@ -241,8 +251,10 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--run-id", help="name of the run; give it again to resume")
     backfill.add_argument("--months-per-job", type=_positive, default=12)
     backfill.add_argument("--take-over", action="store_true", help="take a dead run's lock")
-    for run in (_reissue, _refresh, _publish, _summarize):
+    backfill.add_argument("--publish", action="store_true", help="then update the database")
+    for run in (_reissue, _refresh, _summarize):
         command(run)
+    command(_publish, takes_months=False).add_argument("months", nargs="*", metavar="YYYY-MM")
     for run in (_inspect, _upsert, _compact):
         command(run, takes_months=False)
 

@@ -99,5 +99,5 @@ def in_range(time: ColumnOrName, start: date | str, end: date | str) -> Column:
 
 
 def in_months(time: ColumnOrName, first: str, count: int = 1) -> Column:
-    """Whether the time lies in a run of months, as a range that reaches the Parquet scan."""
+    """Whether the time lies in a run of months, as two plain comparisons."""
     return in_range(time, f"{first}-01", f"{shift_month(first, count)}-01")

@@ -65,9 +65,3 @@ def is_usable() -> Column:
 def stored_trips(warehouse: DataFrame, *keys: Column | str) -> DataFrame:
     """``trips`` per key over the usable warehouse rows. Repeated rows add up."""
     return warehouse.where(is_usable()).groupBy(*keys).agg(F.sum("trip_count").alias("trips"))
-
-
-def weighted_sums(mean: str) -> tuple[Column, Column]:
-    """Aggregates that recombine a stored mean: its exact total, and the trips it is known for."""
-    total = F.sum(F.col("trip_count").cast("decimal(10,0)") * F.col(mean))
-    return total, F.sum(F.when(F.col(mean).isNotNull(), F.col("trip_count")))

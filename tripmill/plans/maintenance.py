@@ -1,32 +1,39 @@
 """Correcting and repairing a warehouse that is already filled."""
 
+from collections.abc import Callable, Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import hour_number, hour_start, in_months
 from tripmill.functions.exact import divide_half_even, divide_half_up, money
 from tripmill.functions.months import checked_months
-from tripmill.operators.zone_hours import is_usable, to_warehouse_types, weighted_sums, zone_hours
+from tripmill.operators.zone_hours import is_usable, to_warehouse_types, zone_hours
 from tripmill.plans.load import adopt_warehouse
 from tripmill.schemas import COMPACTED_HOURS, PICKUP, WAREHOUSE_KEY
 from tripmill.sources.lake import Lake
 from tripmill.sources.tables import read_clean_trips, read_table
 from tripmill.sources.versioned import VersionedTable
 
+# Below this, a total can be doubled and added to without overflowing a long.
+_LONG_HEADROOM = 2**60
+
 
 def upsert_trips(warehouse: VersionedTable, trips: DataFrame) -> None:
     """Replace or add the zone-hours that the clean trips cover, and keep all other rows."""
     warehouse.upsert(to_warehouse_types(zone_hours(trips)), WAREHOUSE_KEY)
 
 
-def refresh_month(warehouse: VersionedTable, trips: DataFrame, month: str) -> None:
-    """Rebuild the rows dated in one month from its pickups, whichever file they came in.
+def refresh_months(warehouse: VersionedTable, trips: DataFrame, months: Iterable[str]) -> None:
+    """Rebuild the rows dated in the months from their pickups, whichever file those came in.
 
-    The time range reaches the Parquet scan, and the month changes in one step.
+    Any file may hold a month's strays, so the months share one scan. They change in one step.
     """
-    months = checked_months([month])
-    figures = zone_hours(trips.where(in_months(PICKUP, month)))
-    warehouse.write(to_warehouse_types(figures), replace=months)
+    months = checked_months(months)
+    is_wanted = reduce(or_, (in_months(PICKUP, month) for month in months), F.lit(False))
+    warehouse.write(to_warehouse_types(zone_hours(trips.where(is_wanted))), replace=months)
 
 
 def compact_hours(warehouse: DataFrame) -> DataFrame:
@@ -36,21 +43,32 @@ def compact_hours(warehouse: DataFrame) -> DataFrame:
     that came in different files, and ``merged_rows`` counts them.
     """
     parts = warehouse.where(is_usable()).distinct()
+    fare, distance = (
+        money(_weighted_mean(F.col(name) * 100, divide_half_up), precision=10).alias(name)
+        for name in ("avg_fare_amount", "avg_trip_distance")
+    )
+    duration = _weighted_mean(F.col("avg_trip_duration"), divide_half_even)
     merged = parts.groupBy("zone_id", hour_number("pickup_datetime").alias("hour")).agg(
         F.sum("trip_count").alias("trip_count"),
-        _mean_in_cents("avg_fare_amount"),
-        _mean_in_cents("avg_trip_distance"),
-        divide_half_even(*weighted_sums("avg_trip_duration"))
-        .cast("int")
-        .alias("avg_trip_duration"),
+        fare,
+        distance,
+        duration.cast("int").alias("avg_trip_duration"),
         F.count("*").alias("merged_rows"),
     )
     return merged.withColumn("pickup_datetime", hour_start("hour")).select(*COMPACTED_HOURS)
 
 
-def _mean_in_cents(name: str) -> Column:
-    total, weight = weighted_sums(name)
-    return money(divide_half_up(total * 100, weight), precision=10).alias(name)
+def _weighted_mean(units: Column, divide: Callable[[Column, Column], Column]) -> Column:
+    """Aggregate: the mean of whole numbers by trip count, over the rows where they are known.
+
+    The total is a decimal because it can outgrow a long. It hardly ever does, and longs divide
+    many times faster.
+    """
+    count = F.col("trip_count")
+    total = F.sum(count.cast("decimal(10,0)") * units.cast("bigint"))
+    weight = F.sum(F.when(units.isNotNull(), count))
+    in_longs = divide(total.cast("bigint"), weight)
+    return F.when(F.abs(total) < _LONG_HEADROOM, in_longs).otherwise(divide(total, weight))
 
 
 def store_compacted(lake: Lake, warehouse: DataFrame) -> None:
@@ -71,7 +89,7 @@ def refresh_pickup_month(
 ) -> DataFrame:
     """Rebuild one month of ``warehouse_hours`` from ``raw_trips``; return the warehouse."""
     warehouse = adopt_warehouse(spark, data_dir, lake_dir).warehouse
-    refresh_month(warehouse, read_clean_trips(spark, data_dir), month)
+    refresh_months(warehouse, read_clean_trips(spark, data_dir), [month])
     return warehouse.read()
 
 

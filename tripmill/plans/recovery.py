@@ -48,8 +48,8 @@ def resume_backfill(
 ) -> DataFrame:
     """Backfill a year, stop inside one month's load, restart, and total the warehouse by month.
 
-    The first run works in waves that end just before ``stop_in``. So the restart meets months
-    that are loaded, months that are only aggregated, and possibly months not yet begun.
+    The earlier months are finished first. So the restart meets months that it must not load
+    again, and months whose load has left files behind that nobody may see.
     """
     lake = adopt_warehouse(spark, data_dir, lake_dir)
     raw = read_delivery(spark, data_dir, "raw_trips")
@@ -57,8 +57,9 @@ def resume_backfill(
 
     doomed = Backfill(Lake(spark, lake.root), lambda wave: raw)
     doomed.lake.warehouse = _StoppingWarehouse(lake.warehouse, doomed.receipt, stop_in)
+    doomed.run(months[: months.index(stop_in)])
     with suppress(_Stop):
-        doomed.run(months, months_per_job=max(months.index(stop_in), 1))
+        doomed.run(months)
 
     Backfill(lake, lambda wave: raw, run_id=doomed.run_id).run(months)
     return monthly_totals(lake.warehouse.read())

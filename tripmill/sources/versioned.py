@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tripmill.errors import ConcurrentRunError
 from tripmill.operators.joins import filter_by_keys
-from tripmill.schemas import Columns, ddl
+from tripmill.schemas import TRIP_FILE_OPTIONS, Columns, ddl
 from tripmill.sources.files import Folder
 from tripmill.sources.workspace import checkpointed, empty_frame
 
@@ -56,6 +56,10 @@ class VersionedTable:
         while self.folder.exists(_version_file(number + 1)):
             number += 1
         self._newest_seen = number
+        return self.version(number)
+
+    def version(self, number: int) -> Version:
+        """The table as it was after so many changes."""
         if not number:
             return Version(self)
         return Version(self, number, **self.folder.read_json(_version_file(number)))
@@ -127,6 +131,11 @@ class Version:
         """The months that hold rows, with `UNDATED` for rows that have none."""
         return sorted(self.folders)
 
+    def months_changed_since(self, earlier: Version) -> list[str]:
+        """The months that were written to, replaced or emptied after an earlier version."""
+        either = sorted({*self.folders, *earlier.folders})
+        return [month for month in either if self.folders.get(month) != earlier.folders.get(month)]
+
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The rows of the months, or all rows. Folders of other months aren't even listed."""
         table = self.table
@@ -155,7 +164,8 @@ class Version:
             rows.select(*table.columns, table.month.alias(_MONTH))
             .hint("rebalance", _MONTH)
             .sortWithinPartitions(_MONTH, *table.sort_by)
-            .write.partitionBy(_MONTH)
+            .write.options(**TRIP_FILE_OPTIONS)
+            .partitionBy(_MONTH)
             .parquet(table.folder.child(change))
         )
         emptied = set(replace)
