@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame, rows, values
 from tripmill.functions import clock, exact
 from tripmill.functions.columns import strict_cast
-from tripmill.functions.geojson import is_area, outline_points, parse_geometry
+from tripmill.functions.geojson import is_area, outline_points, parse_geometry, square_miles
 from tripmill.functions.months import checked_months, months_of_year, shift_month
 
 few_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)
@@ -130,8 +130,28 @@ def test_only_complete_json_areas_count(spark):
     assert dict(rows(table.select("text", is_area(parse_geometry("text"))))) == verdicts
 
 
-@pytest.mark.parametrize("coordinates", ["[[1, 2]]", "[[[1]]]", "[[[1, null]]]", "[[[[1, 2]]]]", "7"])
+@pytest.mark.parametrize(
+    "coordinates", ["[[1, 2]]", "[[[1]]]", "[[[1, null]]]", "[[[[1, 2]]]]", "7"]
+)
 def test_malformed_outlines_have_no_points(spark, coordinates):
     text = F.lit(f'{{"type": "Polygon", "coordinates": {coordinates}}}')
     points = spark.range(1).select(outline_points(parse_geometry(text)).alias("points"))
     assert values(points, "points") == [None]
+
+
+def test_areas_shrink_toward_the_poles_and_leave_out_holes(spark):
+    def square(north, side):
+        return [[0, north], [side, north], [side, north + side], [0, north + side], [0, north]]
+
+    # A hundredth of a degree is 0.691 miles along a meridian, and half of that at 60 degrees north.
+    polygons = [
+        [square(0, 0.01)],
+        [square(0, 0.01)[::-1]],
+        [square(0, 0.01)[:-1]],
+        [square(60, 0.01)],
+        [square(0, 0.02), square(0, 0.01)],
+        [[]],
+    ]
+    parsed = (F.from_json(F.lit(str(rings)), "array<array<array<double>>>") for rings in polygons)
+    (found,) = rows(spark.range(1).select(*map(square_miles, parsed)))
+    assert found == pytest.approx([0.691**2 * n for n in (1, 1, 1, 0.5, 3, 0)], rel=1e-3)

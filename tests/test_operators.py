@@ -92,7 +92,8 @@ def test_nearby_sums_equal_comparing_all_pairs(spark, setting, lane_rows):
     table = frame(spark, records, {"key": "int", "time": "timestamp_ntz"})
     timelines = Timelines.of(table, ["key"], "time", reach_seconds=2)
     assert (timelines.crowded is None) == (lane_rows == "100000")
-    counted = timelines.sum_nearby(table.withColumn("micros", epoch_micros("time")), {"n": F.lit(1)})
+    timed = table.withColumn("micros", epoch_micros("time"))
+    counted = timelines.sum_nearby(timed, {"n": F.lit(1)})
     assert rows(counted, "key", "micros", "n") == sorted(
         (key, time, sum(k == key and abs(t - time) <= 2_000_000 for k, t in events))
         for key, time in events

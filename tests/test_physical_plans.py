@@ -37,12 +37,13 @@ def test_zone_hours_combine_in_plain_integers_before_their_one_shuffle(spark, aw
         ("audits", "net_zone_revenue"),
         ("audits", "raw_column_profile"),
         ("audits", "vendor_feed_gaps"),
+        ("dashboard", "timelapse_frames"),
         ("mobility", "fare_outlier_trips"),
         ("mobility", "poolable_trips"),
         ("mobility", "route_travel_times"),
     ],
 )
-def test_the_ways_taken_only_at_scale_give_the_same_rows(spark, awkward_dir, setting, package, name):
+def test_the_ways_taken_at_scale_give_the_same_rows(spark, awkward_dir, setting, package, name):
     setting(BROADCAST_SETTING, "0")
     setting(LANE_ROWS_SETTING, "10")
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -1,8 +1,8 @@
-"""Faults on the meter vendors' side: totals that don't add up, and feeds that fall silent."""
+"""Faults on the meter vendors' side: wrong totals, undocumented codes and silent feeds."""
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import MINUTE, in_months, slot_number
@@ -10,7 +10,7 @@ from tripmill.functions.columns import sum_or_zero
 from tripmill.functions.exact import cents, money
 from tripmill.functions.months import DEFAULT_YEAR
 from tripmill.operators.ranking import open_bands, with_positions
-from tripmill.schemas import PICKUP, SOURCE_MONTH
+from tripmill.schemas import CODES, PICKUP, SOURCE_MONTH
 from tripmill.sources.tables import read_table
 from tripmill.sources.workspace import checkpointed
 
@@ -49,6 +49,31 @@ def check_totals(raw: DataFrame) -> DataFrame:
     )
 
 
+def count_codes(raw: DataFrame) -> DataFrame:
+    """Per file, vendor and coded column, the rows and share of each ``meaning``.
+
+    A null is ``missing``, and a value outside the documented ones is ``undocumented``. Flags count
+    in any case and with any padding. A share that jumps between files points to a meter update.
+    """
+    combinations = raw.groupBy(SOURCE_MONTH, "vendorid", *CODES).count()
+    decoded = combinations.withColumns({name: _meaning(name) for name in CODES})
+    counts = (
+        decoded.unpivot([SOURCE_MONTH, "vendorid", "count"], list(CODES), "column_name", "meaning")
+        .groupBy(SOURCE_MONTH, "vendorid", "column_name", "meaning")
+        .agg(F.sum("count").alias("row_count"))
+    )
+    whole_column = Window.partitionBy(SOURCE_MONTH, "vendorid", "column_name")
+    return counts.withColumn("share", F.col("row_count") / F.sum("row_count").over(whole_column))
+
+
+def _meaning(name: str) -> Column:
+    meaning = F.when(F.col(name).isNull(), "missing")
+    for code, text in CODES[name].items():
+        value = F.upper(F.trim(name)) if isinstance(code, str) else F.col(name)
+        meaning = meaning.when(value == code, text)
+    return meaning.otherwise("undocumented")
+
+
 def find_feed_gaps(raw: DataFrame, year: int = DEFAULT_YEAR, quiet_hours: int = 6) -> DataFrame:
     """Stretches of more than ``quiet_hours`` between two successive pickups of a vendor.
 
@@ -94,6 +119,11 @@ def total_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_totals(read_table(spark, data_dir, "raw_trips"))
 
 
+def vendor_code_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each vendor fills the coded columns of ``raw_trips``, file by file."""
+    return count_codes(read_table(spark, data_dir, "raw_trips"))
+
+
 def vendor_feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of the year in which a vendor has no pickup in ``raw_trips``."""
     return find_feed_gaps(read_table(spark, data_dir, "raw_trips"))

@@ -1,5 +1,7 @@
 """What cleaning removes, and whether its limits sit in the right place."""
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,15 +22,19 @@ from tripmill.sources.tables import read_table
 from tripmill.sources.workspace import checkpointed
 
 
-def count_rule_failures(raw: DataFrame) -> DataFrame:
-    """Per file and rule, the rows that fail it and the rows that fail no earlier rule.
+def _failure_patterns(raw: DataFrame) -> DataFrame:
+    """Per file, the ``count`` of rows with each ``mask``, whose bits are the rules that they fail.
 
-    Each row is reduced to a bit mask of its failures and the masks are counted, so only those few
-    counts are repeated for the fifteen rules.
+    There are only a few patterns, so they can be repeated for every rule where rows could not.
     """
     mask = sum(F.when(fails(rule), 1 << rule.number).otherwise(0) for rule in RULES)
-    patterns = raw.groupBy(SOURCE_MONTH, mask.alias("mask")).count()
-    per_rule = patterns.withColumn("rule_no", F.explode(F.lit([rule.number for rule in RULES])))
+    return raw.groupBy(SOURCE_MONTH, mask.alias("mask")).count()
+
+
+def count_rule_failures(raw: DataFrame) -> DataFrame:
+    """Per file and rule, the rows that fail it and the rows that fail no earlier rule."""
+    numbers = F.lit([rule.number for rule in RULES])
+    per_rule = _failure_patterns(raw).withColumn("rule_no", F.explode(numbers))
     bit = F.expr("shiftleft(1, rule_no)")
     failed = F.col("mask").bitwiseAND(bit) != 0
     passed_earlier = F.col("mask").bitwiseAND(bit - 1) == 0
@@ -38,6 +44,30 @@ def count_rule_failures(raw: DataFrame) -> DataFrame:
     )
 
 
+def count_repairable_rows(raw: DataFrame) -> DataFrame:
+    """Per file and ``subject`` of the rules, the rows that are faulty in it and in nothing else.
+
+    Those are what a fix of that one subject at the meters would win. ``gain`` sets them against
+    the file's clean trips, and is null if it has none.
+    """
+    bits_of = defaultdict(int)
+    for rule in RULES:
+        bits_of[rule.subject] |= 1 << rule.number
+    subjects = F.map_from_arrays(F.lit(list(bits_of)), F.lit(list(bits_of.values())))
+    mask, own_faults = F.col("mask"), F.col("mask").bitwiseAND(F.col("bits"))
+    repairable = sum_where((mask != 0) & (mask == own_faults), "count")
+    return (
+        _failure_patterns(raw)
+        .select("*", F.explode(subjects).alias("subject", "bits"))
+        .groupBy(SOURCE_MONTH, "subject")
+        .agg(
+            sum_where(own_faults != 0, "count").alias("faulty_rows"),
+            repairable.alias("repairable_rows"),
+            F.try_divide(repairable, sum_where(mask == 0, "count")).alias("gain"),
+        )
+    )
+
+
 def measure_zone_losses(raw: DataFrame) -> DataFrame:
     """Per pickup zone, the share of rows that cleaning removes, and that share over the city's.
 
@@ -111,6 +141,11 @@ def reject_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_rule_failures(read_table(spark, data_dir, "raw_trips"))
 
 
+def repairable_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which one repair would bring back most of the rows that ``raw_trips`` loses in cleaning."""
+    return count_repairable_rows(read_table(spark, data_dir, "raw_trips"))
+
+
 def cleaning_loss_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether cleaning hits some pickup zones of ``raw_trips`` harder than others."""
     return measure_zone_losses(read_table(spark, data_dir, "raw_trips"))

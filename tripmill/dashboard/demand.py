@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions import clock
+from tripmill.functions.columns import sum_where
 from tripmill.operators.zone_hours import is_usable, stored_trips
 from tripmill.sources.tables import read_table
 
@@ -62,6 +63,33 @@ def find_outlier_hours(warehouse: DataFrame, deviations: int = 3) -> DataFrame:
     )
 
 
+def find_unusual_days(
+    warehouse: DataFrame, weeks: int = 5, tolerated_percent: int = 40
+) -> DataFrame:
+    """Days whose citywide trips are ``high``, ``low`` as in a storm, or ``missing`` from the loads.
+
+    ``usual_trips`` is the median of the same weekday over the ``weeks`` before and after. Days
+    without rows don't enter it, and a day is judged only if it has such peers on both sides.
+    """
+    day, offset = F.col("pickup_date"), F.col("offset")
+    days = stored_trips(warehouse, F.col("pickup_datetime").cast("date").alias("pickup_date"))
+    judged = (
+        days.withColumn("offset", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))))
+        .groupBy(F.date_add(day, 7 * offset).alias("pickup_date"))
+        .agg(
+            sum_where(offset == 0, "trips").alias("trips"),
+            F.median(F.when(offset != 0, F.col("trips"))).alias("usual_trips"),
+            ((F.min(offset) < 0) & (F.max(offset) > 0)).alias("has_peers"),
+        )
+    )
+    trips, usual = F.col("trips"), F.col("usual_trips")
+    finding = F.when(trips == 0, "missing").when(trips < usual, "low").otherwise("high")
+    unusual = F.abs(trips - usual) * 100 > usual * tolerated_percent
+    return judged.where(F.col("has_peers") & unusual).select(
+        day, trips, usual, finding.alias("finding")
+    )
+
+
 def profile_weeks(warehouse: DataFrame) -> DataFrame:
     """Each zone's typical week: trips, dates seen and trip-weighted means by weekday and hour.
 
@@ -115,6 +143,11 @@ def outlier_zone_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_outlier_hours(read_table(spark, data_dir, "warehouse_hours"))
 
 
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which ``warehouse_hours`` is far from its usual total, or empty."""
+    return find_unusual_days(read_table(spark, data_dir, "warehouse_hours"))
+
+
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typical week of every zone in ``warehouse_hours``."""
     return profile_weeks(read_table(spark, data_dir, "warehouse_hours"))

@@ -4,20 +4,28 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import HOURS_PER_WEEK, hour_number, hour_start
-from tripmill.functions.geojson import is_area, outline_points, parse_geometry
+from tripmill.functions.geojson import (
+    is_area,
+    outline_points,
+    outline_polygons,
+    parse_geometry,
+    square_miles,
+)
+from tripmill.operators.joins import join_lookup
 from tripmill.operators.ranking import with_running_total
 from tripmill.operators.zone_hours import stored_trips
 from tripmill.sources.tables import read_table
-from tripmill.sources.workspace import output_folder
+from tripmill.sources.workspace import checkpointed, output_folder
 
 
 def build_frames(warehouse: DataFrame) -> DataFrame:
     """One numbered frame per hour with trips; ``intensity`` is relative to its busiest zone."""
-    cells = stored_trips(warehouse, hour_number("pickup_datetime").alias("hour"), "zone_id")
+    hour = hour_number("pickup_datetime").alias("hour")
+    cells = checkpointed(stored_trips(warehouse, hour, "zone_id"))
     hours = cells.groupBy("hour").agg(F.max("trips").alias("busiest"))
     week = F.floor(F.col("hour") / HOURS_PER_WEEK)
     frames = with_running_total(hours, "hour", week, F.lit(1), "frame_no")
-    return cells.join(frames, "hour").select(
+    return join_lookup(cells, frames, ["hour"]).select(
         "frame_no",
         hour_start("hour").alias("pickup_hour"),
         "zone_id",
@@ -37,7 +45,7 @@ def _with_zone_trips(rows: DataFrame, warehouse: DataFrame) -> DataFrame:
 
 def bind_features(warehouse: DataFrame, shapes: DataFrame, zones: DataFrame) -> DataFrame:
     """Every map feature with its zone's name and trips, and whether its outline can be drawn."""
-    features = _with_zone_trips(shapes, warehouse)
+    features = checkpointed(_with_zone_trips(shapes, warehouse))
     busiest = features.agg(F.max("trips")).scalar()
     return features.join(zones, "zone_id", "left").select(
         "feature_id",
@@ -91,6 +99,23 @@ def smooth_over_neighbours(warehouse: DataFrame, shapes: DataFrame) -> DataFrame
     )
 
 
+def measure_density(warehouse: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Each outlined zone's trips per square mile, since plain totals favour the large zones.
+
+    A polygon that a zone lists more than once counts once.
+    """
+    polygon = F.explode(outline_polygons(parse_geometry("geojson"))).alias("polygon")
+    areas = (
+        shapes.where(F.col("zone_id").isNotNull())
+        .select("zone_id", polygon)
+        .distinct()
+        .groupBy("zone_id")
+        .agg(F.sum(square_miles("polygon")).alias("square_miles"))
+    )
+    density = F.when(F.col("square_miles") > 0, F.col("trips") / F.col("square_miles"))
+    return _with_zone_trips(areas, warehouse).withColumn("trips_per_square_mile", density)
+
+
 def timelapse_frames(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -117,3 +142,10 @@ def neighbour_smoothed_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return smooth_over_neighbours(
         read_table(spark, data_dir, "warehouse_hours"), read_table(spark, data_dir, "zone_shapes")
     )
+
+
+def zone_trip_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone totals of ``warehouse_hours`` in relation to the areas of ``zone_shapes``."""
+    return measure_density(
+        read_table(spark, data_dir, "warehouse_hours"), read_table(spark, data_dir, "zone_shapes")
+    )

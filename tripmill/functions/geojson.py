@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.columns import ColumnOrName
 
 _RINGS = "array<array<array<double>>>"
+_EARTH_RADIUS_MILES = 3958.8
 
 
 def parse_geometry(text: ColumnOrName) -> Column:
@@ -28,14 +29,44 @@ def is_area(geometry: ColumnOrName) -> Column:
     return F.coalesce(_kind(geometry).isin("Polygon", "MultiPolygon"), F.lit(False))
 
 
-def outline_points(geometry: ColumnOrName) -> Column:
-    """All positions of a parsed area, holes and islands included; null if any is malformed."""
-    rings = F.when(
-        _kind(geometry) == "Polygon", F.try_variant_get(geometry, "$.coordinates", _RINGS)
+def outline_polygons(geometry: ColumnOrName) -> Column:
+    """A parsed area as polygons of rings of positions; null if any position is malformed."""
+    polygons = F.when(
+        _kind(geometry) == "Polygon", F.array(F.try_variant_get(geometry, "$.coordinates", _RINGS))
     ).when(
         _kind(geometry) == "MultiPolygon",
-        F.flatten(F.try_variant_get(geometry, "$.coordinates", f"array<{_RINGS}>")),
+        F.try_variant_get(geometry, "$.coordinates", f"array<{_RINGS}>"),
+    )
+    complete = F.forall(
+        F.flatten(F.flatten(polygons)),
+        lambda point: (F.get(point, 0) + F.get(point, 1)).isNotNull(),
+    )
+    return F.when(complete, polygons)
+
+
+def outline_points(geometry: ColumnOrName) -> Column:
+    """All positions of a parsed area, holes and islands included; null if any is malformed."""
+    return F.flatten(F.flatten(outline_polygons(geometry)))
+
+
+def square_miles(polygon: ColumnOrName) -> Column:
+    """The area on the globe of a polygon's first ring, less those of its holes."""
+    signed = F.transform(
+        polygon, lambda ring, index: F.when(index == 0, 1).otherwise(-1) * _ring_area(ring)
     )
-    points = F.flatten(rings)
-    complete = F.forall(points, lambda point: (F.get(point, 0) + F.get(point, 1)).isNotNull())
-    return F.when(complete, points)
+    return _total(signed) * _EARTH_RADIUS_MILES**2
+
+
+def _ring_area(ring: Column) -> Column:
+    """The trapezoid rule on the unit sphere (Chamberlain and Duquette, 2007)."""
+
+    def strip(start: Column, index: Column) -> Column:
+        end = ring[(index + 1) % F.size(ring)]
+        height = (F.sin(F.radians(start[1])) + F.sin(F.radians(end[1]))) / 2
+        return F.radians(end[0] - start[0]) * height
+
+    return F.abs(_total(F.transform(ring, strip)))
+
+
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)

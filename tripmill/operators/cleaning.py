@@ -23,27 +23,28 @@ class Rule(NamedTuple):
     """A SQL condition that valid trips meet. Null fails it, and NaN is above every number."""
 
     number: int
+    subject: str
     condition: str
 
 
 VALIDITY_RULES = (
-    Rule(1, f"{PICKUP} IS NOT NULL"),
-    Rule(2, f"{DROPOFF} IS NOT NULL"),
-    Rule(3, f"{PICKUP_ZONE} IS NOT NULL"),
-    Rule(4, f"{DROPOFF_ZONE} IS NOT NULL"),
-    Rule(5, "passenger_count > 0"),
-    Rule(6, f"passenger_count <= {SEATS}"),
-    Rule(7, "trip_distance > 0"),
-    Rule(8, "trip_distance < 100"),
-    Rule(9, "fare_amount > 0"),
-    Rule(10, f"fare_amount < {MAX_AMOUNT}"),
-    Rule(11, "total_amount > 0"),
-    Rule(12, f"total_amount < {MAX_AMOUNT}"),
-    Rule(13, f"{DROPOFF} > {PICKUP}"),
+    Rule(1, "times", f"{PICKUP} IS NOT NULL"),
+    Rule(2, "times", f"{DROPOFF} IS NOT NULL"),
+    Rule(3, "zones", f"{PICKUP_ZONE} IS NOT NULL"),
+    Rule(4, "zones", f"{DROPOFF_ZONE} IS NOT NULL"),
+    Rule(5, "passengers", "passenger_count > 0"),
+    Rule(6, "passengers", f"passenger_count <= {SEATS}"),
+    Rule(7, "distance", "trip_distance > 0"),
+    Rule(8, "distance", "trip_distance < 100"),
+    Rule(9, "amounts", "fare_amount > 0"),
+    Rule(10, "amounts", f"fare_amount < {MAX_AMOUNT}"),
+    Rule(11, "amounts", "total_amount > 0"),
+    Rule(12, "amounts", f"total_amount < {MAX_AMOUNT}"),
+    Rule(13, "times", f"{DROPOFF} > {PICKUP}"),
 )
 DURATION_RULES = (
-    Rule(14, f"{_SECONDS} >= {MIN_TRIP_SECONDS}"),
-    Rule(15, f"{_SECONDS} <= {MAX_TRIP_SECONDS}"),
+    Rule(14, "times", f"{_SECONDS} >= {MIN_TRIP_SECONDS}"),
+    Rule(15, "times", f"{_SECONDS} <= {MAX_TRIP_SECONDS}"),
 )
 RULES = VALIDITY_RULES + DURATION_RULES
 

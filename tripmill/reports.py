@@ -66,6 +66,7 @@ class Report(NamedTuple):
 REPORTS = {
     "peak_hours": Report(demand.rank_hours_of_day, [warehouse]),
     "outlier_zone_hours": Report(demand.find_outlier_hours, [warehouse]),
+    "unusual_days": Report(demand.find_unusual_days, [warehouse]),
     "weekday_hour_profile": Report(demand.profile_weeks, [warehouse]),
     "zone_month_trends": Report(demand.compare_months, [warehouse]),
     "top_revenue_zones": Report(revenue.rank_zones_by_revenue, [trips, zones]),
@@ -77,7 +78,9 @@ REPORTS = {
         maps.bind_features, [warehouse, shapes, zones], maps.write_geojson
     ),
     "neighbour_smoothed_demand": Report(maps.smooth_over_neighbours, [warehouse, shapes]),
+    "zone_trip_density": Report(maps.measure_density, [warehouse, shapes]),
     "reject_audit": Report(rejects.count_rule_failures, [raw]),
+    "repairable_rejects": Report(rejects.count_repairable_rows, [raw]),
     "cleaning_loss_by_zone": Report(rejects.measure_zone_losses, [raw]),
     "stage_row_counts": Report(rejects.count_stage_rows, [raw]),
     "duration_histogram": Report(rejects.bucket_durations, [raw]),
@@ -90,6 +93,7 @@ REPORTS = {
     "reissue_acceptance": Report(reissues.judge_reissue, [raw, reissued]),
     "reissue_column_changes": Report(reissues.compare_columns, [raw, reissued]),
     "total_amount_mismatches": Report(meters.check_totals, [raw]),
+    "vendor_code_mix": Report(meters.count_codes, [raw]),
     "vendor_feed_gaps": Report(meters.find_feed_gaps, [raw]),
     "verify_warehouse_months": Report(coverage.reconcile_months, [trips, warehouse]),
     "warehouse_rounding_error": Report(coverage.measure_rounding_error, [trips]),
