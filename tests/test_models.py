@@ -14,7 +14,7 @@ from tripmill.functions.clock import wall_clock
 from tripmill.models.anomalies import score_trips, trip_anomaly_scores
 from tripmill.models.clusters import cluster_zones, zone_demand_clusters
 from tripmill.models.duration import DurationModel, train_and_score, trip_duration_model
-from tripmill.models.forecast import forecast_week, zone_demand_forecast
+from tripmill.models.forecast import forecast_week, squared_errors, zone_demand_forecast
 from tripmill.models.tariff import fit_tariffs
 from tripmill.schemas import DROPOFF, PICKUP
 from tripmill.sources.tables import read_clean_trips
@@ -81,6 +81,16 @@ def test_the_forecast_beats_each_zones_mean(spark, request, folder, allowed):
     assert forecast.min() >= 0 and ((actual - forecast) ** 2).sum() <= allowed * baseline
 
 
+def test_the_crowds_of_single_events_are_not_forecast(spark, typical_dir):
+    trips = read_clean_trips(spark, typical_dir)
+    crowds = [trip(f"2016-03-{day} 20:00:00", route=(10, 1)) for day in (15, 22)] * 10_000
+    calm, crowded = (
+        squared_errors(forecast_week(each))["model"]
+        for each in (trips, trips.unionByName(cleaned(spark, crowds)))
+    )
+    assert crowded == pytest.approx(calm, rel=0.01)
+
+
 def test_the_forecast_does_not_see_the_week_it_predicts(spark, awkward_dir):
     trips = read_clean_trips(spark, awkward_dir)
     blind = trips.where(F.col(PICKUP) < wall_clock("2016-12-25"))

@@ -66,6 +66,13 @@ def test_the_database_holds_wall_clock_times_and_two_indexes(database, hours):
     assert _count(database, indexes) == 2
 
 
+def test_the_first_and_the_last_month_of_the_calendar_can_be_replaced(database, hours):
+    sent = hours(stored(1, "0001-01-01"), stored(2, "9999-12-31 23:59:59.999999"))
+    for _ in range(2):
+        publish_months(database, sent)
+    assert rows(read_published(database, ["9999-12"])) == rows(sent)
+
+
 def test_a_repeated_task_adds_no_rows(database, hours, monkeypatch):
     append = Database.append
     monkeypatch.setattr(Database, "append", lambda *call: (append(*call), append(*call)))

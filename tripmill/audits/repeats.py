@@ -25,16 +25,19 @@ def _possibly_repeated(rows: DataFrame) -> DataFrame:
 
 
 def find_duplicates(trips: DataFrame) -> DataFrame:
-    """Trips with several clean rows: their ``copies``, ``files`` and ``versions`` of the total."""
+    """Trips with several clean rows: their ``copies``, ``files`` and ``versions`` of the total.
+
+    Files are compared as dates, since the least of some texts would be found by sorting.
+    """
     return (
         _possibly_repeated(trips)
-        .groupBy(*TRIP_KEY, SOURCE_MONTH, "total_amount")
+        .groupBy(*TRIP_KEY, F.col(SOURCE_MONTH).cast("date").alias("file"), "total_amount")
         .count()
         .groupBy(*TRIP_KEY)
         .agg(
             F.sum("count").alias("copies"),
-            F.count_distinct(SOURCE_MONTH).alias("files"),
-            F.min(SOURCE_MONTH).alias("first_source_month"),
+            F.count_distinct("file").alias("files"),
+            month_label(F.min("file")).alias("first_source_month"),
             F.count_distinct("total_amount").alias("versions"),
         )
         .where("copies > 1")

@@ -3,12 +3,12 @@
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions import clock
 from tripmill.models.features import day_slot
-from tripmill.operators.zone_hours import zone_and_hour
+from tripmill.operators.zone_hours import hourly_pickups
 from tripmill.schemas import PICKUP
 from tripmill.sources.tables import read_clean_trips
 from tripmill.sources.workspace import checkpointed
@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 
 # Added to both sides of each observed-to-expected ratio, so thin evidence leaves it near 1.
 _PRIOR_TRIPS = 20
+# An hour teaches the model at most this many times what is typical for its zone and time of week.
+_CROWD_FACTOR = 4
 
 
 def forecast_week(
@@ -24,43 +26,59 @@ def forecast_week(
 ) -> DataFrame:
     """Forecast the seven days from ``week`` for each zone with pickups between the two dates.
 
-    A forecast is the zone's mean hourly trips, times the city's factor for that hour of the week,
-    times the zone's own factor for that hour of a working or weekend day. ``baseline_trips`` is
-    the mean alone, and ``actual_trips`` what really happened.
+    A forecast is the zone's regular hourly trips, times the city's factor for that hour of the
+    week, times the zone's own factor for that hour of a working or weekend day. ``baseline_trips``
+    is the zone's plain mean, and ``actual_trips`` what really happened. Both errors are logged.
     """
     training_hours = (week - since) // timedelta(hours=1)
     if training_hours < clock.HOURS_PER_WEEK:
         raise ValueError("a forecast needs at least a week to train on")
     first_hour = clock.hour_number(clock.wall_clock(week))
-    is_training = F.col("hour") < first_hour
-    observed = (
-        trips.where(clock.in_range(PICKUP, since, week + timedelta(weeks=1)))
-        .select(*zone_and_hour())
-        .groupBy("zone_id", F.pmod(F.col("hour") - first_hour, clock.HOURS_PER_WEEK).alias("step"))
-        .agg(F.count_if(is_training).alias("seen"), F.count_if(~is_training).alias("actual_trips"))
-    )
-    observed = checkpointed(observed)
+    times_seen = F.floor((training_hours + F.col("step")) / clock.HOURS_PER_WEEK)
+    hours = hourly_pickups(trips.where(clock.in_range(PICKUP, since, week + timedelta(weeks=1))))
+    observed = checkpointed(_fold_weeks(hours, first_hour, times_seen))
     grid = (
         observed.groupBy("zone_id")
-        .agg((F.sum("seen") / training_hours).alias("baseline_trips"))
+        .agg(
+            (F.sum("seen") / training_hours).alias("baseline_trips"),
+            (F.sum("regular") / training_hours).alias("forecast_trips"),
+        )
         .where("baseline_trips > 0")
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(clock.HOURS_PER_WEEK - 1))))
         .join(observed, ["zone_id", "step"], "left")
         .fillna(0)
         .withColumn("hour", first_hour + F.col("step"))
-        .withColumn("forecast_trips", F.col("baseline_trips"))
     )
-    times_seen = F.floor((training_hours + F.col("step")) / clock.HOURS_PER_WEEK)
     for peers in (Window.partitionBy("step"), Window.partitionBy("zone_id", day_slot("hour"))):
         expected = F.sum(F.col("forecast_trips") * times_seen).over(peers)
-        factor = (F.sum("seen").over(peers) + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
+        factor = (F.sum("regular").over(peers) + _PRIOR_TRIPS) / (expected + _PRIOR_TRIPS)
         grid = grid.withColumn("forecast_trips", F.col("forecast_trips") * factor)
-    return grid.select(
-        "zone_id",
-        clock.hour_start("hour").alias("pickup_hour"),
-        "actual_trips",
-        "forecast_trips",
-        "baseline_trips",
+    pickup_hour = clock.hour_start("hour").alias("pickup_hour")
+    forecast = checkpointed(
+        grid.select("zone_id", pickup_hour, "actual_trips", "forecast_trips", "baseline_trips")
+    )
+    log.info("sum of squared errors: %s", squared_errors(forecast))
+    return forecast
+
+
+def _fold_weeks(hours: DataFrame, first_hour: Column, times_seen: Column) -> DataFrame:
+    """Per zone and ``step`` into the week: the trips ``seen`` before it and the actual ones in it.
+
+    ``regular`` is ``seen`` without the crowds of single events, which would otherwise be forecast
+    for every week. Typical means the geometric mean over the weeks, which a crowd barely moves.
+    """
+    is_training, trips = F.col("hour") < first_hour, F.col("trips")
+    seen = F.when(is_training, trips).otherwise(0)
+    typical = F.exp(F.sum(F.log1p(seen)).over(Window.partitionBy("zone_id", "step")) / times_seen)
+    return (
+        hours.withColumn("step", F.pmod(F.col("hour") - first_hour, clock.HOURS_PER_WEEK))
+        .withColumn("regular", F.least(seen, _CROWD_FACTOR * typical))
+        .groupBy("zone_id", "step")
+        .agg(
+            F.sum(seen).alias("seen"),
+            F.sum("regular").alias("regular"),
+            F.sum(trips - seen).alias("actual_trips"),
+        )
     )
 
 
@@ -76,6 +94,4 @@ def squared_errors(forecast: DataFrame) -> dict[str, float | None]:
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast beside actual pickups for the year's last week of ``raw_trips``."""
-    forecast = checkpointed(forecast_week(read_clean_trips(spark, data_dir)))
-    log.info("sum of squared errors: %s", squared_errors(forecast))
-    return forecast.drop("baseline_trips")
+    return forecast_week(read_clean_trips(spark, data_dir)).drop("baseline_trips")
