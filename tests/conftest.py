@@ -22,11 +22,14 @@ _QUICK_ON_SMALL_DATA = {
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a time zone with clock changes, on which no result may depend."""
+    """A session in a time zone with clock changes, on which no result may depend.
+
+    Like a cluster, it repeats a task that fails.
+    """
     session = build_session(
         "tripmill-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/New_York",

@@ -112,6 +112,7 @@ def test_the_layers_follow_the_first_and_the_second_delivery(lake, awkward_dir):
 
 def test_maintenance_commands_succeed(lake, tmp_path):
     for line in (
+        "status",
         "inspect",
         "quarantine 2016-03",
         "refresh 2016-03",

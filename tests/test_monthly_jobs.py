@@ -15,6 +15,7 @@ from tripmill.plans.aggregate import aggregate_months, build_layers
 from tripmill.plans.ingest import ingest_months
 from tripmill.plans.load import load_months, load_months_by_source
 from tripmill.plans.maintenance import compact_hours, refresh_months, store_compacted
+from tripmill.plans.status import month_status
 from tripmill.plans.transform import quarantine_months, transform_months
 from tripmill.schemas import RAW_TRIPS, WAREHOUSE_HOURS, ZONE_HOURS, ZONES
 
@@ -142,6 +143,20 @@ def test_a_load_that_miscounts_is_not_published(spark, lake, monkeypatch):
     assert lake.warehouse_by_source.read().isEmpty()
 
 
+def test_the_status_names_the_stage_that_each_month_needs(spark, lake):
+    assert rows(month_status(lake)) == []
+    build_layers(lake, frame(spark, [trip(f"{month}-05") for month in MONTHS]))
+    load_months(lake, ["2016-01"])
+    transform_months(lake, frame(spark, [trip("2016-03-05")] * 2))
+    write_file(lake.landing.month_path("2016-04"), [trip()])
+    assert rows(month_status(lake).drop("landed_bytes")) == [
+        ("2016-01", 1, 1, 1, None),
+        ("2016-02", 1, 1, 0, "load"),
+        ("2016-03", 2, 1, 0, "aggregate"),
+        ("2016-04", None, None, 0, "transform"),
+    ]
+
+
 def test_a_refresh_gathers_strays_and_touches_no_other_month(spark, lake):
     warehouse = lake.warehouse
     before = [stored(9, "2016-02-02"), stored(9, "2016-03-02"), stored(9, "2016-04-02")]

@@ -1,5 +1,6 @@
 """Streaming jobs over many batches, in odd orders, and across stops."""
 
+import os
 import random
 from collections import defaultdict
 from pathlib import Path
@@ -111,6 +112,14 @@ def test_cleaning_reports_each_batch_and_takes_months_from_file_names(feed_for):
     assert [(batch["raw_rows"], batch["clean_rows"]) for batch in feed.counts] == [(8, 4)]
 
 
+def test_a_file_that_has_kept_an_old_date_is_not_skipped(feed_for):
+    feed = feed_for(CleanTripStream)
+    feed.deliver([trip(vendorid=1)])
+    write_file(feed.folder / "copied.parquet", [trip(vendorid=2)])
+    os.utime(feed.folder / "copied.parquet", (10**9, 10**9))
+    assert values(feed.catch_up(), "vendorid") == [1, 2]
+
+
 def test_state_is_not_split_as_finely_as_a_shuffle_of_trips(spark, feed_for, setting):
     setting("spark.sql.shuffle.partitions", "2000")
     feed = feed_for(ZoneHourStream)

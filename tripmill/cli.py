@@ -18,6 +18,7 @@ from tripmill.operators.cleaning import CLEAN_TRIPS
 from tripmill.plans import aggregate, ingest, load, lookups, maintenance, publish, transform
 from tripmill.plans.backfill import Backfill
 from tripmill.plans.retry import together_then_alone
+from tripmill.plans.status import month_status
 from tripmill.schemas import SOURCE_MONTH
 from tripmill.session import build_session
 from tripmill.sources.database import SETTING_PREFIX, Database
@@ -89,6 +90,11 @@ def _inspect(lake: Lake, args: Arguments) -> None:
     _show(lake.landing.inspect())
 
 
+def _status(lake: Lake, args: Arguments) -> None:
+    """Show how far each month has come, and which stage it needs next."""
+    _show(month_status(lake))
+
+
 def _transform(lake: Lake, args: Arguments) -> None:
     """Clean the months' raw files into the cleaned layer."""
     _run_months(args, lambda some: transform.transform_months(lake, lake.landing.read(some), some))
@@ -255,7 +261,7 @@ def _parser() -> argparse.ArgumentParser:
     for run in (_reissue, _refresh, _summarize):
         command(run)
     command(_publish, takes_months=False).add_argument("months", nargs="*", metavar="YYYY-MM")
-    for run in (_inspect, _upsert, _compact):
+    for run in (_status, _inspect, _upsert, _compact):
         command(run, takes_months=False)
 
     lookup = command(_lookup, takes_months=False).add_mutually_exclusive_group(required=True)

@@ -22,13 +22,19 @@ def aggregate_months(lake: Lake, months: Iterable[str]) -> MonthCounts:
     """Aggregate the months' cleaned folders and replace their aggregated ones."""
     months = checked_months(months)
     store_zone_hours(lake, lake.cleaned.read(months, CLEAN_TRIPS), months)
-    clean_rows, aggregate_rows = dict.fromkeys(months, 0), dict.fromkeys(months, 0)
-    stored = lake.aggregated.read(months, ZONE_HOURS).groupBy(SOURCE_MONTH)
-    for month, trips, rows in stored.agg(F.sum("trip_count"), F.count("*")).collect():
-        clean_rows[month], aggregate_rows[month] = trips, rows
+    clean_rows, aggregate_rows = aggregated_counts(lake, months)
     return report_counts(log, clean_rows=clean_rows, aggregate_rows=aggregate_rows)
 
 
+def aggregated_counts(lake: Lake, months: list[str]) -> tuple[dict[str, int], dict[str, int]]:
+    """For each month of the aggregated layer, the trips that it stands for and its rows."""
+    trips, rows = dict.fromkeys(months, 0), dict.fromkeys(months, 0)
+    stored = lake.aggregated.read(months, ZONE_HOURS).groupBy(SOURCE_MONTH)
+    for month, trip_count, row_count in stored.agg(F.sum("trip_count"), F.count("*")).collect():
+        trips[month], rows[month] = trip_count, row_count
+    return trips, rows
+
+
 def store_zone_hours(lake: Lake, trips: DataFrame, months: Iterable[str]) -> None:
     """Write the clean trips' figures as one file per month, sorted by time and then zone.
 

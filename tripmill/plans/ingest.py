@@ -8,18 +8,21 @@ import logging
 from collections.abc import Iterable
 from functools import partial
 from http import HTTPStatus
+from http.client import HTTPException
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
+from pyarrow import ArrowException
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.months import checked_months, months_of_year
-from tripmill.schemas import FETCH_RESPONSES, SOURCE_MONTH
+from tripmill.schemas import FETCH_RESPONSES, SOURCE_MONTH, TRIP_FILE_OPTIONS
 from tripmill.sources.concurrency import for_each
 from tripmill.sources.landing import SUFFIX, LandingArea
 from tripmill.sources.tables import read_table
+from tripmill.sources.web import is_web_address, read_web_parquet
 from tripmill.sources.workspace import small_frame
 
 log = logging.getLogger(__name__)
@@ -27,6 +30,9 @@ log = logging.getLogger(__name__)
 MIN_FILE_BYTES = 1_000_000
 MAX_ATTEMPTS = 2
 
+# What a refusal, a broken connection or a body that isn't Parquet can raise.
+_FETCH_FAILURES = (OSError, HTTPException, ArrowException, PySparkException, Py4JJavaError)
+
 
 def admission_report(
     listing: DataFrame,
@@ -91,8 +97,8 @@ def ingest_months(
 ) -> DataFrame:
     """Copy missing or undersized months from the publisher and return the admission report.
 
-    ``publisher`` is a path or URI with ``{month}`` in it. Executors do the copying. Without a
-    publisher the landing area is only checked.
+    ``publisher`` is a web address, path or URI with ``{month}`` in it. Executors do the copying.
+    Without a publisher the landing area is only checked.
     """
     months = checked_months(months)
     listing = landing.listing()
@@ -109,10 +115,12 @@ def ingest_months(
 
 def _fetch(landing: LandingArea, publisher: str, attempt: int, month: str) -> dict[str, Any]:
     response = {SOURCE_MONTH: month, "attempt": attempt}
+    spark, source = landing.spark, publisher.format(month=month)
     try:
-        published = landing.spark.read.parquet(publisher.format(month=month))
-        published.write.mode("overwrite").parquet(landing.month_path(month))
-    except (PySparkException, Py4JJavaError) as error:
+        read = partial(read_web_parquet, spark) if is_web_address(source) else spark.read.parquet
+        writer = read(source).write.options(**TRIP_FILE_OPTIONS).mode("overwrite")
+        writer.parquet(landing.month_path(month))
+    except _FETCH_FAILURES as error:
         log.warning("%s: fetch %d failed: %s", month, attempt, error)
         return response
     stored = landing.size(month + SUFFIX)

@@ -21,6 +21,8 @@ BATCH_NOTE = "batch"
 
 _DEFAULT_BATCH_BYTES = 2**40
 _POLL_SECONDS = 10
+# By default Spark silently skips a file that is dated a week before the newest, as a copy may be.
+_ANY_FILE_AGE = "36500d"
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # A cluster that is still starting up must not fix a stream's state at fewer partitions than this.
 _MIN_STATE_PARTITIONS = 8
@@ -33,7 +35,8 @@ def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None =
     files is given. Rows without a ``source_month`` take it from the name of their file or its
     folder, ``YYYY-MM.parquet`` or ``source_month=YYYY-MM``.
     """
-    reader = spark.readStream.schema(ddl(RAW_TRIPS)).option("recursiveFileLookup", True)
+    reader = spark.readStream.schema(ddl(RAW_TRIPS))
+    reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
     else:
