@@ -5,10 +5,17 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.clock import MINUTE, in_months, slot_number
+from tripmill.functions.clock import (
+    MICROS_PER_SECOND,
+    MINUTE,
+    from_epoch_micros,
+    in_months,
+    slot_number,
+)
 from tripmill.functions.columns import sum_or_zero
 from tripmill.functions.exact import cents, money
 from tripmill.functions.months import DEFAULT_YEAR
+from tripmill.operators.joins import join_lookup
 from tripmill.operators.ranking import open_bands, with_positions
 from tripmill.schemas import CODES, PICKUP, SOURCE_MONTH
 from tripmill.sources.tables import read_table
@@ -79,8 +86,7 @@ def find_feed_gaps(raw: DataFrame, year: int = DEFAULT_YEAR, quiet_hours: int =
 
     ``other_vendor_rows`` counts the pickups inside the stretch: many mean an outage, few a quiet
     city. Gaps are found from each vendor's first and last pickup per quarter hour. The count is
-    the difference of the two ends' positions among all pickups, for which only their own quarter
-    hours are looked at in detail.
+    the difference of the two ends' positions among all pickups.
     """
     pickups = raw.where(F.col("vendorid").isNotNull() & in_months(PICKUP, f"{year}-01", 12)).select(
         "vendorid",
@@ -102,9 +108,8 @@ def find_feed_gaps(raw: DataFrame, year: int = DEFAULT_YEAR, quiet_hours: int =
         )
     )
 
-    bands = with_positions(activity.groupBy("band").agg(F.sum("size").alias("size")), [], ["band"])
-    end_slots = ends.select(slot_number("time", _SLOT_SECONDS).alias("band"))
-    positions = open_bands(pickups, bands.join(end_slots, "band", "semi"), [], ["time"])
+    slots = with_positions(activity.groupBy("band").agg(F.sum("size").alias("size")), [], ["band"])
+    positions = _positions_of(ends.select("time"), pickups, slots)
     before, is_end = F.col("before"), F.col("time") == F.col("gap_end")
     between = F.sum(F.when(is_end, before).otherwise(-before - F.col("size")))
     return (
@@ -114,6 +119,21 @@ def find_feed_gaps(raw: DataFrame, year: int = DEFAULT_YEAR, quiet_hours: int =
     )
 
 
+def _positions_of(times: DataFrame, pickups: DataFrame, slots: DataFrame) -> DataFrame:
+    """Where the times stand among all pickups, given where each slot does.
+
+    Only the slots that hold such a time are opened, and within them only its own second. Other
+    pickups are moved to the start of their second, so a crowded slot leaves little to sort.
+    """
+    slot, second = slot_number("time", _SLOT_SECONDS), slot_number("time", 1)
+    wanted_slots = slots.join(times.select(slot.alias("band")), "band", "semi")
+    wanted_seconds = times.select(second.alias("second"), F.lit(True).alias("wanted")).distinct()
+    marked = join_lookup(pickups.withColumn("second", second), wanted_seconds, ["second"], "left")
+    whole_second = from_epoch_micros(F.col("second") * MICROS_PER_SECOND)
+    time = F.when(F.col("wanted"), F.col("time")).otherwise(whole_second)
+    return open_bands(marked.withColumn("time", time), wanted_slots, [], ["time"])
+
+
 def total_amount_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the totals in ``raw_trips`` equal the sums of their charges."""
     return check_totals(read_table(spark, data_dir, "raw_trips"))
