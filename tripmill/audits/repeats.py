@@ -8,18 +8,22 @@ from tripmill.functions.columns import sum_or_zero, sum_where
 from tripmill.functions.exact import cents, money
 from tripmill.operators.cleaning import MAX_AMOUNT, RULES, clean_trips, passes
 from tripmill.operators.deliveries import union_by_name
-from tripmill.operators.joins import filter_by_keys
+from tripmill.operators.joins import filter_by_keys, narrow_to_keys
 from tripmill.schemas import DROPOFF, PICKUP, PICKUP_ZONE, ROUTE, SOURCE_MONTH, TRIP_KEY
 from tripmill.sources.tables import read_clean_trips, read_table
 from tripmill.sources.workspace import checkpointed
 
 
+def _with_fingerprint(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("fingerprint", F.xxhash64(*TRIP_KEY))
+
+
 def _possibly_repeated(rows: DataFrame) -> DataFrame:
     """All rows of trips that have several, plus the odd row whose key merely has the same hash.
 
     Nearly all trips have one row, and this weeds them out by shuffling only the hashes.
     """
-    hashed = rows.withColumn("fingerprint", F.xxhash64(*TRIP_KEY))
+    hashed = _with_fingerprint(rows)
     repeated = hashed.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     return filter_by_keys(hashed, checkpointed(repeated), "semi").drop("fingerprint")
 
@@ -52,13 +56,15 @@ def match_voids(raw: DataFrame) -> DataFrame:
     """Set negative records against the charges of the same trip and amount, one for one.
 
     Cleaning drops a void but keeps its charge, so every ``cancelled`` charge overstates revenue.
-    Both kinds are counted in one aggregation; nothing is paired row by row.
+    Both kinds are counted in one aggregation over the few trips that have a void; nothing is
+    paired row by row.
     """
     total = F.col("total_amount")
     is_charge = (total > 0) & (total < MAX_AMOUNT)
+    records = _with_fingerprint(raw.dropna(subset=[PICKUP, DROPOFF, *ROUTE]))
+    voided = checkpointed(records.where(_is_void()).select("fingerprint").distinct())
     groups = (
-        raw.dropna(subset=[PICKUP, DROPOFF, *ROUTE])
-        .where(is_charge | _is_void())
+        narrow_to_keys(records.where(is_charge | _is_void()), voided)
         .groupBy(*TRIP_KEY, F.abs(total).alias("amount"))
         .agg(F.count_if(is_charge).alias("charges"), F.count_if(_is_void()).alias("voids"))
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import ColumnOrName, as_column
+from tripmill.functions.exact import floor_quotient, quotient
 from tripmill.functions.months import shift_month
 
 MINUTE = 60
@@ -24,13 +25,9 @@ _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _EPOCH_HOUR_OF_WEEK = 3 * HOURS_PER_DAY
 
 
-def _exact_seconds(time: Column) -> Column:
-    return (time - F.expr(_EPOCH)).cast("decimal(19,6)")
-
-
 def epoch_micros(time: ColumnOrName) -> Column:
     """Microseconds on the wall clock since the start of 1970."""
-    return (_exact_seconds(as_column(time)) * MICROS_PER_SECOND).cast("bigint")
+    return quotient(as_column(time) - F.expr(_EPOCH), F.expr("INTERVAL '0.000001' SECOND"))
 
 
 def from_epoch_micros(micros: ColumnOrName) -> Column:
@@ -42,7 +39,7 @@ def slot_number(time: ColumnOrName, seconds: int) -> Column:
     """Number of the slot of the given length that holds the time; negative before 1970."""
     time = as_column(time)
     whole_seconds = F.when(time >= F.expr(_EPOCH), F.unix_timestamp(time)).otherwise(
-        F.floor(_exact_seconds(time)).cast("bigint")
+        floor_quotient(epoch_micros(time), MICROS_PER_SECOND)
     )
     return F.floor(whole_seconds / seconds)
 

@@ -1,73 +1,89 @@
-"""How many cabs are busy at once."""
+"""How many cabs are busy at once.
 
-from datetime import timedelta
+The count is a sweep over starts and ends, done without a global order. A *stretch* of time is
+summed up by its net ``change``, its ``starts``, the highest ``level`` that it reaches above its
+beginning, and the first ``instant`` of that level. Successive stretches chain into a longer one.
+"""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.clock import MINUTE, hour_number, hour_start, slot_number
+from tripmill.functions.clock import (
+    HOUR,
+    MICROS_PER_SECOND,
+    epoch_micros,
+    from_epoch_micros,
+    hour_start,
+)
+from tripmill.functions.exact import floor_quotient
 from tripmill.schemas import DROPOFF, PICKUP
 from tripmill.sources.tables import read_clean_trips
 
+_MICROS_PER_HOUR = HOUR * MICROS_PER_SECOND
+
 
 def sweep_concurrency(trips: DataFrame) -> DataFrame:
     """Per clock hour, the trips under way in it, the most at one instant, and when that was.
 
-    A sweep over starts and ends, without a global order. A trip that runs into a new hour starts
-    afresh at its first instant, which makes hours independent. Each minute is then swept on its
-    own, and an hour only chains the net change and peak of its sixty minutes.
+    The instants between two whole seconds are chained first. So however many trips crowd together,
+    no window holds more than the microseconds of a second or the 7,200 stretches of an hour.
     """
-    changes = (
+    change = F.col("change")
+    instants = (
         _starts_and_ends(trips)
         .groupBy("instant")
-        .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("starts"))
-        .withColumn("minute", slot_number("instant", MINUTE))
+        .agg(
+            F.sum(change).alias("change"),
+            F.count_if(change > 0).alias("starts"),
+            # Being an aggregate keeps this test above the shuffle, which both kinds then share.
+            F.bool_and(F.col("instant") % MICROS_PER_SECOND == 0).alias("is_whole"),
+        )
+        .withColumn("level", change)
     )
-    ordered = Window.partitionBy("minute").orderBy("instant")
-    levels = changes.withColumn("level", F.sum("change").over(ordered))
-    minutes = _peaks(levels, "minute").withColumn("hour", hour_number("instant"))
-
-    ordered = Window.partitionBy("hour").orderBy("minute")
-    carried = F.sum("change").over(ordered) - F.col("change")
-    hours = _peaks(minutes.withColumn("level", carried + F.col("level")), "hour")
-    return hours.select(
-        hour_start("hour").alias("hour_start"),
+    between_seconds = _chained(instants.where("NOT is_whole"), MICROS_PER_SECOND).drop("slot")
+    stretches = instants.where("is_whole").drop("is_whole").unionByName(between_seconds)
+    return _chained(stretches, _MICROS_PER_HOUR).select(
+        hour_start("slot").alias("hour_start"),
         F.col("starts").alias("active_trips"),
         F.col("level").alias("peak_trips"),
-        F.col("instant").alias("peak_at"),
+        from_epoch_micros("instant").alias("peak_at"),
     )
 
 
 def _starts_and_ends(trips: DataFrame) -> DataFrame:
     """+1 for each hour that a trip is under way in, and -1 if it ends inside the last of them.
 
-    Clean trips last three hours at most, so a trip yields only a few rows.
+    A trip that runs into a new hour starts afresh there, which makes hours independent. Clean
+    trips last three hours at most, so each yields only a few rows.
     """
-    last_instant = F.col(DROPOFF) - timedelta(microseconds=1)
-    spans = trips.withColumns({"first": hour_number(PICKUP), "last": hour_number(last_instant)})
-    hour, first, last = F.col("hour"), F.col("first"), F.col("last")
-    ends_inside = (hour_number(DROPOFF) == last).cast("int")
-    instant = (
-        F.when(hour == first, F.col(PICKUP))
-        .when(hour > last, F.col(DROPOFF))
-        .otherwise(hour_start(hour))
-    )
-    return spans.withColumn("hour", F.explode(F.sequence(first, last + ends_inside))).select(
-        instant.alias("instant"), F.when(hour > last, -1).otherwise(1).alias("change")
+    start, end, mark = F.col("start"), F.col("end"), F.col("mark")
+    first_mark = start - F.pmod(start, _MICROS_PER_HOUR)
+    marks = F.sequence(first_mark, end + (_MICROS_PER_HOUR - 1), F.lit(_MICROS_PER_HOUR))
+    return (
+        trips.select(epoch_micros(PICKUP).alias("start"), epoch_micros(DROPOFF).alias("end"))
+        .withColumn("mark", F.explode(marks))
+        .where(mark != end)
+        .select(
+            F.least(F.greatest(mark, start), end).alias("instant"),
+            F.when(mark < end, 1).otherwise(-1).alias("change"),
+        )
     )
 
 
-def _peaks(levels: DataFrame, slot: str) -> DataFrame:
-    """Per slot, its net change, its starts, its highest level and the first instant of that."""
-    at_peak = F.col("level") == F.max("level").over(Window.partitionBy(slot))
+def _chained(stretches: DataFrame, slot_micros: int) -> DataFrame:
+    """The stretches of each numbered ``slot`` of time as one. None may reach into two slots."""
+    so_far = Window.partitionBy("slot").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
+    carried = F.sum("change").over(so_far) - F.col("change")
+    peak = F.max(F.struct("level", (-F.col("instant")).alias("earliness")))
     return (
-        levels.withColumn("at_peak", at_peak)
-        .groupBy(slot)
+        stretches.withColumn("slot", floor_quotient(F.col("instant"), slot_micros))
+        .withColumn("level", carried + F.col("level"))
+        .groupBy("slot")
         .agg(
             F.sum("change").alias("change"),
             F.sum("starts").alias("starts"),
-            F.max("level").alias("level"),
-            F.min(F.when(F.col("at_peak"), F.col("instant"))).alias("instant"),
+            peak["level"].alias("level"),
+            (-peak["earliness"]).alias("instant"),
         )
     )
 

@@ -24,15 +24,15 @@ def count_pooling_pairs(trips: DataFrame, wait_seconds: int = 300) -> DataFrame:
     """Per route with any pair: its ``trips``, its ``pairs`` and the trips that are in one."""
     timelines = Timelines.of(trips, ROUTE, PICKUP, wait_seconds)
     parties = trips.withColumnRenamed("passenger_count", "party")
-    departures = (
-        parties.groupBy(*ROUTE, PICKUP, "party")
-        .agg(F.count("*").alias("trips"))
-        .withColumn("micros", epoch_micros(PICKUP))
-        .select(*_DEPARTURE)
-    )
-    matched = _partners_by_whole_seats(departures, timelines)
     is_fractional = F.col("party") != F.floor("party")
-    if not parties.where(is_fractional).isEmpty():
+    has_fractions = parties.agg(F.bool_or(is_fractional)).first()[0]
+    departures = parties.withColumn("trips", F.lit(1).cast("bigint"))
+    if timelines.crowded is not None or has_fractions:
+        # Lanes can't split copies of one departure, and the two counts below meet by departure.
+        departures = parties.groupBy(*ROUTE, PICKUP, "party").agg(F.count("*").alias("trips"))
+    departures = departures.withColumn("micros", epoch_micros(PICKUP)).select(*_DEPARTURE)
+    matched = _partners_by_whole_seats(departures, timelines)
+    if has_fractions:
         further = _partners_sharing_a_seat(departures.where(is_fractional), timelines)
         both = matched.unionByName(further)
         matched = both.groupBy(*_DEPARTURE).agg(F.sum("partners").alias("partners"))

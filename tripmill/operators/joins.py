@@ -61,3 +61,12 @@ def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     listed = keys.toDF(*(f"listed_{name}" for name in keys.columns))
     same_key = [F.col(name).eqNullSafe(F.col(f"listed_{name}")) for name in keys.columns]
     return rows.join(broadcast_if_small(listed), same_key, how)
+
+
+def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare an aggregation the rows outside a stored set of keys, if that takes no shuffle.
+
+    A set that is too large to broadcast lets all rows pass, so the caller must not rely on it to
+    filter. Joining it would cost the very shuffle that this is meant to save.
+    """
+    return rows.join(F.broadcast(keys), keys.columns, "semi") if fits_broadcast(keys) else rows

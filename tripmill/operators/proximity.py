@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.clock import MICROS_PER_SECOND, slot_number
 from tripmill.functions.exact import floor_quotient, quotient
-from tripmill.operators.joins import join_lookup
+from tripmill.operators.joins import join_lookup, narrow_to_keys
 from tripmill.sources.workspace import checkpointed
 
 LANE_ROWS_SETTING = "spark.tripmill.laneRows"
@@ -40,17 +40,23 @@ class Timelines:
     def of(cls, rows: DataFrame, keys: Sequence[str], time: str, reach_seconds: int) -> Timelines:
         """Count the rows per slice to find the crowded ones.
 
-        Every lane receives totals from all others, so lanes grow only with the cube root of a
-        very large slice's rows.
+        Sparse groups have about as many slices as rows, so they are counted only if some slice is
+        crowded with all groups together. Every lane receives totals from all others, so lanes grow
+        only with the cube root of a very large slice's rows.
         """
         if reach_seconds < 1:
             raise ValueError("the reach must be at least one second")
         limit = int(rows.sparkSession.conf.get(LANE_ROWS_SETTING, str(_DEFAULT_LANE_ROWS)))
         own_slice = slot_number(time, reach_seconds * _REACHES_PER_SLICE).alias("slice")
-        sizes = rows.groupBy(*keys, own_slice).count().where(F.col("count") > limit)
+        reach, is_crowded = reach_seconds * MICROS_PER_SECOND, F.col("count") > limit
+        sliced = rows.select(*keys, own_slice)
+        busy = checkpointed(sliced.groupBy("slice").count().where(is_crowded).select("slice"))
+        if busy.isEmpty():
+            return cls(keys, reach, None)
+        sizes = narrow_to_keys(sliced, busy).groupBy(*keys, "slice").count().where(is_crowded)
         lanes = F.ceil(F.least(F.col("count") / limit, F.cbrt("count")))
         crowded = checkpointed(sizes.select(*keys, "slice", lanes.alias("lanes")))
-        return cls(keys, reach_seconds * MICROS_PER_SECOND, None if crowded.isEmpty() else crowded)
+        return cls(keys, reach, None if crowded.isEmpty() else crowded)
 
     def sum_nearby(
         self, rows: DataFrame, weights: Mapping[str, Column], also_by: Sequence[str] = ()

@@ -53,8 +53,8 @@ def quarantine_months(lake: Lake, raw: DataFrame, months: Iterable[str] | None =
 def transform_trips(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build the cleaned layer from ``raw_trips`` and return it as stored."""
     lake, raw = Lake(spark, lake_dir), read_delivery(spark, data_dir, "raw_trips")
-    written = transform_months(lake, raw)
-    return lake.cleaned.read() if written else clean_trips(raw)
+    transform_months(lake, raw)
+    return lake.cleaned.read(columns=dict(clean_trips(raw).dtypes))
 
 
 def quarantine_rejected_trips(

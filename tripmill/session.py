@@ -1,6 +1,7 @@
-"""A Spark session tuned for the jobs. They give the same results in any other session."""
+"""Spark settings that suit the jobs. Results are the same in any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -8,13 +9,21 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Backfills and streams cycle through more generated classes than the hundred that Spark keeps.
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 _SQL_DEFAULTS = {
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+_MONTH_WRITE_DEFAULTS = {
+    **_SQL_DEFAULTS,
     # A scan task sees one or two months, so it can write their folders without sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A file takes long to create however small it is, so small months are written side by side.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
 
@@ -22,8 +31,24 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     """Start or reuse a session. SQL settings given here or at submit time beat the defaults."""
     startup = {**_STARTUP_SETTINGS, **(settings or {})}
     spark = SparkSession.builder.appName(name).config(map=startup).getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for key, value in _SQL_DEFAULTS.items():
-        if key not in startup and not submitted.contains(key):
-            spark.conf.set(key, value)
+    _fill_in(spark, _SQL_DEFAULTS)
     return spark
+
+
+@contextmanager
+def tuned_for_month_folders(spark: SparkSession) -> Iterator[None]:
+    """Tune any session for writes by month while the block runs. Its own settings prevail."""
+    filled = _fill_in(spark, _MONTH_WRITE_DEFAULTS)
+    try:
+        yield
+    finally:
+        for key in filled:
+            spark.conf.unset(key)
+
+
+def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the defaults for which the session has no value of its own, and name them."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset

@@ -5,12 +5,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tripmill.errors import MissingInputError
 from tripmill.functions.months import checked_months
 from tripmill.operators.deliveries import rows_per_month, union_by_name
-from tripmill.schemas import SOURCE_MONTH, TRIP_FILE_OPTIONS, Columns, ddl
+from tripmill.schemas import SOURCE_MONTH, TRIP_FILE_OPTIONS, Columns
+from tripmill.session import tuned_for_month_folders
 from tripmill.sources.concurrency import for_each
 from tripmill.sources.files import Folder
 from tripmill.sources.workspace import empty_frame
@@ -50,7 +51,9 @@ class MonthLayer:
         if not months:
             return empty_frame(self.spark, columns)
         if columns:
-            return self._scan(months, StructType.fromDDL(ddl(columns)))
+            kinds = {kind: DataType.fromDDL(kind) for kind in set(columns.values())}
+            fields = [StructField(name, kinds[kind]) for name, kind in columns.items()]
+            return self._scan(months, StructType(fields))
         months_by_schema = defaultdict(list)
         for month, schema in for_each(self.spark, self._schema_of, months).items():
             months_by_schema[schema].append(month)
@@ -66,7 +69,8 @@ class MonthLayer:
         earlier = {month: self.folder.any_data_file(_PREFIX + month) for month in months}
         wanted = rows.where(F.col(SOURCE_MONTH).isin(months))
         writer = wanted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.options(**TRIP_FILE_OPTIONS).partitionBy(SOURCE_MONTH).parquet(self.folder.path)
+        with tuned_for_month_folders(rows.sparkSession):
+            writer.options(**TRIP_FILE_OPTIONS).partitionBy(SOURCE_MONTH).parquet(self.folder.path)
         written = self.months()
         for month, file in earlier.items():
             if month not in written or (file and self.folder.exists(file)):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tripmill.errors import ConcurrentRunError
 from tripmill.operators.joins import filter_by_keys
 from tripmill.schemas import TRIP_FILE_OPTIONS, Columns, ddl
+from tripmill.session import tuned_for_month_folders
 from tripmill.sources.files import Folder
 from tripmill.sources.workspace import checkpointed, empty_frame
 
@@ -160,14 +161,14 @@ class Version:
         """
         table = self.table
         change = f"data/{self.number + 1:010d}-{uuid.uuid4().hex}"
-        (
+        writer = (
             rows.select(*table.columns, table.month.alias(_MONTH))
             .hint("rebalance", _MONTH)
             .sortWithinPartitions(_MONTH, *table.sort_by)
             .write.options(**TRIP_FILE_OPTIONS)
-            .partitionBy(_MONTH)
-            .parquet(table.folder.child(change))
         )
+        with tuned_for_month_folders(rows.sparkSession):
+            writer.partitionBy(_MONTH).parquet(table.folder.child(change))
         emptied = set(replace)
         folders = {month: names for month, names in self.folders.items() if month not in emptied}
         for name in table.folder.names(change):

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmill.functions.months import MONTH_PATTERN
 from tripmill.schemas import RAW_TRIPS, SOURCE_MONTH, ddl
+from tripmill.session import tuned_for_month_folders
 from tripmill.sources.versioned import Version
 from tripmill.sources.workspace import empty_frame, output_folder
 
@@ -97,7 +98,7 @@ class StreamJob(ABC):
         """Run at an interval such as '5 minutes' or, without one, until the backlog is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(raw).option("checkpointLocation", f"{self.path}/checkpoint")
-        with _one_wave_of_state_tasks(self.spark):
+        with tuned_for_month_folders(self.spark), _one_wave_of_state_tasks(self.spark):
             return writer.trigger(**trigger).start()
 
     def run(self, raw: DataFrame, every: str | None = None) -> DataFrame:
