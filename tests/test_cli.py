@@ -8,12 +8,13 @@ import sys
 import uuid
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
 import tripmill
-from tests.builders import data_files, table, trip, write_file
+from tests.builders import at, data_files, rows, stored, table, trip, write_file
 from tests.comparison import assert_same_table, run_sql
 from tests.plans import final_plan
 from tripmill import cli
@@ -141,6 +142,60 @@ def test_a_backfill_can_end_in_the_database(spark, lake, setting):
     assert_same_table(read_published(Database.from_settings(spark)), lake.warehouse.read())
 
 
+def test_a_warehouse_is_adopted_from_the_database_but_only_once(spark, lake, setting, tmp_path):
+    setting(SETTING_PREFIX + "url", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    assert cli.main(["publish"]) == 0
+    setting(ROOT_SETTING, str(tmp_path / "new"))
+    assert [cli.main(["adopt"]), cli.main(["adopt"])] == [0, 1]
+    assert_same_table(Lake.from_settings(spark).warehouse.read(), lake.warehouse.read())
+
+
+def test_a_warehouse_is_adopted_from_parquet_with_other_types(spark, setting, tmp_path):
+    old = {
+        "Zone_ID": pa.array([7], pa.int32()),
+        "pickup_datetime": pa.array([at("2016-03-13 02:00")], pa.timestamp("us", "UTC")),
+        "trip_count": [3],
+        "avg_fare_amount": [10.01],
+        "avg_trip_distance": [None],
+        "avg_trip_duration": [12.5],
+    }
+    write_file(tmp_path / "old" / "2016-03.parquet" / "part.parquet", pa.table(old))
+    setting(ROOT_SETTING, str(tmp_path / "new"))
+    assert cli.main(["adopt", "--parquet", f"{tmp_path}/old/*.parquet"]) == 0
+    expected = stored(7, "2016-03-13 02:00", 3, "10.01", None, 12)
+    assert rows(Lake.from_settings(spark).warehouse.read()) == [tuple(expected.values())]
+
+
+def test_sql_sees_the_tables_that_it_names(spark, lake, tmp_path):
+    statement = """
+        SELECT (SELECT sum(trip_count) FROM ZONE_HOURS) - count(*) AS rejected_trips,
+               (SELECT count(*) FROM aggregated_zones) AS stored_rows
+        FROM clean_trips
+    """
+    assert cli.main(["sql", statement, "--output", f"{tmp_path}/answer"]) == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/answer")) == [(0, lake.warehouse.read().count())]
+    assert cli.main(["sql", "SELECT * FROM rejected_trips"]) == 1
+
+
+def test_a_reissue_can_take_a_lost_column_from_the_first_delivery(lake):
+    def may(day, **changes):
+        return trip(f"2017-05-0{day} 10:00:00", **changes)
+
+    first = [
+        may(1, vendorid=None, passenger_count=2),
+        may(1, vendorid=None, passenger_count=None),
+        may(2, passenger_count=1),
+        may(2, passenger_count=3),
+    ]
+    second = [may(1, vendorid=None, fare_amount=11, tip_amount=None), may(2), may(3)]
+    write_file(lake.landing.month_path("2017-05"), first)
+    write_file(lake.reissued.month_path("2017-05"), table(second).drop_columns("passenger_count"))
+    assert cli.main(["reissue", "2017-05"]) == 1
+    assert cli.main(["reissue", "2017-05", "--refill"]) == 0
+    kept = lake.cleaned.read(["2017-05"])
+    assert rows(kept, "passenger_count", "fare_amount", "tip_amount") == [(2, 11, None)]
+
+
 def test_a_stream_works_off_the_arrivals(spark, lake, awkward_dir):
     assert cli.main(["stream", "zone_hours", "--files-per-batch", "6"]) == 0
     streamed = warehouse_table(spark, lake.path("streams") + "/zone_hours/warehouse")

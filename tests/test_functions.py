@@ -51,6 +51,13 @@ def test_clock_ignores_the_session_time_zone(spark, times):
     ]
 
 
+def test_month_labels_keep_four_digits_in_far_years(spark):
+    times = [at("0001-01-01"), at("0999-12-31"), at("1000-10-01"), at("9999-12-31 23:59"), None]
+    table = frame(spark, [{"time": time} for time in times], {"time": "timestamp_ntz"})
+    labels = table.select(clock.month_label("time").alias("label"))
+    assert values(labels, "label") == ["0001-01", "0999-12", "1000-10", "9999-12", None]
+
+
 @few_examples
 @given(st.lists(amounts | amounts.map(lambda amount: -amount), min_size=1, unique=True))
 @example([1.005, -1.005, 2.675, 0.004999, 1e-300, 999_999_999.995])

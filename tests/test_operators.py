@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tests.builders import at, frame, rows
 from tests.plans import final_plan
 from tripmill.functions.clock import epoch_micros
-from tripmill.operators.joins import BROADCAST_SETTING, filter_by_keys, fits_broadcast, join_lookup
+from tripmill.operators.joins import (
+    BROADCAST_SETTING,
+    filter_by_keys,
+    fits_broadcast,
+    join_lookup,
+    narrow_to_keys,
+)
 from tripmill.operators.proximity import LANE_ROWS_SETTING, Timelines
 from tripmill.operators.ranking import exact_percentiles, with_running_total
 
@@ -49,6 +55,12 @@ def test_filter_by_keys_treats_nulls_as_equal(spark, strategy):
     assert rows(filter_by_keys(table, keys, "anti")) == [("b",)]
 
 
+def test_narrowing_never_shuffles_and_never_loses_a_wanted_row(spark, strategy):
+    narrowed = narrow_to_keys(spark.range(10), spark.range(3))
+    assert rows(narrowed) == rows(spark.range(3 if strategy == "BroadcastHashJoin" else 10))
+    assert "hashpartitioning" not in final_plan(narrowed)
+
+
 def test_the_broadcast_check_counts_bytes_and_not_just_rows(spark, setting):
     setting(BROADCAST_SETTING, "1000")
     assert fits_broadcast(spark.range(2).select(F.lit("x").alias("text")))

@@ -8,6 +8,7 @@ from tests.comparison import assert_same_table, run_sql
 from tests.plans import final_plan
 from tests.test_definitions import find_job
 from tripmill.definitions import sql_definition
+from tripmill.mobility.fleet import sweep_concurrency
 from tripmill.operators.joins import BROADCAST_SETTING
 from tripmill.operators.proximity import LANE_ROWS_SETTING
 from tripmill.operators.zone_hours import zone_hours
@@ -29,11 +30,18 @@ def test_zone_hours_combine_in_plain_integers_before_their_one_shuffle(spark, aw
     assert "isEmpty" not in plan and "tip_amount" not in plan
 
 
+def test_whole_and_split_seconds_share_one_scan_in_the_fleet_sweep(spark, awkward_dir):
+    plan = final_plan(sweep_concurrency(read_clean_trips(spark, awkward_dir)))
+    assert plan.count("FileScan") == 1 and "SortAggregate" not in plan
+
+
 @pytest.mark.parametrize(
     ("package", "name"),
     [
         ("plans", "upsert_zone_hours"),
+        ("plans", "refill_reissued_columns"),
         ("audits", "duplicate_trips"),
+        ("audits", "voided_fare_pairs"),
         ("audits", "net_zone_revenue"),
         ("audits", "raw_column_profile"),
         ("audits", "vendor_feed_gaps"),

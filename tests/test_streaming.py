@@ -3,6 +3,7 @@
 import os
 import random
 from collections import defaultdict
+from datetime import timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,13 +12,18 @@ import pytest
 from tests.builders import at, rows, table, trip, values, write_file
 from tests.comparison import assert_same_table, run_sql
 from tripmill.definitions import sql_definition
-from tripmill.schemas import TRIP_KEY
+from tripmill.schemas import RAW_TRIPS, TRIP_KEY
 from tripmill.sources.tables import read_clean_trips, read_table
 from tripmill.streaming.closing import FinalHourStream, MonthCloseStream
-from tripmill.streaming.feed import batch_counts, read_arrivals
+from tripmill.streaming.feed import TYPE_PREFIX, batch_counts, read_arrivals
 from tripmill.streaming.live import SlidingDemandStream, SurgeAlertStream, ZoneHourStream
 from tripmill.streaming.spells import BusySpellStream
-from tripmill.streaming.trips import CleanTripStream, DistinctTripStream, stream_distinct_trips
+from tripmill.streaming.trips import (
+    MAX_LISTED_HOURS,
+    CleanTripStream,
+    DistinctTripStream,
+    stream_distinct_trips,
+)
 
 
 class Feed:
@@ -102,6 +108,14 @@ def test_seen_trips_are_remembered_across_stops(spark, feed_for, awkward_dir):
     _assert_one_true_copy_of_each_trip(result, read_clean_trips(spark, awkward_dir))
 
 
+def test_a_batch_with_very_many_hours_is_checked_against_whole_months(feed_for):
+    start = at("2016-01-01")
+    trips = [trip(start + timedelta(hours=hour)) for hour in range(MAX_LISTED_HOURS + 1)]
+    feed = feed_for(DistinctTripStream)
+    feed.deliver([trips[0], trips[-1]])
+    assert feed.deliver(trips).count() == len(trips)
+
+
 def test_cleaning_reports_each_batch_and_takes_months_from_file_names(feed_for):
     feed = feed_for(CleanTripStream)
     untagged = table([trip(), trip(fare_amount=0)]).drop_columns("source_month")
@@ -112,6 +126,13 @@ def test_cleaning_reports_each_batch_and_takes_months_from_file_names(feed_for):
     assert [(batch["raw_rows"], batch["clean_rows"]) for batch in feed.counts] == [(8, 4)]
 
 
+def test_a_feed_may_declare_types_of_its_own(feed_for, setting):
+    setting(TYPE_PREFIX + "passenger_count", "bigint")
+    content = table([trip(passenger_count=2)], {**RAW_TRIPS, "passenger_count": "bigint"})
+    result = feed_for(CleanTripStream).deliver(content)
+    assert values(result, "passenger_count") == [2.0]
+
+
 def test_a_file_that_has_kept_an_old_date_is_not_skipped(feed_for):
     feed = feed_for(CleanTripStream)
     feed.deliver([trip(vendorid=1)])

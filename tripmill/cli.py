@@ -7,6 +7,7 @@ import re
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tripmill import reports
@@ -17,10 +18,11 @@ from tripmill.models.duration import train_and_score
 from tripmill.operators.cleaning import CLEAN_TRIPS
 from tripmill.plans import aggregate, ingest, load, lookups, maintenance, publish, transform
 from tripmill.plans.backfill import Backfill
+from tripmill.plans.reissue import reissue_months
 from tripmill.plans.retry import together_then_alone
 from tripmill.plans.status import month_status
 from tripmill.schemas import SOURCE_MONTH
-from tripmill.session import build_session
+from tripmill.session import build_session, tuned
 from tripmill.sources.database import SETTING_PREFIX, Database
 from tripmill.sources.lake import ROOT_SETTING, Lake
 from tripmill.sources.layers import MonthLayer
@@ -133,7 +135,17 @@ def _backfill(lake: Lake, args: Arguments) -> None:
 
 def _reissue(lake: Lake, args: Arguments) -> None:
     """Replace the months in the cleaned and aggregated layers with their second delivery."""
-    _run_months(args, lambda some: aggregate.build_layers(lake, lake.reissued.read(some), some))
+    _run_months(args, lambda some: reissue_months(lake, some, args.refill))
+
+
+def _adopt(lake: Lake, args: Arguments) -> None:
+    """Start the warehouse as a copy of the dashboard's table, or of one in Parquet files."""
+    if args.parquet:
+        rows = lake.spark.read.parquet(args.parquet)
+    else:
+        database = _database(lake)
+        rows = publish.read_published(database, publish.published_months(database))
+    load.adopt_rows(lake, rows)
 
 
 def _refresh(lake: Lake, args: Arguments) -> None:
@@ -190,6 +202,17 @@ def _report(lake: Lake, args: Arguments) -> None:
         _show(result)
 
 
+def _sql(lake: Lake, args: Arguments) -> None:
+    """Show the first rows of a Spark SQL query on the lake, or write all of it to a new folder."""
+    # In any zone with clock changes, functions such as date_trunc would move wall-clock times.
+    with tuned(lake.spark, {"spark.sql.session.timeZone": "UTC"}):
+        result = reports.query_lake(lake, args.statement)
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            _show(result)
+
+
 def _stream(lake: Lake, args: Arguments) -> None:
     """Apply newly arrived trip files to a streaming job's tables."""
     job_class, path = _STREAMS[args.name], f"{lake.path('streams')}/{args.name}"
@@ -258,8 +281,12 @@ def _parser() -> argparse.ArgumentParser:
     backfill.add_argument("--months-per-job", type=_positive, default=12)
     backfill.add_argument("--take-over", action="store_true", help="take a dead run's lock")
     backfill.add_argument("--publish", action="store_true", help="then update the database")
-    for run in (_reissue, _refresh, _summarize):
+    command(_reissue).add_argument(
+        "--refill", action="store_true", help="take lost columns from the first delivery"
+    )
+    for run in (_refresh, _summarize):
         command(run)
+    command(_adopt, takes_months=False).add_argument("--parquet", help="a path or URI, or a glob")
     command(_publish, takes_months=False).add_argument("months", nargs="*", metavar="YYYY-MM")
     for run in (_status, _inspect, _upsert, _compact):
         command(run, takes_months=False)
@@ -274,6 +301,9 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("name", choices=reports.REPORTS, metavar="name", help="%(choices)s")
     report.add_argument("--output", help="a folder that doesn't exist yet")
     report.add_argument("--set", dest="options", help="such as year=2017", **assignments)
+    sql = command(_sql, takes_months=False)
+    sql.add_argument("statement", help=f"a query over {', '.join(reports.VIEWS)}")
+    sql.add_argument("--output", help="a folder that doesn't exist yet")
     stream = command(_stream, takes_months=False)
     stream.add_argument("name", choices=_STREAMS)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
@@ -303,7 +333,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = dict(args.conf) | ({ROOT_SETTING: args.root} if args.root else {})
     try:
         args.run(Lake.from_settings(build_session("tripmill", settings)), args)
-    except TripmillError as error:
+    except (TripmillError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     except Exception:

@@ -81,8 +81,12 @@ def month_number(time: ColumnOrName) -> Column:
 
 
 def month_label(time: ColumnOrName) -> Column:
-    """The month of a time or a date as ``YYYY-MM``."""
-    return F.substring(as_column(time).cast("date").cast("string"), 1, 7)
+    """The month of a time or a date as ``YYYY-MM``. Printing a number is faster than formatting."""
+    day = as_column(time).cast("date")
+    year, month = F.year(day), F.month(day)
+    printed = F.overlay((year * 1000 + month).cast("string"), F.lit("-"), 5)
+    formatted = F.format_string("%04d-%02d", year, month)
+    return F.when(year.between(1000, 9999), printed).when(day.isNotNull(), formatted)
 
 
 def wall_clock(time: date | str) -> Column:

@@ -74,16 +74,16 @@ def _chained(stretches: DataFrame, slot_micros: int) -> DataFrame:
     """The stretches of each numbered ``slot`` of time as one. None may reach into two slots."""
     so_far = Window.partitionBy("slot").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
     carried = F.sum("change").over(so_far) - F.col("change")
-    peak = F.max(F.struct("level", (-F.col("instant")).alias("earliness")))
+    highest_then_earliest = F.col("level") * MICROS_PER_SECOND - F.col("position")
     return (
         stretches.withColumn("slot", floor_quotient(F.col("instant"), slot_micros))
-        .withColumn("level", carried + F.col("level"))
+        .withColumns({"level": carried + F.col("level"), "position": F.row_number().over(so_far)})
         .groupBy("slot")
         .agg(
             F.sum("change").alias("change"),
             F.sum("starts").alias("starts"),
-            peak["level"].alias("level"),
-            (-peak["earliness"]).alias("instant"),
+            F.max("level").alias("level"),
+            F.max_by("instant", highest_then_earliest).alias("instant"),
         )
     )
 

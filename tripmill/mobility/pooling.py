@@ -22,10 +22,11 @@ _PARTS = 10**18
 
 def count_pooling_pairs(trips: DataFrame, wait_seconds: int = 300) -> DataFrame:
     """Per route with any pair: its ``trips``, its ``pairs`` and the trips that are in one."""
-    timelines = Timelines.of(trips, ROUTE, PICKUP, wait_seconds)
     parties = trips.withColumnRenamed("passenger_count", "party")
     is_fractional = F.col("party") != F.floor("party")
-    has_fractions = parties.agg(F.bool_or(is_fractional)).first()[0]
+    any_fraction = F.bool_or(is_fractional).alias("any_fraction")
+    timelines = Timelines.of(parties, ROUTE, PICKUP, wait_seconds, also_total=[any_fraction])
+    has_fractions = not timelines.totals.where("any_fraction").isEmpty()
     departures = parties.withColumn("trips", F.lit(1).cast("bigint"))
     if timelines.crowded is not None or has_fractions:
         # Lanes can't split copies of one departure, and the two counts below meet by departure.

@@ -9,17 +9,17 @@ from pyspark.sql.types import StructField, TimestampType
 
 from tripmill.functions.clock import from_epoch_micros
 from tripmill.functions.columns import quoted
-from tripmill.schemas import DELIVERED_TRIPS, SOURCE_MONTH
+from tripmill.schemas import DELIVERED_TRIPS, SOURCE_MONTH, Columns
 
 
-def conform(delivery: DataFrame) -> DataFrame:
+def conform(delivery: DataFrame, known: Columns = DELIVERED_TRIPS) -> DataFrame:
     """Give known columns their usual name and type, whatever their case. Others pass as is."""
-    return delivery.select(*map(_conformed, delivery.schema.fields))
+    return delivery.select(*(_conformed(field, known) for field in delivery.schema.fields))
 
 
-def _conformed(field: StructField) -> Column:
+def _conformed(field: StructField, known: Columns) -> Column:
     column, name = quoted(field.name), field.name.lower()
-    kind = DELIVERED_TRIPS.get(name)
+    kind = known.get(name)
     if kind is None or (name, kind) == (field.name, field.dataType.simpleString()):
         return column
     if isinstance(field.dataType, TimestampType):

@@ -53,14 +53,20 @@ def join_lookup(
     return salted.join(copies.hint("merge"), [*keys, "salt"], how).drop("salt")
 
 
-def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """Keep (``semi``) or remove (``anti``) the rows whose key is in a stored set; nulls are equal.
+def join_stored(rows: DataFrame, stored: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join the rows to a stored side, taking null keys as equal.
 
-    The set may be as large as the rows, so unlike a lookup it is never copied for salting.
+    That side may be as large as the rows, so unlike a lookup it is never copied for salting.
     """
-    listed = keys.toDF(*(f"listed_{name}" for name in keys.columns))
-    same_key = [F.col(name).eqNullSafe(F.col(f"listed_{name}")) for name in keys.columns]
-    return rows.join(broadcast_if_small(listed), same_key, how)
+    theirs = {name: f"stored_{name}" for name in keys}
+    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in theirs.items()]
+    other_side = broadcast_if_small(stored.withColumnsRenamed(theirs))
+    return rows.join(other_side, same_key, how).drop(*theirs.values())
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """Keep (``semi``) or remove (``anti``) the rows whose key is in a stored set."""
+    return join_stored(rows, keys, keys.columns, how)
 
 
 def narrow_to_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

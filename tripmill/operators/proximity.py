@@ -29,16 +29,25 @@ _REACHES_PER_SLICE = 12
 class Timelines:
     """A plan for cutting each group's timeline, in the column ``micros``, into small pieces.
 
-    ``crowded`` holds the number of ``lanes`` of those slices that need more than one.
+    ``totals`` has one row per slice, over all groups. ``crowded`` holds the number of ``lanes`` of
+    each group's slices that need more than one.
     """
 
     keys: Sequence[str]
     reach: int
-    crowded: DataFrame | None
+    totals: DataFrame
+    crowded: DataFrame | None = None
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], time: str, reach_seconds: int) -> Timelines:
-        """Count the rows per slice to find the crowded ones.
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        time: str,
+        reach_seconds: int,
+        also_total: Sequence[Column] = (),
+    ) -> Timelines:
+        """Count the rows per slice to find the crowded ones. Other aggregates can share the scan.
 
         Sparse groups have about as many slices as rows, so they are counted only if some slice is
         crowded with all groups together. Every lane receives totals from all others, so lanes grow
@@ -47,16 +56,16 @@ class Timelines:
         if reach_seconds < 1:
             raise ValueError("the reach must be at least one second")
         limit = int(rows.sparkSession.conf.get(LANE_ROWS_SETTING, str(_DEFAULT_LANE_ROWS)))
-        own_slice = slot_number(time, reach_seconds * _REACHES_PER_SLICE).alias("slice")
         reach, is_crowded = reach_seconds * MICROS_PER_SECOND, F.col("count") > limit
-        sliced = rows.select(*keys, own_slice)
-        busy = checkpointed(sliced.groupBy("slice").count().where(is_crowded).select("slice"))
+        sliced = rows.withColumn("slice", slot_number(time, reach_seconds * _REACHES_PER_SLICE))
+        totals = checkpointed(sliced.groupBy("slice").agg(F.count("*").alias("count"), *also_total))
+        busy = totals.where(is_crowded).select("slice")
         if busy.isEmpty():
-            return cls(keys, reach, None)
+            return cls(keys, reach, totals)
         sizes = narrow_to_keys(sliced, busy).groupBy(*keys, "slice").count().where(is_crowded)
         lanes = F.ceil(F.least(F.col("count") / limit, F.cbrt("count")))
         crowded = checkpointed(sizes.select(*keys, "slice", lanes.alias("lanes")))
-        return cls(keys, reach, None if crowded.isEmpty() else crowded)
+        return cls(keys, reach, totals, None if crowded.isEmpty() else crowded)
 
     def sum_nearby(
         self, rows: DataFrame, weights: Mapping[str, Column], also_by: Sequence[str] = ()

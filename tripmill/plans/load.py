@@ -12,10 +12,10 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.errors import VerificationError
+from tripmill.errors import ConfigurationError, VerificationError
 from tripmill.functions.months import checked_months, months_of_year
 from tripmill.operators.cleaning import clean_trips
-from tripmill.operators.deliveries import source_months
+from tripmill.operators.deliveries import conform, source_months, union_by_name
 from tripmill.operators.zone_hours import to_warehouse_types
 from tripmill.plans.aggregate import store_zone_hours
 from tripmill.plans.counts import MonthCounts, report_counts
@@ -38,11 +38,12 @@ def load_months(lake: Lake, months: Iterable[str], receipt: str | None = None) -
     warehouse, current = lake.warehouse, lake.warehouse.latest()
     rows = to_warehouse_types(lake.aggregated.read(months, ZONE_HOURS))
 
-    deleted, verified = current.row_counts(months), dict.fromkeys(months, 0)
-    remaining = dict.fromkeys(months, 0)
-    arrivals = rows.where(warehouse.month.isin(months)).groupBy(SOURCE_MONTH, warehouse.month)
-    for source, dated, count in arrivals.count().collect():
-        fate = deleted if months.index(dated) > months.index(source) else remaining
+    deleted, verified, remaining = (dict.fromkeys(months, 0) for _ in range(3))
+    old_and_new = union_by_name([current.read(months), rows.where(warehouse.month.isin(months))])
+    origins = old_and_new.groupBy(SOURCE_MONTH, warehouse.month).count()
+    for source, dated, count in origins.collect():
+        comes_before_turn = source is None or months.index(source) < months.index(dated)
+        fate = deleted if comes_before_turn else remaining
         fate[dated] += count
         if dated == source:
             verified[dated] = count
@@ -73,6 +74,14 @@ def _publish_verified(prepared: Version, expected: Mapping[str, int]) -> None:
     prepared.table.publish(prepared)
 
 
+def adopt_rows(lake: Lake, zone_hours: DataFrame) -> None:
+    """Start a lake's warehouse from zone-hours that were kept elsewhere, whatever their types."""
+    current = lake.warehouse.latest()
+    if current.number:
+        raise ConfigurationError(f"{lake.path('warehouse')} already holds a warehouse")
+    lake.warehouse.publish(current.prepare(to_warehouse_types(conform(zone_hours, ZONE_HOURS))))
+
+
 def adopt_warehouse(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> Lake:
     """A lake whose warehouse, unless it has one already, is a copy of ``warehouse_hours``."""
     lake = Lake(spark, lake_dir)

@@ -1,12 +1,53 @@
 """Handling months that the publisher delivers a second time."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripmill.operators.deliveries import unify_deliveries
+from tripmill.audits.reissues import compare_columns
+from tripmill.operators.deliveries import unify_deliveries, with_all_known_columns
+from tripmill.operators.joins import join_stored
 from tripmill.plans.aggregate import build_layers
-from tripmill.schemas import ZONE_HOURS
+from tripmill.plans.counts import MonthCounts
+from tripmill.schemas import DELIVERED_TRIPS, SOURCE_MONTH, TRIP_KEY, ZONE_HOURS
 from tripmill.sources.lake import Lake
 from tripmill.sources.tables import read_delivery
+from tripmill.sources.workspace import checkpointed
+
+_SAME_TRIP = (SOURCE_MONTH, *TRIP_KEY)
+_REFILLABLE = [name for name in DELIVERED_TRIPS if name not in _SAME_TRIP]
+
+
+def refill_lost_columns(first: DataFrame, reissue: DataFrame) -> DataFrame:
+    """The reissue, with each known column that a month has lost taken from its first delivery.
+
+    A month without passenger counts would have no clean trip at all. A row gets a value only if
+    the first delivery's records of that trip agree on one. Months that lost nothing aren't joined.
+    """
+    changes = compare_columns(first, reissue).where(F.col("column_name").isin(_REFILLABLE))
+    lost = changes.where(F.col("change") == "lost").groupBy("column_name")
+    months_without = dict(lost.agg(F.collect_list(SOURCE_MONTH)).collect())
+    reissue, month = with_all_known_columns(reissue), F.col(SOURCE_MONTH)
+    if not months_without:
+        return reissue
+    is_damaged = month.isin(set().union(*months_without.values()))
+    agreed = (
+        F.when(month.isin(months) & (F.min(name) == F.max(name)), F.min(name)).alias(f"old_{name}")
+        for name, months in months_without.items()
+    )
+    old_values = checkpointed(first.where(is_damaged).groupBy(*_SAME_TRIP).agg(*agreed))
+    refilled = join_stored(reissue.where(is_damaged), old_values, _SAME_TRIP, "left").withColumns(
+        {name: F.coalesce(name, f"old_{name}") for name in months_without}
+    )
+    refilled = refilled.drop(*(f"old_{name}" for name in months_without))
+    return reissue.where(~is_damaged).unionByName(refilled)
+
+
+def reissue_months(lake: Lake, months: list[str], refill: bool = False) -> MonthCounts:
+    """Replace the months in both layers with their second delivery, refilled if so wished."""
+    reissue = lake.reissued.read(months, cleanable=not refill)
+    if refill:
+        reissue = refill_lost_columns(lake.landing.read(months), reissue)
+    return build_layers(lake, reissue, months)
 
 
 def replace_reissued_months(
@@ -29,3 +70,9 @@ def unify_drifted_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
         read_delivery(spark, data_dir, "raw_trips"),
         read_delivery(spark, data_dir, "reissued_trips"),
     )
+
+
+def refill_reissued_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``reissued_trips`` with the columns that its months have lost restored from ``raw_trips``."""
+    deliveries = (read_delivery(spark, data_dir, name) for name in ("raw_trips", "reissued_trips"))
+    return refill_lost_columns(*deliveries).select(*_SAME_TRIP, *_REFILLABLE)

@@ -1,18 +1,23 @@
 """The reports that can be run on a lake, and the tables that each of them reads."""
 
+import re
 from collections.abc import Callable
+from contextlib import suppress
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
-from tripmill.audits import coverage, distributions, meters, reissues, rejects, repeats
+from tripmill.audits import coverage, distributions, meters, reissues, rejects, repeats, timekeeping
 from tripmill.dashboard import demand, maps, revenue
+from tripmill.errors import MissingInputError
 from tripmill.estimates import sampling, sketches
 from tripmill.mobility import fleet, pooling, routes, series
 from tripmill.models import anomalies, clusters, forecast, tariff
 from tripmill.network import communities, flow_rank, paths
 from tripmill.operators.cleaning import CLEAN_TRIPS
 from tripmill.operators.deliveries import with_all_known_columns
+from tripmill.schemas import ZONE_HOURS
 from tripmill.sources.lake import Lake
 from tripmill.sources.tables import read_table
 
@@ -32,6 +37,16 @@ def trips(lake: Lake) -> DataFrame:
     return lake.cleaned.read(columns=CLEAN_TRIPS)
 
 
+def quarantined(lake: Lake) -> DataFrame:
+    """The rejected rows, with the rules that they failed."""
+    return lake.quarantine.read()
+
+
+def aggregated(lake: Lake) -> DataFrame:
+    """The aggregated layer."""
+    return lake.aggregated.read(columns=ZONE_HOURS)
+
+
 def warehouse(lake: Lake) -> DataFrame:
     """The current version of the warehouse."""
     return lake.warehouse.read()
@@ -47,6 +62,29 @@ def shapes(lake: Lake) -> DataFrame:
     return read_table(lake.spark, lake.path("lookups"), "zone_shapes")
 
 
+# The warehouse has the name of its table in the database, so dashboard queries run unchanged.
+VIEWS = {
+    "raw_trips": raw,
+    "reissued_trips": reissued,
+    "clean_trips": trips,
+    "rejected_trips": quarantined,
+    "zone_hours": aggregated,
+    "aggregated_zones": warehouse,
+    "zones": zones,
+    "zone_shapes": shapes,
+}
+
+
+def query_lake(lake: Lake, statement: str) -> DataFrame:
+    """Run Spark SQL over the `VIEWS`. Only those that the statement names need to exist."""
+    for name in VIEWS.keys() & re.findall(r"\w+", statement.lower()):
+        # The word may be a mere alias. If it does mean an absent table, Spark will say so.
+        with suppress(MissingInputError, AnalysisException):
+            lake.spark.catalog.dropTempView(name)
+            VIEWS[name](lake).createTempView(name)
+    return lake.spark.sql(statement)
+
+
 def _write_parquet(result: DataFrame, path: str) -> None:
     result.write.parquet(path)
 
@@ -95,6 +133,8 @@ REPORTS = {
     "total_amount_mismatches": Report(meters.check_totals, [raw]),
     "vendor_code_mix": Report(meters.count_codes, [raw]),
     "vendor_feed_gaps": Report(meters.find_feed_gaps, [raw]),
+    "month_file_coverage": Report(timekeeping.measure_file_coverage, [raw]),
+    "clock_change_trips": Report(timekeeping.find_clock_change_trips, [raw]),
     "verify_warehouse_months": Report(coverage.reconcile_months, [trips, warehouse]),
     "warehouse_rounding_error": Report(coverage.measure_rounding_error, [trips]),
     "stray_month_audit": Report(coverage.find_strays, [raw]),

@@ -16,9 +16,11 @@ _STARTUP_SETTINGS = {
 _SQL_DEFAULTS = {
     # Split a hot join key even when the step after the join then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Trips compress so well that even a megabyte of them is worth a task.
+    "spark.sql.files.openCostInBytes": "1m",
 }
 
-_MONTH_WRITE_DEFAULTS = {
+MONTH_WRITES = {
     **_SQL_DEFAULTS,
     # A scan task sees one or two months, so it can write their folders without sorting first.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
@@ -36,9 +38,9 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 @contextmanager
-def tuned_for_month_folders(spark: SparkSession) -> Iterator[None]:
-    """Tune any session for writes by month while the block runs. Its own settings prevail."""
-    filled = _fill_in(spark, _MONTH_WRITE_DEFAULTS)
+def tuned(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Tune any session while the block runs. Settings of its own prevail."""
+    filled = _fill_in(spark, defaults)
     try:
         yield
     finally:

@@ -67,10 +67,11 @@ class LandingArea:
         rows = conform(self.spark.read.parquet(self.folder.child(name))).drop(SOURCE_MONTH)
         return rows.select(F.lit(name.removesuffix(SUFFIX)).alias(SOURCE_MONTH), "*")
 
-    def read(self, months: Iterable[str] | None = None) -> DataFrame:
+    def read(self, months: Iterable[str] | None = None, cleanable: bool = True) -> DataFrame:
         """The months, or all of them, as one table of raw trips.
 
-        Each file is checked before the union, where a missing column would pass for nulls.
+        Files that must be ``cleanable`` are checked before the union, where a missing column would
+        pass for nulls.
         """
         present = self.months()
         months = present if months is None else checked_months(months)
@@ -78,8 +79,9 @@ class LandingArea:
         if absent or not months:
             raise MissingInputError(f"{self.folder.path} has no file for {absent or 'any month'}")
         files = for_each(self.spark, self.read_entry, [month + SUFFIX for month in months])
-        for name, rows in files.items():
-            require_cleanable(rows, name)
+        if cleanable:
+            for name, rows in files.items():
+                require_cleanable(rows, name)
         return union_by_name(files.values())
 
     def inspect(self) -> DataFrame:

@@ -11,7 +11,7 @@ from tripmill.errors import MissingInputError
 from tripmill.functions.months import checked_months
 from tripmill.operators.deliveries import rows_per_month, union_by_name
 from tripmill.schemas import SOURCE_MONTH, TRIP_FILE_OPTIONS, Columns
-from tripmill.session import tuned_for_month_folders
+from tripmill.session import MONTH_WRITES, tuned
 from tripmill.sources.concurrency import for_each
 from tripmill.sources.files import Folder
 from tripmill.sources.workspace import empty_frame
@@ -69,7 +69,7 @@ class MonthLayer:
         earlier = {month: self.folder.any_data_file(_PREFIX + month) for month in months}
         wanted = rows.where(F.col(SOURCE_MONTH).isin(months))
         writer = wanted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        with tuned_for_month_folders(rows.sparkSession):
+        with tuned(rows.sparkSession, MONTH_WRITES):
             writer.options(**TRIP_FILE_OPTIONS).partitionBy(SOURCE_MONTH).parquet(self.folder.path)
         written = self.months()
         for month, file in earlier.items():

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tripmill.errors import ConcurrentRunError
 from tripmill.operators.joins import filter_by_keys
 from tripmill.schemas import TRIP_FILE_OPTIONS, Columns, ddl
-from tripmill.session import tuned_for_month_folders
+from tripmill.session import MONTH_WRITES, tuned
 from tripmill.sources.files import Folder
 from tripmill.sources.workspace import checkpointed, empty_frame
 
@@ -167,7 +167,7 @@ class Version:
             .sortWithinPartitions(_MONTH, *table.sort_by)
             .write.options(**TRIP_FILE_OPTIONS)
         )
-        with tuned_for_month_folders(rows.sparkSession):
+        with tuned(rows.sparkSession, MONTH_WRITES):
             writer.partitionBy(_MONTH).parquet(table.folder.child(change))
         emptied = set(replace)
         folders = {month: names for month, names in self.folders.items() if month not in emptied}

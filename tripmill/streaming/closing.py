@@ -55,16 +55,16 @@ class MonthCloseStream(TableJob):
         month = clock.month_start(PICKUP).alias("month")
         counts = checkpointed(batch.groupBy(SOURCE_MONTH, month, PICKUP_ZONE).count())
         late = F.when(F.col("month") < oldest_open, F.col("count")).otherwise(0)
-        newest, late_total = counts.agg(F.max(arrival), F.sum(late)).first()
+        label = clock.month_label("month")
+        summary = counts.agg(F.max(arrival), F.sum(late), F.collect_set(label))
+        newest, late_total, months = summary.first()
         if late_total and not holds_batch(diverted, batch_id):
             too_late = batch.where(F.col(PICKUP).cast("date") < oldest_open)
             self.late_trips.publish(diverted.prepare(too_late, notes={BATCH_NOTE: batch_id}))
 
-        increments = counts.select(
-            clock.month_label("month"), PICKUP_ZONE, F.col("count") - late, late
-        ).toDF(*_FIGURES)
+        increments = counts.select(label, PICKUP_ZONE, F.col("count") - late, late).toDF(*_FIGURES)
         notes = {BATCH_NOTE: batch_id, "newest_file": newest or newest_before}
-        add_to_totals(figures, increments, ["pickup_month", "zone_id"], notes)
+        add_to_totals(figures, increments, ["pickup_month", "zone_id"], notes, months)
 
     def result(self) -> DataFrame:
         return self.figures.read()

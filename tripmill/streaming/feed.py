@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tripmill.functions.months import MONTH_PATTERN
+from tripmill.operators.deliveries import conform
 from tripmill.schemas import RAW_TRIPS, SOURCE_MONTH, ddl
-from tripmill.session import tuned_for_month_folders
+from tripmill.session import MONTH_WRITES, tuned
 from tripmill.sources.versioned import Version
 from tripmill.sources.workspace import empty_frame, output_folder
 
 log = logging.getLogger(__name__)
 
 BATCH_BYTES_SETTING = "spark.tripmill.stream.batchBytes"
+TYPE_PREFIX = "spark.tripmill.stream.type."
 BATCH_NOTE = "batch"
 
 _DEFAULT_BATCH_BYTES = 2**40
@@ -34,9 +36,11 @@ def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None =
 
     A backlog is worked off in batches of ``spark.tripmill.stream.batchBytes``, unless a number of
     files is given. Rows without a ``source_month`` take it from the name of their file or its
-    folder, ``YYYY-MM.parquet`` or ``source_month=YYYY-MM``.
+    folder, ``YYYY-MM.parquet`` or ``source_month=YYYY-MM``. A column that arrives in another type
+    than usual must be declared in ``spark.tripmill.stream.type.<column>``.
     """
-    reader = spark.readStream.schema(ddl(RAW_TRIPS))
+    arriving = {name: spark.conf.get(TYPE_PREFIX + name, kind) for name, kind in RAW_TRIPS.items()}
+    reader = spark.readStream.schema(ddl(arriving))
     reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
     if files_per_batch:
         reader.option("maxFilesPerTrigger", files_per_batch)
@@ -44,7 +48,7 @@ def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None =
         limit = spark.conf.get(BATCH_BYTES_SETTING, str(_DEFAULT_BATCH_BYTES))
         reader.option("maxBytesPerTrigger", limit)
     month = F.nullif(F.coalesce(SOURCE_MONTH, _month_in_path()), F.lit(""))
-    return reader.parquet(str(path)).withColumn(SOURCE_MONTH, month).select(*RAW_TRIPS)
+    return conform(reader.parquet(str(path)).withColumn(SOURCE_MONTH, month).select(*RAW_TRIPS))
 
 
 def _month_in_path() -> Column:
@@ -98,7 +102,7 @@ class StreamJob(ABC):
         """Run at an interval such as '5 minutes' or, without one, until the backlog is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(raw).option("checkpointLocation", f"{self.path}/checkpoint")
-        with tuned_for_month_folders(self.spark), _one_wave_of_state_tasks(self.spark):
+        with tuned(self.spark, MONTH_WRITES), _one_wave_of_state_tasks(self.spark):
             return writer.trigger(**trigger).start()
 
     def run(self, raw: DataFrame, every: str | None = None) -> DataFrame:
@@ -142,11 +146,19 @@ def holds_batch(version: Version, batch_id: int) -> bool:
 
 
 def add_to_totals(
-    version: Version, increments: DataFrame, key: Sequence[str], notes: Mapping[str, object]
+    version: Version,
+    increments: DataFrame,
+    key: Sequence[str],
+    notes: Mapping[str, object],
+    months: Sequence[str] | None = None,
 ) -> None:
-    """Publish a version in which stored increments are added to every column outside the key."""
+    """Publish a version in which stored increments are added to every column outside the key.
+
+    Only the increments' ``months`` are rewritten. They are looked up unless they are given.
+    """
     table = version.table
-    months = table.months_of(increments) if version.months else []
+    if months is None:
+        months = table.months_of(increments) if version.months else []
     summed = {name: kind for name, kind in table.columns.items() if name not in key}
     sums = (F.sum(name).cast(kind).alias(name) for name, kind in summed.items())
     both = version.read(months).unionByName(increments.select(*table.columns))

@@ -6,12 +6,16 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.functions.clock import hour_number, hour_start, month_label
 from tripmill.functions.columns import is_listed
-from tripmill.operators.cleaning import CLEAN_TRIPS, clean_trips
+from tripmill.operators.cleaning import CLEAN_TRIPS, RULES, clean_trips, passes
 from tripmill.operators.joins import filter_by_keys
 from tripmill.schemas import PICKUP, RAW_TRIPS, SOURCE_MONTH, TRIP_FILE_OPTIONS, TRIP_KEY, ddl
 from tripmill.sources.versioned import Version, VersionedTable
+from tripmill.sources.workspace import checkpointed
 from tripmill.streaming.feed import StreamJob, TableJob, stream_raw_trips
 
+# Up to this many of a batch's hours, two years' worth, are handed to the Parquet reader as a list.
+MAX_LISTED_HOURS = 17_544
+
 _DISTINCT_TRIPS = {
     name: RAW_TRIPS[name] for name in (*TRIP_KEY, SOURCE_MONTH, "fare_amount", "total_amount")
 }
@@ -24,8 +28,11 @@ class CleanTripStream(StreamJob):
     """
 
     def writer(self, raw: DataFrame) -> DataStreamWriter:
-        counted = raw.observe("raw", F.count("*").alias("raw_rows"))
-        trips = clean_trips(counted).observe("clean", F.count("*").alias("clean_rows"))
+        # Observing interrupts generated code, so both counts are taken in one place.
+        counted = raw.withColumn("is_clean", passes(*RULES)).observe(
+            "rows", F.count("*").alias("raw_rows"), F.count_if("is_clean").alias("clean_rows")
+        )
+        trips = clean_trips(counted).drop("is_clean")
         writer = trips.writeStream.format("parquet").partitionBy(SOURCE_MONTH)
         return writer.options(path=f"{self.path}/cleaned", **TRIP_FILE_OPTIONS)
 
@@ -73,10 +80,12 @@ class DistinctTripStream(TableJob):
 
 
 def _stored_keys_near(stored: Version, trips: DataFrame) -> DataFrame:
-    """The stored keys of the hours in which the trips were picked up."""
-    hours = trips.select(hour_number(PICKUP).alias("hour")).distinct()
-    month_of_hour = dict(hours.select("hour", month_label(hour_start("hour"))).collect())
-    near = stored.read(month_of_hour.values()).where(is_listed("hour", month_of_hour))
+    """The stored keys of the trips' pickup hours or, if those are too many, of their months."""
+    hours = checkpointed(trips.select(hour_number(PICKUP).alias("hour")).distinct())
+    near = stored.read(stored.table.months_of(hours.select(hour_start("hour").alias(PICKUP))))
+    listed = [hour for (hour,) in hours.take(MAX_LISTED_HOURS + 1)]
+    if len(listed) <= MAX_LISTED_HOURS:
+        near = near.where(is_listed("hour", listed))
     return near.select(*TRIP_KEY)
 
 
