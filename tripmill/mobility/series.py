@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tripmill.functions import clock
 from tripmill.functions.months import DEFAULT_YEAR
+from tripmill.operators.routes import trip_ends
 from tripmill.operators.zone_hours import hourly_pickups
-from tripmill.schemas import DROPOFF, DROPOFF_ZONE, PICKUP, PICKUP_ZONE
+from tripmill.schemas import PICKUP, PICKUP_ZONE
 from tripmill.sources.tables import read_clean_trips, read_table
 
 
@@ -54,11 +55,9 @@ def add_hourly_context(trips: DataFrame) -> DataFrame:
 def balance_flows(trips: DataFrame) -> DataFrame:
     """Pickups and dropoffs per zone and hour, and the surplus of arrivals since midnight."""
     is_pickup = F.col("is_pickup")
-    zone = F.when(is_pickup, F.col(PICKUP_ZONE)).otherwise(F.col(DROPOFF_ZONE))
-    hour = F.when(is_pickup, clock.hour_number(PICKUP)).otherwise(clock.hour_number(DROPOFF))
     flows = (
-        trips.withColumn("is_pickup", F.explode(F.lit([True, False])))
-        .groupBy(zone.alias("zone_id"), hour.alias("hour"))
+        trip_ends(trips)
+        .groupBy("zone_id", clock.hour_number("time").alias("hour"))
         .agg(F.count_if(is_pickup).alias("pickups"), F.count_if(~is_pickup).alias("dropoffs"))
     )
     net = F.col("dropoffs") - F.col("pickups")

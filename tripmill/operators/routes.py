@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import sum_where
-from tripmill.schemas import ROUTE
+from tripmill.schemas import DROPOFF, DROPOFF_ZONE, PICKUP, PICKUP_ZONE, ROUTE
 
 
 def route_trips(trips: DataFrame) -> DataFrame:
@@ -12,6 +12,16 @@ def route_trips(trips: DataFrame) -> DataFrame:
     return trips.groupBy(*ROUTE).agg(F.count("*").alias("trips"))
 
 
+def trip_ends(trips: DataFrame) -> DataFrame:
+    """Both ends of each trip as rows of their own: ``is_pickup``, ``zone_id`` and ``time``."""
+    is_pickup = F.col("is_pickup")
+    return trips.withColumn("is_pickup", F.explode(F.lit([True, False]))).select(
+        is_pickup,
+        F.when(is_pickup, F.col(PICKUP_ZONE)).otherwise(F.col(DROPOFF_ZONE)).alias("zone_id"),
+        F.when(is_pickup, F.col(PICKUP)).otherwise(F.col(DROPOFF)).alias("time"),
+    )
+
+
 def zone_traffic(routes: DataFrame) -> DataFrame:
     """``pickups`` and ``dropoffs`` of every ``zone_id`` at either end of a counted route."""
     ends = routes.select("trips", F.posexplode(F.array(*ROUTE)).alias("end", "zone_id"))

@@ -9,10 +9,10 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tripmill.audits import coverage, distributions, meters, reissues, rejects, repeats, timekeeping
-from tripmill.dashboard import demand, maps, revenue
+from tripmill.dashboard import demand, maps, release, revenue
 from tripmill.errors import MissingInputError
 from tripmill.estimates import sampling, sketches
-from tripmill.mobility import fleet, pooling, routes, series
+from tripmill.mobility import fleet, pooling, routes, series, waits
 from tripmill.models import anomalies, clusters, forecast, tariff
 from tripmill.network import communities, flow_rank, paths
 from tripmill.operators.cleaning import CLEAN_TRIPS
@@ -117,6 +117,7 @@ REPORTS = {
     ),
     "neighbour_smoothed_demand": Report(maps.smooth_over_neighbours, [warehouse, shapes]),
     "zone_trip_density": Report(maps.measure_density, [warehouse, shapes]),
+    "publishable_trip_counts": Report(release.roll_up_small_cells, [trips, zones]),
     "reject_audit": Report(rejects.count_rule_failures, [raw]),
     "repairable_rejects": Report(rejects.count_repairable_rows, [raw]),
     "cleaning_loss_by_zone": Report(rejects.measure_zone_losses, [raw]),
@@ -148,6 +149,7 @@ REPORTS = {
     "fare_outlier_trips": Report(routes.find_fare_outliers, [trips]),
     "peak_trips_in_progress": Report(fleet.sweep_concurrency, [trips]),
     "poolable_trips": Report(pooling.count_pooling_pairs, [trips]),
+    "next_pickup_waits": Report(waits.measure_waits, [trips]),
     "approx_zone_quantiles": Report(sketches.estimate_quantiles, [trips]),
     "approx_busiest_routes": Report(sketches.find_busiest_routes, [trips]),
     "zone_trip_sample": Report(sampling.sample_zones, [trips]),
