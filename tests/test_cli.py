@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 import tripmill
+from tests.ahead import computed_ahead
 from tests.builders import at, data_files, rows, stored, table, trip, write_file
 from tests.comparison import assert_same_table, run_sql
 from tests.plans import final_plan
@@ -204,11 +205,20 @@ def test_a_stream_works_off_the_arrivals(spark, lake, awkward_dir):
     assert_same_table(streamed.read(), expected)
 
 
+@pytest.fixture(scope="module")
+def plan_and_rows(request, spark, backfilled):
+    def run(name):
+        result = REPORTS[name].run(Lake(spark, str(backfilled)))
+        return final_plan(result), result.toArrow().num_rows
+
+    yield from computed_ahead(request, run)
+
+
 @pytest.mark.parametrize("name", REPORTS)
-def test_every_report_runs_without_pairing_all_rows_or_leaving_the_jvm(spark, backfilled, name):
-    result = REPORTS[name].run(Lake(spark, str(backfilled)))
-    assert not re.search("Cartesian|NestedLoopJoin|Python|collect_(list|set)", final_plan(result))
-    assert result.toArrow().num_rows > 0
+def test_every_report_runs_without_pairing_all_rows_or_leaving_the_jvm(plan_and_rows, name):
+    plan, row_count = plan_and_rows(name=name)
+    assert not re.search("Cartesian|NestedLoopJoin|Python|collect_(list|set)", plan)
+    assert row_count > 0
 
 
 def test_a_report_takes_options_and_never_overwrites(spark, lake, tmp_path):

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 import tripmill
+from tests.ahead import computed_ahead
 from tests.comparison import assert_same_table, run_sql
 from tripmill.definitions import sql_definition
 
@@ -26,14 +27,22 @@ def find_job(package: str, name: str):
     return next(getattr(module, name) for module in modules if hasattr(module, name))
 
 
-@pytest.mark.parametrize(("package", "name"), DEFINED)
-def test_job_matches_its_definition(spark, data_dir, package, name):
-    expected = run_sql(data_dir, sql_definition(package, name))
-    assert expected.num_rows > 0
-    assert_same_table(find_job(package, name)(spark, data_dir), expected)
+@pytest.fixture(scope="module")
+def folders(typical_dir, awkward_dir, empty_dir):
+    return {"typical": typical_dir, "awkward": awkward_dir, "empty": empty_dir}
+
+
+@pytest.fixture(scope="module")
+def job_result(request, spark, folders):
+    def run(package, name, tables):
+        return find_job(package, name)(spark, folders[tables]).toArrow()
+
+    yield from computed_ahead(request, run)
 
 
+@pytest.mark.parametrize("tables", ["typical", "awkward", "empty"])
 @pytest.mark.parametrize(("package", "name"), DEFINED)
-def test_job_copes_with_empty_tables(spark, empty_dir, package, name):
-    expected = run_sql(empty_dir, sql_definition(package, name))
-    assert_same_table(find_job(package, name)(spark, empty_dir), expected)
+def test_job_matches_its_definition(job_result, folders, package, name, tables):
+    expected = run_sql(folders[tables], sql_definition(package, name))
+    assert expected.num_rows > 0 or tables == "empty"
+    assert_same_table(job_result(package=package, name=name, tables=tables), expected)
