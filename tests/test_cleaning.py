@@ -82,7 +82,8 @@ def test_mean_durations_round_up_to_hundredths_and_then_to_even_minutes(spark):
     durations = {1: [150], 2: [210], 3: [60, 63], 4: [209, 210, 210, 210, 210]}
     raw = [trip(seconds=s, route=(zone, 1)) for zone, each in durations.items() for s in each]
     figures = zone_hours(cleaned(spark, raw))
-    assert rows(figures, "zone_id", "avg_trip_duration") == [(1, 2.5), (2, 3.5), (3, 1.03), (4, 3.5)]
+    minutes = rows(figures, "zone_id", "avg_trip_duration")
+    assert minutes == [(1, 2.5), (2, 3.5), (3, 1.03), (4, 3.5)]
     assert values(to_warehouse_types(figures), "avg_trip_duration") == [1, 2, 4, 4]
 
 

@@ -77,7 +77,8 @@ def test_communities_beat_the_boroughs_and_no_move_or_merge_helps(spark, data_di
     ties = matrix.to_numpy() + matrix.to_numpy().T
     degrees, total = ties.sum(axis=1), ties.sum()
     excess = (ties - np.outer(degrees, degrees) / total) / total
-    zones, linked, labels = map(np.array, zip(*rows(zone_communities(spark, data_dir)), strict=True))
+    members = rows(zone_communities(spark, data_dir))
+    zones, linked, labels = map(np.array, zip(*members, strict=True))
     assert (list(zones), list(linked)) == (list(matrix.index), list(degrees))
     assert all(label == zones[labels == label].min() for label in labels)
 

@@ -9,14 +9,11 @@ from tripmill.operators.cleaning import trip_measures
 from tripmill.operators.deliveries import source_months
 from tripmill.operators.routes import route_trips
 from tripmill.schemas import PICKUP_ZONE, ROUTE, SOURCE_MONTH, TRIP_KEY
-from tripmill.session import tuned
 from tripmill.sources.layers import MonthLayer
 from tripmill.sources.tables import read_clean_trips
 from tripmill.sources.workspace import checkpointed, output_folder
 
 _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# By default a task sorts all of its trips as soon as it has sketches of 128 zones.
-_SKETCHES_IN_MEMORY = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "512"}
 # 2**16 registers take 64 KB at most and give a standard error of 0.4 percent.
 _LOG_REGISTERS = 16
 
@@ -33,8 +30,6 @@ def estimate_quantiles(trips: DataFrame, rank_error: float = 0.002) -> DataFrame
             for name, value in measures.items()
         ),
     )
-    with tuned(trips.sparkSession, _SKETCHES_IN_MEMORY):
-        zones = checkpointed(zones)
     stacked = zones.unpivot(["zone_id", "trips"], list(measures), "measure", "estimates")
     quantiles = (F.col("estimates")[index].alias(name) for index, name in enumerate(_QUANTILES))
     return stacked.select("zone_id", "measure", "trips", *quantiles)

@@ -40,9 +40,12 @@ def sweep_concurrency(trips: DataFrame) -> DataFrame:
         )
         .withColumn("level", change)
     )
-    between_seconds = _chained(instants.where("NOT is_whole"), MICROS_PER_SECOND).drop("slot")
+    # A crowded minute takes up so few bytes that adaptive execution would give it to one task.
+    tasks = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fractions = _in_slots(instants.where("NOT is_whole"), MICROS_PER_SECOND)
+    between_seconds = _chained(fractions.repartition(tasks, "slot")).drop("slot")
     stretches = instants.where("is_whole").drop("is_whole").unionByName(between_seconds)
-    return _chained(stretches, _MICROS_PER_HOUR).select(
+    return _chained(_in_slots(stretches, _MICROS_PER_HOUR)).select(
         hour_start("slot").alias("hour_start"),
         F.col("starts").alias("active_trips"),
         F.col("level").alias("peak_trips"),
@@ -70,21 +73,23 @@ def _starts_and_ends(trips: DataFrame) -> DataFrame:
     )
 
 
-def _chained(stretches: DataFrame, slot_micros: int) -> DataFrame:
+def _in_slots(stretches: DataFrame, slot_micros: int) -> DataFrame:
+    return stretches.withColumn("slot", floor_quotient(F.col("instant"), slot_micros))
+
+
+def _chained(stretches: DataFrame) -> DataFrame:
     """The stretches of each numbered ``slot`` of time as one. None may reach into two slots."""
     so_far = Window.partitionBy("slot").orderBy("instant").rowsBetween(Window.unboundedPreceding, 0)
     carried = F.sum("change").over(so_far) - F.col("change")
     highest_then_earliest = F.col("level") * MICROS_PER_SECOND - F.col("position")
-    return (
-        stretches.withColumn("slot", floor_quotient(F.col("instant"), slot_micros))
-        .withColumns({"level": carried + F.col("level"), "position": F.row_number().over(so_far)})
-        .groupBy("slot")
-        .agg(
-            F.sum("change").alias("change"),
-            F.sum("starts").alias("starts"),
-            F.max("level").alias("level"),
-            F.max_by("instant", highest_then_earliest).alias("instant"),
-        )
+    placed = stretches.withColumns(
+        {"level": carried + F.col("level"), "position": F.row_number().over(so_far)}
+    )
+    return placed.groupBy("slot").agg(
+        F.sum("change").alias("change"),
+        F.sum("starts").alias("starts"),
+        F.max("level").alias("level"),
+        F.max_by("instant", highest_then_earliest).alias("instant"),
     )
 
 
