@@ -62,7 +62,7 @@ def test_odd_rows_make_the_round_trip(spark, ranks, library_encoding, broadcast_
 
 def test_each_distinct_word_is_listed_once(spark, ranks):
     texts = documents(spark, ["to be or not to be", "to be", " to"]).select("text")
-    counts = sorted((row.word, row["count"]) for row in encode_distinct_words(texts, ranks).collect())
+    counts = sorted(row[:2] for row in encode_distinct_words(texts, ranks).collect())
     assert counts == [(" be", 3), (" not", 1), (" or", 1), (" to", 2), ("to", 2)]
 
 

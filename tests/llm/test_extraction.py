@@ -23,8 +23,8 @@ CHATTER = "<p>I think, on the whole, and with respect, that this is, as ever, qu
     "page",
     [
         f"<div><ul>{LINKS}</ul></div><div>{BODY}</div><div>Made in 2020</div>",
-        f"<header><h1>Site</h1></header><main>{BODY}</main><aside>{CHATTER}</aside><footer>x</footer>",
-        f"<div class='post'>{BODY}</div><div id='readerComments'><article>{CHATTER}</article></div>",
+        f"<header><h1>Site</h1></header><main>{BODY}</main><aside>{CHATTER}</aside><footer>x",
+        f"<div class='post'>{BODY}</div><div id='readerComments'><article>{CHATTER}</article>",
         f"<p>We use cookies, sorry.</p><article>{BODY}<ul>{LINKS}</ul></article><div>Buy!</div>",
         f"<article><p>{FIRST}<div class='ad-slot'>Buy</div><form>Mail</form><p>{SECOND}</article>",
         f"<div><div><p>{FIRST}</p></div><div>{LINKS}</div><div><p>{SECOND}</p></div></div>",

@@ -28,7 +28,8 @@ def paragraphs(seeds):
 
 
 def versions(spark, pairs):
-    rows = table(spark, ((n, *pair) for n, pair in enumerate(pairs)), "n int, old string, new string")
+    numbered = ((n, *pair) for n, pair in enumerate(pairs))
+    rows = table(spark, numbered, "n int, old string, new string")
     return rows.withColumns({"before": fingerprint("old"), "after": fingerprint("new")})
 
 

@@ -47,7 +47,8 @@ def test_known_words_come_first_and_then_ever_shorter_grams(spark, model):
 
 def test_odd_rows(spark, model):
     texts = [None, "", "12 + 3 …", "abc", "abc", "abc " * 200_000 + "abd " * 50_000]
-    rows = in_order(identify_languages(with_clashing_columns(documents(spark, texts), "score"), model))
+    docs = with_clashing_columns(documents(spark, texts), "score")
+    rows = in_order(identify_languages(docs, model))
 
     assert [row["lang_pred"] for row in rows] == ["und", "und", "und", "x", "x", "z"]
     assert [row["score"] for row in rows[:3]] == [0, 0, 0]

@@ -49,8 +49,9 @@ def test_measures_equal_brute_force(spark):
 
 def test_a_line_goes_only_above_the_limit_of_its_own_host(spark, setting):
     setting(BROADCAST_SETTING, "0")
+    paged = ["one\nPage 1 of 9\n\nshared", "page  22 OF 9 \ntwo\nshared", "\tPage 3 of 10\r\nthree"]
     hosts = {
-        "a": ["one\nPage 1 of 9\n\nshared", "page  22 OF 9 \ntwo\nshared", "\tPage 3 of 10\r\nthree"],
+        "a": paged,
         "b": ["Page 1 of 9\nPage 2 of 9\nPage 3 of 9", "copy", "copy", "copy"],
         None: ["menu\nx", "menu\ny", "menu", None],
     }

@@ -112,8 +112,9 @@ def test_odd_rows_are_scanned_and_redacted(spark):
 
 
 def test_the_report_digests_the_plain_patterns(spark, typical_dir):
+    names = "password|passwd|secret|token|api_?key"
     patterns = {
-        "assign": (r"""(?i)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 6),
+        "assign": (rf"""(?i)(?:{names})["']? *[:=] *["']?([\w+/.=-]+)""", 6),
         "access": ("(AKIA[A-Z0-9]+)", 20),
         "hex": ("([0-9a-f]+)", 24),
     }

@@ -96,7 +96,9 @@ def encode_texts(
     )
 
 
-def decode_tokens(rows: DataFrame, ranks: Mapping[bytes, int], *, ids: str = "token_ids") -> DataFrame:
+def decode_tokens(
+    rows: DataFrame, ranks: Mapping[bytes, int], *, ids: str = "token_ids"
+) -> DataFrame:
     """Add the bytes that the ids stand for as ``decoded``, in place of any column of that name.
 
     Ids are joined to the broadcast table of token bytes, in which an id is the row number, so

@@ -1,4 +1,4 @@
-"""Connected components by alternating small-star and large-star steps (Kiveris and others, 2014)."""
+"""Connected components by small-star and large-star steps (Kiveris and others, 2014)."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -24,7 +24,7 @@ _MAX_LINK_DENSITY = 0.5
 # Tags and names that announce the main text; elements that hold all of it, or only ever a part.
 _CONTENT_WORDS = frozenset("article main content post entry story".split())
 _SELF_CONTAINED = frozenset(("article", "main"))
-_PARTS = PARAGRAPHS | frozenset("ul ol dl blockquote figure hgroup table thead tbody tr".split())
+_PARTS = (PARAGRAPHS - {"td"}) | {*"ul ol dl blockquote figure hgroup table thead tbody tr".split()}
 
 
 class _Tally(NamedTuple):
@@ -124,7 +124,8 @@ def _whole(best: Element, tally: _Tally) -> Element:
     """The container, or what it is part of: its article, its list or a wrapper round it alone."""
     whole = best.article or best
     while whole.tag not in _SELF_CONTAINED and whole.parent is not None:
-        if whole.tag not in _PARTS and tally.chars[whole.parent] > tally.chars[whole]:
+        is_part = whole.tag in _PARTS and not _is_link_list(whole.parent, tally)
+        if not is_part and tally.chars[whole.parent] > tally.chars[whole]:
             break
         whole = whole.parent
     return whole

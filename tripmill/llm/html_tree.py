@@ -1,4 +1,4 @@
-"""Reading HTML, however untidy, into a tree of block elements and the text blocks that they hold."""
+"""Reading HTML, however untidy, into a tree of block elements and the text that they hold."""
 
 import re
 from collections import Counter

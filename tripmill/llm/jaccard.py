@@ -47,8 +47,8 @@ def jaccard_join(
     copies too. Shingles are compared by 64-bit hashes.
 
     Ids are whole numbers. Rows that share one are a single document, with the text that sorts last,
-    and rows without one are left out. A null or blank text has no shingle and no link. Other columns
-    are ignored, and an empty table gives an empty one.
+    and rows without one are left out. A null or blank text has no shingle and no link. Other
+    columns are ignored, and an empty table gives an empty one.
     """
     texts = docs.select(quoted(id_column).cast("bigint").alias("id"), text_of(text).alias("text"))
     joined = _join(_one_row_per_id(texts, "id", "text"), percent, width)

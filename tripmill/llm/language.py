@@ -157,7 +157,8 @@ def _load(model: DataFrame) -> Scorer:
         raise ConfigurationError("the language model is too large; raise its min_frequency")
     table = model.select("lang", "length", "feature", "gain").toArrow()
     words, grams, numbers = {}, {}, []
-    for length, feature in zip(*table.select(["length", "feature"]).to_pydict().values(), strict=True):
+    lengths, features = table["length"].to_pylist(), table["feature"].to_pylist()
+    for length, feature in zip(lengths, features, strict=True):
         numbering = words if length == _WHOLE_WORD else grams
         numbers.append(numbering.setdefault(feature, len(words) + len(grams)))
     table = table.append_column("number", pa.array(numbers, pa.int64()))

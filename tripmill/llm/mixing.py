@@ -1,7 +1,7 @@
 """Mixing sources to target weights by proportionate-fair (Pfair) scheduling.
 
 The mixture is a row of slots, each filled by a block of documents from one source. Block ``j`` of a
-source with the share ``w`` is released at slot ``floor(j / w)`` and due before ``ceil((j + 1) / w)``.
+source with share ``w`` is released at slot ``floor(j / w)`` and due before ``ceil((j + 1) / w)``.
 Giving every slot to the released block that is due first meets all deadlines (Baruah and others,
 1996), so in the first ``t`` slots each source has less than one block more or fewer than ``w * t``.
 

@@ -24,7 +24,7 @@ def measure_texts(
 ) -> DataFrame:
     """Add measures of each text, whose words are parted by spaces, tabs and line breaks.
 
-    They are ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (any of ``#*$%&|<>``),
+    They are ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (``#*$%&|<>``),
     ``n_dup_lines`` (lines with a word that equal an earlier one) and ``n_repeat_words`` (words in
     a run of three that the text has twice or more). ``base_failed`` says that the text has fewer
     than ``min_words`` words, or that more than ``max_repeat_percent`` of them are repeated.
@@ -74,7 +74,7 @@ def remove_frequent_lines(
     key, numbers = spare_name(docs, "row_key"), spare_name(docs, "line_numbers")
     identity = row_key(id_column, site, whole)
     hashed = stored(docs.select(identity.alias("key"), _line_hashes(whole, site).alias("lines")))
-    lines = hashed.select("key", F.posexplode("lines").alias("number", "line")).dropna(subset="line")
+    lines = hashed.select("key", F.posexplode("lines").alias("number", "line")).dropna()
     frequent = (
         lines.groupBy("line")
         .agg(F.count_distinct("key.content").alias("documents"))

@@ -92,12 +92,12 @@ WITH docs AS (
     WINDOW ahead AS (PARTITION BY doc_id ORDER BY place)
 ), repeats AS (
     SELECT doc_id, count(DISTINCT place + step) AS n_repeat_words
-    FROM (FROM windows WHERE run[3] IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1),
-        range(3) AS steps(step)
+    FROM (FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, run) > 1), range(3) steps(step)
     GROUP BY doc_id
 ), lines AS (
     SELECT *, len(regexp_extract_all(line, '[^\x20\x09-\x0D]+')) AS line_words,
-        regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+') AS form
+        regexp_extract_all(regexp_replace(lower(line), '[0-9]+', '0', 'g'), '[^\x20\x09-\x0D]+')
+            AS form
     FROM (
         SELECT doc_id, source, md5(body) AS content, unnest(string_split(body, chr(10))) AS line,
             generate_subscripts(string_split(body, chr(10)), 1) AS place
@@ -105,13 +105,14 @@ WITH docs AS (
     )
 ), cleaned AS (
     SELECT doc_id,
-        count(*) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0) AS n_dup_lines,
+        count(*) FILTER (line_words > 0) - count(DISTINCT line) FILTER (line_words > 0)
+            AS n_dup_lines,
         count(*) FILTER (frequent) AS n_removed_lines,
         coalesce(sum(line_words) FILTER (frequent), 0)::BIGINT AS n_removed_words,
         coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT frequent), '') AS clean_text
     FROM (
-        SELECT *,
-            line_words > 0 AND count(DISTINCT content) OVER (PARTITION BY source, form) > 10 AS frequent
+        SELECT *, line_words > 0 AND count(DISTINCT content) OVER (PARTITION BY source, form) > 10
+            AS frequent
         FROM lines
     )
     GROUP BY doc_id
@@ -144,13 +145,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's number of BPE tokens, and digests of their ids and of what they decode to."""
+    """Every document's number of BPE tokens, and digests of their ids and their decoded bytes."""
     ranks = read_ranks(vocabulary_path(BYTE_RANKS_FILE))
     encoded = encode_texts(read_documents(spark, data_dir).select("doc_id", "text"), ranks)
+    spelled = F.array_join(F.col("token_ids").cast("array<string>"), " ")
     return decode_tokens(encoded, ranks).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(spelled, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 

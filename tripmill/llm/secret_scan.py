@@ -116,8 +116,8 @@ def _unarmoured(text: str, start: int, end: int) -> Iterator[Secret]:
     """
     for match in _ENCODED.finditer(text, start, end):
         lines = [line.span() for line in _LINE.finditer(text, *match.span())]
-        wrapped = (_decoded(text, match.start(), last) for _, last in lines[1:][-2:])
-        if secret := next(filter(None, wrapped), None):
+        wrapped = (_decoded(text, match.start(), last) for _, last in lines[-2:])
+        if len(lines) > 1 and (secret := next(filter(None, wrapped), None)):
             yield secret
             lines = [line for line in lines if line[0] > secret.end]
         yield from filter(None, (_decoded(text, *line) for line in lines))

@@ -124,10 +124,11 @@ def ordered_tokens(texts: DataFrame, census: Census, width: int) -> DataFrame:
     def gather(parcels: pa.Table) -> pa.Table:
         return _token_lists(*_unpacked(parcels, "owner", "token", "weight", "leader"))
 
+    posted = "bucket bigint, shingle binary, owner binary"
     held = "bucket bigint, owner binary, token binary, weight binary, leader binary"
     lists = "id bigint, home bigint, tokens array<bigint>, remaining array<bigint>"
     return (
-        rows_per_slice(texts.select("text", "id"), post, "bucket bigint, shingle binary, owner binary")
+        rows_per_slice(texts.select("text", "id"), post, posted)
         .groupBy("bucket")
         .applyInArrow(merge, held)
         .groupBy("bucket")
