@@ -1,5 +1,7 @@
 """Spark settings that suit the jobs. Results are the same in any session."""
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -28,6 +30,10 @@ MONTH_WRITES = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
+# How many running blocks rely on each tuned setting of each session.
+_USERS: Counter[tuple[int, str]] = Counter()
+_TUNING = threading.Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. SQL settings given here or at submit time beat the defaults."""
@@ -39,13 +45,23 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 @contextmanager
 def tuned(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Tune any session while the block runs. Settings of its own prevail."""
-    filled = _fill_in(spark, defaults)
+    """Tune any session while the block runs. Settings of its own prevail.
+
+    A setting stays until the last thread that relies on it is done, since a write must end under
+    the settings that it was planned with.
+    """
+    with _TUNING:
+        shared = [key for key in defaults if _USERS[id(spark), key]]
+        held = [(id(spark), key) for key in {*shared, *_fill_in(spark, defaults)}]
+        _USERS.update(held)
     try:
         yield
     finally:
-        for key in filled:
-            spark.conf.unset(key)
+        with _TUNING:
+            _USERS.subtract(held)
+            for session, key in held:
+                if not _USERS[session, key]:
+                    spark.conf.unset(key)
 
 
 def _fill_in(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
