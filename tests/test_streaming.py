@@ -4,12 +4,13 @@ import os
 import random
 from collections import defaultdict
 from datetime import timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from tests.builders import at, rows, table, trip, values, write_file
+from tests.builders import at, data_files, rows, table, trip, values, write_file
 from tests.comparison import assert_same_table, run_sql
 from tripmill.definitions import sql_definition
 from tripmill.schemas import RAW_TRIPS, TRIP_KEY
@@ -119,7 +120,7 @@ def test_a_batch_with_very_many_hours_is_checked_against_whole_months(feed_for):
 def test_cleaning_reports_each_batch_and_takes_months_from_file_names(feed_for):
     feed = feed_for(CleanTripStream)
     untagged = table([trip(), trip(fare_amount=0)]).drop_columns("source_month")
-    names = ("2016-07.parquet/a.parquet", "2016-08.parquet", "source_month=2016-09/a.parquet")
+    names = ("2016-07.parquet/a.parquet", "t_2016-08.parquet", "source_month=2016-09/a.parquet")
     for name in (*names, "12016-10.parquet"):
         write_file(feed.folder / name, untagged)
     assert values(feed.catch_up(), "source_month") == ["2016-07", "2016-08", "2016-09", None]
@@ -141,13 +142,34 @@ def test_a_file_that_has_kept_an_old_date_is_not_skipped(feed_for):
     assert values(feed.catch_up(), "vendorid") == [1, 2]
 
 
-def test_state_is_not_split_as_finely_as_a_shuffle_of_trips(spark, feed_for, setting):
-    setting("spark.sql.shuffle.partitions", "2000")
+@pytest.mark.parametrize("is_set", [True, False])
+def test_state_has_a_partition_per_core_unless_a_number_is_set(spark, feed_for, setting, is_set):
+    cores = max(spark.sparkContext.defaultParallelism, 8)
+    setting("spark.sql.shuffle.partitions", str(cores + 3))
+    if not is_set:
+        spark.conf.unset("spark.sql.shuffle.partitions")
     feed = feed_for(ZoneHourStream)
     assert values(feed.deliver([trip()]), "trip_count") == [1]
     partitions = list(Path(feed.job.path, "checkpoint", "state", "0").glob("[0-9]*"))
-    assert len(partitions) == max(spark.sparkContext.defaultParallelism, 8)
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "2000"
+    assert len(partitions) == cores + 3 * is_set
+
+
+def test_the_folders_of_a_month_do_not_pile_up(feed_for, monkeypatch):
+    monkeypatch.setattr("tripmill.streaming.feed.MAX_FOLDERS_PER_MONTH", 2)
+    feed = feed_for(DistinctTripStream)
+    for vendor in range(4):
+        result = feed.deliver([trip(vendorid=0), trip(vendorid=vendor)])
+        assert len(feed.job.trips.latest().folders["2016-01"]) <= 2
+    assert values(result, "vendorid") == [0, 1, 2, 3]
+
+
+def test_a_december_batch_opens_no_spell_file_of_march(feed_for):
+    feed = feed_for(BusySpellStream)
+    feed.deliver([trip("2016-03-10")])
+    for file in data_files(feed.job.spells.folder.path):
+        file.write_bytes(b"corrupted on purpose, so that reading it would fail")
+    feed.deliver([trip("2016-12-10")])
+    assert values(feed.job.spells.read(["2016-12"]), "trips") == [1]
 
 
 def test_late_trips_raise_and_withdraw_alerts_across_a_month_end(feed_for):
@@ -206,6 +228,20 @@ def test_final_hours_come_once_and_wrong_clocks_close_nothing(feed_for):
     feed.stop_before_last_commit()
     feed.catch_up()
     assert deliver("2016-01-05 10:55:00", "2016-01-05 13:30:00") == [ten]
-    assert (feed.counts[-1]["state_rows"], feed.counts[-1]["late_updates"]) == (2, 1)
+    assert feed.job.trips_by_state() == {"final": 2, "open": 2, "held": 2, "late": 1}
     early = (at("2016-02-20 09:00"), 1)
     assert deliver("2016-02-25 00:00:00", file="2016-02") == [ten, thirteen, early]
+
+
+def test_final_hours_account_for_every_trip_in_one_scan(feed_for):
+    feed = feed_for(FinalHourStream)
+    times = ("2016-01-05 10:00", "2016-01-09 10:00", "2016-07-01 10:00")
+    for name in ("trips_2016-01.parquet", "nameless.parquet"):
+        write_file(feed.folder / name, table(map(trip, times)).drop_columns("source_month"))
+    assert values(feed.catch_up(), "pickup_datetime") == [at(times[0])]
+    assert feed.job.trips_by_state() == {"final": 1, "open": 1, "held": 1, "untagged": 3}
+    assert [batch["scanned_rows"] for batch in feed.counts] == [6]
+
+    july = feed.deliver([trip(times[2], fare_amount=10.01), trip("2016-07-09")])
+    assert rows(july, "trip_count", "avg_fare_amount")[-1] == (2, Decimal("10.01"))
+    assert feed.job.trips_by_state() == {"final": 4, "open": 1, "untagged": 3}

@@ -56,8 +56,8 @@ def money(whole_cents: ColumnOrName, precision: int = 28) -> Column:
     return (as_column(whole_cents) * F.lit(Decimal("0.01"))).cast(f"decimal({precision},2)")
 
 
-def mean_in_hundredths(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact mean of positive, known amounts in hundredths, ties upward.
+def amount_sums(amount: ColumnOrName) -> list[Column]:
+    """Three aggregates that together are the exact sum of positive, known amounts.
 
     Each amount is split into whole hundredths and a remainder of 18 further digits, which is
     summed as two nine-digit halves. All sums are thus plain longs, whose result doesn't depend on
@@ -68,7 +68,10 @@ def mean_in_hundredths(amount: ColumnOrName) -> Column:
     whole = F.coalesce(F.floor(finer).cast("bigint"), F.rint(amount * 100).cast("bigint"))
     digits = (finer - F.floor(finer)).cast("decimal(18,18)") * F.lit(Decimal(_BILLION**2))
     remainder = F.coalesce(digits.cast("bigint"), F.lit(0))
-    upper, lower = F.sum(quotient(remainder, _BILLION)), F.sum(remainder % _BILLION)
-    half_hundredths = 2 * F.sum(whole) + quotient(upper + quotient(lower, _BILLION), _BILLION // 2)
-    count = F.count("*")
+    return [F.sum(whole), F.sum(quotient(remainder, _BILLION)), F.sum(remainder % _BILLION)]
+
+
+def mean_of_sums(whole: Column, upper: Column, lower: Column, count: Column) -> Column:
+    """The mean in hundredths, ties upward, of so many amounts with these `amount_sums`."""
+    half_hundredths = 2 * whole + quotient(upper + quotient(lower, _BILLION), _BILLION // 2)
     return quotient(half_hundredths + count, 2 * count)

@@ -1,28 +1,44 @@
 """Hourly figures per pickup zone, the grain of the warehouse."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import hour_number, hour_start
 from tripmill.functions.columns import strict_cast
-from tripmill.functions.exact import divide_half_up, mean_in_hundredths
+from tripmill.functions.exact import amount_sums, divide_half_up, mean_of_sums
 from tripmill.schemas import PICKUP, PICKUP_ZONE, WAREHOUSE_HOURS, WAREHOUSE_KEY
 
+_FARE_SUMS = ("fare_hundredths", "fare_upper_digits", "fare_lower_digits")
+_DISTANCE_SUMS = ("distance_hundredths", "distance_upper_digits", "distance_lower_digits")
+HOURLY_SUMS = ("trips", "duration_hundredths", *_FARE_SUMS, *_DISTANCE_SUMS)
+
 
 def zone_and_hour() -> tuple[Column, Column]:
     """A trip's pickup ``zone_id`` and the number of its pickup ``hour``."""
     return F.col(PICKUP_ZONE).alias("zone_id"), hour_number(PICKUP).alias("hour")
 
 
-def hourly_figures() -> list[Column]:
-    """Aggregates over clean trips: their count and three exact means, rounded half up."""
-    count = F.count("*")
+def hourly_sums() -> dict[str, Column]:
+    """The `HOURLY_SUMS` as aggregates over clean trips. Unlike means, they can be added up."""
     duration = F.sum(F.rint(F.col("trip_duration_minutes") * 100).cast("bigint"))
+    sums = F.count("*"), duration, *amount_sums("fare_amount"), *amount_sums("trip_distance")
+    return dict(zip(HOURLY_SUMS, sums, strict=True))
+
+
+def hourly_figures(sums: Mapping[str, Column] | None = None) -> list[Column]:
+    """The count and three exact means, rounded half up: of these sums, or else as aggregates."""
+    sums = sums or hourly_sums()
+    count = sums["trips"]
+    fare, distance = (
+        mean_of_sums(*map(sums.get, names), count) for names in (_FARE_SUMS, _DISTANCE_SUMS)
+    )
     return [
         count.alias("trip_count"),
-        (mean_in_hundredths("fare_amount") / 100).alias("avg_fare_amount"),
-        (mean_in_hundredths("trip_distance") / 100).alias("avg_trip_distance"),
-        (divide_half_up(duration, count) / 100).alias("avg_trip_duration"),
+        (fare / 100).alias("avg_fare_amount"),
+        (distance / 100).alias("avg_trip_distance"),
+        (divide_half_up(sums["duration_hundredths"], count) / 100).alias("avg_trip_duration"),
     ]
 
 

@@ -1,16 +1,26 @@
 """Streams whose figures become final: trips that come too late no longer change them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from tripmill.functions import clock
+from tripmill.functions.columns import sum_where
 from tripmill.operators.cleaning import CLEAN_TRIPS, clean_trips
-from tripmill.operators.zone_hours import hourly_figures, to_warehouse_types
-from tripmill.schemas import PICKUP, PICKUP_ZONE, SOURCE_MONTH, WAREHOUSE_HOURS, ddl
-from tripmill.sources.versioned import VersionedTable
+from tripmill.operators.zone_hours import (
+    HOURLY_SUMS,
+    hourly_figures,
+    hourly_sums,
+    to_warehouse_types,
+    zone_and_hour,
+)
+from tripmill.schemas import PICKUP, PICKUP_ZONE, SOURCE_MONTH
+from tripmill.sources.versioned import Version, VersionedTable
 from tripmill.sources.workspace import checkpointed
-from tripmill.streaming.feed import BATCH_NOTE, StreamJob, TableJob, add_to_totals, holds_batch
+from tripmill.streaming.feed import BATCH_NOTE, TableJob, add_rows, add_to_totals, holds_batch
+
+log = logging.getLogger(__name__)
 
 _FIGURES = {
     "pickup_month": "string",
@@ -20,8 +30,8 @@ _FIGURES = {
 }
 # A month takes trips from its own file and from this many after it.
 _GRACE_FILES = 1
-# A pickup more than this many months after its file's month can only come from a wrong clock.
-_MAX_MONTHS_AHEAD = 2
+
+_LEDGER = {"state": "string", **dict.fromkeys(("zone_id", "hour", *HOURLY_SUMS), "bigint")}
 
 
 class MonthCloseStream(TableJob):
@@ -60,7 +70,7 @@ class MonthCloseStream(TableJob):
         newest, late_total, months = summary.first()
         if late_total and not holds_batch(diverted, batch_id):
             too_late = batch.where(F.col(PICKUP).cast("date") < oldest_open)
-            self.late_trips.publish(diverted.prepare(too_late, notes={BATCH_NOTE: batch_id}))
+            add_rows(diverted, too_late, notes={BATCH_NOTE: batch_id})
 
         increments = counts.select(label, PICKUP_ZONE, F.col("count") - late, late).toDF(*_FIGURES)
         notes = {BATCH_NOTE: batch_id, "newest_file": newest or newest_before}
@@ -70,38 +80,79 @@ class MonthCloseStream(TableJob):
         return self.figures.read()
 
 
-def _is_ahead_of_file(months: int) -> Column:
-    """Whether the pickup's month lies more than so many months after its file's."""
-    return F.col(PICKUP).cast("date") >= F.add_months(F.col(SOURCE_MONTH).cast("date"), months + 1)
+class FinalHourStream(TableJob):
+    """Emits each zone-hour once, when pickups have moved ``lateness`` past its end.
 
+    A batch is scanned once and reduced to sums per zone and hour. Every clean trip is then in the
+    ``ledger`` under one of these states:
 
-class FinalHourStream(StreamJob):
-    """Appends each zone-hour once, when pickups have moved ``lateness`` past its end.
+    - ``final``: emitted, never to change.
+    - ``open``: its hour can still get trips. Only these sums are rewritten by every batch.
+    - ``held``: dated in a month for which no file has come yet. It opens with that month.
+    - ``late``: its hour was already closed, so it is dropped from the figures.
+    - ``untagged``: neither the row nor its file's name has a month.
 
-    Later trips are dropped, and state holds only the hours that are still open. A single pickup
-    dated ahead would drag the watermark along and close hours that haven't happened. So pickups
-    after their file's month are counted without moving it, and those from a clock that is months
-    ahead are left out, as their hour would stay in the state for years.
+    Spark's own watermark follows every row, so one wrong clock would close hours that haven't
+    happened. Here only pickups that aren't dated after their file's month move it.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None, lateness: str = "24 hours"):
         super().__init__(spark, path)
-        self.lateness = lateness
-
-    def writer(self, raw: DataFrame) -> DataStreamWriter:
-        # Watermarks need instants, so the wall clock is read as if it were UTC.
-        instant = F.timestamp_seconds(clock.slot_number(PICKUP, 1))
-        trips = clean_trips(raw).withColumn("instant", instant)
-        timely = trips.where(~_is_ahead_of_file(0)).withWatermark("instant", self.lateness)
-        early = trips.where(_is_ahead_of_file(0) & ~_is_ahead_of_file(_MAX_MONTHS_AHEAD))
-        figures = (
-            timely.unionByName(early)
-            .groupBy(F.col(PICKUP_ZONE).alias("zone_id"), F.window("instant", "1 hour"))
-            .agg(*hourly_figures())
-            .withColumn("pickup_datetime", clock.from_epoch_micros(F.unix_micros("window.start")))
+        self._lateness = F.expr(f"INTERVAL '{lateness}'")
+        month = F.when(F.col("state") != "open", clock.month_label(clock.hour_start("hour")))
+        self.ledger = VersionedTable(
+            spark, f"{self.path}/ledger", _LEDGER, F.concat_ws("_", "state", month), ["hour"]
+        )
+
+    def plan(self, raw: DataFrame) -> DataFrame:
+        return clean_trips(raw)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Add the batch to the ledger and close the hours that it has left behind, in one step."""
+        current = self.ledger.latest()
+        if holds_batch(current, batch_id):
+            return
+        totals = (total.alias(name) for name, total in hourly_sums().items())
+        by_file = batch.groupBy(SOURCE_MONTH, *zone_and_hour())
+        sums = checkpointed(by_file.agg(*totals, F.max(PICKUP).alias("newest")))
+
+        hour, was_open = F.col("hour"), F.lit(current.notes.get("first_open_hour")).cast("bigint")
+        trusted = F.when(clock.month_label("newest") <= F.col(SOURCE_MONTH), F.col("newest"))
+        diverted = F.when(F.isnull(SOURCE_MONTH), "untagged").when(hour < was_open, "late")
+        newest_file, first_open, *counts = sums.agg(
+            F.greatest(F.max(SOURCE_MONTH), F.lit(current.notes.get("newest_file", ""))),
+            F.greatest(clock.hour_number(F.max(trusted) - self._lateness), was_open),
+            *(sum_where(diverted == state, "trips") for state in ("late", "untagged")),
+        ).first()
+        if any(counts):
+            log.warning("batch %d: %d late and %d untagged trips are set aside", batch_id, *counts)
+
+        due = [name for name in _folders(current, "held") if name <= f"held_{newest_file}"]
+        carried = current.read(["open", *due]).withColumn("state", F.lit(None).cast("string"))
+        merged = (
+            carried.unionByName(sums.withColumn("state", diverted).select(*_LEDGER))
+            .groupBy("state", "zone_id", "hour")
+            .agg(*(F.sum(name).alias(name) for name in HOURLY_SUMS))
         )
-        final = to_warehouse_types(figures).select(*WAREHOUSE_HOURS)
-        return final.writeStream.format("parquet").option("path", f"{self.path}/hours")
+        is_ahead = clock.month_label(clock.hour_start(hour)) > newest_file
+        state = F.when(hour < F.lit(first_open), "final").when(is_ahead, "held").otherwise("open")
+        notes = {BATCH_NOTE: batch_id, "newest_file": newest_file, "first_open_hour": first_open}
+        settled = merged.withColumn("state", F.coalesce("state", state))
+        add_rows(current, settled, ["open", *due], notes)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(ddl(WAREHOUSE_HOURS)).parquet(f"{self.path}/hours")
+        current = self.ledger.latest()
+        figures = current.read(_folders(current, "final")).select(
+            "zone_id",
+            clock.hour_start("hour").alias("pickup_datetime"),
+            *hourly_figures({name: F.col(name) for name in HOURLY_SUMS}),
+        )
+        return to_warehouse_types(figures)
+
+    def trips_by_state(self) -> dict[str, int]:
+        """Where the clean trips so far have gone."""
+        return dict(self.ledger.read().groupBy("state").sum("trips").collect())
+
+
+def _folders(ledger: Version, state: str) -> list[str]:
+    return [name for name in ledger.months if name.startswith(state)]

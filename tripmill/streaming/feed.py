@@ -2,8 +2,7 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,12 +20,12 @@ log = logging.getLogger(__name__)
 BATCH_BYTES_SETTING = "spark.tripmill.stream.batchBytes"
 TYPE_PREFIX = "spark.tripmill.stream.type."
 BATCH_NOTE = "batch"
+MAX_FOLDERS_PER_MONTH = 24
 
 _DEFAULT_BATCH_BYTES = 2**40
 _POLL_SECONDS = 10
 # By default Spark silently skips a file that is dated a week before the newest, as a copy may be.
 _ANY_FILE_AGE = "36500d"
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 # A cluster that is still starting up must not fix a stream's state at fewer partitions than this.
 _MIN_STATE_PARTITIONS = 8
 
@@ -36,8 +35,8 @@ def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None =
 
     A backlog is worked off in batches of ``spark.tripmill.stream.batchBytes``, unless a number of
     files is given. Rows without a ``source_month`` take it from the name of their file or its
-    folder, ``YYYY-MM.parquet`` or ``source_month=YYYY-MM``. A column that arrives in another type
-    than usual must be declared in ``spark.tripmill.stream.type.<column>``.
+    folder, such as ``trips_YYYY-MM.parquet`` or ``source_month=YYYY-MM``. A column that arrives in
+    another type than usual must be declared in ``spark.tripmill.stream.type.<column>``.
     """
     arriving = {name: spark.conf.get(TYPE_PREFIX + name, kind) for name, kind in RAW_TRIPS.items()}
     reader = spark.readStream.schema(ddl(arriving))
@@ -54,7 +53,7 @@ def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None =
 def _month_in_path() -> Column:
     """The month in a file's name or folder, or ''. Every row pays for it, so the path is cut."""
     folder_and_name = F.substring_index("_metadata.file_path", "/", -2)
-    pattern = rf"(?:^|/|{SOURCE_MONTH}=)({MONTH_PATTERN})(?:\.parquet|/)"
+    pattern = rf"(?<![0-9])({MONTH_PATTERN})(?:\.parquet|/)"
     return F.regexp_extract(folder_and_name, pattern, 1)
 
 
@@ -63,20 +62,13 @@ def stream_raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_arrivals(spark, f"{data_dir}/{{raw_trips.parquet}}")
 
 
-@contextmanager
-def _one_wave_of_state_tasks(spark: SparkSession) -> Iterator[None]:
-    """Give a stream that starts here no more state partitions than the cluster has cores.
+def _one_wave_of_state_tasks(spark: SparkSession) -> dict[str, str]:
+    """A state partition per core, for a session that doesn't name a number of partitions itself.
 
     A stream keeps its first number of partitions for good and commits each of them in every batch.
-    The session's number is sized for shuffling trips, whereas state holds only zone-hours.
     """
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
     cores = max(spark.sparkContext.defaultParallelism, _MIN_STATE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), cores))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+    return {"spark.sql.shuffle.partitions": str(cores)}
 
 
 class StreamJob(ABC):
@@ -102,7 +94,7 @@ class StreamJob(ABC):
         """Run at an interval such as '5 minutes' or, without one, until the backlog is done."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(raw).option("checkpointLocation", f"{self.path}/checkpoint")
-        with tuned(self.spark, MONTH_WRITES), _one_wave_of_state_tasks(self.spark):
+        with tuned(self.spark, MONTH_WRITES | _one_wave_of_state_tasks(self.spark)):
             return writer.trigger(**trigger).start()
 
     def run(self, raw: DataFrame, every: str | None = None) -> DataFrame:
@@ -145,6 +137,21 @@ def holds_batch(version: Version, batch_id: int) -> bool:
     return version.notes.get(BATCH_NOTE, -1) >= batch_id
 
 
+def add_rows(
+    version: Version,
+    rows: DataFrame,
+    replace: Iterable[str] = (),
+    notes: Mapping[str, object] | None = None,
+) -> None:
+    """Publish a version with further rows, and without the old ones of the months in ``replace``.
+
+    Each batch adds a folder to its months, so a month whose folders have piled up is rewritten.
+    """
+    crowded = {month for month, own in version.folders.items() if len(own) >= MAX_FOLDERS_PER_MONTH}
+    merged = version.read(crowded - {*replace}).unionByName(rows.select(*version.table.columns))
+    version.table.publish(version.prepare(merged, {*replace, *crowded}, notes))
+
+
 def add_to_totals(
     version: Version,
     increments: DataFrame,
@@ -166,7 +173,7 @@ def add_to_totals(
 
 
 def batch_counts(query: StreamingQuery) -> dict[int, dict[str, int]]:
-    """Per recent batch with input, what the job observed and what its state holds and dropped."""
+    """Per recent batch with input, what the job observed and what its state holds."""
     counts = {}
     for progress in query.recentProgress:
         if not progress.numInputRows:
@@ -176,5 +183,4 @@ def batch_counts(query: StreamingQuery) -> dict[int, dict[str, int]]:
             figures |= observed.asDict()
         for state in progress.stateOperators:
             figures["state_rows"] = state.numRowsTotal
-            figures["late_updates"] = state.numRowsDroppedByWatermark
     return counts

@@ -5,6 +5,7 @@ all of a zone's trips in one task. Here a batch is first reduced to one fragment
 quarter hour, and those are merged with the stored spells that they can reach.
 """
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,6 +20,9 @@ from tripmill.streaming.feed import BATCH_NOTE, TableJob, holds_batch, stream_ra
 
 MAX_GAP = timedelta(minutes=15)
 
+# For each stored month, the month in which the last of its spells ends.
+_ENDS_NOTE = "last_months"
+
 _SPELLS = {
     "zone_id": "bigint",
     "spell_start": "timestamp_ntz",
@@ -77,14 +81,19 @@ class BusySpellStream(TableJob):
             pieces = checkpointed(pieces)
             months = self._months_within_reach(current, pieces)
         merged = merge_spells(current.read(months).unionByName(pieces))
-        self.spells.publish(current.prepare(merged, replace=months, notes={BATCH_NOTE: batch_id}))
+        prepared = current.prepare(merged, replace=months)
+        written = prepared.read(prepared.months_changed_since(current))
+        ends = written.groupBy(self.spells.month).agg(month_label(F.max("spell_end"))).collect()
+        notes = {BATCH_NOTE: batch_id, _ENDS_NOTE: current.notes.get(_ENDS_NOTE, {}) | dict(ends)}
+        self.spells.publish(replace(prepared, notes=notes))
 
     def _months_within_reach(self, current: Version, pieces: DataFrame) -> list[str]:
         """The stored months with a spell that runs through a month that a piece can reach."""
         start, end = F.col("spell_start"), F.col("spell_end")
         edges = pieces.select(F.explode(F.array(start - MAX_GAP, end + MAX_GAP)))
         reached = self.spells.months_of(edges.toDF("spell_start"))
-        spans = current.read().select(month_label(start), month_label(end)).distinct().collect()
+        ends = current.notes.get(_ENDS_NOTE, {})
+        spans = ((month, ends.get(month, max(reached, default=month))) for month in current.months)
         return [first for first, last in spans if any(first <= month <= last for month in reached)]
 
     def result(self) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tripmill.functions.clock import hour_number, hour_start, month_label
 from tripmill.functions.columns import is_listed
 from tripmill.operators.cleaning import CLEAN_TRIPS, RULES, clean_trips, passes
-from tripmill.operators.joins import filter_by_keys
 from tripmill.schemas import PICKUP, RAW_TRIPS, SOURCE_MONTH, TRIP_FILE_OPTIONS, TRIP_KEY, ddl
 from tripmill.sources.versioned import Version, VersionedTable
 from tripmill.sources.workspace import checkpointed
-from tripmill.streaming.feed import StreamJob, TableJob, stream_raw_trips
+from tripmill.streaming.feed import StreamJob, TableJob, add_rows, stream_raw_trips
 
 # Up to this many of a batch's hours, two years' worth, are handed to the Parquet reader as a list.
 MAX_LISTED_HOURS = 17_544
@@ -72,8 +71,11 @@ class DistinctTripStream(TableJob):
             .withColumns({SOURCE_MONTH: month_label(SOURCE_MONTH), "hour": hour_number(PICKUP)})
         )
         if current.months:
-            unseen = filter_by_keys(unseen, _stored_keys_near(current, batch), "anti")
-        self.trips.publish(current.prepare(unseen))
+            unseen = checkpointed(unseen)
+            seen = _stored_keys_near(current, unseen).hint("merge")
+            same_trip = [unseen[name].eqNullSafe(seen[name]) for name in TRIP_KEY]
+            unseen = unseen.join(seen, same_trip, "anti")
+        add_rows(current, unseen)
 
     def result(self) -> DataFrame:
         return self.trips.read().drop("hour")
