@@ -46,6 +46,14 @@ def test_predictions_ignore_outcomes_and_stay_in_range_for_unseen_trips(spark, t
     assert values(scored, "predicted_seconds") == [60, 60, 10_800, 10_800]
 
 
+def test_all_unseen_zones_get_the_same_prediction(spark, tmp_path):
+    training = [trip(seconds=3000), trip(seconds=300, route=(2, 2))] * 50
+    later = [trip("2016-11-02", route=(zone, 2)) for zone in (1, 500, 1022, 2**32 + 1)]
+    scored = train_and_score(cleaned(spark, training + later), str(tmp_path))
+    seen, *unseen = (seconds for _, seconds in rows(scored, "pulocationid", "predicted_seconds"))
+    assert len(set(unseen)) == 1 and seen > 2 * unseen[0]
+
+
 def test_no_model_is_made_up_without_training_trips(spark, tmp_path):
     with pytest.raises(MissingInputError):
         train_and_score(cleaned(spark, [trip("2016-12-01 00:00:00")]), str(tmp_path))

@@ -59,6 +59,22 @@ def test_the_ways_taken_at_scale_give_the_same_rows(spark, awkward_dir, setting,
     assert_same_table(find_job(package, name)(spark, awkward_dir), expected)
 
 
+@pytest.mark.parametrize(
+    ("package", "name", "scans"),
+    [
+        ("audits", "duplicate_trips", 1),
+        ("audits", "net_zone_revenue", 1),
+        ("estimates", "approx_busiest_routes", 0),
+    ],
+)
+def test_trips_are_only_aggregated_when_nothing_can_be_broadcast(
+    spark, awkward_dir, setting, package, name, scans
+):
+    setting(BROADCAST_SETTING, "0")
+    plan = final_plan(find_job(package, name)(spark, awkward_dir))
+    assert plan.count("FileScan") == scans and not re.search("Join|Expand", plan)
+
+
 def test_size_estimates_stay_small_in_a_loop_of_self_joins(spark):
     rows = spark.range(10)
     for _ in range(5):

@@ -69,6 +69,14 @@ def test_trips_across_a_clock_change_get_their_true_duration(spark):
     assert rows(find_clock_change_trips(raw, time_zone="UTC")) == []
 
 
+def test_clock_changes_are_found_in_every_year_of_the_data(spark):
+    trips = [trip("2015-11-01 01:55", -3000), trip("2017-03-12 01:55", 4200), trip("9999-03-12")]
+    assert rows(find_clock_change_trips(frame(spark, trips)), "changed_at", "true_seconds") == [
+        (at("2015-11-01 02:00"), 600),
+        (at("2017-03-12 02:00"), 600),
+    ]
+
+
 def test_trips_in_progress_equal_counting_at_every_start_of_a_crowded_minute(spark):
     chance = random.Random(5)
     crowd = [

@@ -45,8 +45,9 @@ def judge_reissue(first: DataFrame, reissue: DataFrame, tolerated_percent: int =
     """Per reissued month, its rows, clean trips and revenue before and after, and a ``verdict``.
 
     A reissue replaces its month whatever it holds, so a truncated file would wipe out good data.
-    The verdict is ``hold`` if the clean trips change by more than the tolerated percentage or none
-    are left, ``new`` for a month that had no first delivery, and otherwise ``accept``.
+    The verdict is ``hold`` if no clean trip is left, or if any of the three figures changes by more
+    than the tolerated percentage; ``reason`` then says which. It is ``new`` for a month that had no
+    first delivery, and otherwise ``accept``.
     """
     clean, figures = passes(*RULES), []
     for side, is_side in _sides().items():
@@ -56,14 +57,17 @@ def judge_reissue(first: DataFrame, reissue: DataFrame, tolerated_percent: int =
             money(sum_where(is_side & clean, cents("total_amount"))).alias(f"{side}_revenue"),
         ]
     months = _both_versions(first, reissue).groupBy(SOURCE_MONTH).agg(*figures)
-    old, new = F.col("old_trips"), F.col("new_trips")
-    verdict = (
-        F.when(new == 0, "hold")
-        .when(F.col("old_rows") == 0, "new")
-        .when(F.abs(new - old) * 100 > old * tolerated_percent, "hold")
-        .otherwise("accept")
-    )
-    return months.withColumn("verdict", verdict)
+
+    def complaint(figure: str) -> Column:
+        old, new = F.col(f"old_{figure}"), F.col(f"new_{figure}")
+        direction = F.when(new > old, f"{figure} up").otherwise(f"{figure} down")
+        return F.when(F.abs(new - old) * 100 > old * tolerated_percent, direction)
+
+    is_new = F.col("old_rows") == 0
+    changes = F.nullif(F.concat_ws(", ", *map(complaint, ("rows", "trips", "revenue"))), F.lit(""))
+    reason = F.when(F.col("new_trips") == 0, "no clean trips").when(~is_new, changes)
+    verdict = F.when(reason.isNotNull(), "hold").when(is_new, "new").otherwise("accept")
+    return months.withColumns({"verdict": verdict, "reason": reason})
 
 
 def compare_columns(first: DataFrame, reissue: DataFrame) -> DataFrame:

@@ -1,14 +1,13 @@
 """Trips with more than one record: duplicates, voids, and the revenue that they overstate."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import month_label, month_start
 from tripmill.functions.columns import sum_or_zero, sum_where
 from tripmill.functions.exact import cents, money
-from tripmill.operators.cleaning import MAX_AMOUNT, RULES, clean_trips, passes
-from tripmill.operators.deliveries import union_by_name
-from tripmill.operators.joins import filter_by_keys, narrow_to_keys
+from tripmill.operators.cleaning import MAX_AMOUNT, RULES, passes
+from tripmill.operators.joins import narrow_to_keys
 from tripmill.schemas import DROPOFF, PICKUP, PICKUP_ZONE, ROUTE, SOURCE_MONTH, TRIP_KEY
 from tripmill.sources.tables import read_clean_trips, read_table
 from tripmill.sources.workspace import checkpointed
@@ -18,29 +17,25 @@ def _with_fingerprint(rows: DataFrame) -> DataFrame:
     return rows.withColumn("fingerprint", F.xxhash64(*TRIP_KEY))
 
 
-def _possibly_repeated(rows: DataFrame) -> DataFrame:
-    """All rows of trips that have several, plus the odd row whose key merely has the same hash.
-
-    Nearly all trips have one row, and this weeds them out by shuffling only the hashes.
-    """
-    hashed = _with_fingerprint(rows)
-    repeated = hashed.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
-    return filter_by_keys(hashed, checkpointed(repeated), "semi").drop("fingerprint")
-
-
 def find_duplicates(trips: DataFrame) -> DataFrame:
     """Trips with several clean rows: their ``copies``, ``files`` and ``versions`` of the total.
 
-    Files are compared as dates, since the least of some texts would be found by sorting.
+    Nearly all trips have one row. While the hashes of the others are few enough to broadcast, those
+    trips are weeded out by shuffling only hashes; beyond that, all are aggregated. Either way each
+    task combines its own copies of a trip first. Files are compared as dates, since the least of
+    some texts would be found by sorting.
     """
+    hashed = _with_fingerprint(trips)
+    repeated = hashed.groupBy("fingerprint").count().where("count > 1").select("fingerprint")
     return (
-        _possibly_repeated(trips)
+        narrow_to_keys(hashed, checkpointed(repeated))
         .groupBy(*TRIP_KEY, F.col(SOURCE_MONTH).cast("date").alias("file"), "total_amount")
         .count()
+        .withColumn("file_no", F.dense_rank().over(Window.partitionBy(*TRIP_KEY).orderBy("file")))
         .groupBy(*TRIP_KEY)
         .agg(
             F.sum("count").alias("copies"),
-            F.count_distinct("file").alias("files"),
+            F.max("file_no").cast("bigint").alias("files"),
             month_label(F.min("file")).alias("first_source_month"),
             F.count_distinct("total_amount").alias("versions"),
         )
@@ -83,30 +78,22 @@ def correct_revenue(raw: DataFrame) -> DataFrame:
     total, amount = F.col("total_amount"), F.col("amount")
     place = month_start(PICKUP).alias("month"), F.col(PICKUP_ZONE).alias("zone_id")
     versions = (
-        _possibly_repeated(raw.where(passes(*RULES) | _is_void()))
+        raw.where(passes(*RULES) | _is_void())
         .groupBy(*TRIP_KEY, cents(F.abs(total)).alias("amount"))
         .agg(F.count_if(total > 0).alias("charges"), F.bool_or(total < 0).alias("is_voided"))
         .where("charges > 0")
     )
-    worth = F.zeroifnull(F.max(F.when(~F.col("is_voided"), amount)))
-    corrections = versions.groupBy(*TRIP_KEY).agg(
-        (F.sum(amount * F.col("charges")) - worth).alias("excess"),
+    trips = versions.groupBy(*TRIP_KEY).agg(
+        F.sum(amount * F.col("charges")).alias("gross"),
         sum_where(F.col("is_voided"), amount).alias("voided"),
+        F.max(F.when(~F.col("is_voided"), amount)).alias("worth"),
     )
-    entries = [
-        clean_trips(raw).select(*place, cents(total).alias("gross")),
-        corrections.select(*place, "excess", "voided"),
-    ]
-    gross, excess, voided = map(sum_or_zero, ("gross", "excess", "voided"))
-    revenue = (
-        union_by_name(entries)
-        .groupBy("month", "zone_id")
-        .agg(
-            money(gross).alias("gross_revenue"),
-            money(excess - voided).alias("repeated_revenue"),
-            money(voided).alias("voided_revenue"),
-            money(gross - excess).alias("net_revenue"),
-        )
+    gross, voided, worth = map(sum_or_zero, ("gross", "voided", "worth"))
+    revenue = trips.groupBy(*place).agg(
+        money(gross).alias("gross_revenue"),
+        money(gross - voided - worth).alias("repeated_revenue"),
+        money(voided).alias("voided_revenue"),
+        money(worth).alias("net_revenue"),
     )
     return revenue.select(month_label("month").alias("pickup_month"), *revenue.columns[1:])
 

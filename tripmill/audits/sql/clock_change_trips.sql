@@ -1,6 +1,17 @@
-WITH changes (changed_at, low, high, shift) AS (
-    VALUES (TIMESTAMP '2016-03-13 02:00', TIMESTAMP '2016-03-13 02:00', TIMESTAMP '2016-03-13 03:00', 3600),
-           (TIMESTAMP '2016-11-06 02:00', TIMESTAMP '2016-11-06 01:00', TIMESTAMP '2016-11-06 02:00', -3600)
+WITH readings AS (
+    SELECT timezone('America/New_York', timezone('UTC', instant)) + INTERVAL 1 HOUR AS changed_at,
+           timezone('America/New_York', timezone('UTC', instant + INTERVAL 1 HOUR)) AS changed_to
+    FROM (
+        SELECT unnest(range(new_year, new_year + INTERVAL 1 YEAR, INTERVAL 1 HOUR)) AS instant
+        FROM (
+            SELECT DISTINCT date_trunc('year', unnest([tpep_pickup_datetime, tpep_dropoff_datetime]))
+            FROM raw_trips
+        ) years(new_year)
+    )
+), changes AS (
+    SELECT changed_at, least(changed_at, changed_to) AS low, greatest(changed_at, changed_to) AS high,
+           date_diff('second', changed_at, changed_to) AS shift
+    FROM readings WHERE changed_at <> changed_to
 ), judged AS (
     SELECT *,
            tpep_pickup_datetime >= low AND tpep_pickup_datetime < high AS starts_inside,
@@ -16,7 +27,8 @@ WITH changes (changed_at, low, high, shift) AS (
                AND fare_amount > 0 AND fare_amount < 500
                AND total_amount > 0 AND total_amount < 500, false) AS otherwise_valid
     FROM raw_trips JOIN changes
-        ON least(tpep_pickup_datetime, tpep_dropoff_datetime) < high
+        ON year(changed_at) IN (year(tpep_pickup_datetime), year(tpep_dropoff_datetime))
+        AND least(tpep_pickup_datetime, tpep_dropoff_datetime) < high
         AND greatest(tpep_pickup_datetime, tpep_dropoff_datetime) >= low
 )
 SELECT source_month, vendorid, tpep_pickup_datetime, tpep_dropoff_datetime, pulocationid, dolocationid,

@@ -1,7 +1,6 @@
 """The files set against the calendar: hours that they leave out, and nights when clocks move."""
 
-from datetime import datetime, timedelta, timezone
-from itertools import pairwise
+from datetime import MAXYEAR, MINYEAR, datetime, timedelta, timezone
 from zoneinfo import ZoneInfo, ZoneInfoNotFoundError
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,7 +9,6 @@ from pyspark.sql import functions as F
 from tripmill.errors import ConfigurationError
 from tripmill.functions.clock import hour_number, hour_start
 from tripmill.functions.columns import sum_where
-from tripmill.functions.months import DEFAULT_YEAR
 from tripmill.operators.cleaning import (
     MAX_TRIP_SECONDS,
     MIN_TRIP_SECONDS,
@@ -20,11 +18,14 @@ from tripmill.operators.cleaning import (
 )
 from tripmill.schemas import DROPOFF, PICKUP, SOURCE_MONTH, TRIP_KEY
 from tripmill.sources.tables import read_table
+from tripmill.sources.workspace import small_frame
 
 DEFAULT_TIME_ZONE = "America/New_York"
 
 # Clocks are only ever moved on a quarter hour.
 _PROBE_STEP = timedelta(minutes=15)
+_DAY = timedelta(days=1)
+_CHANGES = {"year": "int", "changed_at": "timestamp_ntz", "changed_to": "timestamp_ntz"}
 
 
 def measure_file_coverage(raw: DataFrame) -> DataFrame:
@@ -67,28 +68,42 @@ def clock_changes(time_zone: str, year: int) -> dict[datetime, datetime]:
         zone = ZoneInfo(time_zone)
     except ZoneInfoNotFoundError as error:
         raise ConfigurationError(f"{time_zone!r} is not a known time zone") from error
-    start, end = (datetime(each, 1, 1, tzinfo=timezone.utc) for each in (year, year + 1))
-    instants = (start + step * _PROBE_STEP for step in range((end - start) // _PROBE_STEP + 1))
-    readings = (instant.astimezone(zone).replace(tzinfo=None) for instant in instants)
-    return {
-        earlier + _PROBE_STEP: later
-        for earlier, later in pairwise(readings)
-        if later - earlier != _PROBE_STEP
+    if not MINYEAR < year < MAXYEAR:
+        return {}
+
+    def reading(instant: datetime) -> datetime:
+        return instant.astimezone(zone).replace(tzinfo=None)
+
+    def uneven_steps(start: datetime, step: timedelta, count: int) -> list[datetime]:
+        instants = (start + number * step for number in range(count))
+        return [each for each in instants if reading(each + step) - reading(each) != step]
+
+    moves = {
+        reading(instant) + _PROBE_STEP: reading(instant + _PROBE_STEP)
+        for day in uneven_steps(datetime(year - 1, 12, 31, tzinfo=timezone.utc), _DAY, 368)
+        for instant in uneven_steps(day, _PROBE_STEP, _DAY // _PROBE_STEP)
     }
+    return {moved_at: moved_to for moved_at, moved_to in moves.items() if moved_at.year == year}
 
 
-def find_clock_change_trips(
-    raw: DataFrame, time_zone: str = DEFAULT_TIME_ZONE, year: int = DEFAULT_YEAR
-) -> DataFrame:
+def find_clock_change_trips(raw: DataFrame, time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """The records whose wall-clock duration is wrong or in doubt because the clocks were moved.
 
     A trip across a skipped hour is ``overstated``. One across a repeated hour, or that runs
     backward inside it, is ``understated``. For those, ``true_seconds`` is the time that passed and
     ``clean_if_corrected`` the verdict that cleaning should have given. Any other record with a
     time in that hour is ``impossible`` if the hour was skipped, and else ``ambiguous``.
+    Each record is held against the changes of the years in which it begins and ends.
     """
-    changes = clock_changes(time_zone, year)
-    moves = F.map_from_arrays(_readings(list(changes)), _readings(list(changes.values())))
+    own_years = F.array_distinct(F.array(F.year(PICKUP), F.year(DROPOFF)))
+    records = raw.dropna(subset=[PICKUP, DROPOFF]).withColumn("year", F.explode(own_years))
+    moves = (
+        dict(zip(_CHANGES, (year, *move), strict=True))
+        for (year,) in records.select("year").distinct().collect()
+        for move in clock_changes(time_zone, year).items()
+    )
+    # A few rows per year: the calendar bounds this side, however many trips there are.
+    changes = F.broadcast(small_frame(raw.sparkSession, moves, _CHANGES))
     old, new = F.col("changed_at"), F.col("changed_to")
     low, high, is_forward = F.least(old, new), F.greatest(old, new), new > old
 
@@ -106,8 +121,7 @@ def find_clock_change_trips(
     otherwise_valid = ~fails(*(rule for rule in RULES if rule.subject != "times"))
     fits = otherwise_valid & true_seconds.between(MIN_TRIP_SECONDS, MAX_TRIP_SECONDS)
     return (
-        raw.dropna(subset=[PICKUP, DROPOFF])
-        .select("*", F.explode(moves).alias("changed_at", "changed_to"))
+        records.join(changes, "year")
         .where(crosses | starts_inside | ends_inside)
         .select(
             SOURCE_MONTH,
@@ -122,15 +136,11 @@ def find_clock_change_trips(
     )
 
 
-def _readings(times: list[datetime]) -> Column:
-    return F.lit(list(map(str, times))).cast("array<timestamp_ntz>")
-
-
 def month_file_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file in ``raw_trips`` covers its whole month."""
     return measure_file_coverage(read_table(spark, data_dir, "raw_trips"))
 
 
 def clock_change_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of ``raw_trips`` that meet one of the year's clock changes."""
+    """The records of ``raw_trips`` that meet a clock change, in whatever year."""
     return find_clock_change_trips(read_table(spark, data_dir, "raw_trips"))

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions import clock
-from tripmill.functions.columns import sum_where
 from tripmill.operators.zone_hours import is_usable, stored_trips
 from tripmill.sources.tables import read_table
+from tripmill.sources.workspace import checkpointed
 
 _PROFILE_MEANS = {
     "mean_fare": "avg_fare_amount",
@@ -68,26 +68,58 @@ def find_unusual_days(
 ) -> DataFrame:
     """Days whose citywide trips are ``high``, ``low`` as in a storm, or ``missing`` from the loads.
 
-    ``usual_trips`` is the median of the same weekday over the ``weeks`` before and after. Days
-    without rows don't enter it, and a day is judged only if it has such peers on both sides.
+    Every day without trips in the period of service is missing, however long the gap. A day with
+    trips more than ``weeks`` outside that period is a ``stray`` from a wrong clock. ``usual_trips``
+    is the median of the nearest ``weeks`` same weekdays with trips on each side, or on one side at
+    the period's ends. It is null without any.
     """
-    day, offset = F.col("pickup_date"), F.col("offset")
-    days = stored_trips(warehouse, F.col("pickup_datetime").cast("date").alias("pickup_date"))
+    day, trips, usual = F.col("pickup_date"), F.col("trips"), F.col("usual_trips")
+    pickup_date = F.col("pickup_datetime").cast("date").alias("pickup_date")
+    days = checkpointed(stored_trips(warehouse, pickup_date))
+    first, last = _period_of_service(days, 7 * weeks)
+    is_stray = F.coalesce(~day.between(first - 7 * weeks, last + 7 * weeks), F.lit(False))
+    calendar = days.sparkSession.range(1).select(F.explode(F.sequence(first, last)), F.lit(0))
+
+    same_weekday = Window.partitionBy("weekday").orderBy(day)
     judged = (
-        days.withColumn("offset", F.explode(F.sequence(F.lit(-weeks), F.lit(weeks))))
-        .groupBy(F.date_add(day, 7 * offset).alias("pickup_date"))
-        .agg(
-            sum_where(offset == 0, "trips").alias("trips"),
-            F.median(F.when(offset != 0, F.col("trips"))).alias("usual_trips"),
-            ((F.min(offset) < 0) & (F.max(offset) > 0)).alias("has_peers"),
-        )
+        days.where(~is_stray)
+        .union(calendar)
+        .groupBy(day, F.weekday(day).alias("weekday"))
+        .agg(F.sum(trips).alias("trips"))
+        .withColumn("seen", F.count_if(trips > 0).over(same_weekday))
     )
-    trips, usual = F.col("trips"), F.col("usual_trips")
-    finding = F.when(trips == 0, "missing").when(trips < usual, "low").otherwise("high")
-    unusual = F.abs(trips - usual) * 100 > usual * tolerated_percent
-    return judged.where(F.col("has_peers") & unusual).select(
-        day, trips, usual, finding.alias("finding")
+    # A day with trips is itself the last that it has seen, so its peers begin one further back.
+    own = (trips > 0).cast("int")
+    steps = F.concat(F.sequence(1 - weeks - own, -own), F.sequence(F.lit(1), F.lit(weeks)))
+    peers = judged.where(trips > 0).select("weekday", "seen", trips.alias("peer_trips"))
+    compared = (
+        judged.withColumn("step", F.explode(steps))
+        .withColumn("seen", F.col("seen") + F.col("step"))
+        .join(peers, ["weekday", "seen"], "left")
+        .groupBy(day, trips)
+        .agg(F.median("peer_trips").alias("usual_trips"))
     )
+    unusual = F.abs(trips - usual) * 100 > usual * tolerated_percent
+    finding = F.when(trips == 0, "missing").when(trips < usual, "low").otherwise("high")
+    found = compared.where((trips == 0) | unusual).withColumn("finding", finding)
+    strays = days.where(is_stray).withColumn("finding", F.lit("stray"))
+    return found.unionByName(strays, allowMissingColumns=True)
+
+
+def _period_of_service(days: DataFrame, reach: int) -> list[Column]:
+    """The first and the last day of real traffic, which far-dated rows don't move.
+
+    A day counts only as high as another within ``reach`` days, and must then have a hundredth of
+    the trips of a very busy one. The windows see one row per date.
+    """
+    by_date = Window.orderBy(F.unix_date("pickup_date"))
+    sides = by_date.rangeBetween(-reach, -1), by_date.rangeBetween(1, reach)
+    level = F.least("trips", F.greatest(*(F.max("trips").over(side) for side in sides), F.lit(0)))
+    busy = F.percentile("level", 0.99).over(Window.partitionBy())
+    rated = days.withColumn("level", level).withColumn("busy", busy)
+    in_service = rated.where("level > 0 AND 100 * level >= busy")
+    ends = in_service.agg(F.min("pickup_date"), F.max("pickup_date")).first()
+    return [F.lit(end).cast("date") for end in ends]
 
 
 def profile_weeks(warehouse: DataFrame) -> DataFrame:

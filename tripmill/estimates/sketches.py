@@ -69,7 +69,7 @@ def find_busiest_routes(trips: DataFrame, one_in: int = 200) -> DataFrame:
     A task's counter per route is already as small as a frequent-items sketch of useful accuracy,
     and it stays in generated code. So the estimates are simply the exact counts.
     """
-    routes = route_trips(trips).withColumnRenamed("trips", "est_trips")
+    routes = checkpointed(route_trips(trips).withColumnRenamed("trips", "est_trips"))
     with_total = routes.withColumn("total_trips", routes.agg(F.sum("est_trips")).scalar())
     return with_total.where(F.col("est_trips") * one_in >= F.col("total_trips"))
 

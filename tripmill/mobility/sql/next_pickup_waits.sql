@@ -1,9 +1,9 @@
 WITH dropoffs AS (
     SELECT dolocationid AS zone_id, date_trunc('second', tpep_dropoff_datetime) AS dropped_off
-    FROM clean_trips WHERE year(tpep_dropoff_datetime) = 2016
+    FROM clean_trips
 ), pickups AS (
     SELECT pulocationid, date_trunc('second', tpep_pickup_datetime) AS picked_up
-    FROM clean_trips WHERE year(tpep_pickup_datetime) = 2016
+    FROM clean_trips
 )
 SELECT zone_id, hour(dropped_off)::INTEGER AS hour_of_day, count(*) AS dropoffs,
        count(*) - count(picked_up) AS unmatched_dropoffs,

@@ -3,20 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.clock import HOUR, hour_of_day, in_months, slot_number
+from tripmill.functions.clock import HOUR, hour_of_day, slot_number
 from tripmill.functions.columns import sum_where
 from tripmill.functions.exact import floor_quotient
-from tripmill.functions.months import DEFAULT_YEAR
 from tripmill.operators.routes import trip_ends
 from tripmill.sources.tables import read_clean_trips
 
 
-def measure_waits(trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def measure_waits(trips: DataFrame, patience_hours: int = 0) -> DataFrame:
     """Per zone and hour of day, the seconds from a dropoff until the zone's next pickup.
 
-    Times count in whole seconds and within the year. ``unmatched_dropoffs`` have no pickup left in
-    it and are not part of the waits. Each clock hour is matched by itself, and only a summary of
-    the dropoffs that are still waiting at its end goes on to meet a later hour's first pickup.
+    Every dropoff counts, in whole seconds. ``unmatched_dropoffs`` have no later pickup and are not
+    part of the waits. With ``patience_hours``, neither are those that so many whole clock hours
+    without a pickup follow, which keeps wrong clocks from adding waits of years.
+
+    Each clock hour is matched by itself, and only a summary of the dropoffs that are still waiting
+    at its end goes on to meet a later hour's first pickup.
     """
     later_hours = (
         Window.partitionBy("zone_id")
@@ -24,9 +26,11 @@ def measure_waits(trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     overtime, waiting = F.col("overtime"), F.col("waiting")
-    hours = _matched_within_hours(trips, year).withColumn(
+    hours = _matched_within_hours(trips).withColumn(
         "overtime", F.min("first_pickup").over(later_hours) - (F.col("hour") + 1) * HOUR
     )
+    if patience_hours:
+        hours = hours.withColumn("overtime", F.when(overtime < patience_hours * HOUR, overtime))
     unmatched = sum_where(overtime.isNull(), waiting)
     carried_on = F.col("waiting_seconds") + waiting * overtime.cast("double")
     total = F.sum(F.col("served_seconds") + F.zeroifnull(carried_on))
@@ -40,7 +44,7 @@ def measure_waits(trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     return waits.where("dropoffs > 0")
 
 
-def _matched_within_hours(trips: DataFrame, year: int) -> DataFrame:
+def _matched_within_hours(trips: DataFrame) -> DataFrame:
     """Per zone and hour, the waits of the dropoffs that it has *served* or leaves *waiting*.
 
     Trips are first counted by the second, so a window has 3,600 rows at most.
@@ -48,7 +52,6 @@ def _matched_within_hours(trips: DataFrame, year: int) -> DataFrame:
     second, dropoffs, is_pickup = F.col("second"), F.col("dropoffs"), F.col("is_pickup")
     seconds = (
         trip_ends(trips)
-        .where(in_months("time", f"{year}-01", 12))
         .groupBy("zone_id", slot_number("time", 1).alias("second"))
         .agg(F.count_if(~is_pickup).alias("dropoffs"), F.bool_or(is_pickup).alias("is_pickup"))
         .withColumn("hour", floor_quotient(second, HOUR))

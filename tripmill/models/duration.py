@@ -1,8 +1,8 @@
 """Predicting a trip's duration from its distance, start time and zones.
 
 The model multiplies a typical pace by one learned factor each for the distance band, the hour and
-the two zones. Its size is fixed whatever the data, so it is applied as array literals in generated
-code, with no join. A level that training never saw has a factor of 1.
+the two zones. It has one number per level, however many trips there are, so it is applied as
+literals in generated code, with no join. A level that training never saw has a factor of 1.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tripmill.errors import MissingInputError
 from tripmill.functions.clock import hour_number, wall_clock
-from tripmill.models.features import DAY_SLOTS, day_slot, effective_miles, log_band, log_pace
+from tripmill.models.features import day_slot, effective_miles, log_band, log_pace
 from tripmill.operators.cleaning import MAX_TRIP_SECONDS, MIN_TRIP_SECONDS, trip_seconds
 from tripmill.operators.ranking import exact_percentiles
 from tripmill.schemas import DROPOFF_ZONE, PICKUP, PICKUP_ZONE, ROUTE
@@ -27,30 +27,23 @@ from tripmill.sources.workspace import checkpointed, output_folder
 log = logging.getLogger(__name__)
 
 _MODEL_FILE = "duration_model.json"
-# Zone ids are folded onto this many levels; ids from a range that wide never collide.
-_ZONE_LEVELS = 1021
-_LEVELS = {
-    "distance": 128,
-    "time": DAY_SLOTS,
-    "pickup_zone": _ZONE_LEVELS,
-    "dropoff_zone": _ZONE_LEVELS,
-}
 # Every level counts this many extra trips of typical pace, which tames rare levels.
 _PRIOR_TRIPS = 10
 
 
 def _levels() -> dict[str, Column]:
-    levels = {
+    return {
         "distance": log_band("trip_distance", 8),
         "time": day_slot(hour_number(PICKUP)),
         "pickup_zone": F.col(PICKUP_ZONE),
         "dropoff_zone": F.col(DROPOFF_ZONE),
     }
-    return {name: F.pmod(level, _LEVELS[name]).cast("int") for name, level in levels.items()}
 
 
-def _effect(effects: list[float], level: Column) -> Column:
-    return F.get(F.split(F.lit(",".join(map(repr, effects))), ",").cast("array<double>"), level)
+def _effect(effects: dict[str, float], level: Column) -> Column:
+    listed = F.lit(",".join(f"{known}:{effect!r}" for known, effect in effects.items()))
+    by_level = F.str_to_map(listed).cast("map<bigint, double>")
+    return F.zeroifnull(F.try_element_at(by_level, level.cast("bigint")))
 
 
 @dataclass(frozen=True)
@@ -59,7 +52,7 @@ class DurationModel:
 
     median_seconds: int
     typical_log_pace: float
-    effects: dict[str, list[float]]
+    effects: dict[str, dict[str, float]]
 
     @classmethod
     def fit(cls, trips: DataFrame) -> DurationModel:
@@ -74,10 +67,10 @@ class DurationModel:
         count = F.col("trips")
         typical = cells.agg(F.sum(count * F.col("pace")) / F.sum(count)).first()[0]
         residual, effects = F.col("pace") - typical, {}
-        for name, size in _LEVELS.items():
+        for name in _levels():
             shrunk = F.sum(count * residual) / (F.sum(count) + _PRIOR_TRIPS)
-            learned = dict(cells.groupBy(name).agg(shrunk).collect())
-            effects[name] = [learned.get(level, 0.0) for level in range(size)]
+            learned = sorted(cells.groupBy(name).agg(shrunk).collect())
+            effects[name] = {str(level): effect for level, effect in learned}
             residual -= _effect(effects[name], F.col(name))
         return cls(median, typical, effects)
 

@@ -7,8 +7,6 @@ from tripmill.functions.clock import HOURS_PER_DAY, hour_of_day, weekday
 from tripmill.functions.columns import ColumnOrName
 from tripmill.operators.cleaning import trip_seconds
 
-DAY_SLOTS = 2 * HOURS_PER_DAY
-
 _SATURDAY = 6
 # Getting under way and stopping take about as long as driving this many miles.
 _START_MILES = 0.5

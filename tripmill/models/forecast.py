@@ -17,18 +17,22 @@ log = logging.getLogger(__name__)
 
 # Added to both sides of each observed-to-expected ratio, so thin evidence leaves it near 1.
 _PRIOR_TRIPS = 20
-# An hour teaches the model at most this many times what is typical for its zone and time of week.
-_CROWD_FACTOR = 4
 
 
 def forecast_week(
-    trips: DataFrame, since: date = date(2016, 1, 1), week: date = date(2016, 12, 25)
+    trips: DataFrame,
+    since: date = date(2016, 1, 1),
+    week: date = date(2016, 12, 25),
+    crowd_factor: float = 4.0,
 ) -> DataFrame:
     """Forecast the seven days from ``week`` for each zone with pickups between the two dates.
 
     A forecast is the zone's regular hourly trips, times the city's factor for that hour of the
     week, times the zone's own factor for that hour of a working or weekend day. ``baseline_trips``
     is the zone's plain mean, and ``actual_trips`` what really happened. Both errors are logged.
+
+    An hour teaches the model at most ``crowd_factor`` times what is typical for its zone and time
+    of week. Infinity lets every crowd count in full.
     """
     training_hours = (week - since) // timedelta(hours=1)
     if training_hours < clock.HOURS_PER_WEEK:
@@ -36,7 +40,7 @@ def forecast_week(
     first_hour = clock.hour_number(clock.wall_clock(week))
     times_seen = F.floor((training_hours + F.col("step")) / clock.HOURS_PER_WEEK)
     hours = hourly_pickups(trips.where(clock.in_range(PICKUP, since, week + timedelta(weeks=1))))
-    observed = checkpointed(_fold_weeks(hours, first_hour, times_seen))
+    observed = checkpointed(_fold_weeks(hours, first_hour, times_seen, crowd_factor))
     grid = (
         observed.groupBy("zone_id")
         .agg(
@@ -61,7 +65,9 @@ def forecast_week(
     return forecast
 
 
-def _fold_weeks(hours: DataFrame, first_hour: Column, times_seen: Column) -> DataFrame:
+def _fold_weeks(
+    hours: DataFrame, first_hour: Column, times_seen: Column, crowd_factor: float
+) -> DataFrame:
     """Per zone and ``step`` into the week: the trips ``seen`` before it and the actual ones in it.
 
     ``regular`` is ``seen`` without the crowds of single events, which would otherwise be forecast
@@ -72,7 +78,7 @@ def _fold_weeks(hours: DataFrame, first_hour: Column, times_seen: Column) -> Dat
     typical = F.exp(F.sum(F.log1p(seen)).over(Window.partitionBy("zone_id", "step")) / times_seen)
     return (
         hours.withColumn("step", F.pmod(F.col("hour") - first_hour, clock.HOURS_PER_WEEK))
-        .withColumn("regular", F.least(seen, _CROWD_FACTOR * typical))
+        .withColumn("regular", F.least(seen, crowd_factor * typical))
         .groupBy("zone_id", "step")
         .agg(
             F.sum(seen).alias("seen"),
