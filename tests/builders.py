@@ -1,5 +1,6 @@
 """Small tables written out by hand. Times stay wall-clock by travelling through Arrow."""
 
+import json
 from collections.abc import Iterable
 from datetime import datetime, timedelta
 from decimal import Decimal
@@ -10,7 +11,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.operators.cleaning import clean_trips
-from tripmill.schemas import DROPOFF, PICKUP, RAW_TRIPS, WAREHOUSE_HOURS, Columns, ddl
+from tripmill.schemas import (
+    DROPOFF,
+    PICKUP,
+    RAW_TRIPS,
+    WAREHOUSE_HOURS,
+    ZONE_SHAPES,
+    ZONES,
+    Columns,
+    ddl,
+)
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -85,3 +95,27 @@ def values(result: DataFrame, name: str) -> list:
 
 def data_files(folder: Path | str) -> set[Path]:
     return {path for path in Path(folder).rglob("part-*") if path.is_file()}
+
+
+def warehouse(spark: SparkSession, records: Iterable[dict]) -> DataFrame:
+    return frame(spark, records, WAREHOUSE_HOURS)
+
+
+def zone_lookup(spark: SparkSession, boroughs: dict[int, str | None]) -> DataFrame:
+    """Zones in these boroughs, each named after its id."""
+    records = ({"zone_id": z, "borough": b, "zone_name": f"Zone {z}"} for z, b in boroughs.items())
+    return frame(spark, records, ZONES)
+
+
+def square(x: float, y: float, side: float = 1) -> list[list[float]]:
+    return [[x, y], [x + side, y], [x + side, y + side], [x, y + side], [x, y]]
+
+
+def shapes(spark: SparkSession, *outlines: tuple[int | None, list]) -> DataFrame:
+    """A numbered feature for each zone id and list of polygons."""
+    texts = (json.dumps({"type": "MultiPolygon", "coordinates": parts}) for _, parts in outlines)
+    records = (
+        {"feature_id": number, "zone_id": outlines[number][0], "geojson": text}
+        for number, text in enumerate(texts)
+    )
+    return frame(spark, records, ZONE_SHAPES)

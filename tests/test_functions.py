@@ -77,7 +77,8 @@ def test_means_are_exact(spark, groups):
     records = [{"key": key, "amount": one} for key, group in enumerate(groups) for one in group]
     table = frame(spark, records, {"key": "int", "amount": "double"})
     means = [sum(Fraction(repr(one)) for one in group) / len(group) for group in groups]
-    assert rows(table.groupBy("key").agg(exact.mean_in_hundredths("amount"))) == [
+    mean = exact.mean_of_sums(*exact.amount_sums("amount"), F.count("*"))
+    assert rows(table.groupBy("key").agg(mean)) == [
         (key, math.floor(mean * 100 + Fraction(1, 2))) for key, mean in enumerate(means)
     ]
 
@@ -120,6 +121,7 @@ def test_only_complete_json_areas_count(spark):
     verdicts = {
         ' {"type": "Polygon"} ': True,
         '{"coordinates": [], "type": "MultiPolygon"}': True,
+        '{"note": 1, "type": "Polygon", "note": {"a": 1, "a": 2}}': True,
         '{"type": "Polygon"': False,
         '{"type": "Polygon"} x': False,
         '{"type": "Polygon"}]': False,
@@ -138,7 +140,12 @@ def test_only_complete_json_areas_count(spark):
 
 
 @pytest.mark.parametrize(
-    "coordinates", ["[[1, 2]]", "[[[1]]]", "[[[1, null]]]", "[[[[1, 2]]]]", "7"]
+    "coordinates",
+    [
+        *("[[1, 2]]", "[[[1]]]", "[[[1, null]]]", "[[[[1, 2]]]]", "7", "[]", "[[]]", "null"),
+        *(f"[[[0, 0], [1, 0], {odd}, [0, 0]]]" for odd in ("[1]", "[1, null]", "[1, 1e999]")),
+        "[[[0, 0], [1, 0], [0, 0]]]",
+    ],
 )
 def test_malformed_outlines_have_no_points(spark, coordinates):
     text = F.lit(f'{{"type": "Polygon", "coordinates": {coordinates}}}')

@@ -1,6 +1,6 @@
-"""Data for the heat map and its timelapse. Drawing is left to a renderer."""
+"""Data for the heat map and its hourly timelapse."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripmill.functions.clock import HOURS_PER_WEEK, hour_number, hour_start
@@ -11,8 +11,7 @@ from tripmill.functions.geojson import (
     parse_geometry,
     square_miles,
 )
-from tripmill.operators.joins import join_lookup
-from tripmill.operators.ranking import with_running_total
+from tripmill.operators.ranking import with_positions
 from tripmill.operators.zone_hours import stored_trips
 from tripmill.sources.tables import read_table
 from tripmill.sources.workspace import checkpointed, output_folder
@@ -20,13 +19,18 @@ from tripmill.sources.workspace import checkpointed, output_folder
 
 def build_frames(warehouse: DataFrame) -> DataFrame:
     """One numbered frame per hour with trips; ``intensity`` is relative to its busiest zone."""
-    hour = hour_number("pickup_datetime").alias("hour")
-    cells = checkpointed(stored_trips(warehouse, hour, "zone_id"))
-    hours = cells.groupBy("hour").agg(F.max("trips").alias("busiest"))
-    week = F.floor(F.col("hour") / HOURS_PER_WEEK)
-    frames = with_running_total(hours, "hour", week, F.lit(1), "frame_no")
-    return join_lookup(cells, frames, ["hour"]).select(
-        "frame_no",
+    in_week = Window.partitionBy("week").orderBy("hour")
+    cells = checkpointed(
+        stored_trips(warehouse, hour_number("pickup_datetime").alias("hour"), "zone_id")
+        .withColumn("week", F.floor(F.col("hour") / HOURS_PER_WEEK))
+        .withColumn("step", F.dense_rank().over(in_week))
+        .withColumn("busiest", F.max("trips").over(in_week.rangeBetween(0, 0)))
+    )
+    weeks = cells.groupBy("week").agg(F.max("step").alias("size"))
+    offsets = with_positions(weeks, [], ["week"]).select("week", "before")
+    # One row per week: the calendar bounds this side, however many trips there are.
+    return cells.join(F.broadcast(offsets), "week").select(
+        (F.col("before") + F.col("step")).alias("frame_no"),
         hour_start("hour").alias("pickup_hour"),
         "zone_id",
         "trips",
@@ -39,13 +43,30 @@ def write_frames(frames: DataFrame, path: str) -> None:
     frames.orderBy("frame_no", "zone_id").write.parquet(path)
 
 
-def _with_zone_trips(rows: DataFrame, warehouse: DataFrame) -> DataFrame:
+def with_polygons(shapes: DataFrame) -> DataFrame:
+    """Add each feature's ``polygons``, which are null unless its outline is well-formed."""
+    parsed = shapes.withColumn("polygons", parse_geometry("geojson"))
+    return parsed.withColumn("polygons", outline_polygons("polygons"))
+
+
+def zone_polygons(shapes: DataFrame) -> DataFrame:
+    """Each zone's distinct ``polygon``, with the ``place`` where it is first listed."""
+    return (
+        with_polygons(shapes.dropna(subset="zone_id"))
+        .select("zone_id", "feature_id", F.posexplode("polygons").alias("number", "polygon"))
+        .groupBy("zone_id", "polygon")
+        .agg(F.min(F.struct("feature_id", "number")).alias("place"))
+    )
+
+
+def with_zone_trips(rows: DataFrame, warehouse: DataFrame) -> DataFrame:
+    """Add the ``trips`` of each row's zone over all dates, 0 if it has none."""
     return rows.join(stored_trips(warehouse, "zone_id"), "zone_id", "left").fillna({"trips": 0})
 
 
 def bind_features(warehouse: DataFrame, shapes: DataFrame, zones: DataFrame) -> DataFrame:
     """Every map feature with its zone's name and trips, and whether its outline can be drawn."""
-    features = checkpointed(_with_zone_trips(shapes, warehouse))
+    features = checkpointed(with_zone_trips(shapes, warehouse))
     busiest = features.agg(F.max("trips")).scalar()
     return features.join(zones, "zone_id", "left").select(
         "feature_id",
@@ -73,22 +94,18 @@ def smooth_over_neighbours(warehouse: DataFrame, shapes: DataFrame) -> DataFrame
 
     Zones meet through an equi-join on their points, so only zones that do adjoin are ever paired.
     """
-    outlines = shapes.select("zone_id", outline_points(parse_geometry("geojson")).alias("points"))
-    outlines = outlines.dropna()
-    corners = (
-        outlines.select("zone_id", F.explode("points").alias("point"))
+    corners = checkpointed(
+        shapes.select("zone_id", parse_geometry("geojson").alias("geometry"))
+        .dropna(subset="zone_id")
+        .select("zone_id", F.explode(outline_points("geometry")).alias("point"))
         .select("zone_id", F.col("point")[0].alias("east"), F.col("point")[1].alias("north"))
         .distinct()
     )
     adjoining = corners.withColumnRenamed("zone_id", "centre").join(corners, ["east", "north"])
-    members = (
-        adjoining.select("centre", "zone_id")
-        .union(outlines.select(F.col("zone_id").alias("centre"), "zone_id"))
-        .distinct()
-    )
+    members = adjoining.select("centre", "zone_id").distinct()
     is_centre = F.col("zone_id") == F.col("centre")
     return (
-        _with_zone_trips(members, warehouse)
+        with_zone_trips(members, warehouse)
         .groupBy("centre")
         .agg(
             F.max(F.when(is_centre, F.col("trips"))).alias("trips"),
@@ -104,16 +121,10 @@ def measure_density(warehouse: DataFrame, shapes: DataFrame) -> DataFrame:
 
     A polygon that a zone lists more than once counts once.
     """
-    polygon = F.explode(outline_polygons(parse_geometry("geojson"))).alias("polygon")
-    areas = (
-        shapes.where(F.col("zone_id").isNotNull())
-        .select("zone_id", polygon)
-        .distinct()
-        .groupBy("zone_id")
-        .agg(F.sum(square_miles("polygon")).alias("square_miles"))
-    )
+    area = F.sum(square_miles("polygon")).alias("square_miles")
+    areas = zone_polygons(shapes).groupBy("zone_id").agg(area)
     density = F.when(F.col("square_miles") > 0, F.col("trips") / F.col("square_miles"))
-    return _with_zone_trips(areas, warehouse).withColumn("trips_per_square_mile", density)
+    return with_zone_trips(areas, warehouse).withColumn("trips_per_square_mile", density)
 
 
 def timelapse_frames(

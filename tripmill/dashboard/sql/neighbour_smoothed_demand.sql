@@ -1,15 +1,6 @@
-WITH outlines AS (
-    SELECT zone_id,
-           CASE shape ->> '$.type'
-               WHEN 'Polygon' THEN flatten(TRY_CAST(shape -> '$.coordinates' AS DOUBLE[][][]))
-               WHEN 'MultiPolygon'
-                   THEN flatten(flatten(TRY_CAST(shape -> '$.coordinates' AS DOUBLE[][][][])))
-           END AS points
-    FROM (SELECT zone_id, TRY_CAST(geojson AS JSON) AS shape FROM zone_shapes)
-    WHERE zone_id IS NOT NULL
-), corners AS (
+WITH corners AS (
     SELECT DISTINCT zone_id, point[1] AS east, point[2] AS north
-    FROM (SELECT zone_id, unnest(points) AS point FROM outlines)
+    FROM (SELECT zone_id, unnest(flatten(rings)) AS point FROM zone_polygons)
 ), members AS (
     SELECT DISTINCT centre.zone_id, other.zone_id AS member
     FROM corners centre JOIN corners other USING (east, north)

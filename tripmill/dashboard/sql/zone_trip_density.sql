@@ -1,13 +1,4 @@
-WITH polygons AS (
-    SELECT DISTINCT zone_id, unnest(
-        CASE shape ->> '$.type'
-            WHEN 'Polygon' THEN [TRY_CAST(shape -> '$.coordinates' AS DOUBLE[][][])]
-            WHEN 'MultiPolygon' THEN TRY_CAST(shape -> '$.coordinates' AS DOUBLE[][][][])
-        END
-    ) AS rings
-    FROM (SELECT zone_id, TRY_CAST(geojson AS JSON) AS shape FROM zone_shapes)
-    WHERE zone_id IS NOT NULL
-), ring_areas AS (
+WITH ring_areas AS (
     SELECT zone_id, is_outer, 3958.8 ** 2 * abs(list_sum([
         radians(edge.b[1] - edge.a[1]) * (sin(radians(edge.a[2])) + sin(radians(edge.b[2]))) / 2
         FOR edge IN [struct_pack(a := ring[n], b := ring[n % len(ring) + 1])
@@ -15,7 +6,7 @@ WITH polygons AS (
     ])) AS area
     FROM (
         SELECT zone_id, unnest(rings) AS ring, generate_subscripts(rings, 1) = 1 AS is_outer
-        FROM polygons
+        FROM zone_polygons
     )
 ), totals AS (
     SELECT zone_id, sum(trip_count)::BIGINT AS total FROM usable_hours GROUP BY ALL

@@ -16,6 +16,7 @@ _SHARED_VIEWS = (
     "typed_hour_figures",
     "loaded_warehouse",
     "admissions",
+    "zone_polygons",
 )
 
 

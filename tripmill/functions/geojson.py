@@ -1,47 +1,61 @@
 """Strict reading of zone outlines that are stored as GeoJSON text."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tripmill.functions.columns import ColumnOrName
+from tripmill.functions.columns import ColumnOrName, as_column
 
 _RINGS = "array<array<array<double>>>"
+_GEOMETRY = "struct<type: string, coordinates: variant>"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 _EARTH_RADIUS_MILES = 3958.8
 
 
 def parse_geometry(text: ColumnOrName) -> Column:
-    """The text as a variant if it is exactly one well-formed JSON value, else null.
+    """The ``type`` and ``coordinates`` of a text that is exactly one JSON object, else null.
 
     Spark's parser ignores whatever follows the first value. No trailing text is legal both inside
-    an array and inside an object, so the text is parsed in both wrappers.
+    an array and inside an object, so the text is parsed in both wrappers. Keys may be repeated.
     """
-    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    in_object = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit("}")))
-    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.value", "variant"))
 
+    def parsed(opening: str, closing: str, fields: str) -> Column:
+        return F.from_json(F.concat(F.lit(opening), text, F.lit(closing)), fields, _STRICT_JSON)
 
-def _kind(geometry: ColumnOrName) -> Column:
-    return F.try_variant_get(geometry, "$.type", "string")
+    in_array = parsed('{"value":[', "]}", "broken string")
+    in_object = parsed('{"value":', "}", f"broken string, value {_GEOMETRY}")
+    return F.when(in_array["broken"].isNull() & in_object["broken"].isNull(), in_object["value"])
 
 
 def is_area(geometry: ColumnOrName) -> Column:
     """Whether a parsed geometry calls itself a Polygon or a MultiPolygon; never null."""
-    return F.coalesce(_kind(geometry).isin("Polygon", "MultiPolygon"), F.lit(False))
+    return F.coalesce(as_column(geometry)["type"].isin("Polygon", "MultiPolygon"), F.lit(False))
 
 
 def outline_polygons(geometry: ColumnOrName) -> Column:
-    """A parsed area as polygons of rings of positions; null if any position is malformed."""
-    polygons = F.when(
-        _kind(geometry) == "Polygon", F.array(F.try_variant_get(geometry, "$.coordinates", _RINGS))
-    ).when(
-        _kind(geometry) == "MultiPolygon",
-        F.try_variant_get(geometry, "$.coordinates", f"array<{_RINGS}>"),
-    )
-    complete = F.forall(
-        F.flatten(F.flatten(polygons)),
-        lambda point: (F.get(point, 0) + F.get(point, 1)).isNotNull(),
+    """A parsed area as polygons of rings of positions, or null unless it is well-formed.
+
+    Nothing may be empty, and every ring must be closed and have at least four positions, each of
+    two or more JSON numbers.
+    """
+    kind, coordinates = as_column(geometry)["type"], as_column(geometry)["coordinates"]
+    polygons = F.when(kind == "Polygon", F.array(F.try_variant_get(coordinates, "$", _RINGS))).when(
+        kind == "MultiPolygon", F.try_variant_get(coordinates, "$", f"array<{_RINGS}>")
     )
-    return F.when(complete, polygons)
+
+    def at_least(count: int, is_valid: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        return lambda items: (F.size(items) >= count) & F.forall(items, is_valid)
+
+    is_line = at_least(4, at_least(2, lambda number: F.abs(number) < math.inf))
+    is_polygon = at_least(1, lambda ring: is_line(ring) & (ring[0] == F.element_at(ring, -1)))
+    only_numbers = F.schema_of_variant(coordinates).rlike("<(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(only_numbers, F.get(F.filter(F.array(polygons), at_least(1, is_polygon)), 0))
 
 
 def outline_points(geometry: ColumnOrName) -> Column:

@@ -110,18 +110,3 @@ def _runs_in_wanted_bands(values: DataFrame, keys: Sequence[str], wanted: Column
     if mixed.isEmpty():
         return runs
     return runs.unionByName(open_bands(values, mixed, keys, ["value"]))
-
-
-def with_running_total(
-    rows: DataFrame, order: str, band: Column, size: Column, name: str
-) -> DataFrame:
-    """Add the sum of ``size`` over the whole table up to each row, which is unique in ``order``.
-
-    Each band is summed up by its own task; only one total per band meets in one place.
-    """
-    banded = rows.withColumns({"band": band, "size": size})
-    totals = banded.groupBy("band").agg(F.sum("size").alias("size"))
-    offsets = with_positions(totals, [], ["band"]).select("band", "before")
-    within = F.sum("size").over(Window.partitionBy("band").orderBy(order))
-    summed = banded.withColumn("within", within).join(offsets, "band", "left")
-    return summed.select(*rows.columns, (F.col("before") + F.col("within")).alias(name))

@@ -6,6 +6,7 @@ ones that Spark's own readers use.
 
 import json
 import uuid
+from collections.abc import Iterable
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -74,6 +75,15 @@ class Folder:
             stream.close()
         return not self._storage.exists(target) and self._storage.rename(draft, target)
 
+    def write(self, name: str, content: Iterable[bytes]) -> None:
+        """Write a small file, such as a map or an image, over any of the same name."""
+        stream = self._storage.create(self._locate(name), True)
+        try:
+            for piece in content:
+                stream.write(bytearray(piece))
+        finally:
+            stream.close()
+
     def json_names(self, name: str = "") -> list[str]:
         """The sorted control files of a subfolder, without their extension."""
         return [item.removesuffix(".json") for item in self.names(name) if item.endswith(".json")]
