@@ -1,6 +1,7 @@
 """A backfill under failures, stops and competition."""
 
 from collections import Counter
+from functools import partial
 
 import pytest
 
@@ -25,17 +26,18 @@ def landed_files(lake):
         write_file(lake.landing.month_path(month), trips)
 
 
-def test_a_bad_month_fails_alone(lake):
+@pytest.mark.parametrize(("by_source", "verified"), [(False, 1), (True, 2)])
+def test_a_bad_month_fails_alone(lake, by_source, verified):
     write_file(lake.landing.month_path("2016-02"), table([trip()]).drop_columns("fare_amount"))
-    report = Backfill(lake, lake.landing.read, lambda months: MONTHS).run([*MONTHS, "2016-04"])
-    assert rows(report) == [
-        ("2016-01", "loaded", 2, 2, 2, 0, 1),
+    backfill = Backfill(lake, lake.landing.read, lambda months: MONTHS, by_source=by_source)
+    assert rows(backfill.run([*MONTHS, "2016-04"])) == [
+        ("2016-01", "loaded", 2, 2, 2, 0, verified),
         ("2016-02", "failed", None, None, None, None, None),
-        ("2016-03", "loaded", 2, 2, 2, 0, 1),
+        ("2016-03", "loaded", 2, 2, 2, 0, verified),
         ("2016-04", "failed", None, None, None, None, None),
     ]
     assert lake.cleaned.months() == lake.aggregated.months() == ["2016-01", "2016-03"]
-    assert values(lake.warehouse.read(), "zone_id") == [0, 0, 2, 2]
+    assert values(lake.served.read(), "zone_id") == [0, 0, 2, 2]
 
 
 @pytest.mark.parametrize(("failures", "status"), [(1, "loaded"), (2, "failed")])
@@ -58,23 +60,24 @@ def test_a_restart_ends_like_an_unbroken_run(lake, monkeypatch, stage, moment):
     """A stop "after" falls between a stage's last write and anything that records it."""
     original, started = getattr(backfill_module, stage), Counter()
 
-    def dying_once(*arguments):
+    def dying_once(*arguments, **options):
         months = next(argument for argument in arguments if isinstance(argument, list))
         started.update(months)
         dies = "2016-02" in months and started["2016-02"] == 1
         if dies and moment == "before":
             raise Killed
-        counts = original(*arguments)
+        counts = original(*arguments, **options)
         if dies:
             raise Killed
         return counts
 
     monkeypatch.setattr(backfill_module, stage, dying_once)
+    start = partial(Backfill, lake, lake.landing.read, run_id="year", by_source=False)
     with pytest.raises(Killed):
-        Backfill(lake, lake.landing.read, run_id="year").run(MONTHS, months_per_job=1)
-    report = Backfill(lake, lake.landing.read, run_id="year").run(MONTHS)
+        start().run(MONTHS, months_per_job=1)
+    report = start().run(MONTHS)
     assert rows(report) == [(month, "loaded", 2, 2, 2, 0, 1) for month in MONTHS]
-    assert values(lake.warehouse.read(), "zone_id") == [0, 0, 1, 1, 2, 2]
+    assert values(lake.served.read(), "zone_id") == [0, 0, 1, 1, 2, 2]
     assert started["2016-01"] == started["2016-03"] == 1
 
 

@@ -15,13 +15,17 @@ import pytest
 
 import tripmill
 from tests.ahead import computed_ahead
-from tests.builders import at, data_files, rows, stored, table, trip, write_file
+from tests.builders import at, data_files, rows, stored, table, trip, values, write_file
 from tests.comparison import assert_same_table, run_sql
 from tests.plans import final_plan
 from tripmill import cli
 from tripmill.definitions import sql_definition
+from tripmill.functions.clock import in_months
+from tripmill.models.duration import DurationModel
+from tripmill.operators.deliveries import source_months
 from tripmill.plans.publish import read_published
-from tripmill.reports import REPORTS
+from tripmill.reports import REPORTS, warehouse
+from tripmill.schemas import PICKUP
 from tripmill.sources.database import SETTING_PREFIX, Database
 from tripmill.sources.lake import ROOT_SETTING, Lake, warehouse_table
 
@@ -48,7 +52,7 @@ def backfilled(spark, awkward_dir, tmp_path_factory) -> Path:
         cli.MIN_FILE_BYTES_SETTING: "1000",
     }
     options = [f"--conf={key}={value}" for key, value in settings.items()]
-    exit_code = cli.main(["--root", str(root), *options, "backfill", *months])
+    exit_code = cli.main(["--root", str(root), *options, "backfill", "--by-date", *months])
     for key in (ROOT_SETTING, *settings):
         spark.conf.unset(key)
     assert exit_code == 0
@@ -112,20 +116,50 @@ def test_the_layers_follow_the_first_and_the_second_delivery(lake, awkward_dir):
     assert_same_table(lake.aggregated.read(), expected("replace_reissued_months"))
 
 
-def test_maintenance_commands_succeed(lake, tmp_path):
-    for line in (
-        "status",
-        "inspect",
-        "quarantine 2016-03",
-        "refresh 2016-03",
-        "upsert",
-        "compact",
-        "summarize 2016-01 2016-03",
-        "lookup --zones 1 2",
-        "lookup --between 2016-03-01 2016-03-14",
-        f"train {tmp_path}/model --split 2016-11-01",
-    ):
+def test_status_inspection_and_summary_show_every_month(lake, capsys, monkeypatch):
+    monkeypatch.setattr(cli, "_SHOWN_ROWS", 1)
+    landed, with_trips = lake.landing.months(), source_months(lake.cleaned.read())
+    lines = {"status": landed, "inspect": landed, " ".join(["summarize", *landed]): with_trips}
+    for line, months in lines.items():
+        assert cli.main(line.split()) == 0
+        assert re.findall(r"^\|(\d{4}-\d\d)", capsys.readouterr().out, re.M) == months
+
+
+def test_maintenance_commands_leave_their_results(spark, lake, tmp_path):
+    def trips_in(hours):
+        return sum(values(hours, "trip_count"))
+
+    for line in ("quarantine 2016-03", "refresh 2016-03"):
+        assert cli.main(line.split()) == 0, line
+    parts = (layer.read(["2016-03"]).count() for layer in (lake.cleaned, lake.quarantine))
+    assert sum(parts) == lake.landing.read(["2016-03"]).count()
+    in_march = lake.cleaned.read().where(in_months(PICKUP, "2016-03")).count()
+    assert trips_in(lake.warehouse.read(["2016-03"])) == in_march
+
+    for line in ("upsert", "compact", f"train {tmp_path}/model --split 2016-11-01"):
         assert cli.main(line.split()) == 0, line
+    assert trips_in(lake.compacted.read()) == lake.cleaned.read().count()
+    assert DurationModel.load(spark, f"{tmp_path}/model").median_seconds >= 60
+
+
+def test_lookups_and_exports_write_all_rows(spark, lake, tmp_path):
+    everything = lake.warehouse.read()
+    lines = {
+        "lookup --between 1900-01-01 2100-01-01 --output": everything,
+        "lookup --zones 1 2 --output": everything.where("zone_id IN (1, 2)"),
+        "export": everything,
+    }
+    assert everything.count() > 50
+    for number, (line, expected) in enumerate(lines.items()):
+        assert cli.main([*line.split(), f"{tmp_path}/{number}"]) == 0
+        assert_same_table(spark.read.parquet(f"{tmp_path}/{number}").drop("pickup_month"), expected)
+
+
+def test_the_map_and_the_timelapse_are_written(lake, tmp_path):
+    assert cli.main(["map", str(tmp_path)]) == cli.main(["timelapse", str(tmp_path)]) == 0
+    features = json.loads((tmp_path / "zones.geojson").read_text(encoding="utf-8"))["features"]
+    assert [feature["id"] for feature in features] == [1, 2, 3, 8, 9]
+    assert sorted(image.stem for image in tmp_path.glob("*.png")) == lake.warehouse.latest().months
 
 
 def test_publish_sends_the_months_to_the_configured_database(spark, lake, setting):
@@ -140,7 +174,7 @@ def test_a_backfill_can_end_in_the_database(spark, lake, setting):
     assert cli.main(["backfill", "2016-02", "--publish"]) == 1
     setting(SETTING_PREFIX + "url", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
     assert cli.main(["backfill", "2016-02", "--publish"]) == cli.main(["publish"]) == 0
-    assert_same_table(read_published(Database.from_settings(spark)), lake.warehouse.read())
+    assert_same_table(read_published(Database.from_settings(spark)), warehouse(lake))
 
 
 def test_a_warehouse_is_adopted_from_the_database_but_only_once(spark, lake, setting, tmp_path):

@@ -44,6 +44,8 @@ def test_ingest_copies_what_is_missing_and_reports_what_fails(lake, tmp_path):
         ("2016-05", "missing", "fetched", 1),
     ]
     assert lake.landing.read(["2016-02", "2016-05"]).count() == 6000
+    delivered = (tmp_path / "published_2016-05.parquet").stat().st_size
+    assert rows(report)[-1][-1] == lake.landing.size("2016-05.parquet") == delivered
 
 
 def test_transform_reports_counts_and_passes_unknown_columns(spark, lake):

@@ -3,6 +3,7 @@
 from types import SimpleNamespace
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -46,6 +47,9 @@ def test_inspection_sets_unreadable_entries_aside(lake, tmp_path):
     # These files are corrupted on purpose.
     whole = (folder / "2016-01.parquet").read_bytes()
     (folder / "2016-03.parquet" / "part-1.parquet").write_bytes(whole[:-20])
+    fares = pq.read_metadata(folder / "2016-01.parquet").row_group(0).column(11)
+    start, end = fares.data_page_offset, fares.data_page_offset + 20
+    (folder / "2016-04.parquet").write_bytes(whole[:start] + b"\xff" * 20 + whole[end:])
     (folder / "blocked.parquet").write_text("<html>no</html>\n")
     (folder / "empty.parquet").touch()
     (folder / "_SUCCESS").touch()
@@ -53,6 +57,7 @@ def test_inspection_sets_unreadable_entries_aside(lake, tmp_path):
         ("2016-01.parquet", "read", 2, at("2016-01-05 10:00"), at("2016-03-13 02:30")),
         ("2016-02.parquet", "read", 1, None, None),
         ("2016-03.parquet", "unreadable", None, None, None),
+        ("2016-04.parquet", "unreadable", None, None, None),
         ("blocked.parquet", "unreadable", None, None, None),
         ("empty.parquet", "unreadable", None, None, None),
         ("other.parquet", "read", 1, None, None),

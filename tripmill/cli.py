@@ -11,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tripmill import reports
+from tripmill.dashboard.regions import write_region_map
+from tripmill.dashboard.timelapse import DEFAULT_SIZE, draw_timelapse
 from tripmill.errors import ConfigurationError, TripmillError
 from tripmill.estimates.sketches import estimate_distinct, store_distinct_summaries
 from tripmill.functions.months import checked_months, months_of_year
@@ -18,7 +20,9 @@ from tripmill.models.duration import train_and_score
 from tripmill.operators.cleaning import CLEAN_TRIPS
 from tripmill.plans import aggregate, ingest, load, lookups, maintenance, publish, transform
 from tripmill.plans.backfill import Backfill
-from tripmill.plans.reissue import reissue_months
+from tripmill.plans.export import export_hours
+from tripmill.plans.reissue import Deliveries
+from tripmill.plans.replay import replay_months
 from tripmill.plans.retry import together_then_alone
 from tripmill.plans.status import month_status
 from tripmill.schemas import SOURCE_MONTH
@@ -26,6 +30,7 @@ from tripmill.session import build_session, tuned
 from tripmill.sources.database import SETTING_PREFIX, Database
 from tripmill.sources.lake import ROOT_SETTING, Lake
 from tripmill.sources.layers import MonthLayer
+from tripmill.sources.warehouse import read_hours
 from tripmill.streaming import closing, live, spells, trips
 from tripmill.streaming.feed import read_arrivals
 
@@ -50,8 +55,17 @@ _STREAMS = {
 Arguments = argparse.Namespace
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_SHOWN_ROWS, truncate=40)
+def _show(by_month: DataFrame) -> None:
+    """Print the whole of a result that has a row per month."""
+    by_month.show(by_month.count(), truncate=False)
+
+
+def _show_or_write(rows: DataFrame, output: str | None) -> None:
+    """Write the whole of a result of any size to a new folder, or else print its beginning."""
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(_SHOWN_ROWS, truncate=40)
 
 
 def _fail_for(months: Sequence[str]) -> None:
@@ -98,13 +112,20 @@ def _status(lake: Lake, args: Arguments) -> None:
 
 
 def _transform(lake: Lake, args: Arguments) -> None:
-    """Clean the months' raw files into the cleaned layer."""
-    _run_months(args, lambda some: transform.transform_months(lake, lake.landing.read(some), some))
+    """Clean the months' current raw files into the cleaned layer."""
+    read = Deliveries(lake).read
+    _run_months(args, lambda some: transform.transform_months(lake, read(some), some))
 
 
 def _quarantine(lake: Lake, args: Arguments) -> None:
     """Keep the rows that cleaning removes from the months, with their reasons."""
-    _run_months(args, lambda some: transform.quarantine_months(lake, lake.landing.read(some), some))
+    read = Deliveries(lake).read
+    _run_months(args, lambda some: transform.quarantine_months(lake, read(some), some))
+
+
+def _replay(lake: Lake, args: Arguments) -> None:
+    """Move quarantined trips that lack only a passenger count to the cleaned layer, with one."""
+    replay_months(lake, args.months or None, args.take_over)
 
 
 def _aggregate(lake: Lake, args: Arguments) -> None:
@@ -113,19 +134,22 @@ def _aggregate(lake: Lake, args: Arguments) -> None:
 
 
 def _load(lake: Lake, args: Arguments) -> None:
-    """Load the months' aggregates into the warehouse, in the order given."""
-    loader = load.load_months_by_source if args.by_source else load.load_months
-    loader(lake, args.months)
+    """Load the months' aggregates into the warehouse; by default, those that are due."""
+    loader = load.load_months if args.by_date else load.load_months_by_source
+    if months := args.months or load.months_due(lake):
+        loader(lake, months)
 
 
 def _backfill(lake: Lake, args: Arguments) -> None:
     """Ingest, transform, aggregate and load the months."""
     database = _database(lake) if args.publish else None
+    deliveries = Deliveries(lake)
     backfill = Backfill(
         lake,
-        lake.landing.read,
-        lambda months: ingest.admitted_months(_admit(lake, months)),
+        deliveries.read,
+        lambda months: {*ingest.admitted_months(_admit(lake, months)), *deliveries.accepted()},
         args.run_id,
+        by_source=not args.by_date,
     )
     report = backfill.run(args.months, args.months_per_job, args.take_over)
     if database:
@@ -134,8 +158,8 @@ def _backfill(lake: Lake, args: Arguments) -> None:
 
 
 def _reissue(lake: Lake, args: Arguments) -> None:
-    """Replace the months in the cleaned and aggregated layers with their second delivery."""
-    _run_months(args, lambda some: reissue_months(lake, some, args.refill))
+    """Make the months' second delivery the current one and rebuild their layers for a load."""
+    _run_months(args, lambda some: Deliveries(lake).reissue(some, args.refill))
 
 
 def _adopt(lake: Lake, args: Arguments) -> None:
@@ -149,35 +173,52 @@ def _adopt(lake: Lake, args: Arguments) -> None:
 
 
 def _refresh(lake: Lake, args: Arguments) -> None:
-    """Rebuild calendar months of the warehouse from the cleaned trips of all files."""
-    maintenance.refresh_months(lake.warehouse, reports.trips(lake), args.months)
+    """Rebuild calendar months of a warehouse by date from the cleaned trips of all files."""
+    maintenance.refresh_months(lake.served_by_date(), reports.trips(lake), args.months)
 
 
 def _upsert(lake: Lake, args: Arguments) -> None:
-    """Merge the zone-hours of all cleaned trips into the warehouse by key."""
-    maintenance.upsert_trips(lake.warehouse, reports.trips(lake))
+    """Merge the zone-hours of all cleaned trips into a warehouse by date, key by key."""
+    maintenance.upsert_trips(lake.served_by_date(), reports.trips(lake))
 
 
 def _compact(lake: Lake, args: Arguments) -> None:
     """Write a copy of the warehouse with one row per zone and hour."""
-    maintenance.store_compacted(lake, lake.warehouse.read())
+    maintenance.store_compacted(lake, reports.warehouse(lake))
 
 
 def _publish(lake: Lake, args: Arguments) -> None:
     """Replace months in the dashboard's database; by default, those that have changed."""
     if args.months:
-        publish.publish_months(_database(lake), lake.warehouse.read(args.months), args.months)
+        rows = read_hours(lake.served.latest(), args.months)
+        publish.publish_months(_database(lake), rows, args.months)
     else:
         publish.publish_changes(_database(lake), lake)
 
 
+def _export(lake: Lake, args: Arguments) -> None:
+    """Bring a plain Parquet copy of the warehouse, with a folder per month, up to date."""
+    export_hours(reports.warehouse(lake), args.folder)
+
+
+def _map(lake: Lake, args: Arguments) -> None:
+    """Write the zones with their trips as one GeoJSON FeatureCollection."""
+    tables = (read(lake) for read in (reports.warehouse, reports.shapes, reports.zones))
+    write_region_map(*tables, args.folder)
+
+
+def _timelapse(lake: Lake, args: Arguments) -> None:
+    """Draw the heat map as one image per month."""
+    draw_timelapse(reports.warehouse(lake), reports.shapes(lake), args.folder, args.size)
+
+
 def _lookup(lake: Lake, args: Arguments) -> None:
-    """Show the warehouse rows of a time range or of some zones."""
+    """Show the first warehouse rows of a time range or of some zones, or write all of them."""
     if args.between:
-        rows = lookups.rows_between(lake.warehouse, *args.between)
+        rows = lookups.rows_between(lake.served, *args.between)
     else:
-        rows = lookups.rows_of_zones(lake.warehouse, args.zones)
-    _show(rows.orderBy("pickup_datetime", "zone_id"))
+        rows = lookups.rows_of_zones(lake.served, args.zones)
+    _show_or_write(rows.orderBy("pickup_datetime", "zone_id"), args.output)
 
 
 def _summarize(lake: Lake, args: Arguments) -> None:
@@ -199,18 +240,14 @@ def _report(lake: Lake, args: Arguments) -> None:
     if args.output:
         report.write(result, args.output)
     else:
-        _show(result)
+        _show_or_write(result, None)
 
 
 def _sql(lake: Lake, args: Arguments) -> None:
     """Show the first rows of a Spark SQL query on the lake, or write all of it to a new folder."""
     # In any zone with clock changes, functions such as date_trunc would move wall-clock times.
     with tuned(lake.spark, {"spark.sql.session.timeZone": "UTC"}):
-        result = reports.query_lake(lake, args.statement)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            _show(result)
+        _show_or_write(reports.query_lake(lake, args.statement), args.output)
 
 
 def _stream(lake: Lake, args: Arguments) -> None:
@@ -262,24 +299,27 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(
-        run: Callable[[Lake, Arguments], None], takes_months: bool = True
+        run: Callable[[Lake, Arguments], None], takes_months: bool = True, optional: bool = False
     ) -> argparse.ArgumentParser:
         name, summary = run.__name__.lstrip("_"), run.__doc__
         subparser = commands.add_parser(name, help=summary, description=summary)
         subparser.set_defaults(run=run)
         if takes_months:
-            subparser.add_argument("months", nargs="+", metavar="YYYY-MM", help="or a year, YYYY")
+            count = "*" if optional else "+"
+            subparser.add_argument("months", nargs=count, metavar="YYYY-MM", help="or a year, YYYY")
         return subparser
 
     for run in (_ingest, _transform, _quarantine, _aggregate):
         command(run)
-    command(_load).add_argument(
-        "--by-source", action="store_true", help="replace by file, in a warehouse that records it"
-    )
     backfill = command(_backfill)
+    for loading in (command(_load, optional=True), backfill):
+        way = loading.add_mutually_exclusive_group()
+        way.add_argument("--by-source", action="store_true", help="replace by file (the default)")
+        way.add_argument("--by-date", action="store_true", help="replace by pickup month")
+    for locking in (command(_replay, optional=True), backfill):
+        locking.add_argument("--take-over", action="store_true", help="take a dead run's lock")
     backfill.add_argument("--run-id", help="name of the run; give it again to resume")
     backfill.add_argument("--months-per-job", type=_positive, default=12)
-    backfill.add_argument("--take-over", action="store_true", help="take a dead run's lock")
     backfill.add_argument("--publish", action="store_true", help="then update the database")
     command(_reissue).add_argument(
         "--refill", action="store_true", help="take lost columns from the first delivery"
@@ -287,13 +327,20 @@ def _parser() -> argparse.ArgumentParser:
     for run in (_refresh, _summarize):
         command(run)
     command(_adopt, takes_months=False).add_argument("--parquet", help="a path or URI, or a glob")
-    command(_publish, takes_months=False).add_argument("months", nargs="*", metavar="YYYY-MM")
+    command(_publish, optional=True)
     for run in (_status, _inspect, _upsert, _compact):
         command(run, takes_months=False)
 
-    lookup = command(_lookup, takes_months=False).add_mutually_exclusive_group(required=True)
-    lookup.add_argument("--between", nargs=2, type=datetime.fromisoformat, metavar=("START", "END"))
-    lookup.add_argument("--zones", nargs="+", type=int, metavar="ID")
+    for run in (_export, _map):
+        command(run, takes_months=False).add_argument("folder")
+    timelapse = command(_timelapse, takes_months=False)
+    timelapse.add_argument("folder")
+    timelapse.add_argument("--size", type=_positive, default=DEFAULT_SIZE, help="pixels on a side")
+    lookup = command(_lookup, takes_months=False)
+    lookup.add_argument("--output", help="a folder that doesn't exist yet")
+    wanted = lookup.add_mutually_exclusive_group(required=True)
+    wanted.add_argument("--between", nargs=2, type=datetime.fromisoformat, metavar=("START", "END"))
+    wanted.add_argument("--zones", nargs="+", type=int, metavar="ID")
     train = command(_train, takes_months=False)
     train.add_argument("model_dir", help="a folder without a model")
     train.add_argument("--split", type=date.fromisoformat, required=True, help="first test day")

@@ -48,7 +48,7 @@ def store_zone_hours(lake: Lake, trips: DataFrame, months: Iterable[str]) -> Non
 
 def build_layers(lake: Lake, raw: DataFrame, months: Iterable[str] | None = None) -> MonthCounts:
     """Transform and then aggregate the months, by default all that ``raw`` holds."""
-    transformed = transform_months(lake, raw, months)
+    transformed = transform_months(lake, raw, months, count_clean=False)
     aggregated = aggregate_months(lake, transformed)
     return {month: counts | aggregated[month] for month, counts in transformed.items()}
 

@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.functions.months import checked_months, months_of_year
+from tripmill.operators.deliveries import union_by_name
 from tripmill.plans.aggregate import aggregate_months
 from tripmill.plans.counts import MonthCounts
 from tripmill.plans.ingest import admitted_months, ingest_month_files
-from tripmill.plans.load import adopt_warehouse, load_months
+from tripmill.plans.load import adopt_warehouse, load_months, load_months_by_source
 from tripmill.plans.retry import together_then_alone
 from tripmill.plans.runs import Journal, RunLock
 from tripmill.plans.transform import transform_months
@@ -40,6 +41,7 @@ class Backfill:
 
     ``admit`` returns those of the given months that have a good file, and ``read_raw`` a table
     that holds their rows. Running again with the same ``run_id`` continues where the run stopped.
+    Months are loaded ``by_source``, which makes reruns safe, or else by pickup date.
     """
 
     def __init__(
@@ -48,8 +50,10 @@ class Backfill:
         read_raw: Callable[[list[str]], DataFrame],
         admit: Callable[[list[str]], Collection[str]] = set,
         run_id: str | None = None,
+        by_source: bool = True,
     ):
         self.lake = lake
+        self._by_source = by_source
         self.run_id = run_id or uuid.uuid4().hex
         self._read_raw = read_raw
         self._admit = admit
@@ -79,11 +83,11 @@ class Backfill:
     def finished(self, stage: str) -> MonthCounts:
         """The months for which this run has completed the stage.
 
-        Repeating a load would double its strays, so loads aren't journalled afterwards. They are
-        noted in the warehouse version that holds their rows.
+        Repeating a load by date would double its strays, so loads aren't journalled afterwards.
+        They are noted in the warehouse version that holds their rows.
         """
         if stage == "load":
-            return self.lake.warehouse.latest().notes.get(self.receipt, {})
+            return self.lake.served.latest().notes.get(self.receipt, {})
         return self._journal.finished(stage)
 
     def _execute(self, stage: str, wave: list[str]) -> None:
@@ -92,11 +96,13 @@ class Backfill:
         if not months:
             return
         if stage == "transform":
-            self._journal.record(stage, transform_months(self.lake, self._read_raw(months), months))
+            raw = self._read_raw(months)
+            self._journal.record(stage, transform_months(self.lake, raw, months, count_clean=False))
         elif stage == "aggregate":
             self._journal.record(stage, aggregate_months(self.lake, months))
         else:
-            load_months(self.lake, months, self.receipt)
+            load = load_months_by_source if self._by_source else load_months
+            load(self.lake, months, self.receipt)
 
     def _report(self, months: list[str]) -> DataFrame:
         transformed, aggregated, loaded = map(self.finished, STAGES)
@@ -104,15 +110,36 @@ class Backfill:
         for month in rows.keys() & loaded.keys():
             rows[month] |= {"status": "loaded", **transformed[month], **aggregated[month]}
             rows[month] |= loaded[month]
+        if failed := sorted(rows.keys() - loaded.keys()):
+            log.warning("backfill %s did not load %s", self.run_id, ", ".join(failed))
         return small_frame(self.lake.spark, rows.values(), _REPORT)
 
 
-def backfill_year(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Backfill the year of a data folder over its ``warehouse_hours``; return the run report."""
-    raw = read_delivery(spark, data_dir, "raw_trips")
-    backfill = Backfill(
-        adopt_warehouse(spark, data_dir, lake_dir),
+def _from_data_folder(lake: Lake, data_dir: str, by_source: bool) -> Backfill:
+    raw = read_delivery(lake.spark, data_dir, "raw_trips")
+    return Backfill(
+        lake,
         read_raw=lambda months: raw,
-        admit=lambda months: admitted_months(ingest_month_files(spark, data_dir, months)),
+        admit=lambda months: admitted_months(ingest_month_files(lake.spark, data_dir, months)),
+        by_source=by_source,
     )
-    return backfill.run(months_of_year())
+
+
+def backfill_year(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Backfill a data folder's year over its ``warehouse_hours`` by date; return the run report."""
+    lake = adopt_warehouse(spark, data_dir, lake_dir)
+    return _from_data_folder(lake, data_dir, by_source=False).run(months_of_year())
+
+
+def rerun_backfill(
+    spark: SparkSession,
+    data_dir: str,
+    lake_dir: str | None = None,
+    months: Iterable[str] | None = None,
+) -> DataFrame:
+    """Backfill by source over ``warehouse_hours``, then again backwards; return the warehouse."""
+    lake = adopt_warehouse(spark, data_dir, lake_dir)
+    months = months_of_year() if months is None else list(months)
+    for order in (months, months[::-1]):
+        _from_data_folder(lake, data_dir, by_source=True).run(order)
+    return union_by_name([lake.warehouse_by_source.read([]), lake.served.read()])

@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from functools import partial
 from http import HTTPStatus
 from http.client import HTTPException
+from io import SEEK_END
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -18,11 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.months import checked_months, months_of_year
-from tripmill.schemas import FETCH_RESPONSES, SOURCE_MONTH, TRIP_FILE_OPTIONS
+from tripmill.schemas import FETCH_RESPONSES, SOURCE_MONTH
 from tripmill.sources.concurrency import for_each
+from tripmill.sources.files import Folder
 from tripmill.sources.landing import SUFFIX, LandingArea
 from tripmill.sources.tables import read_table
-from tripmill.sources.web import is_web_address, read_web_parquet
+from tripmill.sources.web import WebFile, is_web_address, read_web_parquet
 from tripmill.sources.workspace import small_frame
 
 log = logging.getLogger(__name__)
@@ -117,14 +119,15 @@ def _fetch(landing: LandingArea, publisher: str, attempt: int, month: str) -> di
     response = {SOURCE_MONTH: month, "attempt": attempt}
     spark, source = landing.spark, publisher.format(month=month)
     try:
-        read = partial(read_web_parquet, spark) if is_web_address(source) else spark.read.parquet
-        writer = read(source).write.options(**TRIP_FILE_OPTIONS).mode("overwrite")
-        writer.parquet(landing.month_path(month))
+        if is_web_address(source):
+            rows, size = read_web_parquet(spark, source), WebFile(source).seek(0, SEEK_END)
+        else:
+            rows, size = spark.read.parquet(source), Folder(spark, source).size("")
+        landing.store(month, rows, size)
     except _FETCH_FAILURES as error:
         log.warning("%s: fetch %d failed: %s", month, attempt, error)
         return response
-    stored = landing.size(month + SUFFIX)
-    return {**response, "http_status": HTTPStatus.OK.value, "body_bytes": stored}
+    return {**response, "http_status": HTTPStatus.OK.value, "body_bytes": size}
 
 
 def ingest_month_files(

@@ -19,13 +19,16 @@ from tripmill.operators.deliveries import conform, source_months, union_by_name
 from tripmill.operators.zone_hours import to_warehouse_types
 from tripmill.plans.aggregate import store_zone_hours
 from tripmill.plans.counts import MonthCounts, report_counts
-from tripmill.schemas import SOURCE_MONTH, ZONE_HOURS
+from tripmill.schemas import SOURCE_MONTH, WAREHOUSE_HOURS, ZONE_HOURS
 from tripmill.sources.lake import Lake
 from tripmill.sources.tables import read_clean_trips, read_table
 from tripmill.sources.versioned import Version
+from tripmill.sources.warehouse import DATED_NOTE, pickup_month
 
 log = logging.getLogger(__name__)
 
+_LOADED_NOTE = "aggregates"
+
 
 def load_months(lake: Lake, months: Iterable[str], receipt: str | None = None) -> MonthCounts:
     """For each month in turn, delete the rows dated in it and insert all rows of its file.
@@ -35,7 +38,8 @@ def load_months(lake: Lake, months: Iterable[str], receipt: str | None = None) -
     only. With a ``receipt`` name, the counts are noted in the same version as the rows.
     """
     months = checked_months(months)
-    warehouse, current = lake.warehouse, lake.warehouse.latest()
+    warehouse = lake.served_by_date()
+    current = warehouse.latest()
     rows = to_warehouse_types(lake.aggregated.read(months, ZONE_HOURS))
 
     deleted, verified, remaining = (dict.fromkeys(months, 0) for _ in range(3))
@@ -53,18 +57,53 @@ def load_months(lake: Lake, months: Iterable[str], receipt: str | None = None) -
     survivors = rows.where(
         F.array_position(turns, warehouse.month) <= F.array_position(turns, F.col(SOURCE_MONTH))
     )
-    notes = {receipt: {**current.notes.get(receipt, {}), **counts}} if receipt else None
+    notes = _load_notes(lake, current, months, receipt, counts)
     _publish_verified(current.prepare(survivors, replace=months, notes=notes), remaining)
     return counts
 
 
-def load_months_by_source(lake: Lake, months: Iterable[str]) -> MonthCounts:
-    """Replace exactly the rows that the months' files brought, strays included."""
-    months = checked_months(months)
+def load_months_by_source(
+    lake: Lake, months: Iterable[str], receipt: str | None = None
+) -> MonthCounts:
+    """Replace the rows that the months' files brought, and those of unknown source dated in them.
+
+    A lake's first such load takes over its six-column warehouse, and from then on the dashboard is
+    served from the one by source. Months that were loaded by date are loaded again with it, and the
+    strays that they left behind aren't taken over.
+    """
+    current, served = lake.warehouse_by_source.latest(), lake.served.latest()
+    by_date = [] if current.number else list(served.notes.get(_LOADED_NOTE, {}))
+    wanted = checked_months(months)
+    months = list(dict.fromkeys([*wanted, *by_date]))
     rows = to_warehouse_types(lake.aggregated.read(months, ZONE_HOURS))
     expected = lake.aggregated.row_counts(months)
-    _publish_verified(lake.warehouse_by_source.latest().prepare(rows, replace=months), expected)
-    return report_counts(log, verified_rows=expected)
+    dated = dict(rows.groupBy(SOURCE_MONTH).agg(F.collect_set(pickup_month())).collect())
+    if not current.number:
+        left_behind = rows.where(F.col(SOURCE_MONTH).isin(by_date))
+        others = served.read(set(served.months) - set(months))
+        rows = union_by_name([rows, others.join(left_behind, list(WAREHOUSE_HOURS), "anti")])
+
+    counts = report_counts(log, deleted_rows=served.row_counts(months), verified_rows=expected)
+    notes = _load_notes(lake, served, months, receipt, {month: counts[month] for month in wanted})
+    notes[DATED_NOTE] = {**current.notes.get(DATED_NOTE, {}), **dated}
+    _publish_verified(current.prepare(rows, replace=months, notes=notes), expected)
+    return counts
+
+
+def months_due(lake: Lake) -> list[str]:
+    """The months whose present aggregate hasn't been loaded. No row is read to tell."""
+    loaded, layer = lake.served.latest().notes.get(_LOADED_NOTE, {}), lake.aggregated
+    return [month for month in layer.months() if layer.replaced_since(month, loaded.get(month))]
+
+
+def _load_notes(
+    lake: Lake, before: Version, months: list[str], receipt: str | None, counts: MonthCounts
+) -> dict:
+    """What a load notes in the version that holds its rows: which aggregates, and for whom."""
+    entries = {_LOADED_NOTE: {month: lake.aggregated.stamp(month) for month in months}}
+    if receipt:
+        entries[receipt] = counts
+    return {name: {**before.notes.get(name, {}), **added} for name, added in entries.items()}
 
 
 def _publish_verified(prepared: Version, expected: Mapping[str, int]) -> None:
@@ -76,9 +115,9 @@ def _publish_verified(prepared: Version, expected: Mapping[str, int]) -> None:
 
 def adopt_rows(lake: Lake, zone_hours: DataFrame) -> None:
     """Start a lake's warehouse from zone-hours that were kept elsewhere, whatever their types."""
-    current = lake.warehouse.latest()
+    current = lake.served.latest()
     if current.number:
-        raise ConfigurationError(f"{lake.path('warehouse')} already holds a warehouse")
+        raise ConfigurationError(f"{current.table.folder.path} already holds a warehouse")
     lake.warehouse.publish(current.prepare(to_warehouse_types(conform(zone_hours, ZONE_HOURS))))
 
 

@@ -12,6 +12,7 @@ from tripmill.plans.load import adopt_warehouse
 from tripmill.schemas import WAREHOUSE_HOURS
 from tripmill.sources.tables import read_table
 from tripmill.sources.versioned import VersionedTable
+from tripmill.sources.warehouse import pickup_months, read_hours
 
 # Up to this many zones are handed to the Parquet reader as a list; more are joined.
 _MAX_LISTED_ZONES = 1000
@@ -21,13 +22,13 @@ def rows_between(warehouse: VersionedTable, start: datetime, end: datetime) -> D
     """The rows from ``start`` up to, but not including, ``end``. Other months aren't read."""
     first, last = (time.isoformat()[:7] for time in (start, end - timedelta(microseconds=1)))
     current = warehouse.latest()
-    rows = current.read(month for month in current.months if first <= month <= last)
-    return rows.where(in_range("pickup_datetime", start, end))
+    months = (month for month in pickup_months(current) if first <= month <= last)
+    return read_hours(current, months).where(in_range("pickup_datetime", start, end))
 
 
 def rows_of_zones(warehouse: VersionedTable, zone_ids: Collection[int]) -> DataFrame:
     """All rows of the zones, dated or not. Files are sorted by zone, so most data is skipped."""
-    return warehouse.read().where(F.col("zone_id").isin(list(zone_ids)))
+    return read_hours(warehouse.latest()).where(F.col("zone_id").isin(list(zone_ids)))
 
 
 def rows_of_service_zone(
@@ -38,7 +39,7 @@ def rows_of_service_zone(
     listed = [zone_id for (zone_id,) in chosen.take(_MAX_LISTED_ZONES + 1)]
     if len(listed) <= _MAX_LISTED_ZONES:
         return rows_of_zones(warehouse, listed)
-    return join_lookup(warehouse.read(), chosen, ["zone_id"], "semi")
+    return join_lookup(read_hours(warehouse.latest()), chosen, ["zone_id"], "semi")
 
 
 def warehouse_lookups(

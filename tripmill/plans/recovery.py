@@ -55,11 +55,11 @@ def resume_backfill(
     raw = read_delivery(spark, data_dir, "raw_trips")
     months = months_of_year(int(stop_in[:4]))
 
-    doomed = Backfill(Lake(spark, lake.root), lambda wave: raw)
+    doomed = Backfill(Lake(spark, lake.root), lambda wave: raw, by_source=False)
     doomed.lake.warehouse = _StoppingWarehouse(lake.warehouse, doomed.receipt, stop_in)
     doomed.run(months[: months.index(stop_in)])
     with suppress(_Stop):
         doomed.run(months)
 
-    Backfill(lake, lambda wave: raw, run_id=doomed.run_id).run(months)
+    Backfill(lake, lambda wave: raw, run_id=doomed.run_id, by_source=False).run(months)
     return monthly_totals(lake.warehouse.read())

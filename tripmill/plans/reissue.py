@@ -1,21 +1,49 @@
 """Handling months that the publisher delivers a second time."""
 
+from collections.abc import Callable, Iterable
+from decimal import Decimal
+from functools import partial
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.audits.reissues import compare_columns
-from tripmill.operators.deliveries import unify_deliveries, with_all_known_columns
+from tripmill.functions.months import checked_months, is_month
+from tripmill.operators.cleaning import require_cleanable
+from tripmill.operators.deliveries import (
+    source_months,
+    unify_deliveries,
+    union_by_name,
+    with_all_known_columns,
+)
 from tripmill.operators.joins import join_stored
 from tripmill.plans.aggregate import build_layers
+from tripmill.plans.backfill import Backfill
 from tripmill.plans.counts import MonthCounts
+from tripmill.plans.load import load_months_by_source, months_due
 from tripmill.schemas import DELIVERED_TRIPS, SOURCE_MONTH, TRIP_KEY, ZONE_HOURS
+from tripmill.sources.files import Folder
 from tripmill.sources.lake import Lake
+from tripmill.sources.layers import MonthLayer
 from tripmill.sources.tables import read_delivery
-from tripmill.sources.workspace import checkpointed
+from tripmill.sources.workspace import checkpointed, small_frame
 
 _SAME_TRIP = (SOURCE_MONTH, *TRIP_KEY)
 _REFILLABLE = [name for name in DELIVERED_TRIPS if name not in _SAME_TRIP]
 
+_PHASE_REPORT = {
+    "phase": "int",
+    SOURCE_MONTH: "string",
+    "clean_rows": "bigint",
+    "warehouse_rows": "bigint",
+    "warehouse_trips": "bigint",
+    "warehouse_fares": "decimal(28,2)",
+    "load_due": "boolean",
+}
+
+MonthReader = Callable[[list[str]], DataFrame]
+
 
 def refill_lost_columns(first: DataFrame, reissue: DataFrame) -> DataFrame:
     """The reissue, with each known column that a month has lost taken from its first delivery.
@@ -42,12 +70,101 @@ def refill_lost_columns(first: DataFrame, reissue: DataFrame) -> DataFrame:
     return reissue.where(~is_damaged).unionByName(refilled)
 
 
-def reissue_months(lake: Lake, months: list[str], refill: bool = False) -> MonthCounts:
-    """Replace the months in both layers with their second delivery, refilled if so wished."""
-    reissue = lake.reissued.read(months, cleanable=not refill)
-    if refill:
-        reissue = refill_lost_columns(lake.landing.read(months), reissue)
-    return build_layers(lake, reissue, months)
+class Deliveries:
+    """The one current delivery of each month, which every job that needs raw rows reads.
+
+    That is the first delivery until a reissue is accepted. Acceptances are kept in the lake, so no
+    later run falls back. Both deliveries come from the lake's folders unless readers are given.
+    """
+
+    def __init__(
+        self, lake: Lake, first: MonthReader | None = None, second: MonthReader | None = None
+    ):
+        self.lake = lake
+        self._first = first or lake.landing.read
+        self._second = second or partial(lake.reissued.read, cleanable=False)
+        self._record = Folder(lake.spark, lake.path("accepted"))
+
+    def accepted(self) -> dict[str, dict[str, Any]]:
+        """The latest acceptance of each month that has one."""
+        entries = {m: self._record.json_names(m) for m in filter(is_month, self._record.names())}
+        latest = {month: f"{month}/{names[-1]}.json" for month, names in entries.items() if names}
+        return {month: self._record.read_json(name) for month, name in latest.items()}
+
+    def read(self, months: Iterable[str] | None = None) -> DataFrame:
+        """The current raw rows of the months, by default of all that were delivered."""
+        accepted = self.accepted()
+        months = sorted({*self.lake.landing.months(), *accepted} if months is None else months)
+        originals = [month for month in months if month not in accepted]
+        reissues = [self._reissue(m, accepted[m]["refill"]) for m in months if m in accepted]
+        if reissues and not originals:
+            return union_by_name(reissues)
+        return union_by_name([self._first(originals), *reissues])
+
+    def reissue(self, months: Iterable[str], refill: bool = False) -> MonthCounts:
+        """Accept the months' second delivery, refilled if so wished, and rebuild both layers.
+
+        Their load is then due. A file that lacks a needed column is refused before it is accepted.
+        """
+        files = {month: self._reissue(month, refill) for month in checked_months(months)}
+        for month in files:
+            stamps = {stage: layer.stamp(month) for stage, layer in self._layers().items()}
+            number = len(self._record.json_names(month)) + 1
+            self._record.create_json(f"{month}/{number:06d}.json", {"refill": refill, **stamps})
+        return build_layers(self.lake, union_by_name(files.values()), files) if files else {}
+
+    def unfinished(self) -> dict[str, str]:
+        """For months whose reissue was stopped, the first stage that still holds the old rows."""
+        return {
+            month: stage
+            for month, stamps in self.accepted().items()
+            for stage, layer in reversed(self._layers().items())
+            if not layer.replaced_since(month, stamps[stage])
+        }
+
+    def _layers(self) -> dict[str, MonthLayer]:
+        return {"transform": self.lake.cleaned, "aggregate": self.lake.aggregated}
+
+    def _reissue(self, month: str, refill: bool) -> DataFrame:
+        rows = self._second([month])
+        if refill:
+            return refill_lost_columns(self._first([month]), rows)
+        require_cleanable(rows, f"the reissue of {month}")
+        return rows
+
+
+def _phase_report(lake: Lake, phase: int) -> list[dict[str, Any]]:
+    """What the cleaned layer and the warehouse hold of each month just now."""
+    trips = F.col("trip_count")
+    totals = lake.warehouse_by_source.read().groupBy(SOURCE_MONTH)
+    figures = totals.agg(F.count("*"), F.sum(trips), F.sum(trips * F.col("avg_fare_amount")))
+    stored, due = {month: rest for month, *rest in figures.collect()}, months_due(lake)
+    rows = (
+        (phase, month, clean_rows, *stored.get(month, (0, 0, Decimal(0))), month in due)
+        for month, clean_rows in lake.cleaned.row_counts(lake.cleaned.months()).items()
+    )
+    return [dict(zip(_PHASE_REPORT, row, strict=True)) for row in rows]
+
+
+def _months_of(delivery: DataFrame) -> MonthReader:
+    return lambda months: delivery.where(F.col(SOURCE_MONTH).isin(months))
+
+
+def reissue_to_warehouse(
+    spark: SparkSession, data_dir: str, lake_dir: str | None = None
+) -> DataFrame:
+    """Each month's state after four phases: a backfill, a reissue, the due loads and a backfill."""
+    lake = Lake(spark, lake_dir)
+    first, second = (read_delivery(spark, data_dir, n) for n in ("raw_trips", "reissued_trips"))
+    deliveries = Deliveries(lake, _months_of(first), _months_of(second))
+    Backfill(lake, deliveries.read).run(source_months(first))
+    report = _phase_report(lake, 1)
+    deliveries.reissue(source_months(second))
+    report += _phase_report(lake, 2)
+    load_months_by_source(lake, months_due(lake))
+    report += _phase_report(lake, 3)
+    Backfill(lake, deliveries.read).run(lake.cleaned.months())
+    return small_frame(spark, report + _phase_report(lake, 4), _PHASE_REPORT)
 
 
 def replace_reissued_months(

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 
 from tripmill.plans.aggregate import aggregated_counts
+from tripmill.plans.load import months_due
+from tripmill.plans.reissue import Deliveries
 from tripmill.schemas import SOURCE_MONTH
 from tripmill.sources.lake import Lake
 from tripmill.sources.landing import SUFFIX
@@ -21,22 +23,26 @@ _STATUS = {
 def month_status(lake: Lake) -> DataFrame:
     """Each delivered month's size in every layer, null where it is absent, and its ``next_stage``.
 
-    An aggregate counts as out of date if its trips don't add up to the cleaned rows, as after a
-    stop between the two stages. The warehouse doesn't know where its rows came from, so a month
-    counts as loaded once any row is dated in it.
+    A layer is out of date if it is older than the month's accepted reissue, and an aggregate also
+    if its trips don't add up to the cleaned rows. A load is due until the warehouse has noted the
+    month's present aggregate.
     """
-    landed = {month: lake.landing.size(month + SUFFIX) for month in lake.landing.months()}
+    deliveries = Deliveries(lake)
+    areas = dict.fromkeys(lake.landing.months(), lake.landing)
+    areas |= dict.fromkeys(deliveries.accepted().keys() & lake.reissued.months(), lake.reissued)
+    landed = {month: area.size(month + SUFFIX) for month, area in areas.items()}
     cleaned = lake.cleaned.row_counts(lake.cleaned.months())
     trips, aggregated = aggregated_counts(lake, lake.aggregated.months())
     months = sorted({*landed, *cleaned, *aggregated})
-    stored = lake.warehouse.latest().row_counts(months)
+    stored = lake.served.latest().row_counts(months)
+    unfinished, due = deliveries.unfinished(), months_due(lake)
 
     def next_stage(month: str) -> str | None:
-        if month not in cleaned:
-            return "transform"
+        if month in unfinished or month not in cleaned:
+            return unfinished.get(month, "transform")
         if trips.get(month) != cleaned[month]:
             return "aggregate"
-        return "load" if aggregated[month] and not stored[month] else None
+        return "load" if month in due else None
 
     records = []
     for month in months:

@@ -28,11 +28,13 @@ _QUARANTINE_SUMMARY = {
 
 
 def transform_months(
-    lake: Lake, raw: DataFrame, months: Iterable[str] | None = None
+    lake: Lake, raw: DataFrame, months: Iterable[str] | None = None, count_clean: bool = True
 ) -> MonthCounts:
     """Clean the months, by default all that ``raw`` holds, and replace their cleaned folders.
 
-    All months share one job without a shuffle. The two row counts read no measured column.
+    All months share one job without a shuffle. The two row counts read no measured column, and a
+    caller that aggregates next can do without the second. A month that has a quarantine gets that
+    rebuilt as well, so that each raw row stays in exactly one of the two.
     """
     require_cleanable(raw)
     if months is None:
@@ -41,7 +43,10 @@ def transform_months(
         raw_rows = dict.fromkeys(checked_months(months), 0)
         raw_rows |= rows_per_month(raw.where(F.col(SOURCE_MONTH).isin(list(raw_rows))))
     lake.cleaned.replace(clean_trips(raw), raw_rows)
-    return report_counts(log, raw_rows=raw_rows, clean_rows=lake.cleaned.row_counts(raw_rows))
+    if quarantined := sorted(raw_rows.keys() & lake.quarantine.months()):
+        quarantine_months(lake, raw, quarantined)
+    clean_rows = lake.cleaned.row_counts(raw_rows) if count_clean else {}
+    return report_counts(log, raw_rows=raw_rows, clean_rows=clean_rows)
 
 
 def quarantine_months(lake: Lake, raw: DataFrame, months: Iterable[str] | None = None) -> None:

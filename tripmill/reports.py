@@ -17,13 +17,20 @@ from tripmill.models import anomalies, clusters, forecast, tariff
 from tripmill.network import communities, flow_rank, paths
 from tripmill.operators.cleaning import CLEAN_TRIPS
 from tripmill.operators.deliveries import with_all_known_columns
+from tripmill.plans.reissue import Deliveries
 from tripmill.schemas import ZONE_HOURS
 from tripmill.sources.lake import Lake
 from tripmill.sources.tables import read_table
+from tripmill.sources.warehouse import read_hours
 
 
 def raw(lake: Lake) -> DataFrame:
-    """Every month in the landing area; a charge that no file has is null."""
+    """The current delivery of every month; a charge that no file has is null."""
+    return with_all_known_columns(Deliveries(lake).read())
+
+
+def first_delivered(lake: Lake) -> DataFrame:
+    """Every month of the first delivery, whether or not it has been superseded."""
     return with_all_known_columns(lake.landing.read())
 
 
@@ -48,8 +55,8 @@ def aggregated(lake: Lake) -> DataFrame:
 
 
 def warehouse(lake: Lake) -> DataFrame:
-    """The current version of the warehouse."""
-    return lake.warehouse.read()
+    """The current version of the warehouse that feeds the dashboard."""
+    return read_hours(lake.served.latest())
 
 
 def zones(lake: Lake) -> DataFrame:
@@ -128,9 +135,9 @@ REPORTS = {
     "duplicate_trips": Report(repeats.find_duplicates, [trips]),
     "voided_fare_pairs": Report(repeats.match_voids, [raw]),
     "net_zone_revenue": Report(repeats.correct_revenue, [raw]),
-    "reissue_changes": Report(reissues.compare_records, [raw, reissued]),
-    "reissue_acceptance": Report(reissues.judge_reissue, [raw, reissued]),
-    "reissue_column_changes": Report(reissues.compare_columns, [raw, reissued]),
+    "reissue_changes": Report(reissues.compare_records, [first_delivered, reissued]),
+    "reissue_acceptance": Report(reissues.judge_reissue, [first_delivered, reissued]),
+    "reissue_column_changes": Report(reissues.compare_columns, [first_delivered, reissued]),
     "total_amount_mismatches": Report(meters.check_totals, [raw]),
     "vendor_code_mix": Report(meters.count_codes, [raw]),
     "vendor_feed_gaps": Report(meters.find_feed_gaps, [raw]),

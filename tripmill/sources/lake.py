@@ -92,15 +92,31 @@ class Lake:
 
     @cached_property
     def warehouse(self) -> VersionedTable:
-        """The six-column table that the dashboard is fed from."""
+        """The six-column warehouse, whose months are replaced by pickup date."""
         return warehouse_table(self.spark, self.path("warehouse"))
 
     @cached_property
     def warehouse_by_source(self) -> VersionedTable:
-        """A warehouse that records, and is filed by, the file that brought each row."""
+        """A warehouse that records, and is filed by, the file that brought each row.
+
+        A row of unknown source lies under its pickup month, whose next load replaces it.
+        """
         columns = {SOURCE_MONTH: "string", **WAREHOUSE_HOURS}
         path = self.path("warehouse_by_source")
-        return VersionedTable(self.spark, path, columns, F.col(SOURCE_MONTH), WAREHOUSE_KEY)
+        month = F.coalesce(SOURCE_MONTH, month_label("pickup_datetime"))
+        return VersionedTable(self.spark, path, columns, month, WAREHOUSE_KEY)
+
+    @property
+    def served(self) -> VersionedTable:
+        """The warehouse that feeds the dashboard: from the first load by source on, that one."""
+        by_source = self.warehouse_by_source
+        return by_source if by_source.latest().number else self.warehouse
+
+    def served_by_date(self) -> VersionedTable:
+        """The six-column warehouse, for a change that is meant to reach the dashboard."""
+        if self.served is not self.warehouse:
+            raise ConfigurationError("this lake is loaded by source, and can't be changed by date")
+        return self.warehouse
 
     @cached_property
     def compacted(self) -> VersionedTable:

@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.errors import MissingInputError
+from tripmill.functions.columns import quoted
 from tripmill.functions.months import checked_months, is_month
 from tripmill.operators.cleaning import require_cleanable
 from tripmill.operators.deliveries import conform, union_by_name
-from tripmill.schemas import LANDING_OBJECTS, PICKUP, SOURCE_MONTH
+from tripmill.schemas import LANDING_OBJECTS, PICKUP, SOURCE_MONTH, TRIP_FILE_OPTIONS
 from tripmill.sources.concurrency import for_each
 from tripmill.sources.files import Folder
 from tripmill.sources.workspace import small_frame
@@ -22,6 +23,8 @@ log = logging.getLogger(__name__)
 
 SUFFIX = ".parquet"
 
+_RECEIPT = "_delivered.json"
+
 # Spark's error conditions that blame a file. Others, such as a lost cluster, say nothing about it.
 _BAD_FILE_CONDITIONS = ("FAILED_READ_FILE", "CANNOT_READ_FILE_FOOTER", "UNABLE_TO_INFER_SCHEMA")
 
@@ -54,9 +57,16 @@ class LandingArea:
         return list(filter(is_month, (name.removesuffix(SUFFIX) for name in self.entries())))
 
     def size(self, name: str) -> int:
-        """An entry's bytes; 0 for a dataset whose writer never finished."""
+        """An entry's bytes as they were delivered; 0 for a dataset whose writer never finished."""
+        if self.folder.exists(f"{name}/{_RECEIPT}"):
+            return self.folder.read_json(f"{name}/{_RECEIPT}")["bytes"]
         return 0 if self.folder.exists(f"{name}/_temporary") else self.folder.size(name)
 
+    def store(self, month: str, rows: DataFrame, delivered_bytes: int) -> None:
+        """Land a month's rows. Spark encodes them anew, so the delivered size is noted too."""
+        rows.write.options(**TRIP_FILE_OPTIONS).mode("overwrite").parquet(self.month_path(month))
+        self.folder.create_json(f"{month}{SUFFIX}/{_RECEIPT}", {"bytes": delivered_bytes})
+
     def listing(self) -> DataFrame:
         """``object_key`` and ``size_bytes`` of every entry, taken without opening any."""
         sizes = [{"object_key": name, "size_bytes": self.size(name)} for name in self.entries()]
@@ -100,6 +110,8 @@ class LandingArea:
                 F.count("*").alias("row_count"),
                 F.min(pickup).alias("first_pickup"),
                 F.max(pickup).alias("last_pickup"),
+                # Damage shows only in a column that is decoded, so all of them are asked for.
+                F.array(*(F.count(quoted(column)) for column in rows.columns)).alias("values"),
             ).first()
         except (PySparkException, Py4JJavaError) as error:
             if not any(condition in str(error) for condition in _BAD_FILE_CONDITIONS):

@@ -1,4 +1,4 @@
-"""Plain Parquet tables with one ``source_month=YYYY-MM`` folder per delivered file."""
+"""Plain Parquet tables with one folder per month, such as ``source_month=YYYY-MM``."""
 
 from collections import defaultdict
 from collections.abc import Iterable
@@ -9,31 +9,45 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from tripmill.errors import MissingInputError
 from tripmill.functions.months import checked_months
-from tripmill.operators.deliveries import rows_per_month, union_by_name
+from tripmill.operators.deliveries import union_by_name
 from tripmill.schemas import SOURCE_MONTH, TRIP_FILE_OPTIONS, Columns
 from tripmill.session import MONTH_WRITES, tuned
 from tripmill.sources.concurrency import for_each
 from tripmill.sources.files import Folder
+from tripmill.sources.versioned import UNDATED
 from tripmill.sources.workspace import empty_frame
 
-_PREFIX = f"{SOURCE_MONTH}="
+
+def _checked(months: Iterable[str]) -> list[str]:
+    months = list(months)
+    checked_months(month for month in months if month != UNDATED)
+    return months
 
 
 class MonthLayer:
     """A stage's output. Months are rewritten independently and may differ in their columns."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, column: str = SOURCE_MONTH):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._column, self._prefix = column, f"{column}="
 
     def month_path(self, month: str) -> str:
         """The folder of one month."""
-        return self.folder.child(_PREFIX + month)
+        return self.folder.child(self._prefix + month)
 
     def months(self) -> list[str]:
         """The months that have been written, empty ones included."""
         names = self.folder.names()
-        return [name.removeprefix(_PREFIX) for name in names if name.startswith(_PREFIX)]
+        return [name.removeprefix(self._prefix) for name in names if name.startswith(self._prefix)]
+
+    def stamp(self, month: str) -> str | None:
+        """A mark of the month's present content: one of its files, which no later write reuses."""
+        return self.folder.any_data_file(self._prefix + month)
+
+    def replaced_since(self, month: str, stamp: str | None) -> bool:
+        """Whether the month has been written anew since it had this stamp."""
+        return not self.folder.exists(stamp) if stamp else self.stamp(month) is not None
 
     def read(
         self, months: Iterable[str] | None = None, columns: Columns | None = None
@@ -44,7 +58,7 @@ class MonthLayer:
         and months that share a schema share a scan.
         """
         present = self.months()
-        months = present if months is None else checked_months(months)
+        months = present if months is None else _checked(months)
         absent = [month for month in months if month not in present]
         if absent or not (months or columns):
             raise MissingInputError(f"{self.folder.path} has no folder for {absent or 'any month'}")
@@ -65,27 +79,33 @@ class MonthLayer:
         Spark's dynamic overwrite leaves a month alone if it receives no row. Such a month still
         holds a file from before, or has no folder, and is written as an empty table.
         """
-        months = checked_months(months)
-        earlier = {month: self.folder.any_data_file(_PREFIX + month) for month in months}
-        wanted = rows.where(F.col(SOURCE_MONTH).isin(months))
-        writer = wanted.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        with tuned(rows.sparkSession, MONTH_WRITES):
-            writer.options(**TRIP_FILE_OPTIONS).partitionBy(SOURCE_MONTH).parquet(self.folder.path)
+        earlier = {month: self.stamp(month) for month in _checked(months)}
+        self._write(rows.where(F.col(self._column).isin(list(earlier))), "overwrite")
         written = self.months()
-        for month, file in earlier.items():
-            if month not in written or (file and self.folder.exists(file)):
-                nothing = rows.drop(SOURCE_MONTH).limit(0)
+        for month, stamp in earlier.items():
+            if month not in written or (stamp and not self.replaced_since(month, stamp)):
+                nothing = rows.drop(self._column).limit(0)
                 nothing.write.mode("overwrite").parquet(self.month_path(month))
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows to their months as new files, which may have further columns."""
+        self._write(rows, "append")
+
     def row_counts(self, months: Iterable[str]) -> dict[str, int]:
         """Stored rows per month. No data column is read."""
         months = list(months)
-        counts = rows_per_month(self.read(months, {SOURCE_MONTH: "string"}))
+        rows = self.read(months, {self._column: "string"})
+        counts = dict(rows.groupBy(self._column).count().collect())
         return {month: counts.get(month, 0) for month in months}
 
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        writer = rows.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+        with tuned(rows.sparkSession, MONTH_WRITES):
+            writer.options(**TRIP_FILE_OPTIONS).partitionBy(self._column).parquet(self.folder.path)
+
     def _schema_of(self, month: str) -> StructType:
-        stored = self.spark.read.parquet(self.month_path(month)).schema
-        return StructType([StructField(SOURCE_MONTH, StringType()), *stored.fields])
+        stored = self.spark.read.parquet(self.month_path(month), mergeSchema=True).schema
+        return StructType([StructField(self._column, StringType()), *stored.fields])
 
     def _scan(self, months: list[str], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.folder.path)

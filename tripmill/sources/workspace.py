@@ -22,7 +22,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
         folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
+        if not folder and context.master.partition("[")[0] != "local":
             raise ConfigurationError(f"set {CHECKPOINT_SETTING} to a folder that executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tripmill-"))
     return context.getCheckpointDir()
