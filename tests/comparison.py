@@ -10,25 +10,14 @@ from pyspark.sql import DataFrame
 
 from tripmill.definitions import with_shared_views
 
-TABLES = (
-    "raw_trips",
-    "reissued_trips",
-    "warehouse_hours",
-    "zones",
-    "zone_shapes",
-    "landing_objects",
-    "fetch_responses",
-)
-
 
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The statement's result, with each table of the data folder as a view."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir) / f"{name}.parquet"
-            if path.exists():
+        for path in Path(data_dir).glob("*.parquet"):
+            if path.stem in sql:
                 files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+                connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 

@@ -64,14 +64,20 @@ def lake(spark: SparkSession, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+def _data_folder(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def typical_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
