@@ -52,6 +52,7 @@ KEYS = {
     "pkcs8": der(0x30, der(2, b"\0"), algorithm("0101"), der(4, RSA)),
     "encrypted_pkcs8": der(0x30, algorithm("050d"), der(4, noise(125))),
     "openssh": b"openssh-key-v1\0%b\0\0\0\1%b" % (sized(b"none", b"none", b""), sized(RSA, RSA)),
+    "openpgp": b"\xc5\xc0\x08\x04" + noise(199) + b"\xb4\x06nobody",
 }
 
 
@@ -68,6 +69,19 @@ def test_a_key_is_found_in_every_spelling(encoding):
         assert confirmed(spelled) == [(spelled, "private_key", encoding)]
 
 
+def test_armour_may_have_headers_and_a_checksum():
+    def with_notes(data, header, checksum=""):
+        opening, _, rest = armoured(data).partition("\n")
+        return f"{opening}\n{header}\n\n" + rest.replace("-----END", f"{checksum}-----END")
+
+    cipher = f"Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,{'AB' * 16}"
+    signed = with_notes(KEYS["openpgp"], "Version: 2", "=AbCd\n")
+    locked = with_notes(RSA[:96], cipher)
+    assert confirmed(signed) == [(signed, "private_key", "openpgp")]
+    assert confirmed(locked) == [(locked, "private_key", "encrypted_pem")]
+    assert confirmed(with_notes(RSA[:95], cipher)) == []
+
+
 def test_a_token_needs_a_header_and_a_signature_that_agree():
     token = web_token({"alg": "HS256", "typ": "JWT"}, 32)
     assert confirmed(token) == [(token, "signed_token", "HS256")]

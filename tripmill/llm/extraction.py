@@ -90,14 +90,14 @@ def _totals(elements: list[Element], blocks: list[Block], values: list[int]) ->
 
 
 def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Block]:
-    """Drop what is marked as furniture, unless it wraps the headline and most of the other text."""
+    """Drop what is marked as furniture, unless it frames the main part or the headline's text."""
     is_headline = [block.element.tag == "h1" for block in blocks]
     prose = [0 if block.element.tag == "h1" else len(block.text) for block in blocks]
     headlines, chars = _totals(elements, blocks, is_headline), _totals(elements, blocks, prose)
     frames = set()
     for element in reversed(elements):
-        wraps = headlines[element] and 2 * chars[element] > chars[elements[0]]
-        if wraps or element.tag == "main" or element in frames:
+        has_story = element.tag == "article" or 2 * chars[element] > chars[elements[0]]
+        if (headlines[element] and has_story) or element.tag == "main" or element in frames:
             frames.update((element, element.parent))
     dropped = set()
     for element in elements:

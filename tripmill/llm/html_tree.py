@@ -38,6 +38,8 @@ _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo "
     "newsletter subscribe signup login share sharing social comment comments replies".split()
 )
+# Classes such as "has-sidebar" and "tag-social" don't say what the element itself is.
+_QUALIFIER = re.compile(r"(?<!\S)(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -99,7 +101,7 @@ class _Reader(HTMLParser):
             self.handle_endtag(tag)
         outer, values = self._open[-1], {name: value or "" for name, value in attrs}
         naming = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
-        names = frozenset(word.lower() for word in _NAME_WORD.findall(naming))
+        names = frozenset(word.lower() for word in _NAME_WORD.findall(_QUALIFIER.sub("", naming)))
         heads_page = "header" in {tag, *names} and outer.element.article is None
         furniture = heads_page or tag in _FURNITURE_TAGS or not names.isdisjoint(_FURNITURE_WORDS)
         hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))

@@ -18,6 +18,10 @@ _KEY_LAYOUTS = {
 _ENCRYPTION_IDS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# The first byte of an OpenPGP secret key packet, in the old and the new format, and its versions.
+_PGP_SECRET_KEY_HEADS = (b"\x94", b"\x95", b"\x96", b"\xc5")
+_PGP_VERSIONS = (b"\x04", b"\x05", b"\x06")
+
 # The bytes that a token's signature has, by algorithm. RSA signatures are as long as their key.
 _SIGNATURE_BYTES = {
     "HS256": {32},
@@ -45,6 +49,9 @@ def private_key_format(data: bytes) -> str | None:
     """The encoding in which these bytes are exactly one private key, if there is one."""
     if data.startswith(_OPENSSH_MAGIC):
         return "openssh" if _is_openssh_key(data) else None
+    if data.startswith(_PGP_SECRET_KEY_HEADS):
+        packets = _pgp_packets(data)
+        return "openpgp" if packets and packets[0].startswith(_PGP_VERSIONS) else None
     outer = _der_fields(data) if data[:1] == bytes([_SEQUENCE]) else []
     fields = _der_fields(outer[0][1]) if len(outer) == 1 else []
     tags = bytes(tag for tag, _ in fields)
@@ -85,6 +92,25 @@ def _algorithm(identifier: bytes) -> bytes:
     return fields[0][1] if fields and fields[0][0] == _OBJECT_ID else b""
 
 
+def _pgp_packets(data: bytes) -> list[bytes]:
+    """The bodies of OpenPGP packets that fill the bytes exactly; none if they don't."""
+    bodies, position = [], 0
+    while position + 2 < len(data) and data[position] & 0x80:
+        head, first, second = data[position : position + 3]
+        if not head & 0x40:
+            start = position + 1 + (1 << (head & 3))
+            length = int.from_bytes(data[position + 1 : start], "big")
+        elif first < 192:
+            start, length = position + 2, first
+        elif first < 255:
+            start, length = position + 3, ((first - 192) << 8) + second + 192
+        else:
+            start, length = position + 6, int.from_bytes(data[position + 2 : position + 6], "big")
+        position = start + length
+        bodies.append(data[start:position])
+    return bodies if position == len(data) else []
+
+
 def _is_openssh_key(data: bytes) -> bool:
     """Cipher, key derivation and its options, a count of 1, then the public and private parts."""
     position = len(_OPENSSH_MAGIC)

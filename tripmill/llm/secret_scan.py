@@ -29,7 +29,10 @@ _BARE = {"access": re.compile("AKIA[A-Z0-9]{16,}"), "hex": re.compile("[0-9a-f]{
 
 # Line breaks may be escaped, as they are inside a JSON string.
 _BREAK = re.compile(r"(?:\s|\\[rn])+")
-_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([A-Za-z0-9+/=\s\\]+)-----END \1-----")
+_ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]+)-----([^-]+(?:-[^-]+)*)-----END \1-----")
+# Within armour: headers and a closing checksum, and the header of a key that is encrypted whole.
+_ARMOUR_NOTES = re.compile(r"^ *(?:[\w-]+: .*|=\S{4}\s*$)", re.MULTILINE)
+_CIPHER = re.compile(r"DEK-Info: [\w-]+-CBC,((?:[0-9A-F]{16}){1,2})\b")
 _ENCODED = re.compile(r"[\w+/-]{40,}(?:\r?\n[\w+/-]{40,})*(?:\r?\n[\w+/-]+)?={0,2}", re.ASCII)
 _LINE = re.compile(r"\S+")
 _HEX = re.compile("(?:[0-9A-Fa-f]{2}){32,}")
@@ -101,13 +104,21 @@ def _by_structure(text: str) -> Iterator[Secret]:
             yield Secret("signed_token", *match.span(), match.start(), algorithm)
     position = 0
     for match in _ARMOURED.finditer(text):
-        if encoding := private_key_format(from_base64(_BREAK.sub("", match[2]))):
+        if encoding := _armoured_format(match[2].replace("\\n", "\n")):
             yield from _unarmoured(text, position, match.start())
             yield Secret("private_key", *match.span(), match.start(), encoding)
             position = match.end()
     yield from _unarmoured(text, position, len(text))
 
 
+def _armoured_format(body: str) -> str | None:
+    """The encoding of the key in some armour. One that is encrypted whole must fill its blocks."""
+    data = from_base64(_BREAK.sub("", _ARMOUR_NOTES.sub("", body)))
+    if cipher := _CIPHER.search(body):
+        return "encrypted_pem" if data and len(data) % (len(cipher[1]) // 2) == 0 else None
+    return private_key_format(data)
+
+
 def _unarmoured(text: str, start: int, end: int) -> Iterator[Secret]:
     """Findings in bare runs of digits.
 
