@@ -2,6 +2,7 @@
 
 import html
 import re
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -67,6 +68,13 @@ def test_any_tag_soup_gives_a_trimmed_text(scraps):
     assert text == text.strip()
 
 
+@pytest.mark.parametrize("scrap", ["<a ", "<!--", '<a b="', "<b><div></b>"])
+def test_long_runs_of_broken_markup_take_no_longer_than_sound_markup(scrap):
+    started = time.process_time()
+    assert main_text(f"<article>{BODY}</article>{scrap * 30_000}") == STORY
+    assert time.process_time() - started < 10
+
+
 def test_odd_rows(spark):
     pages = [None, "", BODY, BODY, "<div>" * 20_000 + "deep 😀", f"<article>{BODY * 10_000}"]
     rows = table(spark, enumerate(pages), "page_id bigint, html string")

@@ -1,7 +1,7 @@
 """Reading HTML, however untidy, into a tree of block elements and the text that they hold."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -77,18 +77,28 @@ class _Open(NamedTuple):
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """The block elements and the visible text blocks, both in page order."""
     reader = _Reader()
-    # The standard parser refuses some marked sections, which browsers take for comments.
-    reader.feed(html.replace("<![", "<!-["))
+    reader.feed(_defused(html))
     reader.close()
     reader.end_block()
     return reader.elements, reader.blocks
 
 
+def _defused(html: str) -> str:
+    """Spare the standard parser what it refuses, or would search the whole page for each time.
+
+    Marked sections and comments that never close end at the next ``>``, and tags that never close
+    are text.
+    """
+    closed, mark, rest = html.replace("<![", "<!-[").rpartition("-->")
+    closed, mark, rest = (closed + mark + rest.replace("<!--", "<!")).rpartition(">")
+    return closed + mark + rest.replace("<", "&lt;")
+
+
 class _Reader(HTMLParser):
     def __init__(self):
         super().__init__()
         self.elements, self.blocks = [Element("")], []
-        self._open, self._open_tags = [_Open("", self.elements[0], False, False)], Counter()
+        self._open, self._depths = [_Open("", self.elements[0], False, False)], defaultdict(list)
         self._parts, self._link_chars, self._after_break = [], 0, False
 
     def handle_starttag(self, tag, attrs):
@@ -114,21 +124,23 @@ class _Reader(HTMLParser):
             element.article = element if tag == "article" else outer.element.article
             self.elements.append(element)
         in_link = outer.in_link or (tag == "a" and "href" in values)
+        self._depths[tag].append(len(self._open))
         self._open.append(_Open(tag, element, muted, in_link))
-        self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
-        if not self._open_tags[tag]:
+        if not self._depths[tag]:
             return
-        depth = next(at for at in reversed(range(len(self._open))) if self._open[at].tag == tag)
+        depth = self._depths[tag][-1]
         if tag in _BLOCKS and not self._open[depth - 1].muted:
             self.end_block()
         overlaps_block = self._open[depth].element is not self._open[-1].element
-        spares_inner = overlaps_block and tag not in _BLOCKS and tag not in _TEXTLESS
-        ended = slice(depth, depth + 1 if spares_inner else None)
-        for entry in self._open[ended]:
-            self._open_tags[entry.tag] -= 1
-        del self._open[ended]
+        if overlaps_block and tag not in _BLOCKS and tag not in _TEXTLESS:
+            # The blocks that began inside it stay open.
+            self._open[self._depths[tag].pop()] = self._open[depth - 1]._replace(tag="")
+            return
+        for entry in self._open[depth:]:
+            del self._depths[entry.tag][-1:]
+        del self._open[depth:]
 
     def handle_data(self, data):
         if not self._open[-1].muted:
