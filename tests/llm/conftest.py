@@ -3,7 +3,7 @@
 import pytest
 import tiktoken
 
-from tripmill.llm.bpe import SPLIT_PATTERN
+from tripmill.llm.pre_tokens import SPLIT_PATTERN
 from tripmill.llm.queries import BYTE_RANKS_FILE
 from tripmill.llm.vocabularies import read_ranks, vocabulary_path
 

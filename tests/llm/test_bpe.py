@@ -18,22 +18,16 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tripmill.errors import ConfigurationError
-from tripmill.llm.bpe import (
-    SPLIT_PATTERN,
-    decode_tokens,
-    encode_distinct_words,
-    encode_texts,
-    encode_word,
-    pre_tokens,
-)
+from tripmill.llm.bpe import decode_tokens, encode_distinct_words, encode_texts, encode_word
+from tripmill.llm.pre_tokens import SPLIT_PATTERN, pre_tokens
 from tripmill.llm.queries import token_round_trips
 
 TRICKY = st.text(" \n\t\xa0\u2003\x85\x1c\x00'stlrevA1².é汉😀", max_size=30) | st.text(max_size=10)
 
 
-@settings(max_examples=400, deadline=None)
-@given(st.lists(TRICKY, min_size=1, max_size=4))
-def test_cutting_at_spaces_first_changes_no_match(texts):
+@settings(max_examples=1500, deadline=None)
+@given(st.lists(TRICKY | st.text("'' lsre.", max_size=12), min_size=1, max_size=4))
+def test_texts_are_cut_exactly_as_the_pattern_cuts_them(texts):
     words = pre_tokens(pa.array(texts, pa.string()))
     found = pa.ListArray.from_arrays(words.starts, words.distinct.take(words.codes))
     assert found.to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]

@@ -14,7 +14,6 @@ from collections.abc import Mapping
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,12 +29,9 @@ from tripmill.llm.batches import (
     rows_per_slice,
 )
 from tripmill.llm.frames import among_most_frequent, row_key, spare_name, stored, text_of
+from tripmill.llm.pre_tokens import pre_tokens
 from tripmill.llm.vocabularies import require_broadcastable
 
-# The pre-tokens of the public byte-level vocabularies of about 50,000 ranks.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-_WORD = regex.compile(SPLIT_PATTERN)
 _LONGEST_BROADCAST_WORD = 24
 
 
@@ -72,11 +68,12 @@ def encode_texts(
 
     def reassemble(packed_texts: pa.Array, joined: pa.Array) -> pa.Array:
         (common_words, common_ids), words = common.value, pre_tokens(_unpack(packed_texts))
-        entries, rest = _entries(words, common_words)[words.codes], joined.flatten()
+        entries, codes, rest = _entries(words, common_words), words.codes.copy(), joined.flatten()
+        known = common_ids.take(pa.array(entries, mask=entries < 0))
         firsts = np.repeat(words.starts[:-1], pc.list_value_length(joined).fill_null(0).to_numpy())
-        entries[firsts + rest.field("position").to_numpy()] = len(common_ids) + np.arange(len(rest))
-        ids = pa.concat_arrays([common_ids, rest.field("ids").cast(common_ids.type)])
-        return joined_lists(ids.take(entries), words.starts)
+        codes[firsts + rest.field("position").to_numpy()] = len(known) + np.arange(len(rest))
+        ids = pa.concat_arrays([known, rest.field("ids").cast(known.type)])
+        return joined_lists(ids.take(codes), words.starts)
 
     key, packed, rare = (spare_name(docs, stem) for stem in ("row_key", "packed", "rare"))
     schema = f"key {keyed.schema['key'].dataType.simpleString()}, position int, word string"
@@ -165,26 +162,6 @@ def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return ids
 
 
-def pre_tokens(texts: pa.Array) -> Words:
-    """The matches of `SPLIT_PATTERN` in each text.
-
-    A match always begins at a space that stands next to a visible ASCII character. Texts are cut
-    there first, so the pattern runs over each distinct stretch only once.
-    """
-    bounds = offsets_of(pc.binary_length(texts).to_numpy())
-    content = b"".join(texts.cast(pa.binary()).to_pylist())
-    codes = np.frombuffer(content, np.uint8)
-    visible = (codes > 0x20) & (codes < 0x7F)
-    is_cut = np.zeros(len(codes) + 1, bool)
-    is_cut[1:-2] = (codes[1:-1] == 0x20) & (visible[:-2] | visible[2:])
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    buffers = pa.py_buffer(cuts), pa.py_buffer(content)
-    stretches = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-    cut = Words(stretches.dictionary, stretches.indices.to_numpy(), np.searchsorted(cuts, bounds))
-    return cut.split(_WORD.findall)
-
-
 def _entries(words: Words, listed: pa.Array) -> np.ndarray:
     """For each distinct word, its place in a long list, or -1. Only the short side is indexed."""
     codes = pc.index_in(listed, words.distinct).fill_null(-1).to_numpy()
