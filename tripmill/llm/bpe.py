@@ -77,7 +77,8 @@ def encode_texts(
 
     key, packed, rare = (spare_name(docs, stem) for stem in ("row_key", "packed", "rare"))
     schema = f"key {keyed.schema['key'].dataType.simpleString()}, position int, word string"
-    rare_ids = (
+    # Storing these frees their shuffles before the texts need room for theirs.
+    rare_ids = stored(
         rows_per_slice(keyed, explode_rare, schema)
         .join(lexicon.where(~is_common).hint("merge"), "word")
         .groupBy(F.col("key").alias(key))
