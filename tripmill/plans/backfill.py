@@ -4,6 +4,7 @@ import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from tripmill.plans.runs import Journal, RunLock
 from tripmill.plans.transform import transform_months
 from tripmill.schemas import SOURCE_MONTH
 from tripmill.sources.lake import Lake
-from tripmill.sources.tables import read_delivery
+from tripmill.sources.tables import read_delivery, read_table
 from tripmill.sources.workspace import small_frame
 
 log = logging.getLogger(__name__)
@@ -41,7 +42,8 @@ class Backfill:
 
     ``admit`` returns those of the given months that have a good file, and ``read_raw`` a table
     that holds their rows. Running again with the same ``run_id`` continues where the run stopped.
-    Months are loaded ``by_source``, which makes reruns safe, or else by pickup date.
+    Months are loaded ``by_source``, which makes reruns safe, or else by pickup date. Loads by date
+    into a lake without a warehouse start from the ``existing`` table.
     """
 
     def __init__(
@@ -51,9 +53,10 @@ class Backfill:
         admit: Callable[[list[str]], Collection[str]] = set,
         run_id: str | None = None,
         by_source: bool = True,
+        existing: DataFrame | None = None,
     ):
         self.lake = lake
-        self._by_source = by_source
+        self._load = load_months_by_source if by_source else partial(load_months, existing=existing)
         self.run_id = run_id or uuid.uuid4().hex
         self._read_raw = read_raw
         self._admit = admit
@@ -101,8 +104,7 @@ class Backfill:
         elif stage == "aggregate":
             self._journal.record(stage, aggregate_months(self.lake, months))
         else:
-            load = load_months_by_source if self._by_source else load_months
-            load(self.lake, months, self.receipt)
+            self._load(self.lake, months, self.receipt)
 
     def _report(self, months: list[str]) -> DataFrame:
         transformed, aggregated, loaded = map(self.finished, STAGES)
@@ -115,20 +117,24 @@ class Backfill:
         return small_frame(self.lake.spark, rows.values(), _REPORT)
 
 
-def _from_data_folder(lake: Lake, data_dir: str, by_source: bool) -> Backfill:
+def _from_data_folder(lake: Lake, data_dir: str, **options: Any) -> Backfill:
     raw = read_delivery(lake.spark, data_dir, "raw_trips")
     return Backfill(
         lake,
         read_raw=lambda months: raw,
         admit=lambda months: admitted_months(ingest_month_files(lake.spark, data_dir, months)),
-        by_source=by_source,
+        **options,
     )
 
 
 def backfill_year(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Backfill a data folder's year over its ``warehouse_hours`` by date; return the run report."""
-    lake = adopt_warehouse(spark, data_dir, lake_dir)
-    return _from_data_folder(lake, data_dir, by_source=False).run(months_of_year())
+    lake, existing = Lake(spark, lake_dir), read_table(spark, data_dir, "warehouse_hours")
+    backfill = _from_data_folder(lake, data_dir, by_source=False, existing=existing)
+    report = backfill.run(months_of_year())
+    # If no month got as far as its load, the lake has no warehouse yet.
+    adopt_warehouse(spark, data_dir, lake.root)
+    return report
 
 
 def rerun_backfill(
@@ -141,5 +147,5 @@ def rerun_backfill(
     lake = adopt_warehouse(spark, data_dir, lake_dir)
     months = months_of_year() if months is None else list(months)
     for order in (months, months[::-1]):
-        _from_data_folder(lake, data_dir, by_source=True).run(order)
+        _from_data_folder(lake, data_dir).run(order)
     return union_by_name([lake.warehouse_by_source.read([]), lake.served.read()])

@@ -30,12 +30,17 @@ log = logging.getLogger(__name__)
 _LOADED_NOTE = "aggregates"
 
 
-def load_months(lake: Lake, months: Iterable[str], receipt: str | None = None) -> MonthCounts:
+def load_months(
+    lake: Lake, months: Iterable[str], receipt: str | None = None, existing: DataFrame | None = None
+) -> MonthCounts:
     """For each month in turn, delete the rows dated in it and insert all rows of its file.
 
     The turns are worked out instead of being played: an inserted row survives unless the month it
     is dated in has a later turn. So any number of months take one write, which holds new rows
     only. With a ``receipt`` name, the counts are noted in the same version as the rows.
+
+    A lake without a warehouse starts from the ``existing`` table, if one is given. Its rows in the
+    loaded months are counted as deleted, but never copied.
     """
     months = checked_months(months)
     warehouse = lake.served_by_date()
@@ -43,7 +48,9 @@ def load_months(lake: Lake, months: Iterable[str], receipt: str | None = None) -
     rows = to_warehouse_types(lake.aggregated.read(months, ZONE_HOURS))
 
     deleted, verified, remaining = (dict.fromkeys(months, 0) for _ in range(3))
-    old_and_new = union_by_name([current.read(months), rows.where(warehouse.month.isin(months))])
+    adopted = current.read([]) if existing is None or current.number else existing
+    is_replaced = warehouse.month.isin(months)
+    old_and_new = union_by_name([current.read(months), adopted, rows]).where(is_replaced)
     origins = old_and_new.groupBy(SOURCE_MONTH, warehouse.month).count()
     for source, dated, count in origins.collect():
         comes_before_turn = source is None or months.index(source) < months.index(dated)
@@ -58,7 +65,8 @@ def load_months(lake: Lake, months: Iterable[str], receipt: str | None = None) -
         F.array_position(turns, warehouse.month) <= F.array_position(turns, F.col(SOURCE_MONTH))
     )
     notes = _load_notes(lake, current, months, receipt, counts)
-    _publish_verified(current.prepare(survivors, replace=months, notes=notes), remaining)
+    written = union_by_name([survivors, adopted.where(~is_replaced)])
+    _publish_verified(current.prepare(written, replace=months, notes=notes), remaining)
     return counts
 
 
@@ -131,9 +139,9 @@ def adopt_warehouse(spark: SparkSession, data_dir: str, lake_dir: str | None = N
 
 def load_warehouse(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Load the year of ``raw_trips`` over ``warehouse_hours``, in order; return the warehouse."""
-    lake, months = adopt_warehouse(spark, data_dir, lake_dir), months_of_year()
+    lake, months = Lake(spark, lake_dir), months_of_year()
     store_zone_hours(lake, read_clean_trips(spark, data_dir), months)
-    load_months(lake, months)
+    load_months(lake, months, existing=read_table(spark, data_dir, "warehouse_hours"))
     return lake.warehouse.read()
 
 
