@@ -3,7 +3,6 @@
 import random
 from collections.abc import Iterable
 
-import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +60,3 @@ def made_up_words(rng: random.Random, count: int, letters: str = "abcdefghijklmn
 def prose(seed: int, count: int, letters: str = "abcdefghijklmnop") -> str:
     """A line of made-up words."""
     return " ".join(made_up_words(random.Random(seed), count, letters))
-
-
-def run_sql(data_dir: str, name: str, sql: str) -> pa.Table:
-    """What DuckDB makes of a statement over one table of a data folder."""
-    with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return connection.sql(sql).to_arrow_table()

@@ -17,7 +17,7 @@ from tests.llm.corpora import (
     table,
     with_clashing_columns,
 )
-from tripmill.llm import jaccard, shingles
+from tripmill.llm import forest, shingles
 from tripmill.llm.components import component_roots
 from tripmill.llm.jaccard import drop_near_duplicates, jaccard_join
 from tripmill.llm.queries import near_duplicate_groups
@@ -72,7 +72,7 @@ def tangled_corpus(seed):
 def test_no_link_is_lost_however_the_work_is_cut(
     spark, monkeypatch, percent, width, tree_sets, hot_shingles
 ):
-    monkeypatch.setattr(jaccard, "TREE_SETS", tree_sets)
+    monkeypatch.setattr(forest, "TREE_SETS", tree_sets)
     monkeypatch.setattr(shingles, "MAX_HOT_SHINGLES", hot_shingles)
     monkeypatch.setattr(shingles, "BUCKET_SHINGLES", 1000)
     texts = tangled_corpus(tree_sets)
@@ -80,6 +80,14 @@ def test_no_link_is_lost_however_the_work_is_cut(
     assert in_order(joined) == brute_force(texts, percent, width)
 
 
+def test_connecting_crowded_homes_first_gives_the_same_components(spark, monkeypatch):
+    monkeypatch.setattr(forest, "TREE_SETS", 4)
+    texts = tangled_corpus(3)
+    joined = jaccard_join(documents(spark, texts), count_links=False)
+    expected = [{name: row[name] for name in joined.columns} for row in brute_force(texts)]
+    assert in_order(joined) == expected and "n_links" not in joined.columns
+
+
 def test_odd_texts_and_the_exact_threshold(spark):
     words, long = prose(1, 104).split(), prose(2, 200_000)
     texts = [" ".join(words[:size]) for size in (104, 79)] + [" ".join(words[26:])]

@@ -4,13 +4,12 @@ import random
 import re
 from collections import Counter
 
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpora import (
     documents,
     in_order,
     keeps_clashing_columns,
     prose,
-    run_sql,
     with_clashing_columns,
 )
 from tests.plans import final_plan
@@ -82,5 +81,5 @@ def test_an_empty_table(spark):
 
 def test_the_report_matches_its_sql_and_runs_no_python(spark, typical_dir):
     report = document_quality(spark, typical_dir)
-    assert_same_table(report, run_sql(typical_dir, "documents", DOCUMENT_QUALITY_SQL))
+    assert_same_table(report, run_sql(typical_dir, DOCUMENT_QUALITY_SQL))
     assert not any(word in final_plan(report) for word in ("Python", "Arrow", "Cartesian"))

@@ -6,14 +6,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from tests.comparison import assert_same_table
-from tests.llm.corpora import (
-    in_order,
-    keeps_clashing_columns,
-    run_sql,
-    table,
-    with_clashing_columns,
-)
+from tests.comparison import assert_same_table, run_sql
+from tests.llm.corpora import in_order, keeps_clashing_columns, table, with_clashing_columns
 from tripmill.errors import ConfigurationError, MissingInputError
 from tripmill.llm.queries import URL_VERDICTS_SQL, url_verdicts
 from tripmill.llm.urls import build_rule_index, filter_urls, find_rules
@@ -83,5 +77,5 @@ def test_empty_tables_and_misplaced_indexes(spark, tmp_path):
 
 
 def test_the_report_matches_its_sql(spark, typical_dir):
-    expected = run_sql(typical_dir, "pages", URL_VERDICTS_SQL)
+    expected = run_sql(typical_dir, URL_VERDICTS_SQL)
     assert_same_table(url_verdicts(spark, typical_dir), expected)

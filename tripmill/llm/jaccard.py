@@ -3,31 +3,20 @@
 1. Documents with equal sets form a class, for which its least id stands from then on.
 2. `shingles` puts every set into one global order. Sets that share too little with the whole
    corpus to have any partner drop out.
-3. The others are stored in trees of bounded size, with near copies side by side.
-4. `prefix_tree` joins each tree with itself, and with those trees whose sets have a token in common
-   with its own early enough to be the first of a link. No link is missed that way.
+3. `forest` stores the others in trees of bounded size, with near copies side by side, and pairs the
+   trees between which there can be a link.
+4. `prefix_tree` joins each pair of trees. Links are counted and merged there, and never listed.
 5. `components` connects what the single joins have found.
-
-Links are never listed. Within a group of near copies the comparisons still grow with the square of
-its distinct sets, as exact link counts demand, but each pair of trees is a task's row of its own.
 """
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.errors import ConfigurationError
 from tripmill.functions.columns import quoted
-from tripmill.functions.exact import quotient
-from tripmill.llm.batches import per_slice
-from tripmill.llm.components import component_roots
-from tripmill.llm.frames import join_spread, shuffle_partitions, spare_name, stored, text_of
-from tripmill.llm.prefix_tree import read_sets, summarize_links
+from tripmill.llm.forest import connect_sets, join_sets, roots_of
+from tripmill.llm.frames import join_spread, spare_name, stored, text_of
 from tripmill.llm.shingles import ordered_tokens, take_census
-from tripmill.operators.joins import join_lookup
-
-TREE_SETS = 512
-TREE_TOKENS = 2**17
 
 
 def jaccard_join(
@@ -35,6 +24,7 @@ def jaccard_join(
     *,
     percent: int = 75,
     width: int = 5,
+    count_links: bool = True,
     text: str = "text",
     id_column: str = "doc_id",
 ) -> DataFrame:
@@ -46,12 +36,15 @@ def jaccard_join(
     ``component_id`` is the least id that links lead to, and ``n_links`` counts linked documents,
     copies too. Shingles are compared by 64-bit hashes.
 
+    Counting links takes a comparison for every two distinct near copies, spread over many tasks.
+    Without ``count_links`` that column is left out, and a large group is connected in linear time.
+
     Ids are whole numbers. Rows that share one are a single document, with the text that sorts last,
     and rows without one are left out. A null or blank text has no shingle and no link. Other
     columns are ignored, and an empty table gives an empty one.
     """
     texts = docs.select(quoted(id_column).cast("bigint").alias("id"), text_of(text).alias("text"))
-    joined = _join(_one_row_per_id(texts, "id", "text"), percent, width)
+    joined = _join(_one_row_per_id(texts, "id", "text"), percent, width, count_links)
     return joined.withColumnRenamed("id", id_column)
 
 
@@ -69,7 +62,8 @@ def drop_near_duplicates(
     """
     doc_id, copy = quoted(id_column).cast("bigint"), spare_name(docs, "copy")
     unique = _one_row_per_id(docs, id_column, text)
-    joined = _join(unique.select(doc_id.alias("id"), text_of(text).alias("text")), percent, width)
+    texts = unique.select(doc_id.alias("id"), text_of(text).alias("text"))
+    joined = _join(texts, percent, width, count_links=False)
     copies = joined.where("id != component_id").select(F.col("id").alias(copy))
     kept = unique.join(copies.hint("merge"), doc_id == F.col(copy), "anti")
     return kept.union(docs.where(doc_id.isNull()))
@@ -84,7 +78,7 @@ def _one_row_per_id(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     return by_id.agg(F.max_by(F.struct("*"), text_of(text)).alias("row")).select("row.*")
 
 
-def _join(texts: DataFrame, percent: int, width: int) -> DataFrame:
+def _join(texts: DataFrame, percent: int, width: int, count_links: bool) -> DataFrame:
     if percent not in range(1, 101) or width < 1:
         raise ConfigurationError("percent must be a whole number from 1 to 100, and width positive")
     census = take_census(texts, width)
@@ -95,78 +89,20 @@ def _join(texts: DataFrame, percent: int, width: int) -> DataFrame:
     )
     sets = ordered_tokens(texts, census, width).join(classes.drop("digest").hint("merge"), "id")
     hopeful = stored(sets.where(100 * F.col("remaining")[0] >= percent * F.col("size")))
-    found = stored(_join_trees(_with_tree(hopeful), percent))
+    found = (join_sets if count_links else connect_sets)(hopeful, percent)
 
-    links = found.where("least < id").selectExpr("id AS node", "least AS parent")
-    roots = component_roots(links).selectExpr("node AS id", "parent")
     partners = found.groupBy("id").agg(F.sum("partners").alias("partners"))
     verdicts = (
-        classes.join(roots.hint("merge"), "id", "left")
+        classes.join(roots_of(found).hint("merge"), "id", "left")
         .join(partners.hint("merge"), "id", "left")
         .selectExpr(
-            "digest", "coalesce(parent, id) AS root", "copies - 1 + coalesce(partners, 0) AS links"
+            "digest", "coalesce(root, id) AS root", "copies - 1 + coalesce(partners, 0) AS links"
         )
     )
-    return join_spread(census.sets, verdicts, "digest", spread_by="id").selectExpr(
+    result = join_spread(census.sets, verdicts, "digest", spread_by="id").selectExpr(
         "id",
         "size AS n_shingles",
         "coalesce(root, id) AS component_id",
         "coalesce(links, 0) AS n_links",
     )
-
-
-def _with_tree(sets: DataFrame) -> DataFrame:
-    """Give the sets of one home the same ``tree``, or several if they would overfill it."""
-    load = F.greatest(F.size("tokens"), F.lit(TREE_TOKENS // TREE_SETS))
-    crowded = sets.groupBy("home").agg(F.ceil(F.sum(load) / TREE_TOKENS).alias("trees"))
-    sized = join_lookup(sets, crowded.where("trees > 1"), ["home"], "left")
-    part = F.pmod(F.xxhash64("id"), F.coalesce("trees", F.lit(1)))
-    return sized.withColumn("tree", F.xxhash64("home", part)).drop("home", "trees")
-
-
-def _tree_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of a ``tree`` and an ``other`` between which there may be a link.
-
-    From the first token that two sets share, at most its remaining weight can overlap. That limits
-    how far into a set this token can lie, and how large a partner the set can reach from there.
-    """
-    entries = F.arrays_zip(F.col("tokens").alias("token"), "remaining")
-    early = F.filter(entries, lambda entry: 100 * entry["remaining"] >= percent * F.col("size"))
-    reach = quotient((100 + percent) * F.col("remaining"), percent) - F.col("size")
-    openings = (
-        sets.select("tree", "size", F.inline(early))
-        .groupBy("token", "tree")
-        .agg(F.min("size").alias("least"), F.max(reach).alias("reach"))
-    )
-    others = openings.toDF("token", "other", "other_least", "other_reach")
-    return (
-        openings.join(others.hint("merge"), "token")
-        .where("tree < other AND least <= other_reach AND other_least <= reach")
-        .select("tree", "other")
-        .distinct()
-    )
-
-
-def _join_trees(sets: DataFrame, percent: int) -> DataFrame:
-    """Per join of trees and linked set: its ``id``, the ``least`` id it reaches, ``partners``."""
-    member = F.struct("id", "size", "copies", "tokens", "remaining")
-    trees = sets.groupBy("tree").agg(F.collect_list(member).alias("members"))
-    between = (
-        _tree_pairs(sets, percent)
-        .join(trees.hint("merge"), "tree")
-        .join(trees.toDF("other", "visitors").hint("merge"), "other")
-    )
-    joins = between.unionByName(trees.where(F.size("members") > 1), allowMissingColumns=True)
-
-    def summarize(members: pa.Array, visitors: pa.Array) -> list:
-        return [
-            summarize_links(
-                read_sets(own.values), read_sets(other.values) if other.is_valid else None, percent
-            )
-            for own, other in zip(members, visitors, strict=True)
-        ]
-
-    kind = "array<struct<id: bigint, least: bigint, partners: bigint>>"
-    summary = per_slice(summarize, kind, F.col("members"), F.col("visitors"))
-    spread = joins.repartition(shuffle_partitions(sets), "tree", "other")
-    return spread.select(summary.alias("summary")).select(F.inline("summary"))
+    return result if count_links else result.drop("n_links")

@@ -44,18 +44,17 @@ def read_sets(rows: pa.StructArray) -> Sets:
     return Sets(*numbers, offsets_of(pc.list_value_length(rows.field("tokens")).to_numpy()), *lists)
 
 
-def summarize_links(stored: Sets, visitors: Sets | None, percent: int) -> list[tuple[int, ...]]:
+def summarize_links(stored: Sets, visitors: Sets, percent: int) -> list[tuple[int, ...]]:
     """For each linked set: its id, the least id that it reaches here, and its partners' copies.
 
     Without visitors, the stored sets are joined with each other. Links are counted and merged as
     they are found, so the result has one entry per set even if all are linked with all.
     """
-    walkers = stored if visitors is None else visitors
-    ids = stored.ids if visitors is None else np.r_[stored.ids, visitors.ids]
+    walkers, ids = visitors if len(visitors.ids) else stored, np.r_[stored.ids, visitors.ids]
     first_walker = len(ids) - len(walkers.ids)
     least, partners = ids.copy(), np.zeros(len(ids), np.int64)
     for member, found in find_links(stored, walkers, percent):
-        if visitors is None:
+        if walkers is stored:
             found = found[found < member]
         partners[member] += walkers.copies[found].sum()
         partners[first_walker + found] += stored.copies[member]

@@ -124,11 +124,12 @@ def ordered_tokens(texts: DataFrame, census: Census, width: int) -> DataFrame:
     def gather(parcels: pa.Table) -> pa.Table:
         return _token_lists(*_unpacked(parcels, "owner", "token", "weight", "leader"))
 
-    posted = "bucket bigint, shingle binary, owner binary"
-    held = "bucket bigint, owner binary, token binary, weight binary, leader binary"
+    posted = "bucket int, shingle binary, owner binary"
+    held = "bucket int, owner binary, token binary, weight binary, leader binary"
     lists = "id bigint, home bigint, tokens array<bigint>, remaining array<bigint>"
     return (
         rows_per_slice(texts.select("text", "id"), post, posted)
+        .repartitionById(buckets, "bucket")
         .groupBy("bucket")
         .applyInArrow(merge, held)
         .groupBy("bucket")
@@ -218,7 +219,7 @@ def _parcels(route: np.ndarray, buckets: int, **columns: np.ndarray) -> pa.Recor
     bucket = (_scrambled(route) % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
     firsts = run_starts(bucket[order])
-    parcels = {"bucket": pa.array(bucket[order[firsts]], pa.int64())}
+    parcels = {"bucket": pa.array(bucket[order[firsts]], pa.int32())}
     for name, values in columns.items():
         shares = (values[order[start:end]] for start, end in pairwise([*firsts, len(order)]))
         parcels[name] = pa.array([share.tobytes() for share in shares], pa.binary())
