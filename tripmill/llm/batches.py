@@ -24,6 +24,8 @@ def slices(columns: Sequence[pa.Array], limit: int) -> Iterator[list[pa.Array]]:
     before = np.cumsum(measure(columns[0]).fill_null(0).to_numpy()) // limit
     for start, end in pairwise([*run_starts(before), len(before)]):
         yield [column[start:end] for column in columns]
+    # Spark keeps its workers for later tasks, and each would hold on to the most it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def per_slice(
@@ -69,6 +71,14 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.r_[0, np.cumsum(lengths, dtype=np.int64)]
 
 
+def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each run of values; 0 for an empty one."""
+    filled = np.flatnonzero(np.diff(offsets))
+    sums = np.zeros(len(offsets) - 1, values.dtype)
+    sums[filled] = np.add.reduceat(values, offsets[filled])
+    return sums
+
+
 def joined_lists(lists: pa.Array, starts: np.ndarray) -> pa.ListArray:
     """One list for each run of lists, holding all their items."""
     offsets = offsets_of(pc.list_value_length(lists).to_numpy())
@@ -91,10 +101,7 @@ class Words(NamedTuple):
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum over its words of a value that is given per distinct word."""
-        filled = np.flatnonzero(np.diff(self.starts))
-        sums = np.zeros(len(self.starts) - 1, values.dtype)
-        sums[filled] = np.add.reduceat(values[self.codes], self.starts[filled])
-        return sums
+        return run_sums(values[self.codes], self.starts)
 
     def split(self, into_pieces: Callable[[str], list[str]]) -> "Words":
         """The same texts with each word replaced by its pieces."""

@@ -20,19 +20,14 @@ from pyspark.sql import functions as F
 
 from tripmill.errors import ConfigurationError
 from tripmill.functions.columns import quoted
-from tripmill.llm.batches import (
-    SLICE_BYTES,
-    Words,
-    joined_lists,
-    offsets_of,
-    per_slice,
-    rows_per_slice,
-)
+from tripmill.llm.batches import Words, joined_lists, offsets_of, per_slice, rows_per_slice
 from tripmill.llm.frames import among_most_frequent, row_key, spare_name, stored, text_of
 from tripmill.llm.pre_tokens import pre_tokens
 from tripmill.llm.vocabularies import require_broadcastable
 
 _LONGEST_BROADCAST_WORD = 24
+# Compressed bytes or ids per slice. Each stands for about three bytes of text.
+_SLICE_ITEMS = 2**19
 
 
 def encode_texts(
@@ -85,7 +80,7 @@ def encode_texts(
         .agg(F.collect_set(F.struct("position", "ids")).alias(rare))
     )
     travelling = docs.withColumns({key: row_key(id_column, content), packed: _packed(content)})
-    ids = per_slice(reassemble, "array<int>", F.col(packed), F.col(rare), limit=SLICE_BYTES // 3)
+    ids = per_slice(reassemble, "array<int>", F.col(packed), F.col(rare), limit=_SLICE_ITEMS)
     return (
         travelling.drop(text)
         .join(rare_ids.hint("merge"), key, "left")
@@ -114,7 +109,7 @@ def decode_tokens(
         pieces = pa.ListArray.from_arrays(offsets, shared.value.take(known), mask=lists.is_null())
         return pc.binary_join(pieces, b"")
 
-    return rows.withColumn("decoded", per_slice(decode, "binary", quoted(ids), limit=2**20))
+    return rows.withColumn("decoded", per_slice(decode, "binary", quoted(ids), limit=_SLICE_ITEMS))
 
 
 def encode_distinct_words(texts: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:

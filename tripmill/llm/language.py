@@ -18,7 +18,14 @@ from pyspark.sql import functions as F
 
 from tripmill.errors import ConfigurationError
 from tripmill.functions.columns import quoted
-from tripmill.llm.batches import Words, offsets_of, per_slice, rows_per_slice, split_at_spaces
+from tripmill.llm.batches import (
+    Words,
+    offsets_of,
+    per_slice,
+    rows_per_slice,
+    run_sums,
+    split_at_spaces,
+)
 from tripmill.llm.frames import stored, text_of, with_fields
 from tripmill.operators.joins import join_lookup
 
@@ -116,12 +123,12 @@ def identify_languages(docs: DataFrame, model: DataFrame, *, text: str = "text")
         scorer, words = Scorer(*shared.value), _words(texts)
         found = [_evidence(scorer, word) for word in words.distinct.to_pylist()]
         sizes, lengths = np.array([len(item) for item in found], np.int64), np.diff(words.starts)
-        evidence = Words(None, np.fromiter(chain.from_iterable(found), np.int64), offsets_of(sizes))
+        evidence = np.fromiter(chain.from_iterable(found), np.int64)
         means = np.zeros((len(scorer.gains) + 1, len(texts)))
         for mean, (numbers, gains) in zip(means, scorer.gains.values(), strict=False):
             by_feature = np.zeros(len(scorer.words) + len(scorer.grams))
             by_feature[numbers] = gains
-            by_word = evidence.totals(by_feature) / np.maximum(sizes, 1)
+            by_word = run_sums(by_feature[evidence], offsets_of(sizes)) / np.maximum(sizes, 1)
             mean += words.totals(by_word) / np.maximum(lengths, 1)
         best = np.where(lengths > 0, means.argmax(axis=0), len(scorer.gains))
         score = (best < len(scorer.gains)) / np.exp(means - means.max(axis=0)).sum(axis=0)

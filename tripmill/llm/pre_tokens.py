@@ -27,8 +27,9 @@ def pre_tokens(texts: pa.Array) -> Words:
     joined, bounds = "".join(strings), offsets_of(list(map(len, strings)))
     cuts = _match_starts(np.frombuffer(joined.encode("utf-32-le"), "<u4"), bounds)
     content = joined.encode()
-    begins_character = np.frombuffer(content + b" ", np.uint8) & 0xC0 != 0x80
-    buffers = pa.py_buffer(np.flatnonzero(begins_character)[cuts]), pa.py_buffer(content)
+    further_bytes = np.flatnonzero(np.frombuffer(content, np.uint8) & 0xC0 == 0x80)
+    shifts = np.searchsorted(further_bytes - np.arange(len(further_bytes)), cuts, side="right")
+    buffers = pa.py_buffer(cuts + shifts), pa.py_buffer(content)
     words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
     starts = np.searchsorted(cuts, bounds)
     return Words(words.dictionary.cast(pa.string()), words.indices.to_numpy(), starts)
