@@ -20,10 +20,12 @@ from tripmill.llm.prefix_tree import read_sets, summarize_links
 from tripmill.operators.joins import join_lookup
 
 TREE_SETS = 512
-TREE_TOKENS = 2**17
 # A home of more trees than this is worth connecting before the join proper.
 CROWDED_TREES = 8
 
+_SMALL_TREE_SETS = 64
+# A set with more tokens than this takes the room of several.
+_SET_TOKENS = 256
 _MEMBER = ("id", "size", "copies", "tokens", "remaining")
 
 
@@ -63,9 +65,14 @@ def _tree(home: str, part: Column) -> Column:
 
 
 def _planted(sets: DataFrame) -> DataFrame:
-    """Add each set's ``tree``, and the number of ``trees`` of its home."""
-    load = F.greatest(F.size("tokens"), F.lit(TREE_TOKENS // TREE_SETS))
-    needed = sets.groupBy("home").agg(F.ceil(F.sum(load) / TREE_TOKENS).alias("trees"))
+    """Add each set's ``tree``, and the number of ``trees`` of its home.
+
+    Large trees save shuffling, but one that exceeds a task's share of all sets leaves others idle.
+    """
+    share = sets.count() // shuffle_partitions(sets)
+    capacity = min(max(share, _SMALL_TREE_SETS), TREE_SETS)
+    load = F.greatest(F.size("tokens"), F.lit(_SET_TOKENS))
+    needed = sets.groupBy("home").agg(F.ceil(F.sum(load) / (capacity * _SET_TOKENS)).alias("trees"))
     sized = join_lookup(sets, needed.where("trees > 1"), ["home"], "left").fillna({"trees": 1})
     return sized.withColumn("tree", _tree("home", F.pmod(F.xxhash64("id"), F.col("trees"))))
 
