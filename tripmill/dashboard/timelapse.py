@@ -121,8 +121,10 @@ def draw_timelapse(
 
 def _write_images(frames: DataFrame, folder: Folder, size: int) -> None:
     """Spark colours the pixels and lines them up, so finished lines only need their wrapping."""
+    # A few zones have most of the trips. The root keeps the others from all looking alike.
+    depth = F.sqrt("intensity")
     channels = (
-        F.lpad(F.hex(F.round(quiet + (busy - quiet) * F.col("intensity")).cast("int")), 2, "0")
+        F.lpad(F.hex(F.round(quiet + (busy - quiet) * depth).cast("int")), 2, "0")
         for quiet, busy in zip(_QUIET, _BUSY, strict=True)
     )
     colour = F.when(F.isnull("zone_id"), _BACKGROUND).otherwise(F.concat(*channels))
