@@ -40,8 +40,8 @@ def encode_texts(
 ) -> DataFrame:
     """Replace the text column by ``token_ids``. Special tokens get no special treatment.
 
-    Up to ``broadcast_words`` words of at most 24 bytes are broadcast; that changes the cost but not
-    the result. Texts cross one shuffle, compressed, to meet the ids of their other words.
+    Up to ``broadcast_words`` repeated words of at most 24 bytes are broadcast, which changes only
+    the cost. Texts cross one shuffle, compressed, to meet the ids of their other words.
 
     Every row comes back with its other columns, repeated rows and null or repeated ids included.
     Null and empty texts have no ids. A column named ``token_ids`` is replaced.
@@ -49,8 +49,8 @@ def encode_texts(
     content = text_of(text)
     keyed = docs.select(content.alias("text"), row_key(id_column, content).alias("key"))
     lexicon = encode_distinct_words(keyed.select("text"), ranks)
-    is_short = F.octet_length("word") <= _LONGEST_BROADCAST_WORD
-    is_common = is_short & among_most_frequent(lexicon.where(is_short), "count", broadcast_words)
+    eligible = (F.col("count") > 1) & (F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
+    is_common = eligible & among_most_frequent(lexicon.where(eligible), "count", broadcast_words)
     table = lexicon.where(is_common).select("word", "ids").toArrow()
     common = docs.sparkSession.sparkContext.broadcast([part.combine_chunks() for part in table])
 
