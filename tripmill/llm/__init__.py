@@ -2,6 +2,9 @@
 
 Nothing else in the library imports this package. Its functions travel to the executors inside
 their tasks, so executors need its third-party packages but not the library itself.
+
+Operators that gather something from the whole corpus read their input more than once. Give them a
+stored table, or a plan that yields the same rows every time.
 """
 
 import sys

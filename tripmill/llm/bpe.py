@@ -5,7 +5,8 @@ together, and each is encoded. Their ids are then joined back and put in order b
 
 The commonest words are the hot keys of that join and make up nearly all of its rows. A bounded
 number of them is therefore broadcast and joined where the texts are. Only the others are exploded
-into rows with their positions, and joined by a shuffle.
+into rows with their positions, and joined by a shuffle, in which adaptive execution splits any key
+that is still hot.
 """
 
 import heapq
@@ -96,6 +97,7 @@ def decode_tokens(
 
     Ids are joined to the broadcast table of token bytes, in which an id is the row number, so
     nothing is shuffled. The result is null if the list is, or if it holds a null or unknown id.
+    Every row comes back, repeated ones too, and an empty list gives no bytes.
     """
     require_broadcastable(range(max(ranks.values())))
     tokens = dict(zip(ranks.values(), ranks, strict=True))
