@@ -33,6 +33,8 @@ CHATTER = "<p>I think, on the whole, and with respect, that this is, as ever, qu
         f"<table><tr><td><ul>{LINKS}</ul><td>{BODY}</table>",
         f"<title>T</title><style>p{{}}</style><script>a='</p>'</script><!-- x -->{BODY}<p hidden>x",
         f"<div class='page with-sidebar'><div class='tag-social'>{BODY}</div><aside>{CHATTER}",
+        f"<div>{BODY}</div><div><div><h3>12 Comments</h3></div>{CHATTER}</div>",
+        f"<article>{BODY}<section><h2>Kommentare (3)</h2>{CHATTER}</section></article>",
         f"{FIRST}<br> <br>{SECOND}",
     ],
 )
@@ -48,6 +50,7 @@ def test_only_the_story_is_kept(page):
         (f"<div><p>{FIRST}<p><a href=x>Source</a></div>", f"{FIRST}|Source"),
         (f"<form><div class='has-sidebar'><h1>T</h1>{BODY}</div></form>", f"T|{STORY}"),
         (f"<article class=sponsored><h1>T</h1>{BODY}</article><aside>{CHATTER}", f"T|{STORY}"),
+        (f"<article><p>{FIRST}<h2>Comments</h2><p>{SECOND}", f"{FIRST}|Comments|{SECOND}"),
         ("<div><p>a <span class=ad>Buy</span><button>Go</button>b<p>a b</div>", "a b|a b"),
         ("<div><i>x</i><div><p>one</div></div><nav>y</nav><![odd]>", "x|one"),
         (f"<nav>Home</nav><ul>{LINKS}</ul>", ""),

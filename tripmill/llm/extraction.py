@@ -5,6 +5,7 @@ the further up they are. A container's points are discounted by the share of its
 links. The best container is kept, with those of its siblings that look like more of the same.
 """
 
+import re
 from collections import Counter
 from typing import NamedTuple
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.batches import per_text
 from tripmill.llm.frames import text_of
-from tripmill.llm.html_tree import PARAGRAPHS, Block, Element, parse_page
+from tripmill.llm.html_tree import HEADINGS, PARAGRAPHS, Block, Element, parse_page
 
 _COMMAS = ",\N{ARABIC COMMA}\N{IDEOGRAPHIC COMMA}\N{FULLWIDTH COMMA}"
 _ANCESTOR_SHARES = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
@@ -26,6 +27,13 @@ _CONTENT_WORDS = frozenset("article main content post entry story".split())
 _SELF_CONTAINED = frozenset(("article", "main"))
 _PARTS = (PARAGRAPHS - {"td"}) | {*"ul ol dl blockquote figure hgroup table thead tbody tr".split()}
 
+# Headings of reader comments in English, German, French and Spanish, perhaps with their number.
+_COMMENTS_HEADING = re.compile(
+    r"[\d\W]*(?:(?:reader )?comments?|replies|leave a reply|kommentare?|commentaires?|comentarios?)"
+    r"[\d\W]*",
+    re.IGNORECASE,
+)
+
 
 class _Tally(NamedTuple):
     """Per element: the characters below it, those in links, and the points passed up to it."""
@@ -99,13 +107,28 @@ def _without_furniture(elements: list[Element], blocks: list[Block]) -> list[Blo
         has_story = element.tag == "article" or 2 * chars[element] > chars[elements[0]]
         if (headlines[element] and has_story) or element.tag == "main" or element in frames:
             frames.update((element, element.parent))
-    dropped = set()
+    dropped = _comment_sections(blocks) - frames
     for element in elements:
         if element.parent in dropped or (element.is_furniture and element not in frames):
             dropped.add(element)
     return [block for block in blocks if block.element not in dropped]
 
 
+def _comment_sections(blocks: list[Block]) -> set[Element]:
+    """The containers that open with a heading for comments, whatever their names."""
+    sections, begun = set(), {None}
+    for number, block in enumerate(blocks):
+        opened, element = [], block.element
+        while element not in begun:
+            opened.append(element)
+            element = element.parent
+        begun.update(opened)
+        heads_container = number and len(opened) > 1 and block.element.tag in HEADINGS - {"h1"}
+        if heads_container and _COMMENTS_HEADING.fullmatch(block.text):
+            sections.update(opened)
+    return sections
+
+
 def _tally(elements: list[Element], blocks: list[Block]) -> _Tally:
     points = Counter()
     for block in blocks:
