@@ -80,7 +80,8 @@ def remove_frequent_lines(
         .agg(F.count_distinct("key.content").alias("documents"))
         .where(F.col("documents") > max_documents)
     )
-    removals = (
+    # Against a stored side, adaptive execution can split the join of a much repeated row.
+    removals = stored(
         join_lookup(lines, frequent.select("line"), ["line"], "semi")
         .groupBy(F.col("key").alias(key))
         .agg(F.collect_set("number").alias(numbers))
