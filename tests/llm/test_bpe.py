@@ -1,11 +1,13 @@
 """Byte-level BPE, against the tiktoken library and by exact round trips."""
 
 import hashlib
+import sys
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 import regex
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -22,7 +24,9 @@ from tripmill.llm.bpe import decode_tokens, encode_distinct_words, encode_texts,
 from tripmill.llm.pre_tokens import SPLIT_PATTERN, pre_tokens
 from tripmill.llm.queries import token_round_trips
 
-TRICKY = st.text(" \n\t\xa0\u2003\x85\x1c\x00'stlrevA1².é汉😀", max_size=30) | st.text(max_size=10)
+# Pattern engines disagree on the characters that Unicode has added last.
+ESTABLISHED = st.text(st.characters(exclude_categories=("Cn", "Cs")), max_size=10)
+TRICKY = st.text(" \n\t\xa0\u2003\x85\x1c\x00'stlrevA1².é汉😀", max_size=30) | ESTABLISHED
 
 
 @settings(max_examples=1500, deadline=None)
@@ -33,6 +37,16 @@ def test_texts_are_cut_exactly_as_the_pattern_cuts_them(texts):
     assert found.to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]
 
 
+@pytest.mark.parametrize(("member", "kind"), [("a", r"\p{L}"), ("1", r"\p{N}"), ("\n", r"\s")])
+def test_every_code_point_is_of_the_kind_that_the_library_gives_it(member, kind):
+    characters = [chr(n) for n in range(sys.maxunicode + 1) if n not in range(0xD800, 0xE000)]
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    sieve = tiktoken.Encoding("kind", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+    words = pre_tokens(pa.array([member + character for character in characters]))
+    attached = pa.array(characters).filter(words.starts[1:] - words.starts[:-1] == 1)
+    assert "".join(attached.to_pylist()) == sieve.decode(sieve.encode_ordinary("".join(characters)))
+
+
 @settings(max_examples=400, deadline=None)
 @given(word=st.text("aeinst", min_size=1, max_size=40) | st.text("-=*.😀", min_size=1, max_size=70))
 def test_a_word_is_merged_as_by_the_library(ranks, library_encoding, word):

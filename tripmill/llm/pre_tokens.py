@@ -8,7 +8,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 from tripmill.llm.batches import Words, offsets_of
 
@@ -16,9 +16,8 @@ from tripmill.llm.batches import Words, offsets_of
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-# A character's kind is the number of the group that it matches.
-_KIND = regex.compile(r"(\s)|(\p{L})|(\p{N})|(.)")
-_BLANK = 1
+_OTHER, _BLANK, _LETTER, _NUMBER = range(4)
+_WHITE_SPACE = r"[\t-\r\x85\p{Z}]"
 
 
 def pre_tokens(texts: pa.Array) -> Words:
@@ -57,7 +56,15 @@ def _match_starts(points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def _kinds(points: np.ndarray) -> np.ndarray:
-    table = np.zeros(sys.maxunicode + 1, np.uint8)
-    for point in (*range(0x80), *np.unique(points[points >= 0x80])):
-        table[point] = _KIND.match(chr(point)).lastindex
+    """Classify by Arrow's Unicode tables. Those of ``regex`` have letters that tiktoken lacks."""
+    used = np.r_[np.arange(0x80), np.unique(points[points >= 0x80])]
+    characters = pa.array(map(chr, used), pa.string())
+    classes = {
+        _BLANK: pc.match_substring_regex(characters, _WHITE_SPACE),
+        _LETTER: pc.utf8_is_alpha(characters),
+        _NUMBER: pc.utf8_is_numeric(characters),
+    }
+    table = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    for kind, members in classes.items():
+        table[used[np.asarray(members)]] = kind
     return table[points]
