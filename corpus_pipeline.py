@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.llm.bpe import encode_texts
-from tripmill.llm.frames import stored
+from tripmill.llm.frames import stored, with_stored_order
 from tripmill.llm.jaccard import drop_near_duplicates
 from tripmill.llm.language import identify_languages, train_language_model
 from tripmill.llm.mixing import mix_sources, tempered_weights
@@ -51,8 +51,12 @@ def balance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def encode_to_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace the text of every drawn document by its ``token_ids`` and their number."""
-    encoded = encode_texts(docs.select(*DOCUMENTS), read_ranks(vocabulary_path(BYTE_RANKS_FILE)))
+    """Replace the text of every drawn document by its ``token_ids`` and their number.
+
+    Encoding shuffles the rows, so each gets its ``position`` in the mixture: the order to train in.
+    """
+    drawn = with_stored_order(docs.select(*DOCUMENTS), "position")
+    encoded = encode_texts(drawn, read_ranks(vocabulary_path(BYTE_RANKS_FILE)))
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("bigint"))
 
 

@@ -7,6 +7,7 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import documents, in_order, prose, with_clashing_columns
 from tripmill.llm.frames import stored
+from tripmill.llm.mixing import mix_sources, tempered_weights
 from tripmill.llm.queries import DOCUMENTS
 
 NORTH, SOUTH = "abcdefgh", "stuvwxyz"
@@ -69,6 +70,15 @@ def test_every_drawn_document_is_encoded(results, library_encoding):
     assert [row["token_ids"] for row in results["bpe_encoding"]] == expected
 
 
+def test_the_tokens_can_be_read_in_the_order_of_the_schedule(spark):
+    docs = documents(spark, map(str, range(60)), source=["large"] * 50 + ["small"] * 10)
+    scheduled = in_order(mix_sources(docs, tempered_weights(docs)), "position")
+    mixture = stored(corpus_pipeline.balance_sources(spark, docs, ""))
+    encoded = in_order(corpus_pipeline.encode_to_tokens(spark, mixture, ""), "position")
+    assert [row["doc_id"] for row in encoded] == [row["doc_id"] for row in scheduled]
+    assert [row["position"] for row in encoded] == list(range(60))
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))

@@ -2,10 +2,13 @@
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.columns import quoted
+from tripmill.operators.joins import join_lookup
+from tripmill.operators.ranking import with_positions
 from tripmill.session import tuned
 from tripmill.sources.workspace import materialized
 
@@ -55,6 +58,29 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialized(rows)
 
 
+def with_stored_order(rows: DataFrame, name: str) -> DataFrame:
+    """Add each row's place among Parquet files, from 0: by file name, then as the file holds it.
+
+    Spark reads files in any order, so this is how the order of a sorted table is recovered. Rows
+    that a filter has taken out leave gaps. Rows that come from anything but a Parquet scan are
+    stored first. Only one number per file is shuffled. A column of that name is replaced.
+    """
+
+    def locate(scan: DataFrame) -> DataFrame:
+        origin = scan.metadataColumn("_metadata")
+        file, index = origin["file_path"].alias("file"), origin["row_index"].alias("index")
+        return scan.drop(name).select(F.struct("*").alias("row"), file, index)
+
+    try:
+        located = locate(rows)
+    except AnalysisException:
+        located = locate(stored(rows))
+    sizes = located.groupBy("file").agg((F.max("index") + 1).alias("size"))
+    offsets = with_positions(sizes, [], ["file"]).select("file", "before")
+    place = F.col("before") + F.col("index")
+    return join_lookup(located, offsets, ["file"]).select("row.*", place.alias(name))
+
+
 def join_spread(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left-join a lookup that may be as large as the rows, although one key holds most of them.
 
