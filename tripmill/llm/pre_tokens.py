@@ -1,11 +1,9 @@
-"""Cutting texts as `SPLIT_PATTERN` does, for all characters of a slice at once.
+"""Cutting texts as `SPLIT_PATTERN` does, for all bytes of a slice at once.
 
 Whether a match begins at a character depends only on its own kind and those of its neighbours, and
 on the few contractions. Array operations tell that several times faster than the pattern can.
 """
 
-import sys
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,49 +20,60 @@ _WHITE_SPACE = r"[\t-\r\x85\p{Z}]"
 
 def pre_tokens(texts: pa.Array) -> Words:
     """The matches of `SPLIT_PATTERN` in each text."""
-    strings = texts.to_pylist()
-    joined, bounds = "".join(strings), offsets_of(list(map(len, strings)))
-    cuts = _match_starts(np.frombuffer(joined.encode("utf-32-le"), "<u4"), bounds)
-    content = joined.encode()
-    further_bytes = np.flatnonzero(np.frombuffer(content, np.uint8) & 0xC0 == 0x80)
-    shifts = np.searchsorted(further_bytes - np.arange(len(further_bytes)), cuts, side="right")
-    buffers = pa.py_buffer(cuts + shifts), pa.py_buffer(content)
-    words = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
-    starts = np.searchsorted(cuts, bounds)
-    return Words(words.dictionary.cast(pa.string()), words.indices.to_numpy(), starts)
-
-
-def _match_starts(points: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Where matches begin among the code points of texts that lie end to end, and the very end."""
-    kinds = _kinds(points)
-    is_bound, begins = np.zeros((2, len(points) + 1), bool)
+    encoded = texts.cast(pa.binary()).to_pylist()
+    content = np.frombuffer(b"".join(encoded), np.uint8)
+    bounds = offsets_of(list(map(len, encoded)))
+    cuts = _match_starts(content, bounds)
+    return Words(*_distinct_pieces(content, cuts), np.searchsorted(cuts, bounds))
+
+
+def _distinct_pieces(content: np.ndarray, cuts: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct strings between the cuts, and which of them each piece is."""
+    buffers = pa.py_buffer(cuts), pa.py_buffer(content)
+    pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers).dictionary_encode()
+    return pieces.dictionary.cast(pa.string()), pieces.indices.to_numpy()
+
+
+def _match_starts(content: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where matches begin among the UTF-8 bytes of texts that lie end to end, and the very end."""
+    kinds = _byte_kinds(content)
+    is_bound, begins = np.zeros((2, len(content) + 1), bool)
     is_bound[bounds] = True
     last_blank = (kinds[:-1] == _BLANK) & (kinds[1:] != _BLANK) & ~is_bound[1:-1]
-    leads_word = last_blank & (points[:-1] == ord(" "))
+    leads_word = last_blank & (content[:-1] == ord(" "))
     begins[1:-1] = (kinds[1:] != kinds[:-1]) & ~leads_word
+    # A blank of several bytes begins at its first.
+    while len(inside := np.flatnonzero(last_blank & (content[:-1] & 0xC0 == 0x80))):
+        last_blank[inside], last_blank[inside - 1] = False, True
     begins[:-2] |= last_blank
     begins |= is_bound
 
-    apostrophes = np.flatnonzero(begins[:-1] & (points == ord("'")))
+    apostrophes = np.flatnonzero(begins[:-1] & (content == ord("'")))
     for ending in _CONTRACTIONS:
         found = apostrophes
         for step, letter in enumerate(ending, 1):
             found = found[~is_bound[found + step]]
-            found = found[points[found + step] == ord(letter)]
+            found = found[content[found + step] == ord(letter)]
         begins[found + 1], begins[found + 1 + len(ending)] = False, True
     return np.flatnonzero(begins)
 
 
-def _kinds(points: np.ndarray) -> np.ndarray:
+def _byte_kinds(content: np.ndarray) -> np.ndarray:
+    """For each byte, the kind of the character that it is part of."""
+    of_single_bytes = _kinds(pa.array(map(chr, range(256)))).tobytes()
+    kinds = np.frombuffer(bytearray(content).translate(of_single_bytes), np.uint8)
+    wide = np.flatnonzero(content >= 0x80)
+    cuts = np.r_[np.flatnonzero(content[wide] >= 0xC0), len(wide)]
+    characters, codes = _distinct_pieces(content[wide], cuts)
+    kinds[wide] = np.repeat(_kinds(characters)[codes], np.diff(cuts))
+    return kinds
+
+
+def _kinds(characters: pa.Array) -> np.ndarray:
     """Classify by Arrow's Unicode tables. Those of ``regex`` have letters that tiktoken lacks."""
-    used = np.r_[np.arange(0x80), np.unique(points[points >= 0x80])]
-    characters = pa.array(map(chr, used), pa.string())
     classes = {
         _BLANK: pc.match_substring_regex(characters, _WHITE_SPACE),
         _LETTER: pc.utf8_is_alpha(characters),
         _NUMBER: pc.utf8_is_numeric(characters),
     }
-    table = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
-    for kind, members in classes.items():
-        table[used[np.asarray(members)]] = kind
-    return table[points]
+    return np.select(list(map(np.asarray, classes.values())), list(classes), _OTHER).astype("u1")
