@@ -20,7 +20,8 @@ from tests.llm.corpora import (
     with_clashing_columns,
 )
 from tripmill.errors import ConfigurationError
-from tripmill.llm.bpe import decode_tokens, encode_distinct_words, encode_texts, encode_word
+from tripmill.llm.bpe import decode_tokens, encode_distinct_words, encode_texts
+from tripmill.llm.merges import encode_word, encode_words, pair_ranks
 from tripmill.llm.pre_tokens import SPLIT_PATTERN, pre_tokens
 from tripmill.llm.queries import token_round_trips
 
@@ -53,6 +54,24 @@ def test_a_word_is_merged_as_by_the_library(ranks, library_encoding, word):
     assert encode_word(word.encode(), ranks) == library_encoding.encode_ordinary(word)
 
 
+@pytest.fixture(scope="module")
+def pairs(ranks):
+    return pair_ranks(ranks)
+
+
+@settings(max_examples=200, deadline=None)
+@given(words=st.lists(st.text("aeinsté", max_size=60) | st.text("-=*.😀", max_size=60)))
+def test_many_words_are_merged_as_by_the_library(ranks, pairs, library_encoding, words):
+    found = encode_words([word.encode() for word in words], ranks, pairs)
+    assert found.to_pylist() == [library_encoding.encode_ordinary(word) for word in words]
+
+
+def test_a_listed_word_is_one_token_even_if_no_merge_leads_to_it():
+    ranks = {bytes([byte]): byte for byte in range(256)} | {b"abc": 256}
+    found = encode_words([b"ab", b"abc", b"abcd"], ranks, pair_ranks(ranks))
+    assert found.to_pylist() == [[*b"ab"], [256], [*b"abcd"]]
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 3, 2**20])
 def test_odd_rows_make_the_round_trip(spark, ranks, library_encoding, broadcast_words):
     texts = [None, "", "  \n\n x ", "it's <|endoftext|> 汉字😀\x00\x1c", "same same", "same same"]

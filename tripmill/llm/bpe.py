@@ -9,7 +9,6 @@ into rows with their positions, and joined by a shuffle, in which adaptive execu
 that is still hot.
 """
 
-import heapq
 from collections.abc import Mapping
 
 import numpy as np
@@ -23,11 +22,12 @@ from tripmill.errors import ConfigurationError
 from tripmill.functions.columns import quoted
 from tripmill.llm.batches import Words, joined_lists, offsets_of, per_slice, rows_per_slice
 from tripmill.llm.frames import among_most_frequent, row_key, spare_name, stored, text_of
+from tripmill.llm.merges import encode_words, pair_ranks
 from tripmill.llm.pre_tokens import pre_tokens
 from tripmill.llm.vocabularies import require_broadcastable
 
 _LONGEST_BROADCAST_WORD = 24
-# Compressed bytes or ids per slice. Each stands for about three bytes of text.
+# Bytes or ids per slice, in the steps that need many times as much memory as they are given.
 _SLICE_ITEMS = 2**19
 
 
@@ -119,47 +119,21 @@ def encode_distinct_words(texts: DataFrame, ranks: Mapping[bytes, int]) -> DataF
     require_broadcastable(ranks)
     if any(bytes([byte]) not in ranks for byte in range(256)):
         raise ConfigurationError("a byte-level vocabulary needs a token for each of the 256 bytes")
-    shared = texts.sparkSession.sparkContext.broadcast(dict(ranks))
+    shared = texts.sparkSession.sparkContext.broadcast((dict(ranks), pair_ranks(ranks)))
 
     def count(slice_texts: pa.Array) -> list:
         words = pre_tokens(slice_texts)
         return [words.distinct, np.bincount(words.codes)]
 
-    def encode(words: pa.Array) -> list[list[int]]:
-        return [encode_word(word, shared.value) for word in words.to_pylist()]
+    def encode(words: pa.Array) -> pa.Array:
+        return encode_words(words.to_pylist(), *shared.value)
 
     counts = rows_per_slice(texts, count, "word string, count bigint")
     distinct = counts.groupBy("word").agg(F.sum("count").alias("count"))
-    ids = per_slice(encode, "array<int>", F.col("word").cast("binary"))
+    ids = per_slice(encode, "array<int>", F.col("word").cast("binary"), limit=_SLICE_ITEMS)
     return stored(distinct.withColumn("ids", ids))
 
 
-def encode_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Merge neighbouring parts, the lowest rank and then the leftmost first, while any can be."""
-    if word in ranks:
-        return [ranks[word]]
-    size = len(word)
-    ends, previous = list(range(1, size + 2)), list(range(-1, size))
-    pairs = ((ranks.get(word[start : start + 2]), start) for start in range(size - 1))
-    offers = [(rank, start, start + 1, start + 2) for rank, start in pairs if rank is not None]
-    heapq.heapify(offers)
-    while offers:
-        _, start, middle, end = heapq.heappop(offers)
-        if ends[start] != middle or ends[middle] != end:
-            continue
-        ends[start], ends[middle], previous[end] = end, None, start
-        before, after = previous[start], ends[end]
-        if before >= 0 and (rank := ranks.get(word[before:end])) is not None:
-            heapq.heappush(offers, (rank, before, start, end))
-        if after <= size and (rank := ranks.get(word[start:after])) is not None:
-            heapq.heappush(offers, (rank, start, end, after))
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[word[start : ends[start]]])
-        start = ends[start]
-    return ids
-
-
 def _entries(words: Words, listed: pa.Array) -> np.ndarray:
     """For each distinct word, its place in a long list, or -1. Only the short side is indexed."""
     codes = pc.index_in(listed, words.distinct).fill_null(-1).to_numpy()
