@@ -24,6 +24,7 @@ from tripmill.llm.bpe import decode_tokens, encode_distinct_words, encode_texts
 from tripmill.llm.merges import encode_word, encode_words, pair_ranks
 from tripmill.llm.pre_tokens import SPLIT_PATTERN, pre_tokens
 from tripmill.llm.queries import token_round_trips
+from tripmill.llm.word_lookup import find_words, word_digests
 
 # Pattern engines disagree on the characters that Unicode has added last.
 ESTABLISHED = st.text(st.characters(exclude_categories=("Cn", "Cs")), max_size=10)
@@ -87,6 +88,17 @@ def test_odd_rows_make_the_round_trip(spark, ranks, library_encoding, broadcast_
     assert keeps_clashing_columns(rows)
 
 
+@pytest.mark.parametrize("asked", [[], ["é", "", "a\x00", "a"], ["x" * 40 + "ab", "x" * 40 + "ba"]])
+def test_words_are_found_even_if_their_digests_collide(asked):
+    words = pa.array(["x" * 40 + "ab", "x" * 40 + "ba", "a", "é"])
+    digests = word_digests(words)
+    assert digests[0] == digests[1]
+    order = digests.argsort()
+    places = {word: place for place, word in enumerate(words.take(order).to_pylist())}
+    found = find_words(pa.array(asked, pa.string()), digests[order], words.take(order))
+    assert found.tolist() == [places.get(word, -1) for word in asked]
+
+
 def test_each_distinct_word_is_listed_once(spark, ranks):
     texts = documents(spark, ["to be or not to be", "to be", " to"]).select("text")
     counts = sorted(row[:2] for row in encode_distinct_words(texts, ranks).collect())

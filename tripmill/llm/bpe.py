@@ -25,6 +25,7 @@ from tripmill.llm.frames import among_most_frequent, row_key, spare_name, stored
 from tripmill.llm.merges import encode_words, pair_ranks
 from tripmill.llm.pre_tokens import pre_tokens
 from tripmill.llm.vocabularies import require_broadcastable
+from tripmill.llm.word_lookup import find_words, word_digests
 
 _LONGEST_BROADCAST_WORD = 24
 # Bytes or ids per slice, in the steps that need many times as much memory as they are given.
@@ -52,19 +53,19 @@ def encode_texts(
     lexicon = encode_distinct_words(keyed.select("text"), ranks)
     eligible = (F.col("count") > 1) & (F.octet_length("word") <= _LONGEST_BROADCAST_WORD)
     is_common = eligible & among_most_frequent(lexicon.where(eligible), "count", broadcast_words)
-    table = lexicon.where(is_common).select("word", "ids").toArrow()
-    common = docs.sparkSession.sparkContext.broadcast([part.combine_chunks() for part in table])
+    common = docs.sparkSession.sparkContext.broadcast(_by_digest(lexicon.where(is_common)))
 
     def explode_rare(texts: pa.Array, keys: pa.Array) -> list[pa.Array]:
-        words = pre_tokens(texts)
-        places = np.flatnonzero(_entries(words, common.value[0])[words.codes] < 0)
+        (*listed, _), words = common.value, pre_tokens(texts)
+        places = np.flatnonzero((find_words(words.distinct, *listed) < 0)[words.codes])
         owners = np.searchsorted(words.starts, places, side="right") - 1
         positions = pa.array(places - words.starts[owners], pa.int32())
         return [keys.take(owners), positions, words.distinct.take(words.codes[places])]
 
     def reassemble(packed_texts: pa.Array, joined: pa.Array) -> pa.Array:
-        (common_words, common_ids), words = common.value, pre_tokens(_unpack(packed_texts))
-        entries, codes, rest = _entries(words, common_words), words.codes.copy(), joined.flatten()
+        (*listed, common_ids), words = common.value, pre_tokens(_unpack(packed_texts))
+        entries = find_words(words.distinct, *listed)
+        codes, rest = words.codes.copy(), joined.flatten()
         known = common_ids.take(pa.array(entries, mask=entries < 0))
         firsts = np.repeat(words.starts[:-1], pc.list_value_length(joined).fill_null(0).to_numpy())
         codes[firsts + rest.field("position").to_numpy()] = len(known) + np.arange(len(rest))
@@ -134,12 +135,12 @@ def encode_distinct_words(texts: DataFrame, ranks: Mapping[bytes, int]) -> DataF
     return stored(distinct.withColumn("ids", ids))
 
 
-def _entries(words: Words, listed: pa.Array) -> np.ndarray:
-    """For each distinct word, its place in a long list, or -1. Only the short side is indexed."""
-    codes = pc.index_in(listed, words.distinct).fill_null(-1).to_numpy()
-    entries = np.full(len(words.distinct), -1)
-    entries[codes[codes >= 0]] = np.flatnonzero(codes >= 0)
-    return entries
+def _by_digest(lexicon: DataFrame) -> tuple[np.ndarray, pa.Array, pa.Array]:
+    """The digests, words and ids of a bounded part of the lexicon, sorted for `find_words`."""
+    words, ids = lexicon.select("word", "ids").toArrow().columns
+    digests = pa.chunked_array(map(word_digests, words.chunks), pa.uint64()).to_numpy()
+    order = np.argsort(digests)
+    return digests[order], words.combine_chunks().take(order), ids.combine_chunks().take(order)
 
 
 def _packed(text: Column) -> Column:
