@@ -9,6 +9,7 @@ import pytest
 from tests.llm.corpora import documents, in_order, keeps_clashing_columns, with_clashing_columns
 from tests.plans import final_plan
 from tripmill.errors import ConfigurationError
+from tripmill.llm import mixing
 from tripmill.llm.mixing import mix_sources, schedule_sources, tempered_weights
 from tripmill.llm.queries import source_schedule
 
@@ -44,6 +45,32 @@ def test_blocks_go_by_earliest_deadline_and_stay_within_one_of_their_share(spark
             assert abs(sent[name] - Fraction(weight * slots, sum(weights.values()))) < 1
 
 
+@pytest.mark.parametrize("fan", [5, 64])
+def test_a_schedule_made_in_parts_equals_one_made_slot_by_slot(spark, monkeypatch, fan):
+    monkeypatch.setattr(mixing, "_MAX_FAN", fan)
+    monkeypatch.setattr(mixing, "_RUN", 7)
+    weights = {"hot": 400_009, "warm": 90_001, **{f"s{n}": 2003 + 37 * n * n for n in range(30)}}
+    docs = corpus(spark, {name: weight // 1500 + 1 for name, weight in weights.items()})
+    rows = in_order(schedule_sources(docs, weights, length=500, block_size=1), "position")
+
+    expected = slot_by_slot(weights, rows[-1]["slot"] + 1)
+    assert [row["position"] for row in rows if row["in_mix"]] == list(range(500))
+    assert [row["source"] for row in rows] == [expected[row["slot"]] for row in rows]
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+
+
+def test_a_long_tail_of_small_sources_takes_no_more_than_its_share(spark):
+    sizes = {"hot": 20_000, **{f"s{n}": 1 for n in range(3000)}}
+    docs = corpus(spark, sizes)
+    rows = in_order(mix_sources(docs, tempered_weights(docs), length=8000), "position")
+
+    share = 20_000**0.7 / (20_000**0.7 + 3000)
+    hot = [row for row in rows if row["source"] == "hot"]
+    assert hot[0]["share"] == pytest.approx(share, rel=1e-12)
+    assert abs(len(hot) - 8000 * share) < 4
+    assert all(abs(drawn - row["position"] * share) < 4 for drawn, row in enumerate(hot))
+
+
 def test_short_sources_repeat_then_retire_and_long_ones_are_cut(spark):
     docs = corpus(spark, {"long": 30, "short": 4, "tiny": 1, "unweighted": 1})
     weights = {"long": 1, "short": 1, "tiny": 1, "unweighted": 0}
@@ -85,7 +112,13 @@ def test_an_empty_table_gives_an_empty_mixture(spark):
     assert mix_sources(docs, tempered_weights(docs)).count() == 0
 
 
-@pytest.mark.parametrize("weights", [{"a": 0.5, "b": 0.5}, {"a": 10**6}])
+@pytest.mark.parametrize("weights", [{"a": 0.5, "b": 0.5}, {"a": 10**6}, {"a": 1e30, "b": 1e30}])
+def test_weights_may_be_fractions_or_large(spark, weights):
+    mixed = mix_sources(corpus(spark, dict.fromkeys(weights, 3)), weights, block_size=1)
+    assert [row["source"] for row in in_order(mixed, "position")] == list(weights) * 3
+
+
+@pytest.mark.parametrize("weights", [{"a": float("nan")}, {"a": float("inf")}])
 def test_unusable_weights_are_refused(spark, weights):
     with pytest.raises(ConfigurationError):
         schedule_sources(corpus(spark, {"a": 1}), weights)

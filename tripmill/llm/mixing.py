@@ -5,10 +5,11 @@ source with share ``w`` is released at slot ``floor(j / w)`` and due before ``ce
 Giving every slot to the released block that is due first meets all deadlines (Baruah and others,
 1996), so in the first ``t`` slots each source has less than one block more or fewer than ``w * t``.
 
-Weights are whole numbers, so the schedule repeats after as many slots as they add up to. Only that
-one period is worked out step by step. A document finds its slot from its rank by arithmetic.
+Blocks are rows that find their slots in many tasks at once, with the same result as if the slots
+were filled one by one. A document finds its block from its rank by arithmetic.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,12 +19,17 @@ from tripmill.errors import ConfigurationError
 from tripmill.functions.columns import quoted
 from tripmill.functions.exact import quotient
 from tripmill.llm.frames import let, shuffle_partitions, spare_name, stored, with_fields
+from tripmill.operators.joins import join_stored
 from tripmill.operators.ranking import with_positions
 
-MAX_PERIOD = 20_000
-
 _BANDS_PER_PARTITION = 8
 _LOTS = 2**32
+_SHARE_BITS = 62
+
+# These size the steps of the work. None has a bearing on the schedule.
+_MAX_FAN = 64
+_BLOCKS_PER_FOLD = 2**18
+_RUN = 4096
 
 
 def tempered_weights(
@@ -31,19 +37,18 @@ def tempered_weights(
 ) -> DataFrame:
     """A ``weight`` for each ``source`` that follows its documents to the power of ``exponent``.
 
-    1 keeps the shares as they are and 0 makes them equal. Weights are whole numbers of at least 1
-    that add up to about ``total``.
+    1 keeps the shares as they are and 0 makes them equal. Weights add up to ``total``. They aren't
+    rounded, so it has no bearing on the shares.
     """
     sizes = docs.groupBy(quoted(source).cast("string").alias("source")).count()
     masses = stored(sizes.select("source", F.pow("count", exponent).alias("mass")))
     whole = masses.agg(F.sum(F.col("mass").cast("decimal(38,9)"))).first()[0] or 1
-    weight = F.greatest(F.round(F.col("mass") * total / float(whole)), F.lit(1))
-    return masses.select("source", weight.cast("bigint").alias("weight"))
+    return masses.select("source", (F.col("mass") * total / float(whole)).alias("weight"))
 
 
 def schedule_sources(
     docs: DataFrame,
-    weights: Mapping[str | None, int] | DataFrame,
+    weights: Mapping[str | None, float] | DataFrame,
     *,
     length: int | None = None,
     block_size: int = 4,
@@ -51,17 +56,19 @@ def schedule_sources(
     seed: int = 0,
     source: str = "source",
     id_column: str = "doc_id",
+    keep_undrawn: bool = True,
 ) -> DataFrame:
     """Give every document its places in a mixture of ``length`` rows, by default as many as now.
 
-    ``weights`` maps sources to whole numbers, or has the columns ``source`` and ``weight``. They
-    may add up to `MAX_PERIOD` at most. Each source is read in an order shuffled by ``seed``. One
+    ``weights`` maps sources to finite numbers, or has the columns ``source`` and ``weight``. Only
+    their proportions count. Each source is read in an order shuffled by ``seed``. One
     that runs out starts again, until after ``max_epochs`` passes its slots stay empty.
 
     Each input row comes back once, and once more for each repeat, with these columns, which replace
     any of the same name: ``share`` (the source's target), ``epoch``, ``block``, ``release``,
     ``deadline``, ``slot``, ``position`` (all from 0), and ``in_mix``, which says that the position
-    lies within the length.
+    lies within the length. The schedule is carried on past the length until every document has a
+    place. Without ``keep_undrawn`` it ends at the length, and only rows in the mix come back.
 
     Null is a source and an id like any other. Rows with the same id take neighbouring ranks, in
     either order. Equal deadlines go to the source that sorts first. A source without a positive
@@ -74,18 +81,29 @@ def schedule_sources(
         weights = _listed_weights(docs.sparkSession, weights)
     length = docs.count() if length is None else length
     label = quoted(source).cast("string")
-    place, plan, epoch = (spare_name(docs, stem) for stem in ("place", "plan", "pass"))
-
-    # There is one plan per weighted source, and so at most MAX_PERIOD.
-    plans = F.broadcast(_period_plans(weights).select(F.struct("*").alias(plan)))
-    placed = _with_place(docs, place, label, quoted(id_column), seed)
-    planned = placed.join(plans, label.eqNullSafe(F.col(plan)["source"]), "left")
+    stems = ("place", "origin", "weight", "pass", "turn", "found")
+    place, origin, own, epoch, turn, found = (spare_name(docs, stem) for stem in stems)
+
+    sizes = docs.groupBy(label.alias("name")).agg(F.count("*").alias("documents"))
+    plans, period = _whole_weights(weights, sizes)
+    horizon = mix_slots = max(-(-length // block_size), 0)
+    if keep_undrawn:
+        last = _deadline(quotient(F.col("documents") - 1, block_size), F.col("weight"), period)
+        horizon = max(mix_slots, plans.agg(F.max(last)).first()[0] or 0)
+    # The schedule repeats after as many slots as the whole weights add up to.
+    slots = _earliest_deadline_first(plans, period, min(horizon, period))
+
+    placed = _with_place(docs, place, label, quoted(id_column), seed).withColumn(origin, label)
+    lookup = plans.select(F.col("source").alias(origin), F.col("weight").alias(own))
+    planned = join_stored(placed, lookup, [origin], "left")
+    weight, rank, documents = F.col(own), F.col(place)["rank"], F.col(place)["documents"]
     passes = planned.withColumn(epoch, F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
 
-    weight, period, slots = (F.col(plan)[field] for field in ("weight", "period", "slots"))
-    draw = F.col(place)["rank"] + F.col(epoch) * F.col(place)["documents"]
+    draw = rank + F.col(epoch) * documents
     block = F.when(weight.isNotNull(), quotient(draw, block_size))
-    slot = quotient(block, weight) * period + F.get(slots, (block % weight).cast("int"))
+    turns = slots.select("source", "block", "slot").toDF(origin, turn, found)
+    served = join_stored(passes.withColumn(turn, block % weight), turns, [origin, turn], "left")
+    slot = quotient(block, weight) * period + F.col(found)
     position = slot * block_size + draw % block_size
     in_mix = F.coalesce(position < length, F.lit(False))
     record = F.struct(
@@ -98,69 +116,136 @@ def schedule_sources(
         position.alias("position"),
         in_mix.alias("in_mix"),
     )
-    return with_fields(passes.where(in_mix | (F.col(epoch) == 0)), record).drop(place, plan, epoch)
+    kept = served.where(in_mix | (F.col(epoch) == 0) if keep_undrawn else in_mix)
+    return with_fields(kept, record).drop(place, origin, own, epoch, turn, found)
 
 
 def mix_sources(
-    docs: DataFrame, weights: Mapping[str | None, int] | DataFrame, **options
+    docs: DataFrame, weights: Mapping[str | None, float] | DataFrame, **options
 ) -> DataFrame:
     """The mixture itself: the rows of `schedule_sources` that are in it, sorted by position."""
-    return schedule_sources(docs, weights, **options).where("in_mix").orderBy("position")
+    return schedule_sources(docs, weights, keep_undrawn=False, **options).orderBy("position")
+
 
+def _release(block: Column, weight: Column, period: int) -> Column:
+    return quotient(block.cast("decimal(19,0)") * period, weight)
 
-def _release(block: Column, weight: Column, period: Column | int) -> Column:
-    return quotient(block * period, weight)
 
+def _deadline(block: Column, weight: Column, period: int) -> Column:
+    return quotient((block + 1).cast("decimal(19,0)") * period + weight - 1, weight)
 
-def _deadline(block: Column, weight: Column, period: Column | int) -> Column:
-    return quotient((block + 1) * period + weight - 1, weight)
 
+def _released_blocks(slots: int, weight: Column, period: int) -> Column:
+    """How many blocks of a source are released within so many slots."""
+    return quotient(weight.cast("decimal(19,0)") * slots + period - 1, period)
 
-def _listed_weights(spark: SparkSession, weights: Mapping[str | None, int]) -> DataFrame:
+
+def _listed_weights(spark: SparkSession, weights: Mapping[str | None, float]) -> DataFrame:
     sources = F.lit(list(weights)).cast("array<string>").alias("source")
-    numbers = F.lit(list(weights.values())).cast("array<double>").alias("weight")
+    numbers = F.lit(list(map(float, weights.values()))).cast("array<double>").alias("weight")
     return spark.range(1).select(F.inline(F.arrays_zip(sources, numbers)))
 
 
-def _period_plans(weights: DataFrame) -> DataFrame:
-    """Per weighted ``source``: its ``weight``, the ``period`` and its ``slots`` in one period."""
-    summed = weights.where("weight > 0").groupBy("source").agg(F.sum("weight").alias("weight"))
-    total, fractions = summed.agg(F.sum("weight"), F.count_if(F.col("weight") % 1 != 0)).first()
-    if fractions or (total or 0) > MAX_PERIOD:
-        raise ConfigurationError(f"weights must be whole and add up to {MAX_PERIOD} at most")
-    period = int(total or 0)
-    entry = F.struct("source", F.col("weight").cast("bigint").alias("weight"))
-    sources = summed.agg(F.sort_array(F.collect_list(entry)).alias("sources"))
-    turns = _earliest_deadline_first(F.col("sources.weight"), period)
-    served = F.transform(turns, lambda turn: F.get("sources", turn))
-    return (
-        sources.select(F.posexplode(served).alias("slot", "served"))
-        .groupBy("served.source", "served.weight")
-        .agg(F.lit(period).alias("period"), F.sort_array(F.collect_list("slot")).alias("slots"))
+def _whole_weights(weights: DataFrame, sizes: DataFrame) -> tuple[DataFrame, int]:
+    """Per weighted ``source``, its ``documents`` and a whole ``weight``; and the weights' sum.
+
+    Fractions are scaled until their sum fills a long, which is finer than a double resolves it.
+    """
+    weight = F.col("weight").cast("double")
+    source = F.col("source").cast("string")
+    positive = weights.where(weight > 0)
+    summed = positive.groupBy(source.alias("source")).agg(F.sum(weight).alias("weight"))
+    plans = stored(summed.join(sizes, source.eqNullSafe(F.col("name")), "left").drop("name"))
+    total, fractions = plans.agg(F.zeroifnull(F.sum(weight)), F.count_if(weight % 1 != 0)).first()
+    if not math.isfinite(total):
+        raise ConfigurationError("weights must be finite")
+    spare_bits = _SHARE_BITS - math.frexp(total)[1]
+    scale = 2.0**spare_bits if fractions or spare_bits < 0 else 1
+    plans = plans.withColumn("weight", F.ceil(weight * scale))
+    return plans, plans.agg(F.sum("weight")).first()[0] or 1
+
+
+def _earliest_deadline_first(plans: DataFrame, period: int, horizon: int) -> DataFrame:
+    """The ``source`` and ``block`` that fill each ``slot`` before the horizon.
+
+    A block's slot starts at its release and is only ever put off (Dekel and Sahni, 1983). Going up
+    through ever longer spans of slots, each span sheds the blocks that it couldn't serve even if it
+    were alone. Going down again, each span knows all of its blocks and deals them to its parts.
+    """
+    weight, block = F.col("weight"), F.col("block")
+    last = _released_blocks(horizon, weight, period) - 1
+    runs = plans.where(last >= 0).withColumn("block", _run_starts(last))
+    spread = runs.repartition(shuffle_partitions(plans), "source", "block")
+    blocks = spread.withColumn("block", _run_from(block, last)).select(
+        _deadline(block, weight, period).alias("deadline"),
+        "source",
+        "block",
+        _release(block, weight, period).alias("slot"),
     )
+    fan = max(2, min(_MAX_FAN, _BLOCKS_PER_FOLD // max(plans.count(), 1)))
+    spans = [1]
+    while spans[-1] * fan < horizon:
+        spans.append(spans[-1] * fan)
+    for span in spans + spans[-2::-1]:
+        blocks = stored(_put_off(blocks, span, fan).where(F.col("slot") < horizon))
+    return blocks
+
 
+def _put_off(blocks: DataFrame, span: int, fan: int) -> DataFrame:
+    """Serve each group of ``fan`` parts of ``span`` slots in turn; blocks without room move on.
 
-def _earliest_deadline_first(weights: Column, period: int) -> Column:
-    """For each slot of a period, the index of the weight whose block fills it."""
+    Blocks that are due within their part stay there and are only counted. So a part lists at most
+    one block per source, however long it is.
+    """
+    own_part = quotient(F.col("slot"), span)
+    can_wait = F.col("deadline") > (own_part + 1) * span
+    entry = F.struct("deadline", "source", "block", "slot")
+    parts = blocks.groupBy(own_part.alias("part")).agg(
+        F.count_if(~can_wait).alias("taken"), F.collect_list(F.when(can_wait, entry)).alias("new")
+    )
+    by_part = F.map_from_entries(F.collect_list(F.struct("part", F.struct("taken", "new"))))
+    groups = (
+        parts.withColumn("first", quotient(F.col("part"), fan) * fan)
+        .repartition(shuffle_partitions(blocks), "first")
+        .groupBy("first")
+        .agg(by_part.alias("parts"))
+    )
+    nothing = F.array().cast(f"array<{blocks.select(entry).dtypes[0][1]}>")
+
+    def serve(state: Column, number: Column) -> Column:
+        part = F.try_element_at("parts", number)
+        arrivals = F.coalesce(part["new"], nothing)
+
+        def split(queue: Column) -> Column:
+            room = F.least(span - F.coalesce(part["taken"], F.lit(0)), F.size(queue)).cast("int")
+            return F.struct(
+                F.concat(state["served"], F.array(F.slice(queue, 1, room))).alias("served"),
+                F.slice(queue, room + 1, F.size(queue) - room).alias("waiting"),
+            )
+
+        return let(F.sort_array(F.concat(state["waiting"], arrivals)), split)
+
+    dealt = F.aggregate(
+        F.sequence("first", F.col("first") + fan - 1),
+        F.struct(F.array_repeat(nothing, 0).alias("served"), nothing.alias("waiting")),
+        serve,
+        lambda state: F.concat(state["served"], F.array(state["waiting"])),
+    )
+    moved = (
+        groups.select("first", F.posexplode(dealt).alias("step", "entries"))
+        .select(((F.col("first") + F.col("step")) * span).alias("start"), F.inline("entries"))
+        .withColumn("slot", F.greatest("slot", "start"))
+    )
+    return blocks.where(~can_wait).unionByName(moved.drop("start"))
 
-    def next_window(block: Column, weight: Column, slot: Column) -> Column:
-        return F.when(_release(block, weight, period) <= slot, _deadline(block, weight, period))
 
-    def fill(state: Column, slot: Column) -> Column:
-        due = F.zip_with(state["sent"], weights, lambda sent, w: next_window(sent, w, slot))
-        first = let(due, lambda times: F.array_position(times, F.array_min(times)).cast("int") - 1)
-        return let(first, lambda turn: advanced(state, turn))
+def _run_starts(last: Column) -> Column:
+    """A row for each run of the numbers from 0 to ``last``, so that no array holds them all."""
+    return F.explode(F.sequence(F.lit(0), last, F.lit(_RUN)))
 
-    def advanced(state: Column, turn: Column) -> Column:
-        sent = F.transform(state["sent"], lambda count, index: count + (index == turn).cast("int"))
-        return F.struct(sent.alias("sent"), F.array_append(state["turns"], turn).alias("turns"))
 
-    start = F.struct(
-        F.array_repeat(F.lit(0), F.size(weights)).alias("sent"),
-        F.array().cast("array<int>").alias("turns"),
-    )
-    slots = F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period)
-    return F.aggregate(slots, start, fill)["turns"]
+def _run_from(start: Column, last: Column) -> Column:
+    return F.explode(F.sequence(start, F.least(start + _RUN - 1, last)))
 
 
 def _with_place(docs: DataFrame, name: str, source: Column, doc_id: Column, seed: int) -> DataFrame:
