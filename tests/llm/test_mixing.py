@@ -71,6 +71,22 @@ def test_a_long_tail_of_small_sources_takes_no_more_than_its_share(spark):
     assert all(abs(drawn - row["position"] * share) < 4 for drawn, row in enumerate(hot))
 
 
+def test_tiny_sources_beside_a_hot_one_fill_all_their_positions(spark):
+    sizes = {"hot": 5000, "one": 1, "two": 2, None: 4}
+    docs = corpus(spark, sizes)
+    rows = in_order(mix_sources(docs, tempered_weights(docs)), "position")
+
+    assert [row["position"] for row in rows] == list(range(5007))
+    drawn, whole = Counter(row["source"] for row in rows), sum(n**0.7 for n in sizes.values())
+    assert all(abs(drawn[name] - 5007 * size**0.7 / whole) < 4 for name, size in sizes.items())
+
+
+def test_a_source_without_documents_leaves_its_positions_to_the_others(spark):
+    mixed = mix_sources(corpus(spark, {"a": 2}), {"a": 1, "absent": 3}, length=9001)
+    places = [(row["position"], row["epoch"]) for row in in_order(mixed, "position")]
+    assert places == [(position, position // 2) for position in range(9001)]
+
+
 def test_short_sources_repeat_then_retire_and_long_ones_are_cut(spark):
     docs = corpus(spark, {"long": 30, "short": 4, "tiny": 1, "unweighted": 1})
     weights = {"long": 1, "short": 1, "tiny": 1, "unweighted": 0}

@@ -52,7 +52,7 @@ def schedule_sources(
     *,
     length: int | None = None,
     block_size: int = 4,
-    max_epochs: int = 4,
+    max_epochs: int | None = None,
     seed: int = 0,
     source: str = "source",
     id_column: str = "doc_id",
@@ -61,8 +61,10 @@ def schedule_sources(
     """Give every document its places in a mixture of ``length`` rows, by default as many as now.
 
     ``weights`` maps sources to finite numbers, or has the columns ``source`` and ``weight``. Only
-    their proportions count. Each source is read in an order shuffled by ``seed``. One
-    that runs out starts again, until after ``max_epochs`` passes its slots stay empty.
+    their proportions count. Each source is read in an order shuffled by ``seed``. One that runs out
+    starts again as often as its slots need, and one without documents leaves its share to the
+    others, so every position is filled. Only a caller who sets ``max_epochs`` gets gaps: after so
+    many passes, a source's slots stay empty.
 
     Each input row comes back once, and once more for each repeat, with these columns, which replace
     any of the same name: ``share`` (the source's target), ``epoch``, ``block``, ``release``,
@@ -75,7 +77,7 @@ def schedule_sources(
     weight has null in the new columns and is not in the mix. Texts aren't read, and an empty table
     gives an empty one.
     """
-    if block_size < 1 or max_epochs < 1:
+    if block_size < 1 or (max_epochs is not None and max_epochs < 1):
         raise ConfigurationError("block_size and max_epochs must be at least 1")
     if isinstance(weights, Mapping):
         weights = _listed_weights(docs.sparkSession, weights)
@@ -97,7 +99,12 @@ def schedule_sources(
     lookup = plans.select(F.col("source").alias(origin), F.col("weight").alias(own))
     planned = join_stored(placed, lookup, [origin], "left")
     weight, rank, documents = F.col(own), F.col(place)["rank"], F.col(place)["documents"]
-    passes = planned.withColumn(epoch, F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
+    draws = _released_blocks(mix_slots, weight, period) * block_size
+    repeats = F.greatest(quotient(draws - 1 - rank, documents), F.lit(0))
+    if max_epochs is not None:
+        repeats = F.least(repeats, F.lit(max_epochs - 1))
+    runs = planned.withColumn(epoch, _run_starts(repeats))
+    passes = runs.withColumn(epoch, _run_from(F.col(epoch), repeats))
 
     draw = rank + F.col(epoch) * documents
     block = F.when(weight.isNotNull(), quotient(draw, block_size))
@@ -155,7 +162,7 @@ def _whole_weights(weights: DataFrame, sizes: DataFrame) -> tuple[DataFrame, int
     source = F.col("source").cast("string")
     positive = weights.where(weight > 0)
     summed = positive.groupBy(source.alias("source")).agg(F.sum(weight).alias("weight"))
-    plans = stored(summed.join(sizes, source.eqNullSafe(F.col("name")), "left").drop("name"))
+    plans = stored(summed.join(sizes, source.eqNullSafe(F.col("name"))).drop("name"))
     total, fractions = plans.agg(F.zeroifnull(F.sum(weight)), F.count_if(weight % 1 != 0)).first()
     if not math.isfinite(total):
         raise ConfigurationError("weights must be finite")
