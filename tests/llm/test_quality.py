@@ -64,6 +64,22 @@ def test_a_line_goes_only_above_the_limit_of_its_own_host(spark, setting):
     assert [row["doc_id"] for row in rows if row["depleted"]] == [2, 9]
 
 
+def test_a_small_host_loses_the_lines_that_a_large_share_of_its_documents_have(spark):
+    # Per host: distinct documents with the menu, distinct ones without, and copies of each.
+    hosts = {"pair": (2, 0, 3), None: (3, 7, 1), "above": (3, 56, 2), "at": (3, 57, 1)}
+    hosts |= {"ten": (10, 290, 1), "eleven": (11, 289, 1)}
+    pages = [
+        (host, "menu\n" * (number < marked) + prose(number, 5))
+        for host, (marked, plain, copies) in hosts.items()
+        for number in list(range(marked + plain)) * copies
+    ]
+    sources, texts = zip(*pages, strict=True)
+    rows = in_order(remove_frequent_lines(documents(spark, texts, source=sources)))
+
+    cleaned = Counter(row["source"] for row in rows if row["clean_text"] != row["text"])
+    assert cleaned == {None: 3, "above": 6, "eleven": 11}
+
+
 def test_depleted_documents_are_rejected_whatever_their_ids_and_columns(spark):
     boilerplate = prose(0, 180)
     texts = [f"{boilerplate}\n{prose(own, own)}" for own in (59, 60, 300, 300)] + [prose(9, 50), ""]

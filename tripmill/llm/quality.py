@@ -53,13 +53,18 @@ def remove_frequent_lines(
     docs: DataFrame,
     *,
     max_documents: int = 10,
+    max_host_percent: int = 5,
+    min_documents: int = 3,
     min_words: int = MIN_WORDS,
     min_kept_percent: int = 25,
     text: str = "text",
     host: str = "source",
     id_column: str = "doc_id",
 ) -> DataFrame:
-    """Remove the lines that more than ``max_documents`` distinct documents of a host contain.
+    """Remove the lines that too many distinct documents of a host contain.
+
+    More than ``max_documents`` are too many. So that small hosts are cleaned as well, so are more
+    than ``max_host_percent`` of the host's, provided that they are at least ``min_documents``.
 
     Lines are compared without regard to case, spacing and the values of numbers. Documents are
     distinct if their texts are, so copies and repeated rows don't make their own lines frequent.
@@ -73,16 +78,22 @@ def remove_frequent_lines(
     whole, site = text_of(text), F.xxhash64(quoted(host), quoted(host).isNull())
     key, numbers = spare_name(docs, "row_key"), spare_name(docs, "line_numbers")
     identity = row_key(id_column, site, whole)
-    hashed = stored(docs.select(identity.alias("key"), _line_hashes(whole, site).alias("lines")))
-    lines = hashed.select("key", F.posexplode("lines").alias("number", "line")).dropna()
-    frequent = (
-        lines.groupBy("line")
-        .agg(F.count_distinct("key.content").alias("documents"))
-        .where(F.col("documents") > max_documents)
+    hashes = _line_hashes(whole, site).alias("lines")
+    hashed = stored(docs.select(identity.alias("key"), site.alias("site"), hashes))
+    lines = hashed.select("key", "site", F.posexplode("lines").alias("number", "line")).dropna()
+    distinct, documents = F.count_distinct("key.content"), F.col("documents")
+    hosts = stored(hashed.groupBy("site").agg(distinct.alias("host_documents")))
+    repeated = (
+        lines.groupBy("site", "line")
+        .agg(distinct.alias("documents"))
+        .where((documents > max_documents) | (documents >= min_documents))
+    )
+    frequent = join_lookup(repeated, hosts, ["site"]).where(
+        (documents > max_documents) | (100 * documents > max_host_percent * F.col("host_documents"))
     )
     # Against a stored side, adaptive execution can split the join of a much repeated row.
     removals = stored(
-        join_lookup(lines, frequent.select("line"), ["line"], "semi")
+        join_lookup(lines.drop("site"), frequent.select("line"), ["line"], "semi")
         .groupBy(F.col("key").alias(key))
         .agg(F.collect_set("number").alias(numbers))
     )

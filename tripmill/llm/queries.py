@@ -111,8 +111,10 @@ WITH docs AS (
         coalesce(sum(line_words) FILTER (frequent), 0)::BIGINT AS n_removed_words,
         coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT frequent), '') AS clean_text
     FROM (
-        SELECT *, line_words > 0 AND count(DISTINCT content) OVER (PARTITION BY source, form) > 10
-            AS frequent
+        SELECT *, count(DISTINCT content) OVER (PARTITION BY source, form) AS holders,
+            count(DISTINCT content) OVER (PARTITION BY source) AS host_documents,
+            line_words > 0 AND (holders > 10 OR holders >= 3 AND 100 * holders > 5 * host_documents)
+                AS frequent
         FROM lines
     )
     GROUP BY doc_id
